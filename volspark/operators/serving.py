@@ -1,0 +1,136 @@
+"""Answers to requests for an asset's volatility on a date.
+
+Features are derived once per bar and each different question is answered once. Only then do the
+answers go back to the requests, of which one asset or question may hold any share.
+"""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from volspark.columns import ASSET, ASSET_DAY, DAY, FEATURES
+from volspark.functions import normal
+from volspark.functions.dates import iso_date
+from volspark.functions.expressions import listed, over
+from volspark.ml.ensemble import TreeEnsemble, with_distributions
+from volspark.ml.regimes import Regimes
+from volspark.operators.features import MOMENTUM_ROWS, ROLLING_ROWS, with_bar_features
+from volspark.operators.joins import asof_join, asof_join_shared, lookup_join
+from volspark.sources.bundles import (
+    FORECAST,
+    NOWCAST_INTERVAL,
+    NOWCAST_POINT,
+    PREDICTORS,
+    REGIMES,
+    Bundle,
+)
+
+LOOKBACK_DAYS = 90
+REPORT_DECIMALS = 4
+REQUEST_INPUTS = (*FEATURES, "co_spread")
+REPORT_SCHEMA = (
+    "request_id bigint, row_type string, bar_date date, volatility double, low_95 double,"
+    " high_95 double"
+)
+
+# Each row of a report, with the models that give its point and its interval.
+_REPORT_ROWS = {
+    "Nowcast (t)": (NOWCAST_POINT, NOWCAST_INTERVAL),
+    "Forecast (t+1)": (FORECAST, FORECAST),
+}
+# How many bars before the last one each input reaches back.
+_REACH = {
+    "close_price": 0,
+    "volume": 0,
+    "hl_spread": 0,
+    "co_spread": 0,
+    "log_return": 1,
+    "vol_change": 1,
+    "momentum_3": MOMENTUM_ROWS,
+    "rolling_std_5": ROLLING_ROWS,
+}
+
+
+@dataclass(frozen=True)
+class MarketFeeds:
+    """Daily bars and search interest per asset, and the daily sentiment that all assets share."""
+
+    bars: DataFrame
+    trends: DataFrame
+    sentiment: DataFrame
+
+
+def request_inputs(requests: DataFrame, feeds: MarketFeeds, regimes: Regimes) -> DataFrame:
+    """Per request, its ``outcome`` and, if that is 'ok', the inputs of the models."""
+    dated = _with_dates(requests)
+    answered = _hand_out(dated, _question_inputs(dated, feeds, regimes))
+    return answered.select("request_id", "outcome", "bar_date", *REQUEST_INPUTS)
+
+
+def answer_requests(
+    requests: DataFrame, feeds: MarketFeeds, bundles: Mapping[str, Bundle]
+) -> DataFrame:
+    """A nowcast and a forecast row per request, or one row that says why there are none."""
+    dated = _with_dates(requests)
+    inputs = _question_inputs(dated, feeds, Regimes.from_bundle(bundles[REGIMES]))
+    models = {name: TreeEnsemble.from_bundle(bundles[name]) for name in PREDICTORS}
+
+    figures, rows = [], []
+    for row_type, (point, spread) in _REPORT_ROWS.items():
+        low, high = normal.interval(f"{spread}.mu", f"{spread}.sigma")
+        values = {"volatility": f"{point}.mu", "low_95": low, "high_95": high}
+        figures += [
+            f"bround({value}, {REPORT_DECIMALS}) AS {point}_{name}" for name, value in values.items()
+        ]
+        rows.append(f"struct('{row_type}', {listed(f'{point}_{name}' for name in values)})")
+
+    answers = with_distributions(inputs, models).selectExpr(*ASSET_DAY, "bar_date", *figures)
+    row_type = "struct<row_type: string, volatility: double, low_95: double, high_95: double>"
+    answer = listed(f"CAST({row} AS {row_type})" for row in rows)
+    refusal = f"CAST(struct(outcome, NULL, NULL, NULL) AS {row_type})"
+    return (
+        _hand_out(dated, answers)
+        .selectExpr("*", f"inline(if(outcome = 'ok', array({answer}), array({refusal})))")
+        .select("request_id", "row_type", "bar_date", "volatility", "low_95", "high_95")
+    )
+
+
+def _with_dates(requests: DataFrame) -> DataFrame:
+    return requests.selectExpr("request_id", "asset_id", f"{iso_date('date_text')} AS {DAY}")
+
+
+def _hand_out(dated: DataFrame, answers: DataFrame) -> DataFrame:
+    outcome = (
+        f"CASE WHEN {DAY} IS NULL THEN 'bad_date' WHEN bar_date IS NULL THEN 'no_data'"
+        " ELSE 'ok' END AS outcome"
+    )
+    return lookup_join(dated, answers, ASSET_DAY, row_id="request_id").selectExpr("*", outcome)
+
+
+def _question_inputs(dated: DataFrame, feeds: MarketFeeds, regimes: Regimes) -> DataFrame:
+    """The inputs for each asked asset and date that has a bar in the days before that date.
+
+    An input is 0 if it is missing or would reach back beyond the lookback.
+    """
+    questions = dated.select(*ASSET_DAY).dropna().distinct()
+    in_time = over(ASSET, [DAY])
+    bars = with_bar_features(feeds.bars).selectExpr(
+        *ASSET_DAY,
+        *_REACH,
+        *(f"lag({DAY}, {rows}) {in_time} AS day_{rows}" for rows in sorted(set(_REACH.values()))),
+    )
+    earliest = f"{DAY} - {LOOKBACK_DAYS}"
+    last_bars = (
+        asof_join(questions, bars, ASSET, day=f"{DAY} - 1")
+        .where(f"day_0 >= {earliest}")
+        .selectExpr(
+            *ASSET_DAY,
+            "day_0 AS bar_date",
+            *(f"if(day_{n} >= {earliest}, {name}, NULL) AS {name}" for name, n in _REACH.items()),
+        )
+    )
+    with_trend = last_bars.join(feeds.trends, list(ASSET_DAY), "left")
+    with_signals = asof_join_shared(with_trend, feeds.sentiment, day="bar_date")
+    filled = with_signals.fillna(0, subset=[*_REACH, "trend", "fg_index"])
+    return regimes.assign(filled).select(*ASSET_DAY, "bar_date", *REQUEST_INPUTS)
