@@ -11,5 +11,6 @@ from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
-# Task functions travel with their code, so executors need no copy of this package.
+# Task functions travel with their code, so executors need no copy of this package. A class travels
+# whole, so one that is used inside tasks must have no methods that run Spark jobs.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from volspark.functions.arrays import to_matrix
-from volspark.ml.partials import merge_by_key, reduce_tasks
+from volspark.ml.partials import merge_by_key, numbered, reduce_tasks
 
 
 @dataclass(frozen=True)
@@ -56,8 +56,8 @@ def grouped_moments(rows: DataFrame, group: str, columns: Sequence[str]) -> dict
             keys, starts = np.unique(groups[order], return_index=True)
             yield dict(zip(keys.tolist(), map(_measure, np.split(values[order], starts[1:]))))
 
-    named = (f"{column} AS _{number}" for number, column in enumerate([group, *columns]))
-    totals = reduce_tasks(rows.selectExpr(*named), work, merge_by_key(_pool)) or {}
+    chosen = rows.selectExpr(*numbered([group, *columns]))
+    totals = reduce_tasks(chosen, work, merge_by_key(_pool)) or {}
     return {key: Moments(*totals[key]) for key in sorted(totals)}
 
 

@@ -38,6 +38,11 @@ def merge_by_key(merge: Merge) -> Merge:
     return merge_dicts
 
 
+def numbered(expressions: Iterable[str]) -> list[str]:
+    """The expressions under plain names, for tasks that take their columns by position."""
+    return [f"{expression} AS _{number}" for number, expression in enumerate(expressions)]
+
+
 def reduce_tasks(
     rows: DataFrame,
     work: Callable[[Iterator[pa.RecordBatch]], Iterable],
@@ -82,8 +87,8 @@ class RowBlocks:
                 cells = to_matrix(batch.columns).tobytes()
                 yield pa.record_batch({"height": [len(batch)], "cells": [cells]})
 
-        packed = rows.selectExpr(*columns).mapInArrow(pack, "height bigint, cells binary")
-        self._blocks = packed.persist()
+        values = rows.selectExpr(*numbered(columns))
+        self._blocks = values.mapInArrow(pack, "height bigint, cells binary").persist()
 
     def __enter__(self) -> Self:
         return self
