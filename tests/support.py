@@ -57,7 +57,8 @@ def rmse(errors) -> float:
 def metrics(actual, predicted) -> list[float]:
     """RMSE, MAE and R-squared."""
     errors = np.asarray(actual) - np.asarray(predicted)
-    return [rmse(errors), np.abs(errors).mean(), 1 - rmse(errors) ** 2 / np.var(np.asarray(actual))]
+    spread = np.var(np.asarray(actual))
+    return [rmse(errors), np.abs(errors).mean(), 1 - rmse(errors) ** 2 / spread if spread else None]
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:

@@ -6,11 +6,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from volspark.functions.arrays import to_matrix
-from volspark.functions.expressions import double
 from volspark.operators.rows import require_columns
 from volspark.sources.bundles import Bundle, Tree
 
@@ -53,8 +53,8 @@ class TreeEnsemble:
         def walk_trees(*columns: pa.Array) -> pa.Array:
             inputs = to_matrix(columns)
             totals = {MU: np.zeros(len(inputs)), LOG_SIGMA: np.zeros(len(inputs))}
-            for head, *arrays in trees:
-                totals[head] += _leaves_reached(inputs, *arrays)
+            for head, features, thresholds, leaves in trees:
+                totals[head] += leaves.take(leaf_numbers(inputs, features, thresholds))
             sigma = np.exp(totals[LOG_SIGMA]) if has_spread else pa.nulls(len(inputs), pa.float64())
             return pa.StructArray.from_arrays([totals[MU], sigma], ["mu", "sigma"])
 
@@ -68,20 +68,17 @@ def with_distributions(rows: DataFrame, models: Mapping[str, TreeEnsemble]) -> D
     return rows.withColumns({name: model.distribution() for name, model in models.items()})
 
 
-def _leaves_reached(
-    inputs: np.ndarray, features: np.ndarray, thresholds: np.ndarray, leaves: np.ndarray
+def leaf_numbers(
+    inputs: np.ndarray, features: Sequence[int], thresholds: Sequence[float]
 ) -> np.ndarray:
+    """The leaf of a complete tree that each row of ``inputs`` ends in."""
+    features, thresholds = np.asarray(features), np.asarray(thresholds)
     cells, row_starts = inputs.ravel(), np.arange(0, inputs.size, inputs.shape[1])
     nodes = np.zeros(len(inputs), np.intp)
     for _ in range(len(features).bit_length()):
         goes_left = cells.take(row_starts + features.take(nodes)) <= thresholds.take(nodes)
         nodes = 2 * nodes + 2 - goes_left
-    return leaves.take(nodes - len(features))
-
-
-def constant_tree(head: str, value: float) -> Tree:
-    """A tree without splits."""
-    return Tree(head, [], [], [value])
+    return nodes - len(features)
 
 
 def scaled_tree(tree: Tree, factor: float, offset: float = 0.0) -> Tree:
@@ -89,20 +86,12 @@ def scaled_tree(tree: Tree, factor: float, offset: float = 0.0) -> Tree:
     return tree._replace(leaves=[leaf * factor + offset for leaf in tree.leaves])
 
 
-def tree_expression(tree: Tree, node: int = 0) -> str:
-    """One tree as a SQL expression over the array ``inputs``."""
-    if node >= len(tree.features):
-        return double(tree.leaves[node - len(tree.features)])
-    test = f"inputs[{tree.features[node]}] <= {double(tree.thresholds[node])}"
-    return f"if({test}, {tree_expression(tree, 2 * node + 1)}, {tree_expression(tree, 2 * node + 2)})"
-
-
-def trees_of(fitted, depth: int, head: str = MU) -> list[Tree]:
+def trees_of(fitted: GBTRegressionModel | RandomForestRegressionModel, depth: int) -> list[Tree]:
     """The trees of a fitted MLlib model, each completed to ``depth`` by repeating early leaves."""
     trees, waiting = [], []
     for feature, threshold, value in _NODE.findall(fitted.toDebugString):
         if not waiting:
-            trees.append(Tree(head, [0] * (2**depth - 1), [0.0] * (2**depth - 1), []))
+            trees.append(Tree(MU, [0] * (2**depth - 1), [0.0] * (2**depth - 1), []))
             waiting.append(0)
         tree, node = trees[-1], waiting.pop()
         if value:

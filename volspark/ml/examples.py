@@ -7,7 +7,7 @@ from functools import cached_property
 from typing import NamedTuple, Protocol
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from volspark.columns import ASSET_DAY, DAY, FEATURES
 from volspark.functions.expressions import double, vector
@@ -19,9 +19,9 @@ _FEWEST_ROWS_PER_TASK = 10_000
 _MOST_ROWS_PER_TASK = 1_000_000
 
 
-def task_count(spark: SparkSession, rows: int, fewest_per_task: int = _FEWEST_ROWS_PER_TASK) -> int:
+def task_count(cores: int, rows: int, fewest_per_task: int = _FEWEST_ROWS_PER_TASK) -> int:
     """Tasks for repeated passes: one per core if each gets enough rows, and more if too many."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / fewest_per_task))
+    worthwhile = min(cores, math.ceil(rows / fewest_per_task))
     return max(1, worthwhile, math.ceil(rows / _MOST_ROWS_PER_TASK))
 
 
@@ -33,13 +33,17 @@ class Examples:
     features: tuple[str, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, label: str, features: Sequence[str] = FEATURES) -> "Examples":
+    def of(
+        cls, rows: DataFrame, label: str, features: Sequence[str] = FEATURES, fits_at_once: int = 1
+    ) -> "Examples":
         """Store the rows evenly and in an order that depends only on their assets and days.
 
-        Tree learners sample by position, so this is what makes their fits repeatable.
+        Tree learners sample by position, so this is what makes their fits repeatable. Fits that
+        run at once share the cores, and each has less to merge with fewer, larger tasks.
         """
+        cores = rows.sparkSession.sparkContext.defaultParallelism // fits_at_once
         chosen = rows.selectExpr(*ASSET_DAY, f"{vector(features)} AS inputs", f"{label} AS label")
-        spread = chosen.repartition(task_count(rows.sparkSession, rows.count()), *ASSET_DAY)
+        spread = chosen.repartition(task_count(cores, rows.count()), *ASSET_DAY)
         ordered = spread.sortWithinPartitions(*ASSET_DAY).select(DAY, "inputs", "label")
         return cls(checkpoint(ordered), tuple(features))
 
@@ -47,10 +51,9 @@ class Examples:
         """The examples that meet a condition, such as lying in a fold's dates."""
         return replace(self, rows=self.rows.where(condition))
 
-    @cached_property
-    def is_empty(self) -> bool:
-        """Whether there is nothing to fit on."""
-        return self.rows.isEmpty()
+    def count_up_to(self, limit: int) -> int:
+        """How many examples there are, without reading further than ``limit``."""
+        return len(self.rows.select("label").take(limit))
 
     @cached_property
     def vectors(self) -> DataFrame:

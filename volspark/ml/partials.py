@@ -11,14 +11,18 @@ from typing import Any, Self
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from volspark.functions.arrays import to_matrix
+from volspark.runtime import checkpoint
 
 # The most partial values that one task, or the application, has to merge.
 FAN_IN = 256
 
 Merge = Callable[[Any, Any], Any]
 
+_PACKED = StructType([StructField("packed", BinaryType())])
+
 
 def add(left: Any, right: Any) -> Any:
     """The sum of two partial values: lists and tuples entry by entry, dicts key by key."""
@@ -58,50 +62,64 @@ def reduce_tasks(
         return total
 
     def stage(frame: DataFrame, produce: Callable) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if (total := merged(produce(batches))) is not None:
-                yield pa.record_batch({"partial": [pickle.dumps(total)]})
-
-        return frame.mapInArrow(run, "partial binary")
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator:
-        for batch in batches:
-            yield from map(pickle.loads, batch["partial"].to_pylist())
+        return frame.mapInArrow(lambda batches: _packed([merged(produce(batches))]), _PACKED)
 
     count, partials = rows.rdd.getNumPartitions(), stage(rows, work)
     while count > fan_in:
         count = math.ceil(count / fan_in)
-        partials = stage(partials.repartition(count), unpack)
-    return merged(pickle.loads(row.partial) for row in partials.collect())
+        partials = stage(partials.repartition(count), _unpacked)
+    return merged(pickle.loads(row.packed) for row in partials.collect())
 
 
 class RowBlocks:
-    """Numeric rows cached on the executors as dense matrices, for fits that make many passes.
+    """Numeric rows cached on the executors in blocks, for fits that make many passes.
 
-    Use it in a ``with`` block, which frees the cache. Lost blocks are rebuilt from ``rows``.
+    A block is a matrix of some rows, or whatever plain data ``prepare`` makes of one. Use this in
+    a ``with`` block, which frees the cache. Blocks that an executor takes with it are rebuilt.
     """
 
-    def __init__(self, rows: DataFrame, columns: Sequence[str]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        columns: Sequence[str],
+        prepare: Callable[[np.ndarray], Any] = np.asarray,
+    ):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                cells = to_matrix(batch.columns).tobytes()
-                yield pa.record_batch({"height": [len(batch)], "cells": [cells]})
+            return _packed(prepare(to_matrix(batch.columns)) for batch in batches)
 
-        values = rows.selectExpr(*numbered(columns))
-        self._blocks = values.mapInArrow(pack, "height bigint, cells binary").persist()
+        self._blocks = rows.selectExpr(*numbered(columns)).mapInArrow(pack, _PACKED).persist()
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
+        self.release()
+
+    def release(self) -> None:
+        """Free the cache."""
         self._blocks.unpersist()
 
-    def reduce(self, summarise: Callable[[np.ndarray], Any], merge: Merge = add) -> Any:
-        """One pass: merge what ``summarise`` makes of each block of rows."""
+    def reduce(self, summarise: Callable[[Any], Any], merge: Merge = add) -> Any:
+        """One pass: merge what ``summarise`` makes of each block."""
+        return reduce_tasks(self._blocks, lambda batches: map(summarise, _unpacked(batches)), merge)
+
+    def update(self, change: Callable[[Any], Any]) -> None:
+        """Replace each block by its ``change``, through a checkpoint that keeps lineage short."""
+        changed = self._blocks.mapInArrow(
+            lambda batches: _packed(map(change, _unpacked(batches))), _PACKED
+        )
+        stored = checkpoint(changed)
+        self.release()
+        self._blocks = stored.persist()
+
+
+def _packed(values: Iterable) -> Iterator[pa.RecordBatch]:
+    for value in values:
+        if value is not None:
+            yield pa.record_batch({"packed": [pickle.dumps(value)]})
 
-        def work(batches: Iterator[pa.RecordBatch]) -> Iterator:
-            for batch in batches:
-                for height, cells in zip(batch["height"].to_pylist(), batch["cells"]):
-                    yield summarise(np.frombuffer(cells.as_buffer()).reshape(height, -1))
 
-        return reduce_tasks(self._blocks, work, merge)
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator:
+    for batch in batches:
+        for cell in batch["packed"]:
+            yield pickle.loads(cell.as_buffer())

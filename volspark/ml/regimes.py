@@ -11,8 +11,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from volspark.columns import ASSET, ASSET_DAY, REGIME_INPUTS
 from volspark.functions.arrays import to_matrix
 from volspark.functions.expressions import double, listed, over, square
-from volspark.ml import kmeans
-from volspark.ml.kmeans import Clustering
+from volspark.ml.kmeans import Clustering, cluster_locally, converge, measure, starting_centres
 from volspark.ml.partials import RowBlocks
 from volspark.ml.silhouette import mean_silhouettes
 from volspark.operators.rows import require_columns
@@ -76,7 +75,7 @@ class Regimes:
         """The number, size and mean silhouette of each regime that some of the ``points`` have."""
         scaled = [self.scaler.scaled(name) for name in self.scaler.columns]
         with RowBlocks(spread(points, ASSET_DAY), scaled) as blocks:
-            measured = kmeans.measure(blocks, [np.array(self.centres)])
+            measured = measure(blocks, [np.array(self.centres)])
             return [
                 (int(cluster), int(clustering.counts[cluster]), float(means[cluster]))
                 for clustering, means in zip(measured, mean_silhouettes(blocks, measured))
@@ -93,21 +92,21 @@ def _standardise(points: DataFrame) -> tuple[Scaler, DataFrame]:
 def fit_regimes(points: DataFrame, count: int = REGIME_COUNT) -> tuple[Regimes, Clustering | None]:
     """Fit a new scaler and ``count`` regimes on all ``regime_points``; without any, no regimes."""
     scaler, scaled = _standardise(points)
-    starts = kmeans.starting_centres(scaled, REGIME_INPUTS, ASSET_DAY, [count], SEED)
+    starts = starting_centres(scaled, REGIME_INPUTS, ASSET_DAY, [count], SEED)
     if not starts:
         return Regimes(scaler, []), None
     with RowBlocks(scaled, REGIME_INPUTS) as blocks:
-        (clustering,) = kmeans.converge(blocks, starts)
+        (clustering,) = converge(blocks, starts)
     return Regimes(scaler, clustering.centres.tolist()), clustering
 
 
 def sweep_regime_counts(points: DataFrame, counts: Sequence[int]) -> list[tuple[Clustering, float]]:
     """The clustering and mean silhouette for each count that the points are diverse enough for."""
     _, scaled = _standardise(points)
-    starts = kmeans.starting_centres(scaled, REGIME_INPUTS, ASSET_DAY, counts, SEED, restarts=4)
+    starts = starting_centres(scaled, REGIME_INPUTS, ASSET_DAY, counts, SEED, restarts=4)
     possible = [centres for centres, count in zip(starts, counts) if len(centres) == count]
     with RowBlocks(scaled, REGIME_INPUTS) as blocks:
-        clusterings = kmeans.converge(blocks, possible)
+        clusterings = converge(blocks, possible)
         silhouettes = mean_silhouettes(blocks, clusterings)
     return [
         (clustering, float(np.average(means, weights=clustering.counts)))
@@ -133,7 +132,7 @@ def cluster_each_asset(points: DataFrame, count: int = REGIME_COUNT) -> DataFram
         values = to_matrix(series.select(scaled_names).columns)
         distinct, copy_of, copies = np.unique(values, False, True, True, axis=0)
         k = min(count, len(distinct))
-        _, labels = kmeans.cluster_locally(distinct, copies.astype(float), k, SEED, restarts=3)
+        _, labels = cluster_locally(distinct, copies.astype(float), k, SEED, restarts=3)
         return series.append_column("cluster", pa.array(labels[copy_of], pa.int32()))
 
     schema = StructType([*scaled.schema, StructField("cluster", IntegerType())])

@@ -18,6 +18,8 @@ from volspark.ml.examples import Estimator, Examples, Scores, score
 from volspark.operators.splits import Fold, during
 from volspark.runtime import parallel_map
 
+# The values to try for each parameter.
+Choices = Mapping[str, Sequence]
 # Fits some parameters on a fold, and returns the model with its scores there.
 FoldFit = Callable[[dict, Fold], tuple[Any, Scores]]
 
@@ -83,12 +85,12 @@ def fold_fit(base: Estimator, examples: Examples, rows: DataFrame, label: str) -
     return fit
 
 
-def grid(choices: Mapping[str, Sequence]) -> list[dict]:
+def grid(choices: Choices) -> list[dict]:
     """Every combination of the parameters' choices."""
     return [dict(zip(choices, values)) for values in product(*choices.values())]
 
 
-def random_draws(choices: Mapping[str, Sequence], count: int, seed: int) -> list[dict]:
+def random_draws(choices: Choices, count: int, seed: int) -> list[dict]:
     """``count`` candidates, each parameter drawn uniformly and with replacement."""
     generator = random.Random(seed)
     return [

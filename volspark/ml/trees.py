@@ -1,23 +1,17 @@
-"""Random forests and gradient boosting, grown by MLlib."""
+"""Random forests and gradient boosting."""
 
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
-
-from volspark.functions.expressions import double, square
-from volspark.ml.ensemble import (
-    LOG_SIGMA,
-    MU,
-    TreeEnsemble,
-    scaled_tree,
-    tree_expression,
-    trees_of,
-)
+import numpy as np
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+
+from volspark.ml.ensemble import LOG_SIGMA, MU, TreeEnsemble, scaled_tree, trees_of
 from volspark.ml.examples import Examples
-from volspark.runtime import checkpoint, concurrently
+from volspark.ml.stagewise import BinnedExamples, Targets, bin_edges
+from volspark.runtime import concurrently
 from volspark.sources.bundles import Tree
 
 SEED = 1000
@@ -33,9 +27,9 @@ _BUNDLE_NAMES = {
     "max_bins": "max_bin",
     "seed": "random_state",
 }
-_TREES_PER_CHECKPOINT = 10
-# Exact fits would drive a spread to 0. A round shrinks a variance to this share at most.
-_LEAST_VARIANCE_RATIO = 1e-4
+# MLlib's resample of fewer rows may be empty, and such a tree would predict 0.
+_FEWEST_TO_RESAMPLE = 30
+# An exact fit would drive a spread to 0, so no residual counts as smaller than this.
 _LEAST_SPREAD = 1e-12
 
 
@@ -51,9 +45,10 @@ class Forest:
 
     def fit(self, examples: Examples) -> TreeEnsemble:
         """Fit on all of the examples."""
-        if examples.is_empty:
+        if not (count := examples.count_up_to(_FEWEST_TO_RESAMPLE)):
             return TreeEnsemble(examples.features, [])
         fitted = RandomForestRegressor(
+            bootstrap=count == _FEWEST_TO_RESAMPLE,
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
             featureSubsetStrategy=str(min(self.max_features, len(examples.features))),
@@ -64,7 +59,7 @@ class Forest:
         return TreeEnsemble(examples.features, [scaled_tree(tree, 1 / len(trees)) for tree in trees])
 
 
-class Round(NamedTuple):
+class StageErrors(NamedTuple):
     """The errors of a boosted model after one more tree."""
 
     train_rmse: float
@@ -96,7 +91,7 @@ class Boosting:
 
     def fit(self, examples: Examples) -> TreeEnsemble:
         """Fit on all of the examples. The first tree is the starting point and is not shrunk."""
-        if examples.is_empty:
+        if not examples.count_up_to(1):
             return TreeEnsemble(examples.features, [])
         # MLlib's gradient is twice the residual, so half the rate gives the usual shrinkage.
         fitted = GBTRegressor(
@@ -104,7 +99,10 @@ class Boosting:
             stepSize=self.learning_rate / 2,
             subsamplingRate=self.subsample,
             featureSubsetStrategy=str(float(self.feature_share)),
-            **self._tree_settings,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf,
+            maxBins=self.max_bins,
+            seed=self.seed,
         ).fit(examples.vectors)
         first, *later = trees_of(fitted, self.max_depth)
         shrunk = [scaled_tree(tree, self.learning_rate / 2) for tree in later]
@@ -112,42 +110,41 @@ class Boosting:
 
     def fit_until_stalled(
         self, train: Examples, validation: Examples, patience: int = 10
-    ) -> tuple[TreeEnsemble, list[Round]]:
+    ) -> tuple[TreeEnsemble, list[StageErrors]]:
         """Add trees until ``patience`` in a row fail to lower the validation error.
 
-        Returns the model of the best round, and the errors after every round that was run.
+        Returns the model as it was at its best, and the errors after every tree that was added.
         """
-        if train.is_empty or validation.is_empty:
+        if not (train.count_up_to(1) and validation.count_up_to(1)):
             return TreeEnsemble(train.features, []), []
+        edges = bin_edges(train, self.max_bins)
         start = {MU: train.rows.selectExpr("avg(label)").first()[0]}
-        fitting, checking = _Progress(train, start), _Progress(validation, start)
         history, best = [], 0
-        tree = fitting.grow(self, "label - mu")
-        while len(history) < self.rounds and len(history) - best <= patience:
-            fitting.add(scaled_tree(tree, self.learning_rate))
-            checking.add(scaled_tree(tree, self.learning_rate))
-            tree, *errors = concurrently(
-                lambda: fitting.grow(self, "label - mu"), fitting.rmse, checking.rmse
-            )
-            history.append(Round(*errors))
-            best = min(range(len(history)), key=lambda at: history[at].validation_rmse)
+        with (
+            BinnedExamples(train, edges, start) as fitting,
+            BinnedExamples(validation, edges, start) as checking,
+        ):
+            grown = self._grow(fitting, _residuals)
+            while len(history) < self.rounds and len(history) - best <= patience:
+                fitting.add(scaled_tree(grown[MU], self.learning_rate))
+                checking.add(scaled_tree(grown[MU], self.learning_rate))
+                grown, *errors = concurrently(
+                    lambda: self._grow(fitting, _residuals), fitting.rmse, checking.rmse
+                )
+                history.append(StageErrors(*errors))
+                best = min(range(len(history)), key=lambda at: history[at].validation_rmse)
         return TreeEnsemble(train.features, fitting.trees[: best + 1]), history
 
-    @property
-    def _tree_settings(self) -> dict:
-        return {
-            "maxDepth": self.max_depth,
-            "minInstancesPerNode": self.min_leaf,
-            "maxBins": self.max_bins,
-            "seed": self.seed,
-        }
+    def _grow(self, binned: BinnedExamples, targets: Targets) -> dict[str, Tree]:
+        sampling = (self.subsample, self.feature_share, self.seed)
+        return binned.grow(targets, self.max_depth, self.min_leaf, *sampling)
 
 
 @dataclass(frozen=True)
 class NormalBoosting(Boosting):
     """Natural-gradient boosting of a Normal's mean and log spread (Duan et al., 2020).
 
-    The natural gradients are the residual and ``(z ** 2 - 1) / 2``. Each round fits a tree to
+    The natural gradients are the residual and ``(z ** 2 - 1) / 2``, and each step fits a tree to
     both. The step of a spread leaf is solved exactly, as half the logarithm of its mean ``z ** 2``,
     which saves the passes of a line search and cannot overshoot on outliers.
     """
@@ -162,41 +159,21 @@ class NormalBoosting(Boosting):
         mean, std = examples.rows.selectExpr("avg(label)", "stddev_pop(label)").first()
         if mean is None:
             return TreeEnsemble(examples.features, [])
-        fitting = _Progress(examples, {MU: mean, LOG_SIGMA: math.log(max(std, _LEAST_SPREAD))})
-        for _ in range(self.rounds):
-            shift, ratio = concurrently(
-                lambda: fitting.grow(self, "label - mu"),
-                lambda: fitting.grow(self, square("(label - mu) / exp(log_sigma)")),
-            )
-            steps = [math.log(max(leaf, _LEAST_VARIANCE_RATIO)) / 2 for leaf in ratio.leaves]
-            fitting.add(scaled_tree(shift, self.learning_rate))
-            fitting.add(scaled_tree(ratio._replace(head=LOG_SIGMA, leaves=steps), self.learning_rate))
+        start = {MU: mean, LOG_SIGMA: math.log(max(std, _LEAST_SPREAD))}
+        with BinnedExamples(examples, bin_edges(examples, self.max_bins), start) as fitting:
+            for _ in range(self.rounds):
+                grown = self._grow(fitting, _normal_gradients)
+                steps = [math.log(ratio) / 2 if ratio > 0 else 0 for ratio in grown[LOG_SIGMA].leaves]
+                trees = (grown[MU], grown[LOG_SIGMA]._replace(leaves=steps))
+                fitting.add(*(scaled_tree(tree, self.learning_rate) for tree in trees))
         return TreeEnsemble(examples.features, fitting.trees)
 
 
-class _Progress:
-    """Examples with one column per head that sums the trees so far, for boosting tree by tree."""
-
-    def __init__(self, examples: Examples, start: Mapping[str, float]):
-        self.features, self.trees, self._start = examples.features, [], dict(start)
-        heads = (f"{double(value)} AS {head}" for head, value in start.items())
-        self._rows = examples.rows.selectExpr("inputs", "label", *heads)
-
-    def grow(self, settings: Boosting, target: str) -> Tree:
-        """Fit one tree to the expression ``target``."""
-        examples = Examples(self._rows.selectExpr("inputs", f"{target} AS label"), self.features)
-        fitted = DecisionTreeRegressor(**settings._tree_settings).fit(examples.vectors)
-        return trees_of(fitted, settings.max_depth)[0]
-
-    def add(self, tree: Tree) -> None:
-        """Add a tree to its head. A head's first saved tree includes the starting value."""
-        self.trees.append(scaled_tree(tree, 1.0, self._start.pop(tree.head, 0.0)))
-        self._rows = self._rows.selectExpr(
-            f"* EXCEPT ({tree.head})", f"{tree.head} + {tree_expression(tree)} AS {tree.head}"
-        )
-        if len(self.trees) % _TREES_PER_CHECKPOINT == 0:
-            self._rows = checkpoint(self._rows)
-
-    def rmse(self) -> float:
-        """The error of the mean so far."""
-        return self._rows.selectExpr(f"sqrt(avg({square('label - mu')}))").first()[0]
+def _residuals(labels: np.ndarray, predictions: dict) -> dict:
+    return {MU: labels - predictions[MU]}
+
+
+def _normal_gradients(labels: np.ndarray, predictions: dict) -> dict:
+    residuals = labels - predictions[MU]
+    squares = np.maximum(residuals**2, _LEAST_SPREAD**2)
+    return {MU: residuals, LOG_SIGMA: squares * np.exp(-2 * predictions[LOG_SIGMA])}

@@ -11,6 +11,8 @@ from volspark.operators.rows import summarise
 
 MOMENTUM_ROWS = 3
 ROLLING_ROWS = 5
+# The numbers of later returns whose volatility is an alternative target.
+HORIZONS = (5, 21, 30)
 
 
 def _return_std(keys: Sequence[str], frame: str, rows: int) -> str:

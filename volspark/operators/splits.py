@@ -44,12 +44,16 @@ class Fold(NamedTuple):
     score_days: Sequence[date]
 
 
-def time_folds(days: Sequence[date], count: int) -> list[Fold]:
-    """``count`` folds that score equal runs of the last ``days`` and fit on all days before."""
+def time_folds(days: Sequence[date], count: int, gap: int = 0) -> list[Fold]:
+    """``count`` folds that score equal runs of the last ``days`` and fit on the days before.
+
+    Labels that look ahead need a ``gap`` of that many unused days before the scored ones.
+    """
     size = len(days) // (count + 1)
     starts = [len(days) - (count - number) * size for number in range(count)] if size else []
     return [
-        Fold(number, days[:start], days[start : start + size]) for number, start in enumerate(starts)
+        Fold(number, days[: max(start - gap, 0)], days[start : start + size])
+        for number, start in enumerate(starts)
     ]
 
 
@@ -75,20 +79,27 @@ class Splits:
 
     @classmethod
     def cut(
-        cls, rows: DataFrame, label: str = "volatility", features: Sequence[str] = SCALED_FEATURES
+        cls,
+        rows: DataFrame,
+        label: str = "volatility",
+        features: Sequence[str] = SCALED_FEATURES,
+        gap: int = 0,
     ) -> "Splits":
-        """Add ``split_name`` to ``rows``, which should be stored, and fit the scaler."""
-        dates = sorted(row[DAY] for row in rows.select(DAY).distinct().collect())
+        """Add ``split_name`` to ``rows``, which should be stored, and fit the scaler.
+
+        For labels that look ahead, ``gap`` leaves out that many last days of train and validation.
+        """
+        dates = sorted(rows.select(DAY).distinct().toArrow()[DAY].to_pylist())
         train, validation, _ = split_sizes(len(dates))
         days = {
-            TRAIN: dates[:train],
-            VALIDATION: dates[train : train + validation],
+            TRAIN: dates[: max(train - gap, 0)],
+            VALIDATION: dates[train : train + max(validation - gap, 0)],
             TEST: dates[train + validation :],
         }
-        cases = " ".join(f"WHEN {during(days[name])} THEN '{name}'" for name in (TRAIN, VALIDATION))
-        named = rows.selectExpr("*", f"CASE {cases} ELSE '{TEST}' END AS split_name")
+        cases = " ".join(f"WHEN {during(span)} THEN '{name}'" for name, span in days.items())
+        named = rows.selectExpr("*", f"CASE {cases} END AS split_name")
         scaler = Scaler.fit(rows.where(during(days[TRAIN])), [*features, label])
-        return cls(named, label, scaler, days)
+        return cls(named.where("split_name IS NOT NULL") if gap else named, label, scaler, days)
 
     @property
     def target(self) -> str:

@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from volspark.columns import ASSET_DAY, FEATURES
 from volspark.functions.expressions import vector
 from volspark.ml.components import Components
-from volspark.ml.embeddings import attach_embeddings, fit_encoder_components, with_embedding_scores
+from volspark.ml.embeddings import (
+    ENCODERS,
+    attach_embeddings,
+    fit_encoder_components,
+    with_embedding_scores,
+)
 from volspark.ml.moments import moments
+from volspark.operators.splits import TRAIN
 from volspark.plans.inputs import feature_rows, feature_splits
 from volspark.runtime import checkpoint, small_table
 from volspark.sources.tables import WINDOW_EMBEDDINGS
@@ -15,18 +21,19 @@ from volspark.sources.tables import WINDOW_EMBEDDINGS
 # The regime is a label, and the rolling deviation nearly repeats the target.
 PCA_FEATURES = tuple(name for name in FEATURES if name not in ("cluster", "rolling_std_5"))
 KEPT_SHARE = 0.8
+
 _TOP_PLACES = 3
+_VARIANCE_SCHEMA = (
+    "component_no int, variance_share double, cumulative_share double, is_kept boolean"
+)
 
 
 def pca_variance(spark: SparkSession, data_dir: str, share: float = KEPT_SHARE) -> DataFrame:
     """Show each principal component's share of the variance, and which exceed 80% together."""
     rows = []
     if components := _components(_feature_rows(spark, data_dir)):
-        kept = components.count_to_exceed(share)
-        shares = zip(components.shares, np.cumsum(components.shares))
-        rows = [(number, *pair, number <= kept) for number, pair in enumerate(shares, start=1)]
-    schema = "component_no int, variance_share double, cumulative_share double, is_kept boolean"
-    return small_table(spark, rows, schema)
+        rows = _variance_rows(components, components.count_to_exceed(share))
+    return small_table(spark, rows, _VARIANCE_SCHEMA)
 
 
 def pca_loadings(spark: SparkSession, data_dir: str, share: float = KEPT_SHARE) -> DataFrame:
@@ -50,6 +57,18 @@ def pca_projection(spark: SparkSession, data_dir: str, share: float = KEPT_SHARE
     return rows.selectExpr(*ASSET_DAY, "CAST(array() AS array<double>) AS scores")
 
 
+def embedding_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each encoder's train embeddings its principal components explain."""
+    splits = feature_splits(spark, data_dir, features=[])
+    attached = attach_embeddings(splits.part(TRAIN), WINDOW_EMBEDDINGS.raw(spark, data_dir))
+    rows = [
+        (name, *row)
+        for name, components in fit_encoder_components(attached).items()
+        for row in _variance_rows(components, ENCODERS[name].kept)
+    ]
+    return small_table(spark, rows, f"encoder string, {_VARIANCE_SCHEMA}")
+
+
 def embedding_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set both kinds of window embeddings, compressed on the train rows, beside the features."""
     embeddings = WINDOW_EMBEDDINGS.raw(spark, data_dir)
@@ -64,6 +83,11 @@ def embedding_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _variance_rows(components: Components, kept: int) -> list[tuple]:
+    shares = zip(components.shares, np.cumsum(components.shares))
+    return [(number, *pair, number <= kept) for number, pair in enumerate(shares, start=1)]
+
+
 def _feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(feature_rows(spark, data_dir, PCA_FEATURES).drop("volatility"))
 

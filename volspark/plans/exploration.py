@@ -8,8 +8,9 @@ from volspark.ml.linear import inflation_factors
 from volspark.ml.moments import moments
 from volspark.operators import profiling
 from volspark.operators.density import DENSITY_FIGURES, kernel_density
-from volspark.operators.rows import summarise
-from volspark.plans.inputs import feature_rows, feature_splits
+from volspark.operators.features import HORIZONS, with_forward_volatility
+from volspark.operators.rows import numeric_columns, summarise
+from volspark.plans.inputs import candidate_rows, feature_rows, feature_splits
 from volspark.runtime import checkpoint, small_table, spread
 from volspark.sources.tables import PANEL_HISTORY
 
@@ -44,6 +45,12 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.collinear_pairs(_assets(spark, data_dir), ASSET, PANEL_VALUES)
 
 
+def feature_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate all stored and derived columns over all assets, to see which repeat each other."""
+    rows = candidate_rows(spark, data_dir)
+    return profiling.collinear_pairs(rows, [], numeric_columns(rows, excluding=ASSET))
+
+
 def feature_vif(spark: SparkSession, data_dir: str, centred: bool = False) -> DataFrame:
     """Measure how far each feature is explained by the others, as a variance inflation factor."""
     known = moments(checkpoint(feature_rows(spark, data_dir)), FEATURES)
@@ -58,6 +65,12 @@ def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.rank_by_correlation(rows, FEATURES, ["volatility"]).drop("target_name")
 
 
+def forward_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the features by their correlation with the volatility of the next 5, 21 and 30 days."""
+    rows = with_forward_volatility(candidate_rows(spark, data_dir), HORIZONS)
+    return profiling.rank_by_correlation(rows, FEATURES, [f"forward_{n}" for n in HORIZONS])
+
+
 def split_target_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check for drift by comparing volatility's range, spread and density across the splits."""
     splits = feature_splits(spark, data_dir, features=[])

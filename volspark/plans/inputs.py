@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from volspark.columns import ASSET_DAY, FEATURES
 from volspark.ml.regimes import Regimes
 from volspark.operators.bars import market_bars
-from volspark.operators.features import labelled_days
+from volspark.operators.features import complete_days, labelled_days
 from volspark.operators.serving import MarketFeeds
 from volspark.operators.splits import SCALED_FEATURES, Splits
 from volspark.runtime import checkpoint
@@ -28,6 +28,12 @@ def published_regimes(spark: SparkSession, data_dir: str) -> Regimes:
     return Regimes.from_bundle(newest_bundle(MODEL_BUNDLES.raw(spark, data_dir), REGIMES))
 
 
+def candidate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each complete day of the stored panel, with every stored and derived column but no target."""
+    days = complete_days(PANEL_HISTORY.read(spark, data_dir))
+    return published_regimes(spark, data_dir).assign(days).drop("distance")
+
+
 def feature_rows(
     spark: SparkSession, data_dir: str, features: Sequence[str] = FEATURES
 ) -> DataFrame:

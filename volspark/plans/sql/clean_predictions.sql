@@ -1,4 +1,4 @@
 SELECT DISTINCT asset_id, model_name, trade_date, split_name,
-       if(isnan(actual), NULL, actual) AS actual, if(isnan(mu), NULL, mu) AS mu,
-       if(isnan(sigma), NULL, sigma) AS sigma
+       if(isfinite(actual), actual, NULL) AS actual, if(isfinite(mu), mu, NULL) AS mu,
+       if(isfinite(sigma), sigma, NULL) AS sigma
 FROM prediction_log

@@ -1,3 +1,3 @@
-SELECT DISTINCT tick_id, asset_id, ts, if(isnan(price), NULL, price) AS price,
-       if(isnan(volume), NULL, volume) AS volume
+SELECT DISTINCT tick_id, asset_id, ts, if(isfinite(price), price, NULL) AS price,
+       if(isfinite(volume), volume, NULL) AS volume
 FROM market_ticks

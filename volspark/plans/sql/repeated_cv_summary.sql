@@ -3,7 +3,7 @@ WITH entries AS (
            unnest([e.rmse, e.mae, e.r2]) AS x
     FROM (SELECT trial_id, unnest(fold_scores) AS e FROM (SELECT DISTINCT * FROM tuning_trials))
 ), usable AS (
-    SELECT * FROM entries WHERE run_no + fold_no IS NOT NULL AND NOT isnan(x)
+    SELECT * FROM entries WHERE run_no + fold_no IS NOT NULL AND isfinite(x)
 ), runs AS (
     SELECT trial_id, metric, run_no, avg(x) AS mean FROM usable GROUP BY ALL
 ), last_folds AS (

@@ -1,7 +1,6 @@
 """Sessions, the cluster's shared folder, and running independent Spark actions side by side."""
 
 import tempfile
-import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -26,8 +25,6 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
-_shared_folder_lock = threading.Lock()
-
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a session with the recommended settings. Jobs also run in any other session."""
@@ -43,15 +40,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    with _shared_folder_lock:
-        in_use = context.getCheckpointDir()
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
-            folder = tempfile.mkdtemp(prefix="volspark-")
-        if not in_use:
-            context.setCheckpointDir(folder)
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="volspark-")
+    if not in_use:
+        context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
@@ -80,6 +76,15 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
+def widen(rows: DataFrame) -> DataFrame:
+    """Deal a scan with fewer partitions than cores out to all of them, ahead of costly parsing.
+
+    A table that already keeps the cores busy is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def parallel_map(action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one Spark action per item from a few threads, so short stages overlap."""
     inherit = inheritable_thread_target(SparkSession.active())

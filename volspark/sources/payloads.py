@@ -10,6 +10,7 @@ from volspark.columns import ASSET_DAY, BAR_VALUES, DAY
 from volspark.functions.dates import day_of_millis, day_of_seconds, is_epoch_millis
 from volspark.functions.jsontext import strict_json
 from volspark.operators.rows import keep_last, summarise
+from volspark.runtime import widen
 from volspark.sources.tables import CHART_PAYLOADS
 
 CHART_TYPE = "struct<prices: array<array<double>>, total_volumes: array<array<double>>>"
@@ -54,7 +55,8 @@ def candle_history(pages: DataFrame) -> DataFrame:
     """One bar per asset and day: the last candle of the most recently fetched page."""
     source = ("asset_id", "fetched_at", "page_id")
     candles = (
-        pages.selectExpr(
+        widen(pages)
+        .selectExpr(
             *source, f"posexplode({strict_json('body', CANDLE_PAGE_TYPE)}) AS (position, candle)"
         )
         .where(f"size(candle) = 6 AND {is_epoch_millis('get(candle, 0)')}")

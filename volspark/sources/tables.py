@@ -32,8 +32,8 @@ class Table:
         return self.clean(self.raw(spark, data_dir))
 
     def stream(self, spark: SparkSession, landing_dir: str) -> DataFrame:
-        """The rows of Parquet files as they land in a folder."""
-        return spark.readStream.schema(self.schema).parquet(landing_dir)
+        """The rows of Parquet files as they land anywhere under a folder."""
+        return spark.readStream.schema(self.schema).parquet(landing_dir, recursiveFileLookup=True)
 
 
 BAR_SCHEMA = (

@@ -11,6 +11,7 @@ from volspark.columns import ASSET, ASSET_DAY, DAY
 from volspark.functions.dates import iso_date
 from volspark.functions.expressions import listed
 from volspark.operators.rows import keep_first, summarise
+from volspark.runtime import widen
 
 EXPORT_YEARS = range(2017, 2026)
 
@@ -40,7 +41,7 @@ def merge_exports(exports: DataFrame, years: Iterable[int] = EXPORT_YEARS) -> Da
     """
     source = ("asset_id", "file_name", "export_id")
     lines = (
-        exports.where(f"file_name IN ({_export_names(years)})")
+        widen(exports.where(f"file_name IN ({_export_names(years)})"))
         .selectExpr(*source, f"posexplode({_LINES}) AS (line_no, line)")
         .where(_HAS_TWO_FIELDS)
         .selectExpr(

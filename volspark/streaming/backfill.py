@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from volspark.functions.expressions import doubles
+from volspark.sources.versioned import VersionedTable
 
 
 def instalments(rows: DataFrame, position: str, count: int) -> list[DataFrame]:
@@ -22,8 +23,9 @@ def backfill(
 ) -> None:
     """Land each part and run the stream until it has caught up, stopping it in between.
 
-    ``build_writer`` returns the stream's writer, reading from ``landing_dir``.
+    ``build_writer`` returns the stream's writer, reading from ``landing_dir``. A part that an
+    earlier attempt landed is not landed again, so a stopped backfill can be repeated.
     """
-    for part in parts:
-        part.write.parquet(landing_dir, mode="append")
+    for number, part in enumerate(parts):
+        VersionedTable(part.sparkSession, landing_dir, part.schema.toDDL()).commit(part, number)
         build_writer().trigger(availableNow=True).start().awaitTermination()
