@@ -56,9 +56,10 @@ def test_volatility_survives_a_replayed_batch_and_resent_bars(spark, tmp_path):
     def writer():
         return keep_volatility(PANEL_HISTORY.stream(spark, landing), tmp_path)
 
-    backfill([bars.where("trade_date < '2025-03-01'")], landing, writer)
+    earlier = bars.where("trade_date < '2025-03-01'")
+    backfill([earlier], landing, writer)
     forget_last_commit(tmp_path / "progress")
-    backfill([bars.where("trade_date >= '2025-02-01'")], landing, writer)
+    backfill([earlier, bars.where("trade_date >= '2025-02-01'")], landing, writer)
     found = streamed_volatility(spark, tmp_path).toArrow()
     assert_same_table(found, stated("stream_volatility", SMALL))
 
