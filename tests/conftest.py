@@ -5,6 +5,11 @@ import pytest
 from tests.support import stated_frame
 from volspark.runtime import build_session
 
+QUICK_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+    " -XX:+UseParallelGC -Xmn768m"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -13,6 +18,9 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs gain more from a quick start than from peak speed.
+            "spark.driver.extraJavaOptions": QUICK_JVM,
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

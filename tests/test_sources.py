@@ -121,6 +121,8 @@ class TestVersionedTable:
             table.merge(self.rows(spark, *fresh), lambda r: keep_last(r, ["trade_date"], ["value"]))
         assert tuples(table.current()) == [(day(0), 1), (day(40), 2), (day(41), 5)]
         assert [path.name for path in tmp_path.glob("v00000001-*/month=*")] == ["month=2024-02-01"]
+        (replaced,) = table.superseded()
+        assert "/v00000000-" in replaced and replaced.endswith("month=2024-02-01")
 
     def test_a_stopped_write_is_invisible_and_can_be_repeated(self, spark, tmp_path):
         table = VersionedTable(spark, str(tmp_path), self.SCHEMA)

@@ -1,6 +1,7 @@
 """Linear studies over time: a monthly walk-forward replay, and one study per asset."""
 
 from collections.abc import Sequence
+from datetime import date
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from volspark.columns import ASSET, ASSET_DAY, DAY
 from volspark.functions.arrays import to_matrix
-from volspark.functions.expressions import doubles, listed, square
+from volspark.functions.expressions import listed, square
 from volspark.ml.linear import LeastSquares, predict_each
 from volspark.ml.moments import grouped_moments
 from volspark.operators.daily import with_next
@@ -53,25 +54,27 @@ def walk_forward(
     if not known:
         return small_table(rows.sparkSession, [], _BACKTEST_SCHEMA)
 
-    first, fits = min(known), list(known.values())
-    scored = pairs.selectExpr("*", f"{_first_cutoff_from(DAY)} - {first + 1} AS model_no")
-    predictions = predict_each(
-        scored.where("model_no >= 0"), [LeastSquares().solve(fit, features) for fit in fits]
-    ).selectExpr("*", f"actual - {doubles(fit.mean[-1] for fit in fits)}[model_no] AS surprise")
+    models = [LeastSquares().solve(fit, features) for fit in known.values()]
+    scored = pairs.selectExpr("*", f"{_first_cutoff_from(DAY)} - {min(known) + 1} AS model_no")
     scores = summarise(
-        predictions,
+        predict_each(scored, models),
         ["model_no"],
         *error_metrics(),
-        f"sqrt(avg({square('surprise')})) AS baseline_rmse",
+        "avg(actual) AS mean",
+        "var_pop(actual) AS variance",
     )
-    first_date = f"make_date({first // 12}, {first % 12 + 1}, {RETRAINING_DAY})"
-    return scores.selectExpr(
-        f"add_months({first_date}, model_no) AS cutoff_date",
-        f"array({listed(f'{fit.count}L' for fit in fits)})[model_no] AS n_fit",
+    fits = [
+        (number, date(cutoff // 12, cutoff % 12 + 1, RETRAINING_DAY), fit.count, fit.mean[-1])
+        for number, (cutoff, fit) in enumerate(known.items())
+    ]
+    schema = "model_no int, cutoff_date date, n_fit bigint, fitted_mean double"
+    return scores.join(small_table(rows.sparkSession, fits, schema), "model_no").selectExpr(
+        "cutoff_date",
+        "n_fit",
         "n_rows AS n_scored",
         "rmse",
         "mae",
-        "baseline_rmse",
+        f"sqrt(variance + {square('mean - fitted_mean')}) AS baseline_rmse",
     )
 
 

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,10 +85,10 @@ def scaled_tree(tree: Tree, factor: float, offset: float = 0.0) -> Tree:
     return tree._replace(leaves=[leaf * factor + offset for leaf in tree.leaves])
 
 
-def trees_of(fitted: GBTRegressionModel | RandomForestRegressionModel, depth: int) -> list[Tree]:
-    """The trees of a fitted MLlib model, each completed to ``depth`` by repeating early leaves."""
+def read_trees(description: str, depth: int) -> list[Tree]:
+    """The trees that an MLlib model describes, completed to ``depth`` by repeating early leaves."""
     trees, waiting = [], []
-    for feature, threshold, value in _NODE.findall(fitted.toDebugString):
+    for feature, threshold, value in _NODE.findall(description):
         if not waiting:
             trees.append(Tree(MU, [0] * (2**depth - 1), [0.0] * (2**depth - 1), []))
             waiting.append(0)

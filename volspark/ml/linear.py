@@ -6,12 +6,14 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from volspark.functions.expressions import double, doubles, listed
+from volspark.functions.expressions import double
 from volspark.ml.examples import Examples, Scores
 from volspark.ml.moments import Moments, moments
 from volspark.operators.evaluation import error_metrics
 from volspark.operators.rows import require_columns, summarise
+from volspark.runtime import small_table
 
 # Ten Lasso penalties in equal ratios from 0.001 to 10.
 LASSO_PENALTIES = tuple(10 ** (-3 + 4 * step / 9) for step in range(10))
@@ -147,12 +149,13 @@ class Huber:
 
 
 def predict_each(rows: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
-    """Add ``mu``, predicted by the model whose position each row names in ``model_no``."""
-    table = listed(doubles(value for _, value in model.terms) for model in models)
+    """The rows that name a model's position in ``model_no``, with that model's ``mu``."""
+    terms = [(at, [*model.coefficients, model.intercept]) for at, model in enumerate(models)]
+    table = small_table(rows.sparkSession, terms, "model_no int, _terms array<double>")
     inputs = [*models[0].features, "1D"]
     total = " + ".join(f"_terms[{at}] * {name}" for at, name in enumerate(inputs))
-    chosen = rows.selectExpr("*", f"array({table})[model_no] AS _terms")
-    return chosen.selectExpr(*rows.columns, f"{total} AS mu")
+    # One row per model, which bounds the broadcast.
+    return rows.join(F.broadcast(table), "model_no").selectExpr(*rows.columns, f"{total} AS mu")
 
 
 def score_each(

@@ -3,6 +3,7 @@
 Partial values must be plain data: numbers, arrays, and lists, tuples and dicts of them.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -62,7 +63,14 @@ def reduce_tasks(
         return total
 
     def stage(frame: DataFrame, produce: Callable) -> DataFrame:
-        return frame.mapInArrow(lambda batches: _packed([merged(produce(batches))]), _PACKED)
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from _packed([merged(produce(batches))])
+            # A worker collects garbage between tasks. Sparing it the imported modules halves the
+            # fixed cost of a pass, and some fits make hundreds.
+            if not gc.get_freeze_count():
+                gc.freeze()
+
+        return frame.mapInArrow(run, _PACKED)
 
     count, partials = rows.rdd.getNumPartitions(), stage(rows, work)
     while count > fan_in:

@@ -16,7 +16,7 @@ from volspark.ml.partials import RowBlocks
 from volspark.ml.silhouette import mean_silhouettes
 from volspark.operators.rows import require_columns
 from volspark.operators.scaling import Scaler, with_own_scalers
-from volspark.runtime import checkpoint, spread
+from volspark.runtime import checkpoint, spread, widen
 from volspark.sources.bundles import REGIMES, Bundle
 
 REGIME_COUNT = 8
@@ -74,7 +74,7 @@ class Regimes:
     def silhouettes(self, points: DataFrame) -> list[tuple[int, int, float]]:
         """The number, size and mean silhouette of each regime that some of the ``points`` have."""
         scaled = [self.scaler.scaled(name) for name in self.scaler.columns]
-        with RowBlocks(spread(points, ASSET_DAY), scaled) as blocks:
+        with RowBlocks(widen(checkpoint(points)), scaled) as blocks:
             measured = measure(blocks, [np.array(self.centres)])
             return [
                 (int(cluster), int(clustering.counts[cluster]), float(means[cluster]))
@@ -84,7 +84,7 @@ class Regimes:
 
 
 def _standardise(points: DataFrame) -> tuple[Scaler, DataFrame]:
-    stored = checkpoint(spread(points, ASSET_DAY))
+    stored = checkpoint(points)
     scaler = Scaler.fit(stored, REGIME_INPUTS)
     return scaler, scaler.transform(stored)
 
@@ -105,7 +105,7 @@ def sweep_regime_counts(points: DataFrame, counts: Sequence[int]) -> list[tuple[
     _, scaled = _standardise(points)
     starts = starting_centres(scaled, REGIME_INPUTS, ASSET_DAY, counts, SEED, restarts=4)
     possible = [centres for centres, count in zip(starts, counts) if len(centres) == count]
-    with RowBlocks(scaled, REGIME_INPUTS) as blocks:
+    with RowBlocks(widen(scaled), REGIME_INPUTS) as blocks:
         clusterings = converge(blocks, possible)
         silhouettes = mean_silhouettes(blocks, clusterings)
     return [

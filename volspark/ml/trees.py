@@ -8,7 +8,7 @@ from typing import NamedTuple, Self
 import numpy as np
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
-from volspark.ml.ensemble import LOG_SIGMA, MU, TreeEnsemble, scaled_tree, trees_of
+from volspark.ml.ensemble import LOG_SIGMA, MU, TreeEnsemble, read_trees, scaled_tree
 from volspark.ml.examples import Examples
 from volspark.ml.stagewise import BinnedExamples, Targets, bin_edges
 from volspark.runtime import concurrently
@@ -47,15 +47,15 @@ class Forest:
         """Fit on all of the examples."""
         if not (count := examples.count_up_to(_FEWEST_TO_RESAMPLE)):
             return TreeEnsemble(examples.features, [])
-        fitted = RandomForestRegressor(
+        learner = RandomForestRegressor(
             bootstrap=count == _FEWEST_TO_RESAMPLE,
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
             featureSubsetStrategy=str(min(self.max_features, len(examples.features))),
             minInstancesPerNode=self.min_leaf,
             seed=self.seed,
-        ).fit(examples.vectors)
-        trees = trees_of(fitted, self.max_depth)
+        )
+        trees = _grown_by(learner, examples)
         return TreeEnsemble(examples.features, [scaled_tree(tree, 1 / len(trees)) for tree in trees])
 
 
@@ -94,7 +94,7 @@ class Boosting:
         if not examples.count_up_to(1):
             return TreeEnsemble(examples.features, [])
         # MLlib's gradient is twice the residual, so half the rate gives the usual shrinkage.
-        fitted = GBTRegressor(
+        learner = GBTRegressor(
             maxIter=self.rounds,
             stepSize=self.learning_rate / 2,
             subsamplingRate=self.subsample,
@@ -103,8 +103,8 @@ class Boosting:
             minInstancesPerNode=self.min_leaf,
             maxBins=self.max_bins,
             seed=self.seed,
-        ).fit(examples.vectors)
-        first, *later = trees_of(fitted, self.max_depth)
+        )
+        first, *later = _grown_by(learner, examples)
         shrunk = [scaled_tree(tree, self.learning_rate / 2) for tree in later]
         return TreeEnsemble(examples.features, [first, *shrunk])
 
@@ -169,6 +169,11 @@ class NormalBoosting(Boosting):
         return TreeEnsemble(examples.features, fitting.trees)
 
 
+def _grown_by(learner: GBTRegressor | RandomForestRegressor, examples: Examples) -> list[Tree]:
+    # `fit` would also wrap each tree in a Python object, at over a second per hundred trees.
+    return read_trees(learner._fit_java(examples.vectors).toDebugString(), learner.getMaxDepth())
+
+
 def _residuals(labels: np.ndarray, predictions: dict) -> dict:
     return {MU: labels - predictions[MU]}
 

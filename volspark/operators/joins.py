@@ -20,19 +20,21 @@ def lookup_join(
     lookup: DataFrame,
     on: Sequence[str],
     row_id: str,
+    sizes: DataFrame | None = None,
     broadcast_cells: int = BROADCAST_CELLS,
 ) -> DataFrame:
     """Left-join a ``lookup`` with one row per key to ``rows``, where one key may dominate.
 
     The lookup is counted and broadcast if it is small. Otherwise the join is shuffled, and every
-    key with more than a task's share of the rows is split by a hash of ``row_id``.
+    key with more than a task's share of the rows is split by a hash of ``row_id``. ``sizes`` may
+    give a rough ``count`` of the rows per key, if that is cheaper than reading ``rows`` twice.
     """
     lookup = checkpoint(lookup)
     if lookup.count() * len(lookup.columns) <= broadcast_cells:
         return rows.join(F.broadcast(lookup), list(on), "left")
 
     width = shuffle_width(rows.sparkSession)
-    sizes = checkpoint(rows.groupBy(*on).count())
+    sizes = checkpoint(rows.groupBy(*on).count() if sizes is None else sizes)
     share = (sizes.agg(F.sum("count")).first()[0] or 0) // width + 1
     # Fewer than `width` keys can exceed a share, which bounds this broadcast.
     hot = F.broadcast(

@@ -23,11 +23,12 @@ def tick_signals_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     The signals are looked up once per asset and day, so ticks are never sorted.
     """
     feeds, day = market_feeds(spark, data_dir), f"date(ts) AS {DAY}"
-    days = MARKET_TICKS.raw(spark, data_dir).selectExpr(*ASSET, day).distinct()
-    with_trend = asof_join(days, feeds.trends.selectExpr("*", f"{DAY} AS trend_date"), ASSET)
-    signals = asof_join_shared(with_trend, feeds.sentiment.selectExpr("*", f"{DAY} AS fg_date"))
+    days = MARKET_TICKS.raw(spark, data_dir).selectExpr(*ASSET, day).groupBy(*ASSET_DAY).count()
+    trends = feeds.trends.selectExpr("*", f"{DAY} AS trend_date")
+    sentiment = feeds.sentiment.selectExpr("*", f"{DAY} AS fg_date")
+    signals = asof_join_shared(asof_join(days.drop("count"), trends, ASSET), sentiment)
     ticks = MARKET_TICKS.read(spark, data_dir).selectExpr("tick_id", *ASSET, day)
-    return lookup_join(ticks, signals, ASSET_DAY, row_id="tick_id").select(
+    return lookup_join(ticks, signals, ASSET_DAY, row_id="tick_id", sizes=days).select(
         "tick_id", "asset_id", "trend_date", "trend", "fg_date", "fg_index"
     )
 

@@ -77,7 +77,7 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def widen(rows: DataFrame) -> DataFrame:
-    """Deal a scan with fewer partitions than cores out to all of them, ahead of costly parsing.
+    """Deal stored rows with fewer partitions than cores out to all cores, ahead of costly work.
 
     A table that already keeps the cores busy is not shuffled.
     """

@@ -2,7 +2,7 @@
 
 Each update goes to a new version folder and counts only once its marker file exists. A run that
 stops half-way therefore leaves the earlier table readable and can simply be repeated. One writer
-at a time is assumed, and superseded folders are left to the storage's retention rules.
+at a time is assumed. Nothing is ever deleted here; ``superseded`` lists what safely can be.
 """
 
 import uuid
@@ -69,6 +69,12 @@ class VersionedTable:
         stored = self.current(self.months_in(fresh) if self.month_of else None)
         self.commit(combine(stored.unionByName(fresh)), version)
 
+    def superseded(self) -> list[str]:
+        """The folders that ``current`` no longer reads."""
+        parts = self._parts(None)
+        in_use = dict(parts)
+        return [folder for month, folder in parts if in_use[month] != folder]
+
     def months_in(self, rows: DataFrame) -> set[str]:
         """The months that ``rows`` fall into."""
         return {row.month for row in rows.selectExpr(self._month).distinct().collect()}
