@@ -1,8 +1,11 @@
 """One session for all tests, and the sample features that several of them check against."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import stated_frame
+from tests.support import in_small_pieces, stated_frame
+from volspark.cli import jobs
 from volspark.runtime import build_session
 
 QUICK_JVM = (
@@ -35,16 +38,28 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def small_pieces(spark):
-    """Keep shuffle partitions apart and Arrow batches short, so small tables cross every seam."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with in_small_pieces(spark):
+        yield
+
+
+@pytest.fixture(scope="session")
+def run_selected_jobs(spark):
+    """For a fixture's request: run, side by side, the job that each test using it has as ``name``.
+
+    Each job's future gives its DataFrame and its rows, or raises its error in its own test.
+    """
+
+    def run(name: str, data_dir: str) -> tuple:
+        result = jobs()[name](spark, data_dir)
+        return result, result.toArrow()
+
+    def run_all(request, data_dir: str) -> dict:
+        users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+        with ThreadPoolExecutor(6) as pool:
+            names = [test.callspec.params["name"] for test in users]
+            return {name: pool.submit(run, name, data_dir) for name in names}
+
+    return run_all
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,8 @@
 """Shared by the tests: the sample tables, their SQL results, and comparing tables."""
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
 from functools import cache
 from pathlib import Path
@@ -9,7 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from volspark.plans import sql
 
@@ -22,6 +24,22 @@ def day(number: int) -> date:
     return date(2024, 1, 1) + timedelta(int(number))
 
 
+@contextmanager
+def in_small_pieces(spark: SparkSession) -> Iterator[None]:
+    """Keep shuffle partitions apart and Arrow batches short, so small tables cross every seam."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def run_sql(text: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with every table of ``data_dir`` as a view."""
     with duckdb.connect() as database:

@@ -1,39 +1,45 @@
 """Every job that has a SQL statement gives the same table as that statement."""
 
-import pyarrow as pa
 import pytest
 
 from tests.awkward_tables import awkward_contents, write_tables
-from tests.support import MEDIUM, assert_same_table, stated
+from tests.support import MEDIUM, assert_same_table, in_small_pieces, stated
 from volspark.cli import jobs
 from volspark.plans import sql
 
-JOBS = jobs()
-STATED_JOBS = [name for name in JOBS if name in sql.names()]
+STATED_JOBS = [name for name in jobs() if name in sql.names()]
 # Operators that pair all rows with all rows, or that call Python once per row.
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture(scope="module")
+def sample_runs(request, run_selected_jobs):
+    return run_selected_jobs(request, MEDIUM)
+
+
 @pytest.fixture(scope="module")
 def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_contents())
 
 
-def run_job(spark, capsys, name: str, data_dir: str) -> pa.Table:
-    result = JOBS[name](spark, data_dir)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in UNSCALABLE if operator in plan]
-    return result.toArrow()
+@pytest.fixture(scope="module")
+def awkward_runs(spark, request, run_selected_jobs, awkward_dir):
+    with in_small_pieces(spark):
+        return run_selected_jobs(request, awkward_dir)
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_the_sample_tables(spark, capsys, name):
-    assert len(stated(name)) > 0
-    assert_same_table(run_job(spark, capsys, name, MEDIUM), stated(name))
+def test_on_the_sample_tables(sample_runs, capsys, name):
+    result, rows = sample_runs[name].result()
+    assert len(rows) > 0
+    assert_same_table(rows, stated(name))
+    result.explain()
+    plan = capsys.readouterr().out
+    assert not [operator for operator in UNSCALABLE if operator in plan]
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_awkward_tables(spark, capsys, small_pieces, awkward_dir, name):
-    assert len(stated(name, awkward_dir)) > 0
-    assert_same_table(run_job(spark, capsys, name, awkward_dir), stated(name, awkward_dir))
+def test_on_awkward_tables(awkward_runs, awkward_dir, name):
+    _, rows = awkward_runs[name].result()
+    assert len(rows) > 0
+    assert_same_table(rows, stated(name, awkward_dir))

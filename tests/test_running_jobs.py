@@ -24,13 +24,14 @@ FIXED_SIZES = {
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def empty_runs(request, run_selected_jobs, tmp_path_factory):
+    return run_selected_jobs(request, write_tables(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_every_job_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == FIXED_SIZES.get(name, 0)
+def test_every_job_runs_on_empty_tables(empty_runs, name):
+    _, rows = empty_runs[name].result()
+    assert len(rows) == FIXED_SIZES.get(name, 0)
 
 
 @pytest.mark.parametrize(

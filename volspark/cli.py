@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -53,6 +54,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and show or store its result."""
     settings = vars(build_parser().parse_args(arguments))
     job, destination = settings.pop("job"), settings.pop("result")
+    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     result = job(build_session(), **settings)
     if destination:
         result.write.parquet(destination)

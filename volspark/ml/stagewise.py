@@ -23,18 +23,21 @@ Targets = Callable[[np.ndarray, dict[str, np.ndarray]], dict[str, np.ndarray]]
 
 # Passes walk the newest trees themselves, until this many are folded into the cached predictions.
 _TREES_PER_CHECKPOINT = 12
+_ROWS_PER_EDGE = 200
 
 
-def bin_edges(examples: Examples, bins: int) -> np.ndarray:
-    """Per feature, the upper ends of ``bins`` bins that hold about equally many examples."""
+def bin_edges(examples: Examples, count: int, bins: int) -> np.ndarray:
+    """Per feature, the upper ends of ``bins`` bins that share ``count`` examples about equally.
+
+    As in MLlib, a sample places the edges; the trees are fitted on all rows.
+    """
     shares = doubles(number / bins for number in range(1, bins))
-    quantiles = examples.rows.selectExpr(
-        *(
-            f"percentile_approx(inputs[{at}], {shares}, {4 * bins}) AS {name}"
-            for at, name in enumerate(examples.features)
-        )
-    ).first()
-    return np.array([[*cuts, sys.float_info.max] for cuts in quantiles])
+    sketches = [
+        f"percentile_approx(inputs[{at}], {shares}, {4 * bins}) AS {name}"
+        for at, name in enumerate(examples.features)
+    ]
+    drawn = examples.rows.sample(min(_ROWS_PER_EDGE * bins / count, 1.0), seed=0)
+    return np.array([[*cuts, sys.float_info.max] for cuts in drawn.selectExpr(*sketches).first()])
 
 
 class BinnedExamples:

@@ -1,5 +1,6 @@
 """Random forests and gradient boosting."""
 
+import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from volspark.ml.stagewise import BinnedExamples, Targets, bin_edges
 from volspark.runtime import concurrently
 from volspark.sources.bundles import Tree
 
+logger = logging.getLogger(__name__)
+
 SEED = 1000
 
 # The settings of a booster under the names that bundles give them.
@@ -82,7 +85,10 @@ class Boosting:
     @classmethod
     def from_params(cls, params: Mapping) -> Self:
         """The settings that a bundle's parameters name; the others keep their defaults."""
-        return cls(**{own: params[name] for own, name in _BUNDLE_NAMES.items() if name in params})
+        given = {name: value for name, value in params.items() if value is not None}
+        if unknown := sorted(given.keys() - _BUNDLE_NAMES.values()):
+            logger.warning("ignoring parameters without an equivalent: %s", ", ".join(unknown))
+        return cls(**{own: given[name] for own, name in _BUNDLE_NAMES.items() if name in given})
 
     @property
     def params(self) -> dict:
@@ -115,10 +121,10 @@ class Boosting:
 
         Returns the model as it was at its best, and the errors after every tree that was added.
         """
-        if not (train.count_up_to(1) and validation.count_up_to(1)):
+        count, mean = train.rows.selectExpr("count(*)", "avg(label)").first()
+        if not (count and validation.count_up_to(1)):
             return TreeEnsemble(train.features, []), []
-        edges = bin_edges(train, self.max_bins)
-        start = {MU: train.rows.selectExpr("avg(label)").first()[0]}
+        edges, start = bin_edges(train, count, self.max_bins), {MU: mean}
         history, best = [], 0
         with (
             BinnedExamples(train, edges, start) as fitting,
@@ -156,15 +162,17 @@ class NormalBoosting(Boosting):
 
     def fit(self, examples: Examples) -> TreeEnsemble:
         """Fit on all of the examples."""
-        mean, std = examples.rows.selectExpr("avg(label)", "stddev_pop(label)").first()
-        if mean is None:
+        figures = examples.rows.selectExpr("count(*)", "avg(label)", "stddev_pop(label)")
+        count, mean, std = figures.first()
+        if not count:
             return TreeEnsemble(examples.features, [])
         start = {MU: mean, LOG_SIGMA: math.log(max(std, _LEAST_SPREAD))}
-        with BinnedExamples(examples, bin_edges(examples, self.max_bins), start) as fitting:
+        with BinnedExamples(examples, bin_edges(examples, count, self.max_bins), start) as fitting:
             for _ in range(self.rounds):
                 grown = self._grow(fitting, _normal_gradients)
-                steps = [math.log(ratio) / 2 if ratio > 0 else 0 for ratio in grown[LOG_SIGMA].leaves]
-                trees = (grown[MU], grown[LOG_SIGMA]._replace(leaves=steps))
+                shift, ratios = grown[MU], grown[LOG_SIGMA]
+                steps = [math.log(ratio) / 2 if ratio > 0 else 0.0 for ratio in ratios.leaves]
+                trees = (shift, ratios._replace(leaves=steps))
                 fitting.add(*(scaled_tree(tree, self.learning_rate) for tree in trees))
         return TreeEnsemble(examples.features, fitting.trees)
 

@@ -11,7 +11,7 @@ from volspark.functions.expressions import listed, over
 from volspark.operators.daily import calendar
 from volspark.operators.joins import asof_join, asof_join_shared, merge_cells
 from volspark.operators.rows import between_days, summarise
-from volspark.runtime import checkpoint, concurrently
+from volspark.runtime import checkpoint, concurrently, parallel_map
 
 # A refresh fetches this many of the last stored days again.
 OVERLAP_DAYS = 7
@@ -103,16 +103,17 @@ def extend_history(
     """Add fresh days to the ``stored`` panel and fill its nulls; stored values win.
 
     Fresh data counts from the start of an asset's overlap, or for a new asset from its first bar.
-    An asset without a bar since then stays as it is. All inputs are daily and read twice.
+    An asset without a bar since then stays as it is. All inputs are daily series.
     """
     overlaps = summarise(stored, ASSET, f"max({DAY}) - {OVERLAP_DAYS - 1} AS overlap_start")
-    fresh_bars = checkpoint(
+    since_start = (
         bars.join(overlaps, list(ASSET), "left")
         .selectExpr(
             *ASSET_DAY, *BAR_VALUES, f"coalesce(overlap_start, min({DAY}) {over(ASSET)}) AS start"
         )
         .where(f"{DAY} >= start")
     )
+    fresh_bars, sentiment = parallel_map(checkpoint, [since_start, sentiment])
     dated_trends = trends.selectExpr(*ASSET_DAY, "trend", f"{DAY} AS trend_date")
     market = asof_join(fresh_bars, dated_trends, ASSET).selectExpr(
         *ASSET_DAY, *BAR_VALUES, "if(trend_date >= start, trend, NULL) AS trend"

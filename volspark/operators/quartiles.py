@@ -63,7 +63,7 @@ def pooled_box_stats(rows: DataFrame, keys: Sequence[str], column: str) -> DataF
 
 
 def screen_outliers(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], row_id: str, accuracy: int = 4000
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], row_id: str, accuracy: int = 2000
 ) -> DataFrame:
     """Per group of any size and column: sketched quartiles and the exact count beyond their fences.
 

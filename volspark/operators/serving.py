@@ -115,7 +115,8 @@ def _question_inputs(dated: DataFrame, feeds: MarketFeeds, regimes: Regimes) ->
     """
     questions = dated.select(*ASSET_DAY).dropna().distinct()
     in_time = over(ASSET, [DAY])
-    bars = with_bar_features(feeds.bars).selectExpr(
+    asked_for = feeds.bars.join(dated.select(*ASSET).distinct(), list(ASSET), "left_semi")
+    bars = with_bar_features(asked_for).selectExpr(
         *ASSET_DAY,
         *_REACH,
         *(f"lag({DAY}, {rows}) {in_time} AS day_{rows}" for rows in sorted(set(_REACH.values()))),

@@ -80,10 +80,9 @@ def monthly_retrain(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def refresh_history(stored: DataFrame, feeds: MarketFeeds, history_dir: str) -> DataFrame:
     """Merge the feeds into a clean ``stored`` panel and commit it as the history's next version."""
-    stored, sentiment = parallel_map(checkpoint, [stored.drop("is_new"), feeds.sentiment])
     schema = f"{PANEL_HISTORY.schema}, is_new boolean"
     history = VersionedTable(stored.sparkSession, history_dir, schema)
-    history.commit(extend_history(stored, feeds.bars, feeds.trends, sentiment))
+    history.commit(extend_history(stored.drop("is_new"), feeds.bars, feeds.trends, feeds.sentiment))
     return history.current()
 
 

@@ -1,5 +1,6 @@
 """Sessions, the cluster's shared folder, and running independent Spark actions side by side."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+logger = logging.getLogger(__name__)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -53,7 +56,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job writes: ``out_dir`` or, without one, a new folder inside the shared folder."""
-    return out_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    folder = out_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    logger.info("writing outputs and reports to %s", folder)
+    return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -50,4 +50,4 @@ def store_parquet_and_csv(rows: DataFrame, path: str) -> DataFrame:
 
 def write_summary(rows: DataFrame, path: str) -> None:
     """Write a model-sized table, such as a scaler or a leaderboard, as one JSON lines file."""
-    rows.repartition(1).write.json(path, mode="overwrite", ignoreNullFields=False)
+    rows.coalesce(1).write.json(path, mode="overwrite", ignoreNullFields=False)

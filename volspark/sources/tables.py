@@ -9,7 +9,11 @@ from volspark.operators.rows import nan_to_null
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table ``<name>.parquet`` in a data folder; rows equal in ``identity`` are copies."""
+    """A Parquet table ``<name>.parquet`` in a data folder. Rows equal in ``identity`` are copies.
+
+    An identity may name more columns than it takes to tell rows apart. Filters on those columns
+    then pass through the merging of copies and reach the scan.
+    """
 
     name: str
     schema: str
@@ -45,7 +49,7 @@ MARKET_TICKS = Table(
     "market_ticks",
     "tick_id bigint, asset_id bigint, ts timestamp_ntz, price double, volume double,"
     " received_at timestamp_ntz",
-    ("tick_id",),
+    ("tick_id", "asset_id", "ts"),
 )
 PANEL_HISTORY = Table(
     "panel_history",
@@ -83,7 +87,6 @@ REPORT_REQUESTS = Table(
     "request_id bigint, asset_id bigint, date_text string, requested_at timestamp_ntz",
     ("request_id",),
 )
-# The split follows from the other three. As a key, its text keeps the merge a hash aggregate.
 PREDICTION_LOG = Table(
     "prediction_log",
     "asset_id bigint, model_name string, trade_date date, split_name string, actual double,"
