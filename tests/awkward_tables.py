@@ -124,8 +124,9 @@ def _candles(random):
 
 def _sentiment(random):
     def payload():
+        values = ["7", "40.5", "81", " 9", "4.", "n/a"]
         records = [
-            {"value": str(random.choice(["7", "40.5", "81", " 9", "4.", "n/a"])), "timestamp": str(at)}
+            {"value": str(random.choice(values)), "timestamp": str(at)}
             for at in (FIRST_MS + DAY_MS * random.integers(0, 125, 70)) // 1000
         ]
         return json.dumps({"data": [*records, None, {"value": "5"}, {"timestamp": "soon"}]})
@@ -138,7 +139,7 @@ def _exports(random):
     def text(ending):
         values = ["3", " 17 ", "100", "<1", "", "1000", "4,5"]
         lines = [f"{_day(at)},{random.choice(values)}" for at in random.integers(-5, 160, 150)]
-        return ending.join(["﻿Title", "", "Tag,Name", "2025-02-30,5", "2025-1-5,5", *lines])
+        return ending.join(["\ufeffTitle", "", "Tag,Name", "2025-02-30,5", "2025-1-5,5", *lines])
 
     files = [("2025_1.CSV", text("\n")), ("2016_2.csv", text("\n")), ("2023_1.csv", None)]
     files += [("2023_2.csv", "<html>"), ("2024_2.csv", text("\r\n"))]

@@ -97,6 +97,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert left.is_null().equals(right.is_null()), name
         if pa.types.is_floating(left.type):
             values = (side.drop_null().to_numpy() for side in (left, right))
-            np.testing.assert_allclose(*values, rtol=1e-8, atol=1e-11, equal_nan=False, err_msg=name)
+            np.testing.assert_allclose(
+                *values, rtol=1e-8, atol=1e-11, equal_nan=False, err_msg=name
+            )
         else:
             assert left.equals(right), name

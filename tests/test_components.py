@@ -43,7 +43,7 @@ def compressed(spark):
 
 def valid_embeddings(encoder: str, width: int) -> pd.DataFrame:
     table = pd.read_parquet(f"{MEDIUM}/window_embeddings.parquet").dropna()
-    is_valid = table.embedding.map(lambda values: len(values) == width and np.isfinite(values).all())
+    is_valid = table.embedding.map(lambda cells: len(cells) == width and np.isfinite(cells).all())
     valid = table[is_valid & (table.encoder == encoder)].drop_duplicates(list(ASSET_DAY))
     return valid.merge(stated_frame("training_splits"))
 

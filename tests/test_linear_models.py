@@ -61,7 +61,8 @@ def test_partial_values_merge_through_several_levels(spark):
     def work(batches):
         return ({"rows": len(batch), "total": batch["id"].to_numpy().sum()} for batch in batches)
 
-    assert reduce_tasks(spark.range(9, numPartitions=12), work, fan_in=3) == {"rows": 9, "total": 36}
+    thinly_spread = spark.range(9, numPartitions=12)
+    assert reduce_tasks(thinly_spread, work, fan_in=3) == {"rows": 9, "total": 36}
     assert reduce_tasks(spark.range(0), work) is None
 
 
@@ -70,8 +71,9 @@ def test_moments_keep_their_digits_far_from_zero(spark, small_pieces):
     cells = [(at % 2, row[0], list(row[1:])) for at, row in enumerate(values)]
     table = small_table(spark, cells, "half int, a double, others array<double>").repartition(5)
     even, odd = grouped_moments(table, "half", ["a", "others"]).values()
-    np.testing.assert_allclose((even + odd).scatter[:2, :2], moments_of(values[:, :2]).scatter, 1e-7)
-    assert not (even + odd).scatter[2].any()
+    scatter = (even + odd).scatter
+    np.testing.assert_allclose(scatter[:2, :2], moments_of(values[:, :2]).scatter, rtol=1e-7)
+    assert not scatter[2].any()
 
 
 def test_collinear_features_share_the_smallest_coefficients():
@@ -80,7 +82,8 @@ def test_collinear_features_share_the_smallest_coefficients():
     assert [*LeastSquares().solve(known, "abc").coefficients] == pytest.approx([1, 2, 0])
     shrunk = LeastSquares(ridge=5 * 82.5).solve(known, "abc")
     assert shrunk.coefficients == pytest.approx([0.5, 1, 0])
-    assert Lasso(1e6).solve(known, "abc").terms == [("a", 0), ("b", 0), ("c", 0), ("intercept", 23.5)]
+    emptied = Lasso(1e6).solve(known, "abc")
+    assert emptied.terms == [("a", 0), ("b", 0), ("c", 0), ("intercept", 23.5)]
 
 
 def test_least_squares_fit(spark, splits):
@@ -118,7 +121,8 @@ def test_lasso_path_and_selection(spark, splits):
     for number, alpha in enumerate(np.logspace(-3, 1, 10)):
         expected, row = lasso_terms(splits["train"], alpha), selection.loc[number]
         np.testing.assert_allclose(path.coefficient[number][TERMS], expected, atol=1e-8)
-        assert (row.alpha, row.n_features) == pytest.approx((alpha, np.count_nonzero(expected[:-1])))
+        assert row.alpha == pytest.approx(alpha)
+        assert row.n_features == np.count_nonzero(expected[:-1])
         assert [row.rmse, row.mae, row.r2] == pytest.approx(
             scores_of(expected, splits["validation"], splits)
         )

@@ -1,6 +1,7 @@
 """The training, selection and search jobs, by their accuracy on held-out rows."""
 
 import json
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -8,11 +9,12 @@ import pytest
 
 from tests.support import MEDIUM, SMALL, day, rmse, stated_frame
 from volspark.columns import ASSET_DAY
-from volspark.ml import search
+from volspark.ml import search, search_spaces
 from volspark.ml.ensemble import TreeEnsemble
 from volspark.ml.examples import Scores, score
 from volspark.ml.saving import load_model
-from volspark.ml.trees import Boosting
+from volspark.ml.search import Range
+from volspark.ml.trees import Boosting, Forest
 from volspark.operators import trials
 from volspark.operators.splits import in_splits, next_day_pairs, time_folds
 from volspark.plans import linear, models, selection, tuning
@@ -107,7 +109,8 @@ def test_nowcast_selection(spark, tmp_path):
     assert board.rmse["least_squares"] == pytest.approx(alone.rmse)
     alone = linear.lasso_selection(spark, MEDIUM).where("is_best").first()
     assert board.rmse["lasso"] == pytest.approx(alone.rmse)
-    assert champion.rmse < 0.5 * baseline["validation"] and champion.test_rmse < 0.5 * baseline["test"]
+    assert champion.rmse < 0.5 * baseline["validation"]
+    assert champion.test_rmse < 0.5 * baseline["test"]
 
     folder = f"{tmp_path}/nowcast_selection"
     saved, _ = load_model(spark, f"{folder}/champion.json")
@@ -171,14 +174,21 @@ def test_family_searches_are_logged_in_the_form_that_the_reports_read(spark):
     stages = {"light": {"max_depth": (1,)}, "deep": {"max_depth": (2, 3)}}
     plan = {"stumps": tuning.FamilyGrids(Boosting(rounds=2), stages)}
     log = tuning.family_grid_search(spark, SMALL, families=plan)
-    assert [json.loads(row.params)["max_depth"] for row in log.orderBy("trial_id").collect()] == [
-        "1", "2", "3",
-    ]
+    depths = [json.loads(row.params)["max_depth"] for row in log.orderBy("trial_id").collect()]
+    assert depths == ["1", "2", "3"]
     assert trials.compare_stages(trials.stage_winners(log)).first().gain > 0
 
 
+def test_the_full_grids_name_only_settings_that_their_estimators_have():
+    forests = search.grid(search_spaces.FULL_FOREST_GRID)
+    assert len({Forest(**params) for params in forests}) == 72
+    for base, stages in search_spaces.FULL_FAMILY_GRIDS.values():
+        for candidates in map(search.grid, stages.values()):
+            assert len({replace(base, **params) for params in candidates}) == len(candidates)
+
+
 def test_guidance_beats_chance_on_a_smooth_landscape():
-    space = {"x": search.Range(0.0, 1.0), "n": search.Range(1, 20), "y": search.Range(1e-4, 1.0, True)}
+    space = {"x": Range(0.0, 1.0), "n": Range(1, 20), "y": Range(1e-4, 1.0, logarithmic=True)}
 
     def fit(params: dict, _) -> tuple:
         place = [span.position(params[name]) for name, span in space.items()]

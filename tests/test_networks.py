@@ -29,7 +29,7 @@ def test_gradients_match_finite_differences(network):
     random, weights = np.random.default_rng(0), {}
     windows = random.normal(size=(3, 5, 2))
     direction = random.normal(size=network.forward(Tape(weights, random), windows)[0].shape)
-    weights = {name: values + random.normal(0, 0.1, values.shape) for name, values in weights.items()}
+    weights = {name: random.normal(values, 0.1) for name, values in weights.items()}
 
     def run(changed: dict) -> tuple[float, Tape]:
         tape = Tape(weights | changed, np.random.default_rng(1))
@@ -44,8 +44,11 @@ def test_gradients_match_finite_differences(network):
 
 def test_averaging_over_tasks_and_shards_learns_to_remember(spark):
     series = spark.range(12_000).selectExpr(
-        "id div 300 AS asset_id", "DATE'2024-01-01' + int(id % 300) AS trade_date", "sin(id * id) AS x"
-    ).selectExpr("*", "lag(x, 3, 0) OVER (PARTITION BY asset_id ORDER BY trade_date) AS y")
+        "id div 300 AS asset_id",
+        "DATE'2024-01-01' + int(id % 300) AS trade_date",
+        "sin(id * id) AS x",
+        "sin((id - 3) * (id - 3)) AS y",
+    )
     segments = Segments.cut(series, ASSET, ["x"], ["y"], steps=5).stored()
     windows = WindowSet.of(segments, "y", between_averages=1000)
     fold = Fold(0, [day(0), day(249)], [day(250), day(299)])
@@ -90,9 +93,10 @@ def test_the_masked_encoder_learns_to_restore_cells(spark, splits, tmp_path):
 def test_the_study_runs_every_stage_for_both_tasks(spark, tmp_path):
     study = replace(networks.SMALL_STUDY, runs=1, random_trials=1)
     found = networks.sequence_model_study(spark, SMALL, str(tmp_path), study).toPandas()
+    stages = ["plain", "regularised", "stacked", "random", "guided", "noise"]
     assert set(found.task) == {"nowcast", "forecast"}
     for task, trials in found.groupby("task"):
-        assert list(trials.stage) == ["plain", "regularised", "stacked", "random", "guided", "noise"]
+        assert list(trials.stage) == stages
         assert list(trials.index[trials.is_best]) == [trials.mean_rmse.idxmin()]
         assert list(trials.validation_rmse.notna()) == list(trials.is_best)
         saved, _ = load_model(spark, f"{tmp_path}/sequence_study/{task}/model.json")

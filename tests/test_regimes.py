@@ -67,7 +67,8 @@ def test_fitted_regimes_are_converged_good_and_published(spark, tmp_path):
     labels = gaps.argmin(axis=1)
     assert list(found.n_rows) == list(np.bincount(labels))
     np.testing.assert_allclose(found.inertia, np.bincount(labels, gaps.min(axis=1) ** 2))
-    assert np.linalg.norm(pd.DataFrame(points).groupby(labels).mean() - centres, axis=1).max() < 0.05
+    means = pd.DataFrame(points).groupby(labels).mean()
+    assert np.linalg.norm(means - centres, axis=1).max() < 0.05
     assert found.inertia.sum() <= 1.05 * best_inertia(points, 8)
     saved = bundles.newest_bundle(bundles.published(spark, f"{tmp_path}/models"), "regimes")
     assert Regimes.from_bundle(saved).centres == centres.tolist()
@@ -130,6 +131,7 @@ def test_every_asset_is_clustered_on_its_own_scale(spark, tmp_path):
         assert sorted(set(labels)) == list(range(min(8, len(np.unique(points, axis=0)))))
         means = pd.DataFrame(points).groupby(labels).mean().to_numpy()
         np.testing.assert_allclose(own.distance, distances(points, means).min(axis=1), atol=1e-9)
-        np.testing.assert_allclose(np.stack(saved.centre[saved.asset_id == asset]), means, atol=1e-9)
+        centres = np.stack(saved.centre[saved.asset_id == asset])
+        np.testing.assert_allclose(centres, means, atol=1e-9)
         best += best_inertia(points, 8)
     assert np.sum(found.distance**2) <= 1.1 * best

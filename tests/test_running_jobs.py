@@ -56,7 +56,8 @@ def test_a_history_of_nine_days_has_one_train_row_and_no_validation(spark, tmp_p
 
 def test_the_command_line_passes_options_and_stores_the_result(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    cli.main(["refresh_fetch_plan", SMALL, "--run-date", "2025-05-05", "--result", f"{tmp_path}/plan"])
+    options = ["--run-date", "2025-05-05", "--result", f"{tmp_path}/plan"]
+    cli.main(["refresh_fetch_plan", SMALL, *options])
     ends = spark.read.parquet(f"{tmp_path}/plan").selectExpr("string(max(chunk_end))")
     assert ends.first()[0] == "2025-05-05"
     assert all(name in cli.build_parser().format_help() for name in JOBS)

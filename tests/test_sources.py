@@ -22,7 +22,8 @@ EPOCH = date(1970, 1, 1)
 
 
 def test_a_tick_needs_its_time_in_both_arrays_and_takes_the_last_pair(spark):
-    body = '{"total_volumes": [[1, 7], [2, 8], [3, 9]], "prices": [[1, 5], [1, null], [2, 6], [4, 1]]}'
+    body = """{"total_volumes": [[1, 7], [2, 8], [3, 9]],
+               "prices": [[1, 5], [1, null], [2, 6], [4, 1]]}"""
     rows = small_table(spark, [(1, 9, EARLY, body)] * 2, tables.CHART_PAYLOADS.schema)
     found = tuples(payloads.chart_ticks(rows), "epoch_ms", "price", "volume")
     assert found == [(1, None, 7.0), (2, 6.0, 8.0)]
@@ -41,7 +42,7 @@ def test_the_latest_fetch_gives_a_whole_candle(spark):
 def test_downloads_are_read_from_files_and_skipped_ones_reported(spark, tmp_path):
     folder = tmp_path / "asset_id=7"
     folder.mkdir()
-    (folder / "2024_1.csv").write_bytes(b"Titolo\r\n\r\nGiorno,x\r\n2024-01-01, 30\r\n2024-01-02,<1")
+    (folder / "2024_1.csv").write_bytes(b"Titre\r\n\r\nJour,x\r\n2024-01-01, 30\r\n2024-01-02,<1")
     (folder / "2024_2.csv").write_text("<html>sign in</html>")
     (folder / "notes.csv").write_text("2024-01-03,5")
     exports = trends.read_export_files(spark, str(tmp_path))
@@ -155,6 +156,6 @@ def test_the_newest_published_bundle_comes_back_whole(spark, tmp_path):
         bundles.publish(spark, [bundle], str(tmp_path))
     versions = bundles.published(spark, str(tmp_path))
     newest = bundles.newest_bundle(versions, "point")
-    assert (newest.feature_names, newest.params, newest.trees) == (("a", "b"), {"rate": 0.2}, [tree])
+    assert newest == Bundle("point", ("a", "b"), {"rate": 0.2}, [], [], [], [tree])
     with pytest.raises(LookupError, match="forecast"):
         bundles.newest_bundle(versions, "forecast")

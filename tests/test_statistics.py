@@ -25,7 +25,7 @@ def test_quartiles_interpolate_and_a_value_on_a_fence_is_inside(spark):
 
 def test_pooled_boxes_are_exact_across_blocks_and_ties(spark, small_pieces):
     random = np.random.default_rng(3)
-    groups = [random.standard_t(2, 3001), np.round(random.exponential(size=1000)), [4.0], [1.0, 2.0]]
+    groups = [random.standard_t(2, 3001), random.exponential(size=1000).round(), [4.0], [1.0, 2.0]]
     cells = [(key, x) for key, group in enumerate(groups) for x in [*group, None]]
     table = small_table(spark, cells, "key int, x double")
     boxes = tuples(quartiles.pooled_box_stats(table, ["key"], "x"))
@@ -96,6 +96,14 @@ def test_r_squared_can_be_negative(spark):
     assert (scores.r2, scores.correlation) == pytest.approx((-3, -1))
 
 
+def test_models_with_the_same_predictions_share_a_place(spark):
+    table = spark.range(5000).selectExpr(
+        "explode(array('a', 'b', 'c', 'd')) AS model_name", "sin(id) AS actual", "0D AS mu", "id"
+    )
+    board = evaluation.leaderboard(table.repartition(7, "model_name", "id"), [], incumbent="z")
+    assert tuples(board, "place", "rmse_change") == [(1, None)] * 4
+
+
 def test_calibration_keeps_factor_one_if_all_rows_are_covered(spark):
     table = small_table(spark, [("validation", 0, 0, 1), ("test", 3, 0, 1)], PREDICTIONS)
     assert tuples(evaluation.calibrate(table, [])) == [(1, 1.0, 1.0, 1.0, 0.0, 0.0)]

@@ -4,11 +4,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import SMALL, assert_same_table, stated, tuples
+from tests.support import SMALL, assert_same_table, stated
 from volspark.plans import streams
 from volspark.sources.tables import MARKET_TICKS, PANEL_HISTORY
 from volspark.sources.versioned import VersionedTable
-from volspark.streaming.backfill import backfill, instalments
+from volspark.streaming.backfill import backfill
 from volspark.streaming.bars import fold_ticks, keep_tick_bars, tick_bars
 from volspark.streaming.volatility import keep_volatility, streamed_volatility
 
@@ -20,16 +20,14 @@ def forget_last_commit(progress: Path) -> None:
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
-def test_instalments_divide_all_rows_in_order(spark):
-    parts = [tuples(part) for part in instalments(spark.range(90), "id", 3)]
-    assert sum(parts, []) == [(number,) for number in range(90)]
-    assert all(28 <= len(part) <= 32 for part in parts)
-
-
 def test_ticks_count_once_in_any_order_of_batches(spark, tmp_path):
     ticks, landing = MARKET_TICKS.raw(spark, SMALL), f"{tmp_path}/landing"
     overlapping = [ticks.where(f"tick_id % 3 <> {remainder}") for remainder in (2, 0)]
-    backfill(overlapping, landing, lambda: keep_tick_bars(MARKET_TICKS.stream(spark, landing), tmp_path))
+
+    def writer():
+        return keep_tick_bars(MARKET_TICKS.stream(spark, landing), tmp_path)
+
+    backfill(overlapping, landing, writer)
     assert_same_table(tick_bars(spark, tmp_path).toArrow(), stated("tick_daily_bars", SMALL))
 
 

@@ -51,7 +51,7 @@ def planted(spark):
 
 
 def test_trees_are_walked_by_name_and_equality_goes_left(spark):
-    trees = [Tree("mu", [0, 1, 1], [1.0, 5.0, 7.0], [10.0, 20.0, 30.0, 40.0]), Tree("mu", [], [], [1.0])]
+    trees = [Tree("mu", [0, 1, 1], [1, 5, 7], [10, 20, 30, 40]), Tree("mu", [], [], [1])]
     rows = small_table(spark, [(5, 1), (6, 1), (7, 2), (8, 2)], "b int, a double")
     assert tuples(TreeEnsemble(("a", "b"), trees).predict(rows), "mu", "sigma") == [
         (mu, None) for mu in (11.0, 21.0, 31.0, 41.0)
@@ -116,7 +116,7 @@ def test_kernel_features_multiply_to_their_kernel():
     np.testing.assert_allclose(waves @ waves.T, exact, atol=0.03)
 
 
-@pytest.mark.parametrize("estimator", [Huber(), SupportVector(Kernel("linear"))], ids=["huber", "svr"])
+@pytest.mark.parametrize("estimator", [Huber(), SupportVector(Kernel("linear"))])
 def test_robust_fits_ignore_wild_labels(spark, estimator):
     random = np.random.default_rng(2)
     inputs = random.normal(size=(2000, 3))

@@ -15,6 +15,8 @@ from volspark.operators.tick_volatility import with_tick_volatility
 from volspark.runtime import small_table
 from volspark.sources.tables import PANEL_HISTORY
 
+PRICES = st.sampled_from([0.0, -1.0, 2.0]) | st.floats(0.01, 100)
+
 
 def by_definition(prices, span: float = 5) -> tuple[np.ndarray, np.ndarray]:
     """Returns and volatilities from all pairs of returns, in a form where nothing cancels."""
@@ -55,10 +57,7 @@ def test_daily_volatility_holds_over_many_years(spark, span):
 
 
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
-@given(
-    prices=st.lists(st.sampled_from([0.0, -1.0, 2.0]) | st.floats(0.01, 100), min_size=2, max_size=40),
-    cut=st.integers(1, 39),
-)
+@given(prices=st.lists(PRICES, min_size=2, max_size=40), cut=st.integers(1, 39))
 def test_a_saved_state_continues_a_series_from_any_row(prices, cut):
     state, parts = SeriesState(), []
     for piece in np.split(np.array(prices), [min(cut, len(prices) - 1)]):
@@ -72,7 +71,8 @@ def test_tick_volatility_ignores_where_blocks_and_batches_end(spark, small_piece
     random = np.random.default_rng(2)
 
     def walk(length: int) -> list[float]:
-        return list(np.exp(random.normal(0, 0.02, length).cumsum()) * (random.random(length) > 0.05))
+        levels = np.exp(random.normal(0, 0.02, length).cumsum())
+        return list(levels * (random.random(length) > 0.05))
 
     # The outage of the second asset spans whole blocks, and is long enough to underflow weights.
     prices = {1: walk(3), 2: walk(150) + [0.0] * 2000 + walk(60), 3: [5.0], 4: walk(300)}

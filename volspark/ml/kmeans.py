@@ -46,7 +46,7 @@ def sum_by(labels: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
 def cluster_locally(
     points: np.ndarray, weights: np.ndarray, k: int, seed: int, restarts: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The centres and labels of the best of some k-means++ runs on at least ``k`` different points."""
+    """The centres and labels of the best k-means++ run on at least ``k`` different points."""
     random, points = np.random.default_rng(seed), np.asfortranarray(points)
     runs = [_settle(points, weights, _start(points, weights, k, random)) for _ in range(restarts)]
     return min(runs, key=lambda run: run[0])[1:]

@@ -101,7 +101,7 @@ class LeastSquares(_FromMoments):
 
 @dataclass(frozen=True)
 class Lasso(_FromMoments):
-    """Minimise half the mean squared error plus ``alpha`` times the summed absolute coefficients."""
+    """Minimise half the mean squared error plus ``alpha`` times the coefficients' L1 norm."""
 
     alpha: float
 

@@ -96,6 +96,8 @@ class RowBlocks:
             return _packed(prepare(to_matrix(batch.columns)) for batch in batches)
 
         self._blocks = rows.selectExpr(*numbered(columns)).mapInArrow(pack, _PACKED).persist()
+        # Filling the cache inside the first pass would take two Python workers per core.
+        self._blocks.count()
 
     def __enter__(self) -> Self:
         return self

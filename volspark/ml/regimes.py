@@ -130,7 +130,9 @@ def cluster_each_asset(points: DataFrame, count: int = REGIME_COUNT) -> DataFram
 
     def label(series: pa.Table) -> pa.Table:
         values = to_matrix(series.select(scaled_names).columns)
-        distinct, copy_of, copies = np.unique(values, False, True, True, axis=0)
+        distinct, copy_of, copies = np.unique(
+            values, axis=0, return_inverse=True, return_counts=True
+        )
         k = min(count, len(distinct))
         _, labels = cluster_locally(distinct, copies.astype(float), k, SEED, restarts=3)
         return series.append_column("cluster", pa.array(labels[copy_of], pa.int32()))

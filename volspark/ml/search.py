@@ -36,6 +36,12 @@ class Trial:
     scores: Sequence[Scores]
     model: Any
 
+    @classmethod
+    def of(cls, params: dict, results: Sequence[tuple[Any, Scores]]) -> "Trial":
+        """The trial with a model and its scores for each fold."""
+        best_model, _ = min(results, key=lambda result: result[1].rmse)
+        return cls(params, [scores for _, scores in results], best_model)
+
     @property
     def fold_rmse(self) -> list[float]:
         """The RMSE of each fold, in order."""
@@ -104,9 +110,7 @@ def run_trials(fit: FoldFit, candidates: Sequence[dict], folds: Sequence[Fold])
         lot = candidates[start : start + _TRIALS_AT_ONCE]
         results = parallel_map(lambda task: fit(*task), product(lot, folds))
         for number, params in enumerate(lot):
-            own = results[number * len(folds) : (number + 1) * len(folds)]
-            best_model, _ = min(own, key=lambda result: result[1].rmse)
-            yield Trial(params, [scores for _, scores in own], best_model)
+            yield Trial.of(params, results[number * len(folds) : (number + 1) * len(folds)])
 
 
 def guided_trials(

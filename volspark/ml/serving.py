@@ -5,18 +5,18 @@ answers go back to the requests, of which one asset or question may hold any sha
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from volspark.columns import ASSET, ASSET_DAY, DAY, FEATURES
 from volspark.functions import normal
 from volspark.functions.dates import iso_date
-from volspark.functions.expressions import listed, over
+from volspark.functions.expressions import over
 from volspark.ml.ensemble import TreeEnsemble, with_distributions
 from volspark.ml.regimes import Regimes
 from volspark.operators.features import MOMENTUM_ROWS, ROLLING_ROWS, with_bar_features
 from volspark.operators.joins import asof_join, asof_join_shared, lookup_join
+from volspark.operators.panel import MarketFeeds
 from volspark.sources.bundles import (
     FORECAST,
     NOWCAST_INTERVAL,
@@ -34,11 +34,6 @@ REPORT_SCHEMA = (
     " high_95 double"
 )
 
-# Each row of a report, with the models that give its point and its interval.
-_REPORT_ROWS = {
-    "Nowcast (t)": (NOWCAST_POINT, NOWCAST_INTERVAL),
-    "Forecast (t+1)": (FORECAST, FORECAST),
-}
 # How many bars before the last one each input reaches back.
 _REACH = {
     "close_price": 0,
@@ -52,15 +47,6 @@ _REACH = {
 }
 
 
-@dataclass(frozen=True)
-class MarketFeeds:
-    """Daily bars and search interest per asset, and the daily sentiment that all assets share."""
-
-    bars: DataFrame
-    trends: DataFrame
-    sentiment: DataFrame
-
-
 def request_inputs(requests: DataFrame, feeds: MarketFeeds, regimes: Regimes) -> DataFrame:
     """Per request, its ``outcome`` and, if that is 'ok', the inputs of the models."""
     dated = _with_dates(requests)
@@ -75,27 +61,33 @@ def answer_requests(
     dated = _with_dates(requests)
     inputs = _question_inputs(dated, feeds, Regimes.from_bundle(bundles[REGIMES]))
     models = {name: TreeEnsemble.from_bundle(bundles[name]) for name in PREDICTORS}
-
-    figures, rows = [], []
-    for row_type, (point, spread) in _REPORT_ROWS.items():
-        low, high = normal.interval(f"{spread}.mu", f"{spread}.sigma")
-        values = {"volatility": f"{point}.mu", "low_95": low, "high_95": high}
-        figures += [
-            f"bround({value}, {REPORT_DECIMALS}) AS {point}_{name}" for name, value in values.items()
-        ]
-        rows.append(f"struct('{row_type}', {listed(f'{point}_{name}' for name in values)})")
-
-    answers = with_distributions(inputs, models).selectExpr(*ASSET_DAY, "bar_date", *figures)
-    row_type = "struct<row_type: string, volatility: double, low_95: double, high_95: double>"
-    answer = listed(f"CAST({row} AS {row_type})" for row in rows)
-    refusal = f"CAST(struct(outcome, NULL, NULL, NULL) AS {row_type})"
+    scored = with_distributions(inputs, models)
+    answers = scored.selectExpr(
+        *ASSET_DAY,
+        "bar_date",
+        *_rounded_figures("now", point=NOWCAST_POINT, interval=NOWCAST_INTERVAL),
+        *_rounded_figures("next", point=FORECAST, interval=FORECAST),
+    )
+    possible_rows = """stack(3,
+        true, 'Nowcast (t)', now_point, now_low, now_high,
+        true, 'Forecast (t+1)', next_point, next_low, next_high,
+        false, outcome, NULL, NULL, NULL
+    ) AS (is_answer, row_type, volatility, low_95, high_95)"""
     return (
         _hand_out(dated, answers)
-        .selectExpr("*", f"inline(if(outcome = 'ok', array({answer}), array({refusal})))")
+        .selectExpr("*", possible_rows)
+        .where("is_answer = (outcome = 'ok')")
         .select("request_id", "row_type", "bar_date", "volatility", "low_95", "high_95")
     )
 
 
+def _rounded_figures(prefix: str, point: str, interval: str) -> list[str]:
+    """A point and a 95% interval. From two different models, the point may lie outside."""
+    low, high = normal.interval(f"{interval}.mu", f"{interval}.sigma")
+    figures = {"point": f"{point}.mu", "low": low, "high": high}
+    return [f"bround({value}, {REPORT_DECIMALS}) AS {prefix}_{n}" for n, value in figures.items()]
+
+
 def _with_dates(requests: DataFrame) -> DataFrame:
     return requests.selectExpr("request_id", "asset_id", f"{iso_date('date_text')} AS {DAY}")
 

@@ -58,8 +58,8 @@ class Forest:
             minInstancesPerNode=self.min_leaf,
             seed=self.seed,
         )
-        trees = _grown_by(learner, examples)
-        return TreeEnsemble(examples.features, [scaled_tree(tree, 1 / len(trees)) for tree in trees])
+        trees = [scaled_tree(tree, 1 / self.n_trees) for tree in _grown_by(learner, examples)]
+        return TreeEnsemble(examples.features, trees)
 
 
 class StageErrors(NamedTuple):

@@ -6,10 +6,13 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from volspark.functions.expressions import double
+from volspark.operators.joins import lookup_join
 from volspark.operators.rows import summarise
+from volspark.runtime import checkpoint
 
 GRID_POINTS = 200
 # What a density must know about the group of each value, as aggregates of the column ``{}``.
@@ -58,7 +61,7 @@ def kernel_density(
             ]
             yield from groups.select(group).append_column("sums", pa.array(sums)).to_batches()
 
-    schema = StructType(prepared.schema.fields[:-1] + StructType.fromDDL("sums array<double>").fields)
+    schema = StructType([*prepared.schema[:-1], *StructType.fromDDL("sums array<double>")])
     parts = prepared.mapInArrow(sum_kernels, schema).selectExpr(
         *group, "posexplode(sums) AS (point_no, kernels)"
     )
@@ -77,6 +80,17 @@ def kernel_density(
     )
 
 
+def densities_on_one_grid(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Each group's ``DENSITY_FIGURES`` and density of ``column``, over the range of all rows."""
+    values = rows.selectExpr(*keys, f"{column} AS value").where("value IS NOT NULL")
+    aggregates = (f"{figure.format('value')} AS {name}" for name, figure in DENSITY_FIGURES.items())
+    figures = checkpoint(summarise(values, keys, *aggregates))
+    ends = {"low": F.min("min_value"), "high": F.max("max_value")}
+    gridded = figures.withColumns({name: figures.agg(end).scalar() for name, end in ends.items()})
+    curves = kernel_density(lookup_join(values, gridded, keys, row_id="value"), keys, *ends)
+    return curves.drop("bandwidth").join(figures, list(keys))
+
+
 def _kernel_sums(values: np.ndarray, grid: np.ndarray, bandwidth: float) -> np.ndarray:
     distinct, copies = np.unique(values, return_counts=True)
     sums = np.zeros(len(grid))

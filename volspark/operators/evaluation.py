@@ -64,9 +64,11 @@ def leaderboard(predictions: DataFrame, keys: Sequence[str], incumbent: str) ->
     """Rank each group's models by RMSE, with every metric in percent above the incumbent's."""
     scores = summarise(scorable(predictions), [*keys, "model_name"], *error_metrics())
     marked = scores.withColumn("_is_incumbent", F.col("model_name") == incumbent)
+    # Models with the same predictions must tie, though their errors are summed in other orders.
+    twelve_digits = "double(format_string('%.11e', rmse))"
     return marked.selectExpr(
         *scores.columns,
-        f"rank() {over(keys, ['rmse'])} AS place",
+        f"rank() {over(keys, [twelve_digits])} AS place",
         *(
             percent_change(name, f"max(if(_is_incumbent, {name}, NULL)) {over(keys)}")
             + f" AS {name}_change"

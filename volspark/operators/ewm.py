@@ -42,7 +42,8 @@ def with_ewm_volatility(
         # Within a lap, a running sum of terms that grow by 1 / decay per row. The lap before is
         # added whole; earlier laps weigh less than 1e-100.
         in_lap = f"sum({term} * _growth) {over([*keys, '_lap'], [DAY], SO_FAR)} / _growth"
-        lap_before = f"last(if(_ends_lap, _in_lap, NULL), true) {over(keys, ['_lap', DAY], EARLIER)}"
+        earlier = over(keys, ["_lap", DAY], EARLIER)
+        lap_before = f"last(if(_ends_lap, _in_lap, NULL), true) {earlier}"
         return rows.selectExpr("*", f"{in_lap} AS _in_lap").selectExpr(
             "* EXCEPT (_in_lap)", f"_in_lap + coalesce({lap_before}, 0D) / _growth AS {name}"
         )

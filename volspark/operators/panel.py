@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,14 @@ OVERLAP_DAYS = 7
 CHUNK_DAYS = 91
 
 
+class MarketFeeds(NamedTuple):
+    """Daily bars and search interest per asset, and the daily sentiment that all assets share."""
+
+    bars: DataFrame
+    trends: DataFrame
+    sentiment: DataFrame
+
+
 def fill_sentiment(sentiment: DataFrame, first: date, last: date) -> DataFrame:
     """Every day of a range with the latest value inside that range; ``is_gap`` if not its own."""
     known = between_days(sentiment, first, last).selectExpr("*", f"{DAY} AS known_on")
@@ -89,17 +98,15 @@ def fetch_ranges(history: DataFrame, run_date: date) -> DataFrame:
     ).where(f"{DAY} >= start AND start < DATE'{run_date}'")
     overlaps = summarise(recent, [*ASSET, "start"], f"collect_list({DAY}) AS overlap")
     starts = f"sequence(start, DATE'{run_date}' - 1, INTERVAL {CHUNK_DAYS} DAYS)"
-    stored = "size(filter(overlap, day -> day >= chunk_start AND day <= chunk_end))"
+    stored = "bigint(size(filter(overlap, day -> day >= chunk_start AND day <= chunk_end)))"
     return (
         overlaps.selectExpr("*", f"posexplode({starts}) AS (chunk_no, chunk_start)")
         .selectExpr("*", f"least(chunk_start + {CHUNK_DAYS - 1}, DATE'{run_date}') AS chunk_end")
-        .selectExpr(*ASSET, "chunk_no", "chunk_start", "chunk_end", f"bigint({stored}) AS stored_days")
+        .selectExpr(*ASSET, "chunk_no", "chunk_start", "chunk_end", f"{stored} AS stored_days")
     )
 
 
-def extend_history(
-    stored: DataFrame, bars: DataFrame, trends: DataFrame, sentiment: DataFrame
-) -> DataFrame:
+def extend_history(stored: DataFrame, feeds: MarketFeeds) -> DataFrame:
     """Add fresh days to the ``stored`` panel and fill its nulls; stored values win.
 
     Fresh data counts from the start of an asset's overlap, or for a new asset from its first bar.
@@ -107,14 +114,14 @@ def extend_history(
     """
     overlaps = summarise(stored, ASSET, f"max({DAY}) - {OVERLAP_DAYS - 1} AS overlap_start")
     since_start = (
-        bars.join(overlaps, list(ASSET), "left")
+        feeds.bars.join(overlaps, list(ASSET), "left")
         .selectExpr(
             *ASSET_DAY, *BAR_VALUES, f"coalesce(overlap_start, min({DAY}) {over(ASSET)}) AS start"
         )
         .where(f"{DAY} >= start")
     )
-    fresh_bars, sentiment = parallel_map(checkpoint, [since_start, sentiment])
-    dated_trends = trends.selectExpr(*ASSET_DAY, "trend", f"{DAY} AS trend_date")
+    fresh_bars, sentiment = parallel_map(checkpoint, [since_start, feeds.sentiment])
+    dated_trends = feeds.trends.selectExpr(*ASSET_DAY, "trend", f"{DAY} AS trend_date")
     market = asof_join(fresh_bars, dated_trends, ASSET).selectExpr(
         *ASSET_DAY, *BAR_VALUES, "if(trend_date >= start, trend, NULL) AS trend"
     )

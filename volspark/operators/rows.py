@@ -3,13 +3,14 @@
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StructType
 
 from volspark.columns import DAY
-from volspark.functions.expressions import listed
+from volspark.functions.expressions import doubles, listed
 
 
 def summarise(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
@@ -70,6 +71,14 @@ def between_days(rows: DataFrame, first: date, last: date) -> DataFrame:
     return rows.where(f"{DAY} BETWEEN DATE'{first}' AND DATE'{last}'")
 
 
+def instalments(rows: DataFrame, position: str, count: int) -> list[DataFrame]:
+    """Divide all ``rows`` into ``count`` runs of similar size, by rising integer ``position``."""
+    shares = doubles(step / count for step in range(count))
+    starts = rows.selectExpr(f"percentile_approx({position}, {shares})").first()[0] or [0] * count
+    cuts = ["true", *(f"{position} >= {start}" for start in starts[1:]), "false"]
+    return [rows.where(f"{begun} AND NOT ({ended})") for begun, ended in pairwise(cuts)]
+
+
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the whole row that sorts first by the ``order`` expressions.
 

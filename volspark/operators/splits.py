@@ -106,6 +106,11 @@ class Splits:
         """The expression of the scaled label, which is null if there are no train rows."""
         return self.scaler.scaled(self.label) if self.days[TRAIN] else "double(NULL)"
 
+    @property
+    def label_scale(self) -> float:
+        """How much one unit of ``target`` is in the label's units."""
+        return self.scaler.scale[self.label]
+
     @cached_property
     def unscaled(self) -> DataFrame:
         """The rows with the scaled label added as ``target``; none if there are no train rows."""

@@ -29,7 +29,7 @@ _VARIANCE_SCHEMA = (
 
 
 def pca_variance(spark: SparkSession, data_dir: str, share: float = KEPT_SHARE) -> DataFrame:
-    """Show each principal component's share of the variance, and which exceed 80% together."""
+    """Tell how few principal components hold more than a ``share`` of the features' variance."""
     rows = []
     if components := _components(_feature_rows(spark, data_dir)):
         rows = _variance_rows(components, components.count_to_exceed(share))
@@ -37,7 +37,7 @@ def pca_variance(spark: SparkSession, data_dir: str, share: float = KEPT_SHARE)
 
 
 def pca_loadings(spark: SparkSession, data_dir: str, share: float = KEPT_SHARE) -> DataFrame:
-    """Show what each kept principal component is made of, and its three main features."""
+    """Tell which features make up each of the kept principal components, strongest first."""
     rows = []
     if components := _components(_feature_rows(spark, data_dir)):
         kept = components.leading(components.count_to_exceed(share))
@@ -49,7 +49,7 @@ def pca_loadings(spark: SparkSession, data_dir: str, share: float = KEPT_SHARE)
 
 
 def pca_projection(spark: SparkSession, data_dir: str, share: float = KEPT_SHARE) -> DataFrame:
-    """Project every feature row onto the kept principal components."""
+    """Express each day by its scores on the kept principal components."""
     rows = _feature_rows(spark, data_dir)
     if components := _components(rows):
         kept = components.leading(components.count_to_exceed(share))
@@ -58,7 +58,7 @@ def pca_projection(spark: SparkSession, data_dir: str, share: float = KEPT_SHARE
 
 
 def embedding_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much of each encoder's train embeddings its principal components explain."""
+    """Tell how much of each encoder's train embeddings its principal components hold."""
     splits = feature_splits(spark, data_dir, features=[])
     attached = attach_embeddings(splits.part(TRAIN), WINDOW_EMBEDDINGS.raw(spark, data_dir))
     rows = [
@@ -70,7 +70,11 @@ def embedding_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set both kinds of window embeddings, compressed on the train rows, beside the features."""
+    """Add what two sequence encoders made of each day's past to that day's features.
+
+    Each embedding is cut down to a few principal components, which are fitted on train rows only.
+    Days without both embeddings are left out.
+    """
     embeddings = WINDOW_EMBEDDINGS.raw(spark, data_dir)
     attached = attach_embeddings(feature_splits(spark, data_dir).scaled, embeddings)
     return with_embedding_scores(attached, fit_encoder_components(attached)).selectExpr(

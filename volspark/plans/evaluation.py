@@ -12,17 +12,17 @@ _SERIES_SPLIT = (*_SERIES, "split_name")
 
 
 def prediction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score predictions per asset, model and split by RMSE, MAE, R-squared and correlation."""
+    """Give the errors of each model on each asset and split, and its correlation with outcomes."""
     return evaluation.point_scores(PREDICTION_LOG.read(spark, data_dir), _SERIES_SPLIT)
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str, incumbent: str = "boosted") -> DataFrame:
-    """Rank the models per split over all assets, with each metric relative to the incumbent."""
+    """Order the models by their error over all assets, and compare them with the ``incumbent``."""
     return evaluation.leaderboard(PREDICTION_LOG.read(spark, data_dir), ["split_name"], incumbent)
 
 
 def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every prediction its residual and 95% interval, and say whether the interval held."""
+    """Show for each logged prediction how far off it was, and if its 95% interval held."""
     predictions = PREDICTION_LOG.read(spark, data_dir).where("mu IS NOT NULL")
     return evaluation.with_intervals(predictions).selectExpr(
         *_SERIES,
@@ -37,26 +37,38 @@ def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interval_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score Normal predictions by 95% coverage, negative log likelihood, CRPS and sharpness."""
+    """Judge predicted distributions rather than points, per asset, model and split.
+
+    Coverage should be near 95%. Lower is better for the log score, CRPS and sharpness.
+    """
     return evaluation.normal_scores(PREDICTION_LOG.read(spark, data_dir), _SERIES_SPLIT)
 
 
 def interval_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the widening that brings each series' validation coverage nearest 95%, and test it."""
+    """Work out how much each asset's and model's intervals must widen to hold 95% of the time.
+
+    The factor is chosen on validation; the test rows show whether it carries over.
+    """
     return evaluation.calibrate(PREDICTION_LOG.read(spark, data_dir), _SERIES)
 
 
 def residual_acf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the test residuals for leftover structure: autocorrelation to lag 40, with bands."""
+    """Tell if a model's test errors can be predicted from its earlier ones, at lags 1 to 40.
+
+    Significant lags point to structure that the model has missed.
+    """
     tested = in_splits(PREDICTION_LOG.read(spark, data_dir), TEST)
     return evaluation.residual_autocorrelation(tested, _SERIES)
 
 
 def direction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often predictions have the right sign, and how often they move the right way."""
+    """Tell how often a model gets right the sign of volatility, and the sign of its change."""
     return evaluation.sign_agreement(PREDICTION_LOG.read(spark, data_dir), _SERIES_SPLIT)
 
 
 def drift_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each later half-year's volatility and model error with the validation period's."""
+    """Show by half-year how far volatility and each model's error have moved since validation.
+
+    There is no threshold: the figures help a person decide when to choose models afresh.
+    """
     return evaluation.half_year_drift(PREDICTION_LOG.read(spark, data_dir), _SERIES)

@@ -1,58 +1,66 @@
 """Jobs that give the figures behind exploratory charts: shapes, outliers and correlations."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from volspark.columns import ASSET, FEATURES, PANEL_VALUES
 from volspark.ml.linear import inflation_factors
 from volspark.ml.moments import moments
 from volspark.operators import profiling
-from volspark.operators.density import DENSITY_FIGURES, kernel_density
+from volspark.operators.density import densities_on_one_grid
 from volspark.operators.features import HORIZONS, with_forward_volatility
-from volspark.operators.rows import numeric_columns, summarise
+from volspark.operators.rows import numeric_columns
 from volspark.plans.inputs import candidate_rows, feature_rows, feature_splits
 from volspark.runtime import checkpoint, small_table, spread
 from volspark.sources.tables import PANEL_HISTORY
 
 
 def outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each asset's outliers per column, by the quartile rule and by z-score."""
+    """Tell how many extreme values each asset has in each column, by two common rules.
+
+    One counts values beyond 1.5 interquartile ranges, the other beyond 3 standard deviations.
+    """
     return profiling.count_outliers(_assets(spark, data_dir), ASSET, PANEL_VALUES)
 
 
 def column_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give box plot figures per asset and panel column."""
+    """Work out a box plot of every asset and column: quartiles, whiskers and what lies beyond."""
     return profiling.box_stats(_assets(spark, data_dir), ASSET, PANEL_VALUES)
 
 
 def column_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each asset's distribution per panel column as 30 bins of equal width."""
+    """Work out a 30-bin histogram of every asset and column, empty bins included."""
     return profiling.histograms(_assets(spark, data_dir), ASSET, PANEL_VALUES)
 
 
 def column_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each asset's smooth distribution per panel column as a kernel density on a grid."""
+    """Work out a 200-point Gaussian density curve of every asset and column that varies."""
     return profiling.densities(_assets(spark, data_dir), ASSET, PANEL_VALUES)
 
 
 def normal_qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each asset's sorted values per column against Normal quantiles, with a fitted line."""
+    """Work out a Normal quantile plot of every asset and column, to reveal heavy tails."""
     return profiling.normal_quantile_points(_assets(spark, data_dir), ASSET, PANEL_VALUES)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate every two panel columns per asset and flag the collinear pairs."""
+    """Show per asset which panel columns move together, marking correlations of 0.7 or beyond."""
     return profiling.collinear_pairs(_assets(spark, data_dir), ASSET, PANEL_VALUES)
 
 
 def feature_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate all stored and derived columns over all assets, to see which repeat each other."""
+    """Correlate all stored and derived columns over all assets, to see which repeat each other.
+
+    This is the evidence for leaving the open, high, low and close-open spread out of the features.
+    """
     rows = candidate_rows(spark, data_dir)
     return profiling.collinear_pairs(rows, [], numeric_columns(rows, excluding=ASSET))
 
 
 def feature_vif(spark: SparkSession, data_dir: str, centred: bool = False) -> DataFrame:
-    """Measure how far each feature is explained by the others, as a variance inflation factor."""
+    """Give each feature's variance inflation factor; a large one makes its coefficient unstable.
+
+    Unless ``centred``, the regressions behind the factors have no intercept.
+    """
     known = moments(checkpoint(feature_rows(spark, data_dir)), FEATURES)
     factors = inflation_factors(known, centred) if known else [None] * len(FEATURES)
     rows = [(name, vif, known.count if known else 0) for name, vif in zip(FEATURES, factors)]
@@ -60,33 +68,27 @@ def feature_vif(spark: SparkSession, data_dir: str, centred: bool = False) -> Da
 
 
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the features by their correlation with volatility, to spot signal and leakage."""
+    """Order the features by how closely they follow volatility.
+
+    A correlation near 1 is a warning that the feature restates the target.
+    """
     rows = feature_rows(spark, data_dir)
     return profiling.rank_by_correlation(rows, FEATURES, ["volatility"]).drop("target_name")
 
 
 def forward_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the features by their correlation with the volatility of the next 5, 21 and 30 days."""
+    """Order the features by how closely they follow the next 5, 21 and 30 days' volatility."""
     rows = with_forward_volatility(candidate_rows(spark, data_dir), HORIZONS)
     return profiling.rank_by_correlation(rows, FEATURES, [f"forward_{n}" for n in HORIZONS])
 
 
 def split_target_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check for drift by comparing volatility's range, spread and density across the splits."""
-    splits = feature_splits(spark, data_dir, features=[])
-    values = splits.unscaled.selectExpr("split_name", "volatility AS value")
-    figures = (f"{figure.format('value')} AS {name}" for name, figure in DENSITY_FIGURES.items())
-    # One row per split, which bounds both broadcasts.
-    per_split = checkpoint(summarise(values, ["split_name"], *figures))
-    shared_grid = per_split.withColumns(
-        {
-            "low": per_split.agg(F.min("min_value")).scalar(),
-            "high": per_split.agg(F.max("max_value")).scalar(),
-        }
-    )
-    described = values.join(F.broadcast(shared_grid), "split_name")
-    curves = kernel_density(described, ["split_name"], "low", "high")
-    return curves.drop("bandwidth").join(F.broadcast(per_split), "split_name")
+    """Lay the three splits' volatility distributions over each other, on one grid.
+
+    Where the curves part, held-out scores reflect a changed market as well as the model.
+    """
+    rows = feature_splits(spark, data_dir, features=[]).unscaled
+    return densities_on_one_grid(rows, ["split_name"], "volatility")
 
 
 def _assets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,11 @@ ZOOM_PERIOD = (date(2020, 1, 1), date(2020, 7, 1))
 
 
 def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store each asset's ten daily features, its volatility target and its last variance."""
+    """Build the table that all models learn from: ten features and the volatility of each day.
+
+    Days that miss a value are dropped before the volatility is taken. The table is stored as CSV
+    and Parquet, together with each asset's last variance.
+    """
     days = checkpoint(feature_rows(spark, data_dir, [*FEATURES, *STATE_COLUMNS]))
     table, folder = days.select(*ASSET_DAY, *FEATURES, "volatility"), output_folder(spark, out_dir)
     stored, *_ = concurrently(
@@ -30,7 +34,10 @@ def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def volatility_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store per asset the state from which its weighted volatility can be continued."""
+    """Store the few sums per asset that its next volatility can be worked out from.
+
+    The last variance alone would not do: the estimate also needs its weights and mean.
+    """
     states = last_states(labelled_days(PANEL_HISTORY.read(spark, data_dir)))
     return store_parquet(states, f"{output_folder(spark, out_dir)}/volatility_state.parquet")
 
@@ -38,7 +45,10 @@ def volatility_state(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def peak_volatility(
     spark: SparkSession, data_dir: str, zoom: tuple[date, date] = ZOOM_PERIOD
 ) -> DataFrame:
-    """Find each asset's most volatile day, in all history and in the ``zoom`` period."""
+    """Show the day on which each asset was wildest, overall and within the ``zoom`` period.
+
+    The earliest day wins a tie. Its features come along, to show what such a day looks like.
+    """
     is_zoomed = f"{DAY} >= DATE'{zoom[0]}' AND {DAY} < DATE'{zoom[1]}'"
     periods = f"explode(if({is_zoomed}, array('all', 'zoom'), array('all'))) AS period_name"
     days = feature_rows(spark, data_dir).selectExpr("*", periods)

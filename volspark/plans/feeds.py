@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from volspark.operators.rows import instalments
 from volspark.runtime import checkpoint, concurrently, output_folder
 from volspark.sources.bar_store import stored_bars, upsert_payloads
 from volspark.sources.files import store_csv, write_csv
@@ -14,27 +15,36 @@ from volspark.sources.tables import (
     TREND_EXPORTS,
 )
 from volspark.sources.trends import merge_exports, skipped_exports, stitch_chunks
-from volspark.streaming.backfill import instalments
 
 
 def candle_history_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Turn pages of exchange candles into one daily bar history per asset, stored as CSV."""
+    """Backfill newly tracked assets: one daily bar each from the exchange's candle pages.
+
+    Pages overlap and disagree, so each day takes the whole candle of its latest fetch. The result
+    is stored as ``candle_history.csv``.
+    """
     history = candle_history(CANDLE_PAGES.raw(spark, data_dir))
     return store_csv(history, f"{output_folder(spark, out_dir)}/candle_history.csv")
 
 
 def sentiment_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn fear and greed payloads into one daily index, stored as CSV."""
+    """Extract the market-wide fear and greed index, one value per day.
+
+    Every payload repeats the whole history, possibly revised, so the latest fetch wins. Gaps stay
+    open. The result is stored as ``sentiment.csv``.
+    """
     index = sentiment_index(SENTIMENT_PAYLOADS.raw(spark, data_dir))
     return store_csv(index, f"{output_folder(spark, out_dir)}/sentiment.csv")
 
 
 def trend_export_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge half-year downloads of search interest into one daily series per asset.
+    """Join each asset's half-year downloads of search interest end to end.
 
-    Files that are absent or unreadable are listed in ``skipped_exports.csv``.
+    Each day keeps the name of its file, because every file has a scale of its own. The series is
+    stored as ``merged_trends.csv``, and halves that are absent or unreadable are listed in
+    ``skipped_exports.csv`` so that they can be downloaded again.
     """
     exports, folder = TREND_EXPORTS.raw(spark, data_dir), output_folder(spark, out_dir)
     merged, _ = concurrently(
@@ -45,13 +55,21 @@ def trend_export_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def trend_chunk_stitch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stitch overlapping chunks of search interest, by earliest and by latest fetch."""
+    """Resolve the overlaps between fetched chunks of search interest.
+
+    Each asset and day gets the value of its earliest chunk, for backfills, and of its latest, for
+    refreshes. The result is stored as ``stitched_trends.csv``.
+    """
     stitched = stitch_chunks(TREND_CHUNKS.raw(spark, data_dir))
     return _store_unless_empty(stitched, f"{output_folder(spark, out_dir)}/stitched_trends.csv")
 
 
 def chart_payload_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack price payloads into ticks, pairing prices and volumes on their exact time."""
+    """List the price and volume samples inside each 90-day price payload.
+
+    A sample needs its time in both of the payload's arrays. Overlapping payloads each keep their
+    own.
+    """
     ticks = chart_ticks(CHART_PAYLOADS.raw(spark, data_dir))
     return ticks.select("payload_id", "epoch_ms", "asset_id", "trade_date", "price", "volume")
 
@@ -59,9 +77,10 @@ def chart_payload_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_bar_backup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: int = 2
 ) -> DataFrame:
-    """Upsert the daily bars of all price payloads into the bar store, and return the store.
+    """Keep daily bars for good that the price feed offers for only 90 days.
 
-    The backlog is worked off in ``runs`` runs, each committed on its own.
+    All payloads are upserted into ``bar_store``, in ``runs`` runs that each commit on their own,
+    and the whole store is returned. A day's bar is that of its most recently fetched payload.
     """
     store_dir = f"{output_folder(spark, out_dir)}/bar_store"
     for payloads in instalments(CHART_PAYLOADS.raw(spark, data_dir), "payload_id", runs):

@@ -8,7 +8,7 @@ from volspark.columns import ASSET_DAY, FEATURES
 from volspark.ml.regimes import Regimes
 from volspark.operators.bars import market_bars
 from volspark.operators.features import complete_days, labelled_days
-from volspark.operators.serving import MarketFeeds
+from volspark.operators.panel import MarketFeeds
 from volspark.operators.splits import SCALED_FEATURES, Splits
 from volspark.runtime import checkpoint
 from volspark.sources.bundles import REGIMES, newest_bundle

@@ -1,16 +1,14 @@
 """Jobs that fit, tune and replay linear models of volatility."""
 
 from collections.abc import Sequence
-from itertools import accumulate
-from statistics import fmean
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from volspark.columns import DAY, FEATURES
+from volspark.columns import FEATURES
 from volspark.functions.expressions import double
 from volspark.ml.backtest import study_each_asset, walk_forward
-from volspark.ml.examples import Examples, ScaledModel, Scores, score
+from volspark.ml.examples import Examples, ScaledModel, score
 from volspark.ml.linear import (
     LASSO_PENALTIES,
     Huber,
@@ -20,23 +18,23 @@ from volspark.ml.linear import (
     score_each,
     without_dust,
 )
-from volspark.ml.moments import Moments, grouped_moments, moments
+from volspark.ml.moments import Moments, moments
 from volspark.ml.saving import save_model
-from volspark.operators.augmentation import unit_noise
+from volspark.ml.search import best_trial
+from volspark.ml.sweeps import search_penalties, sweep_noise
 from volspark.operators.evaluation import error_metrics
 from volspark.operators.rows import summarise
-from volspark.operators.splits import TRAIN, VALIDATION, Splits, during
+from volspark.operators.splits import TRAIN, VALIDATION, Splits
 from volspark.plans.inputs import feature_rows, feature_splits
 from volspark.runtime import output_folder, small_table
 
 NOISE_LEVELS = tuple(level / 100 for level in range(11))
 
 _METRIC_SCHEMA = "rmse double, mae double, r2 double"
-_COLUMNS = (*FEATURES, "target")
 
 
 def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the yardstick for all models: always predicting the train mean of volatility."""
+    """Score a model that knows nothing but the train mean, which every other one has to beat."""
     splits = feature_splits(spark, data_dir, features=[])
     mean = double(splits.scaler.mean["volatility"])
     scores = summarise(splits.unscaled, ["split_name"], *error_metrics("volatility", mean))
@@ -48,14 +46,14 @@ def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def least_squares_fit(spark: SparkSession, data_dir: str, ridge: float = 0.0) -> DataFrame:
-    """Fit a linear model of same-day volatility and score it on validation."""
+    """Give the coefficients of a linear nowcast on scaled features, and its validation scores."""
     splits = feature_splits(spark, data_dir)
     model = LeastSquares(ridge).solve(_train_moments(splits), FEATURES)
     return _scored_terms(splits, model, model.terms)
 
 
 def huber_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit an outlier-robust linear model of same-day volatility and score it on validation."""
+    """Give the coefficients and validation scores of a linear nowcast that discounts wild days."""
     splits = feature_splits(spark, data_dir)
     model, scale = Huber().fit_with_scale(Examples.of(splits.part(TRAIN), "target"))
     return _scored_terms(splits, model, [*model.terms, ("scale", scale)])
@@ -64,7 +62,7 @@ def huber_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def lasso_path(
     spark: SparkSession, data_dir: str, alphas: Sequence[float] = LASSO_PENALTIES
 ) -> DataFrame:
-    """Trace how the linear coefficients shrink and vanish as the Lasso penalty grows."""
+    """Give the Lasso's coefficients at each penalty; the features that last longest matter most."""
     known = _train_moments(feature_splits(spark, data_dir))
     rows = [
         (number, term, alpha, without_dust(coefficient))
@@ -77,11 +75,12 @@ def lasso_path(
 def lasso_selection(
     spark: SparkSession, data_dir: str, alphas: Sequence[float] = LASSO_PENALTIES
 ) -> DataFrame:
-    """Pick the Lasso penalty that does best on the validation split."""
+    """Score the Lasso on validation at each penalty, and mark the best."""
     splits = feature_splits(spark, data_dir)
     known = _train_moments(splits)
     models = [Lasso(alpha).solve(known, FEATURES) for alpha in alphas]
-    scores = _in_volatility(splits, score_each(splits.part(VALIDATION), models, "target"))
+    scaled = score_each(splits.part(VALIDATION), models, "target")
+    scores = {number: own.times(splits.label_scale) for number, own in scaled.items()}
     best = min(scores, key=lambda number: scores[number].merit, default=None)
     rows = [
         (at, alphas[at], int(np.count_nonzero(models[at].coefficients)), *own.metrics, at == best)
@@ -97,87 +96,70 @@ def penalty_grid_search(
     out_dir: str | None = None,
     alphas: Sequence[float] = LASSO_PENALTIES,
 ) -> DataFrame:
-    """Search the Lasso penalty over four expanding folds, and save the best refitted on all train.
+    """Cross-validate the Lasso's penalties on four time folds of the train rows.
 
-    All fits come from one pass over the train rows, and all scores from a second.
+    The best is refitted on all train rows and saved, with its scaler, as ``best_lasso.json``.
     """
+    splits, rows = feature_splits(spark, data_dir), []
+    if folds := splits.folds(4):
+        trials, refitted = search_penalties(splits.part(TRAIN), FEATURES, "target", folds, alphas)
+        best, path = best_trial(trials), f"{output_folder(spark, out_dir)}/best_lasso.json"
+        save_model(spark, ScaledModel(refitted, splits.scaler, splits.label), best.params, path)
+        for number, trial in enumerate(trials):
+            verdict = (trial.mean_rmse * splits.label_scale, trial is best)
+            for fold_no, scores in enumerate(trial.scores):
+                metrics = scores.times(splits.label_scale).metrics
+                rows.append((number, fold_no, trial.params["alpha"], *metrics, *verdict))
     schema = (
         f"alpha_no int, fold_no int, alpha double, {_METRIC_SCHEMA}, mean_rmse double,"
         " is_best boolean"
     )
-    splits = feature_splits(spark, data_dir)
-    folds, train = splits.folds(4), splits.part(TRAIN)
-    if not folds:
-        return small_table(spark, [], schema)
-
-    # Period 0 precedes all scored days, and fold j scores period j + 1.
-    period = "(" + " + ".join(f"int({DAY} >= DATE'{fold.score_days[0]}')" for fold in folds) + ")"
-    *before_folds, whole = accumulate(grouped_moments(train, period, _COLUMNS).values())
-    models = [Lasso(alpha).solve(known, FEATURES) for known in before_folds for alpha in alphas]
-    own_models = f"sequence(({period} - 1) * {len(alphas)}, {period} * {len(alphas)} - 1)"
-    scored = score_each(train.where(f"{period} > 0"), models, "target", own_models)
-    scores = list(_in_volatility(splits, scored).values())
-    by_alpha = [scores[number :: len(alphas)] for number in range(len(alphas))]
-    mean_rmse = [fmean(fold.rmse for fold in own) for own in by_alpha]
-    best = int(np.argmin(mean_rmse))
-
-    refitted = ScaledModel(Lasso(alphas[best]).solve(whole, FEATURES), splits.scaler, splits.label)
-    path = f"{output_folder(spark, out_dir)}/best_lasso.json"
-    save_model(spark, refitted, {"alpha": alphas[best]}, path)
-    rows = [
-        (number, fold_no, alphas[number], *fold.metrics, mean_rmse[number], number == best)
-        for number, own in enumerate(by_alpha)
-        for fold_no, fold in enumerate(own)
-    ]
     return small_table(spark, rows, schema)
 
 
 def noise_sweep(
     spark: SparkSession, data_dir: str, levels: Sequence[float] = NOISE_LEVELS, seed: int = 42
 ) -> DataFrame:
-    """Test how noise on the fitted inputs changes a linear model's error on the last time fold.
+    """Show whether noise on the fitted inputs helps or hurts a linear nowcast, level by level.
 
-    Every level scales the same draws. Its moments then follow from those of features and draws
-    side by side, so one pass serves all fits, and the levels differ by nothing but their size.
+    Fits and scores use the last of three time folds, and the scored rows get no noise.
     """
     splits, rows = feature_splits(spark, data_dir), []
     if folds := splits.folds(3):
-        width = len(FEATURES)
-        fitted = splits.scaled.where(during(folds[-1].fit_days))
-        known = moments(fitted, [*_COLUMNS, *unit_noise(width, seed)])
-        mixes = [np.vstack([np.eye(width + 1), std * np.eye(width, width + 1)]) for std in levels]
-        models = [LeastSquares().solve(known.mapped(mix), FEATURES) for mix in mixes]
-        scores = score_each(splits.scaled.where(during(folds[-1].score_days)), models, "target")
+        n_fit, results = sweep_noise(splits.scaled, FEATURES, "target", folds[-1], levels, seed)
         rows = [
-            (number, levels[number], known.count, *own)
-            for number, own in _in_volatility(splits, scores).items()
+            (number, levels[number], n_fit, *scores.times(splits.label_scale))
+            for number, scores in enumerate(results)
         ]
     schema = f"level_no int, noise_std double, n_fit bigint, n_scored bigint, {_METRIC_SCHEMA}"
     return small_table(spark, rows, schema)
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the monthly retraining over history with a linear forecaster, scoring each month."""
+    """Estimate how monthly retraining would have fared, with a linear next-day model.
+
+    Each month is predicted by a fit on the labels known by the 28th before it, and compared with
+    predicting their mean.
+    """
     return walk_forward(feature_rows(spark, data_dir), FEATURES, "volatility")
 
 
 def per_asset_linear_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split, fit, validate, refit and test a linear model for every asset on its own."""
+    """Judge a linear nowcast of each asset from that asset's own history alone.
+
+    An asset with fewer than 50 train rows gets its split sizes but no scores.
+    """
     return study_each_asset(feature_rows(spark, data_dir), FEATURES, "volatility")
 
 
 def _train_moments(splits: Splits) -> Moments | None:
-    return moments(splits.part(TRAIN), _COLUMNS)
-
-
-def _in_volatility(splits: Splits, scores: dict[int, Scores]) -> dict[int, Scores]:
-    return {number: own.times(splits.scaler.scale[splits.label]) for number, own in scores.items()}
+    return moments(splits.part(TRAIN), [*FEATURES, "target"])
 
 
 def _scored_terms(splits: Splits, model: LinearModel, terms: Sequence[tuple]) -> DataFrame:
     """One row per term of a model of the scaled target, with its validation scores."""
     scores = score(model.predict(splits.part(VALIDATION)), "target")
-    metrics = scores.times(splits.scaler.scale[splits.label]).metrics
+    metrics = scores.times(splits.label_scale).metrics
     rows = [(*term, *metrics) for term in terms if splits.days[TRAIN]]
     schema = f"term string, coefficient double, {_METRIC_SCHEMA}"
     return small_table(splits.rows.sparkSession, rows, schema)

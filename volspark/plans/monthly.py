@@ -13,10 +13,9 @@ from volspark.ml.regimes import Regimes, fit_regimes, regime_points
 from volspark.ml.trees import Boosting, NormalBoosting
 from volspark.operators.daily import with_next
 from volspark.operators.features import labelled_days
-from volspark.operators.panel import extend_history
-from volspark.operators.serving import MarketFeeds
+from volspark.operators.panel import MarketFeeds, extend_history
 from volspark.plans.inputs import market_feeds
-from volspark.runtime import checkpoint, output_folder, parallel_map
+from volspark.runtime import output_folder, parallel_map
 from volspark.sources import bundles
 from volspark.sources.bundles import FORECAST, NOWCAST_INTERVAL, NOWCAST_POINT, PREDICTORS, Bundle
 from volspark.sources.files import store_parquet
@@ -34,7 +33,11 @@ _REFITS = {
 def monthly_history_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Extend each asset's stored history with fresh bars, sentiment and search interest."""
+    """Bring the stored history up to date from the tick, sentiment and search interest feeds.
+
+    Fresh data adds days and fills nulls, but never overwrites a stored value. The result becomes
+    the next version of ``history``.
+    """
     stored, feeds = PANEL_HISTORY.read(spark, data_dir), market_feeds(spark, data_dir)
     return refresh_history(stored, feeds, f"{output_folder(spark, out_dir)}/history")
 
@@ -42,10 +45,10 @@ def monthly_history_refresh(
 def monthly_training_set(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Refresh the history, fit the regimes anew, and store the features and target.
+    """Refresh the history, find its regimes anew, and store the features and labels to refit on.
 
-    The new regimes are saved beside the training set. They are not served until the predictors
-    have been refitted on their numbers.
+    The new regimes are saved beside the training set. They are not served until the predictors have
+    been refitted on their numbers.
     """
     folder = output_folder(spark, out_dir)
     rows, regimes = _rebuild_training_set(spark, data_dir, folder)
@@ -54,9 +57,10 @@ def monthly_training_set(
 
 
 def monthly_retrain(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Refresh the data, refit the served models with their saved parameters, and publish them.
+    """Run the whole monthly cycle, from fresh feeds to four new bundles in ``models``.
 
-    Returns every training row as scored by the bundles read back from the model folder.
+    Each predictor is refitted on all days with the parameters of its newest bundle. The result is
+    every training row as scored by the bundles read back from the model folder.
     """
     folder = output_folder(spark, out_dir)
     rows, regimes = _rebuild_training_set(spark, data_dir, folder)
@@ -82,7 +86,7 @@ def refresh_history(stored: DataFrame, feeds: MarketFeeds, history_dir: str) ->
     """Merge the feeds into a clean ``stored`` panel and commit it as the history's next version."""
     schema = f"{PANEL_HISTORY.schema}, is_new boolean"
     history = VersionedTable(stored.sparkSession, history_dir, schema)
-    history.commit(extend_history(stored.drop("is_new"), feeds.bars, feeds.trends, feeds.sentiment))
+    history.commit(extend_history(stored.drop("is_new"), feeds))
     return history.current()
 
 

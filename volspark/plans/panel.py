@@ -26,9 +26,10 @@ def daily_panel_merge(
     out_dir: str | None = None,
     period: tuple[date, date] = STUDY_PERIOD,
 ) -> DataFrame:
-    """Merge candles, search interest and gap-filled sentiment into the stored daily panel.
+    """Build the daily panel from the raw candle, search interest and sentiment feeds.
 
-    Beside the panel it writes the filled sentiment, the days that had none, the row counts per
+    A day of the ``period`` needs a candle and a trend; missing sentiment is carried forward. Beside
+    the panel, as CSV and Parquet, the job writes the filled sentiment, its gaps, the row counts per
     stage and the nulls per column. It fails if a stored row differs from its sources.
     """
     sources, folder = _panel_sources(spark, data_dir, period), output_folder(spark, out_dir)
@@ -49,7 +50,11 @@ def daily_panel_merge(
 
 
 def panel_merge_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Audit the written panel per asset: rows per stage, filled days, nulls and mismatches."""
+    """Account for every row that the panel merge kept, lost or filled, per asset.
+
+    The panel is written and read back, and each of its rows compared with the three feeds. After a
+    sound merge ``mismatched_rows`` is 0 throughout.
+    """
     sources = _panel_sources(spark, data_dir, STUDY_PERIOD)
     path = f"{output_folder(spark, out_dir)}/daily_panel.parquet"
     return sources.audit(store_parquet(sources.merge(), path))
@@ -58,16 +63,20 @@ def panel_merge_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
 def merge_spot_check(
     spark: SparkSession, data_dir: str, draws: int = 3, seed: int = 42
 ) -> DataFrame:
-    """Draw a few merged days per asset for a person to check against the sources."""
+    """Pick a few random panel days of each asset for checking by hand.
+
+    The choice depends only on ``seed`` and the data, so a finding can be reproduced.
+    """
     panel = _panel_sources(spark, data_dir, STUDY_PERIOD).merge()
     drawn = daily.sample_days(panel, ASSET, draws, seed)
     return drawn.select("asset_id", "draw_no", "n_dates", DAY, *PANEL_VALUES)
 
 
 def panel_cleaning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the panel without repeats and NaNs, and profile each asset's columns.
+    """Store the panel without repeats and NaNs, and describe each asset's columns.
 
-    Outliers are real market days, so they are counted in ``outliers.csv`` and stay.
+    The table is first checked against its declared schema. Outliers are real market days, so they
+    stay and are only counted, in ``outliers.csv``. The clean panel goes to CSV and to Parquet.
     """
     found = spark.read.parquet(PANEL_HISTORY.path(data_dir))
     counted = checkpoint(count_copies(nan_to_null(conform(found, PANEL_HISTORY.schema))))
@@ -91,12 +100,19 @@ def panel_cleaning(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def panel_missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the calendar days that are absent from each asset's stored history."""
+    """Find the holes in each asset's history, one row per day that is not stored.
+
+    Features count rows and not days, so a hole silently stretches their windows.
+    """
     return daily.missing_dates(PANEL_HISTORY.read(spark, data_dir), ASSET)
 
 
 def panel_calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each asset on a full calendar and carry its two signals, but no price, over gaps."""
+    """Give each asset a row for every day, marking the added ones.
+
+    Search interest and sentiment move slowly and are carried forward. Prices are never filled,
+    since that would invent days without volatility.
+    """
     panel = PANEL_HISTORY.read(spark, data_dir).select(*ASSET_DAY, "close_price", *SIGNALS)
     return daily.forward_fill(daily.add_missing_days(panel, ASSET), ASSET, SIGNALS)
 
@@ -104,18 +120,21 @@ def panel_calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_fetch_plan(
     spark: SparkSession, data_dir: str, run_date: date = REFRESH_DATE
 ) -> DataFrame:
-    """Plan a refresh: per asset, the date ranges to fetch, starting with a week of overlap."""
+    """Tell the fetcher which date ranges each asset lacks as of ``run_date``.
+
+    Ranges begin with the last stored week and span at most 91 days, the most that is served daily.
+    """
     return fetch_ranges(PANEL_HISTORY.read(spark, data_dir), run_date)
 
 
 def series_head_tail(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Number each asset's history in time order and show its first and last rows."""
+    """Show both ends of each asset's history, with the rows' positions in it."""
     ends = daily.head_and_tail(PANEL_HISTORY.read(spark, data_dir), ASSET, count)
     return ends.select(*ASSET_DAY, "row_no", "n_rows", "is_latest", *PANEL_VALUES)
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every copy of each fully repeated row of the stored panel."""
+    """Show the panel rows that are stored more than once, with all of their copies."""
     return repeated_rows(nan_to_null(PANEL_HISTORY.raw(spark, data_dir)))
 
 

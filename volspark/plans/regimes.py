@@ -19,7 +19,10 @@ _SCALED_NAMES = ("close_z", "volume_z", "trend_z", "fg_z")
 
 
 def regime_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Find eight market regimes by k-means, publish them with their scaler, and describe them."""
+    """Cluster all days into eight market regimes and publish their centres and scaler.
+
+    Returns each regime's centre, size and inertia. Regimes are numbered by ascending centre.
+    """
     regimes, clustering = fit_regimes(_points(spark, data_dir))
     rows = []
     if clustering:
@@ -33,7 +36,10 @@ def regime_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def regime_count_sweep(
     spark: SparkSession, data_dir: str, counts: Sequence[int] = range(2, 11)
 ) -> DataFrame:
-    """Compare inertia and silhouette over several numbers of regimes, to choose one."""
+    """Cluster the days with each of several ``counts``, to help decide how many regimes to keep.
+
+    Look for the count at which inertia stops falling fast and the silhouette is high.
+    """
     rows = [
         (len(fit.centres), int(fit.counts.sum()), fit.centres.tolist(), fit.inertias.sum(), quality)
         for fit, quality in sweep_regime_counts(_points(spark, data_dir), counts)
@@ -43,19 +49,19 @@ def regime_count_sweep(
 
 
 def regime_assign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every stored day with its published market regime."""
+    """Give each stored day the number of its nearest published regime, and its distance."""
     labelled = published_regimes(spark, data_dir).assign(_points(spark, data_dir))
     return labelled.select(*ASSET_DAY, "cluster", "distance")
 
 
 def regime_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well each published regime is set apart, by its mean Euclidean silhouette."""
+    """Tell how distinct each published regime still is, as a mean silhouette from -1 to 1."""
     rows = published_regimes(spark, data_dir).silhouettes(_points(spark, data_dir))
     return small_table(spark, rows, "cluster int, n_rows bigint, silhouette double")
 
 
 def regime_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each published regime by its size, its share and its mean scaled inputs."""
+    """Tell what each published regime stands for: how common it is and what its days look like."""
     regimes = published_regimes(spark, data_dir)
     means = [
         f"avg({regimes.scaler.scaled(name)}) AS {scaled_name}"
@@ -67,12 +73,16 @@ def regime_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regime_volatility_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare volatility across the regimes with exact box plot figures."""
+    """Work out an exact box plot of volatility per regime, to see if they tell calm from wild."""
     return pooled_box_stats(feature_rows(spark, data_dir, ["cluster"]), ["cluster"], "volatility")
 
 
 def per_asset_regimes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Find eight regimes for every asset on its own, and store its centres and scaler."""
+    """Cluster each asset's days by what is high or low for that asset.
+
+    Pooled regimes mostly tell expensive assets from cheap ones; these do not. Each asset's centres
+    and scaler are stored as ``asset_regimes.parquet``.
+    """
     labelled = checkpoint(cluster_each_asset(_points(spark, data_dir)))
     models = labelled.select(*ASSET, "cluster", "centre", "scaler_mean", "scaler_scale")
     path = f"{output_folder(spark, out_dir)}/asset_regimes.parquet"

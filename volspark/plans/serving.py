@@ -5,14 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from volspark.columns import ASSET_DAY
 from volspark.functions.expressions import listed
 from volspark.ml.ensemble import TreeEnsemble, with_distributions
-from volspark.operators.serving import answer_requests, request_inputs
+from volspark.ml.serving import answer_requests, request_inputs
 from volspark.plans.inputs import feature_rows, market_feeds, published_regimes
 from volspark.sources.bundles import PREDICTORS, SERVED_MODELS, newest_bundles, published
 from volspark.sources.tables import MODEL_BUNDLES, REPORT_REQUESTS
 
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate each date request and build its model inputs from the previous 90 days."""
+    """Show what the models would be given for each request, or why it cannot be answered.
+
+    Inputs come from the asset's bars of the 90 days before the requested date, with 0 for what is
+    missing. ``outcome`` is 'ok', 'bad_date' or 'no_data'.
+    """
     requests, feeds = REPORT_REQUESTS.raw(spark, data_dir), market_feeds(spark, data_dir)
     return request_inputs(requests, feeds, published_regimes(spark, data_dir))
 
@@ -20,9 +24,10 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def volatility_report(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Answer every date request with a nowcast and a forecast, each with a 95% interval.
+    """Tell each user today's and tomorrow's volatility, with 95% intervals.
 
-    The models are the newest in ``model_dir``, or without one those in the data folder.
+    A request that cannot be answered gets one row that says why. The models are the newest in
+    ``model_dir``, or without one those in the data folder.
     """
     bundles = published(spark, model_dir) if model_dir else MODEL_BUNDLES.raw(spark, data_dir)
     requests, feeds = REPORT_REQUESTS.raw(spark, data_dir), market_feeds(spark, data_dir)
@@ -30,7 +35,7 @@ def volatility_report(
 
 
 def bundle_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the whole feature history with the three published predictors, in one pass."""
+    """Apply the three published predictors to every day of the feature table, in one pass."""
     bundles = newest_bundles(MODEL_BUNDLES.raw(spark, data_dir), PREDICTORS)
     models = {name: TreeEnsemble.from_bundle(bundle) for name, bundle in bundles.items()}
     cells = listed(f"'{name}', {name}.mu, {name}.sigma" for name in models)

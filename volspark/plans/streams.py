@@ -9,13 +9,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from volspark.operators.serving import MarketFeeds
+from volspark.operators.panel import MarketFeeds
+from volspark.operators.rows import instalments
 from volspark.plans.inputs import market_feeds
 from volspark.runtime import checkpoint, concurrently, output_folder, parallel_map
 from volspark.sources import tables
 from volspark.sources.bar_store import stored_bars
 from volspark.sources.bundles import SERVED_MODELS, newest_bundles
-from volspark.streaming.backfill import backfill, instalments
+from volspark.streaming.backfill import backfill
 from volspark.streaming.bars import keep_bar_store, keep_tick_bars, tick_bars
 from volspark.streaming.reports import keep_answering, streamed_answers
 from volspark.streaming.volatility import keep_volatility, streamed_volatility
@@ -24,21 +25,21 @@ INSTALMENTS = 3
 
 
 def stream_daily_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep daily bars current as ticks arrive, including late and repeated ones."""
+    """Stream the ticks into daily bars; no tick is too late, and none counts twice."""
     folder = f"{output_folder(spark, out_dir)}/tick_stream"
     _catch_up(spark, data_dir, tables.MARKET_TICKS, _moment("received_at"), folder, keep_tick_bars)
     return tick_bars(spark, folder)
 
 
 def stream_bar_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the bar store current from a stream of overlapping price payloads."""
+    """Stream the price payloads into the bar store; an old fetch never replaces a newer bar."""
     folder = f"{output_folder(spark, out_dir)}/bar_store"
     _catch_up(spark, data_dir, tables.CHART_PAYLOADS, "payload_id", folder, keep_bar_store)
     return stored_bars(spark, folder)
 
 
 def stream_volatility(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Continue each asset's weighted volatility from saved state as daily bars arrive."""
+    """Stream the daily closes into returns and volatilities, with a small state per asset."""
     folder, day = f"{output_folder(spark, out_dir)}/volatility_stream", "unix_date(trade_date)"
     _catch_up(spark, data_dir, tables.PANEL_HISTORY, day, folder, keep_volatility)
     return streamed_volatility(spark, folder)
@@ -47,11 +48,10 @@ def stream_volatility(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_request_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Answer a stream of date requests with nowcasts and forecasts, each exactly once."""
+    """Stream the date requests into a stored table of answers, one set per request."""
     folder = f"{output_folder(spark, out_dir)}/request_stream"
-    daily = market_feeds(spark, data_dir)
     feeds, bundles = concurrently(
-        lambda: MarketFeeds(*parallel_map(checkpoint, [daily.bars, daily.trends, daily.sentiment])),
+        lambda: MarketFeeds(*parallel_map(checkpoint, market_feeds(spark, data_dir))),
         lambda: newest_bundles(tables.MODEL_BUNDLES.raw(spark, data_dir), SERVED_MODELS),
     )
 

@@ -13,14 +13,18 @@ from volspark.sources.tables import MARKET_TICKS
 
 
 def tick_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resample ticks into daily open, high, low, close and volume bars per asset."""
+    """Condense each asset's ticks into one bar per UTC day that has a price.
+
+    Ticks are ordered by when they were quoted, so late arrival changes nothing.
+    """
     return market_bars(MARKET_TICKS.read(spark, data_dir))
 
 
 def tick_signals_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to every tick the latest search interest and sentiment dated up to its day.
+    """Tag each tick with the search interest and sentiment that were current on its day.
 
-    The signals are looked up once per asset and day, so ticks are never sorted.
+    The signals are looked up once per asset and day, so ticks are never sorted. Their dates come
+    along, to show how stale they were.
     """
     feeds, day = market_feeds(spark, data_dir), f"date(ts) AS {DAY}"
     days = MARKET_TICKS.raw(spark, data_dir).selectExpr(*ASSET, day).groupBy(*ASSET_DAY).count()
@@ -34,14 +38,22 @@ def tick_signals_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tick_outliers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen all ticks for outlying prices and volumes, by approximate quartiles per asset."""
+    """Count the suspicious prices and volumes in each asset's ticks.
+
+    Exact quartiles would need a sort of the largest table, so they are sketched. The counts beyond
+    the resulting fences are exact.
+    """
     columns = ("price", "volume")
     ticks = checkpoint(MARKET_TICKS.read(spark, data_dir).select("tick_id", *ASSET, *columns))
     return screen_outliers(ticks, ASSET, columns, row_id="tick_id")
 
 
 def tick_ewm_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute log returns and exponentially weighted volatility tick by tick."""
+    """Follow each asset's return and weighted volatility from one tick to the next.
+
+    The result is that of a sequential pass, though even one asset's ticks are spread over the
+    cluster.
+    """
     ticks = MARKET_TICKS.read(spark, data_dir).select("tick_id", *ASSET, "ts", "price")
     volatility = with_tick_volatility(ticks, ASSET, ["ts", "tick_id"])
     return volatility.select("tick_id", "asset_id", "log_return", "volatility")

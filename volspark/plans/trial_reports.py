@@ -8,29 +8,41 @@ from volspark.sources.tables import TUNING_TRIALS
 
 
 def trial_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each search trial by trial: its score, its best fold and the best candidate so far."""
+    """Retrace each logged search: every trial's scores, and which trial led at that point.
+
+    A lead that stopped changing early means the search could have been shorter.
+    """
     return trials.search_progress(TUNING_TRIALS.read(spark, data_dir))
 
 
 def parameter_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per search which parameters explain the differences between its trials' scores."""
+    """Tell which parameters mattered in each logged search, as their share of score variance."""
     return trials.explained_by_parameter(TUNING_TRIALS.read(spark, data_dir))
 
 
 def repeated_cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise repeated cross-validation per trial: mean and spread over runs, and last fold."""
+    """Tell how much each trial's metrics vary from run to run, and how its last fold did.
+
+    The last fold has the most history, so it is closest to production.
+    """
     return trials.run_summary(TUNING_TRIALS.read(spark, data_dir))
 
 
 def tuning_stage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge whether deep tuning beat light tuning by more than the noise between folds."""
+    """Set each search's deep winner against its light one, to see if the effort paid.
+
+    A gain that is small against the spread between folds is likely luck.
+    """
     return trials.compare_stages(trials.stage_winners(TUNING_TRIALS.raw(spark, data_dir)))
 
 
 def winner_parameter_diff(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the parameters of each search's light and deep winners, and list those that differ."""
+    """Show what deep tuning changed: the parameters in which a search's two winners differ.
+
+    Both winners' parameters are stored as ``winner_parameters.json``.
+    """
     winners = trials.stage_winners(TUNING_TRIALS.raw(spark, data_dir))
     parameters = checkpoint(trials.winner_parameters(winners))
     path = f"{output_folder(spark, out_dir)}/winner_parameters.json"

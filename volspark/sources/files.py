@@ -41,13 +41,6 @@ def store_parquet(rows: DataFrame, path: str, partition_by: Iterable[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def store_parquet_and_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``<path>.parquet``, copy it to ``<path>.csv``, and return the stored rows."""
-    stored = store_parquet(rows, f"{path}.parquet")
-    write_csv(stored, f"{path}.csv")
-    return stored
-
-
 def write_summary(rows: DataFrame, path: str) -> None:
     """Write a model-sized table, such as a scaler or a leaderboard, as one JSON lines file."""
     rows.coalesce(1).write.json(path, mode="overwrite", ignoreNullFields=False)

@@ -57,7 +57,7 @@ def merge_exports(exports: DataFrame, years: Iterable[int] = EXPORT_YEARS) -> Da
 
 
 def skipped_exports(exports: DataFrame, years: Iterable[int] = EXPORT_YEARS) -> DataFrame:
-    """Per asset, the half-year files that are ``absent`` or ``unreadable`` (without a data line)."""
+    """Per asset, the half-year files that are 'absent', or 'unreadable' for lack of data lines."""
     names = _export_names(years)
     has_data = f"exists({_LINES}, line -> {_HAS_TWO_FIELDS} AND {_LINE_DATE} IS NOT NULL)"
     files = exports.selectExpr(

@@ -1,23 +1,13 @@
 """Bringing a stream up to date from an archive, one instalment at a time."""
 
 from collections.abc import Callable, Iterable
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from volspark.functions.expressions import doubles
 from volspark.sources.versioned import VersionedTable
 
 
-def instalments(rows: DataFrame, position: str, count: int) -> list[DataFrame]:
-    """Divide all ``rows`` into ``count`` runs of similar size, by rising integer ``position``."""
-    shares = doubles(step / count for step in range(count))
-    starts = rows.selectExpr(f"percentile_approx({position}, {shares})").first()[0] or [0] * count
-    cuts = ["true", *(f"{position} >= {start}" for start in starts[1:]), "false"]
-    return [rows.where(f"{begun} AND NOT ({ended})") for begun, ended in pairwise(cuts)]
-
-
 def backfill(
     parts: Iterable[DataFrame], landing_dir: str, build_writer: Callable[[], DataStreamWriter]
 ) -> None:

@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from volspark.operators.serving import REPORT_SCHEMA, MarketFeeds, answer_requests
+from volspark.ml.serving import REPORT_SCHEMA, answer_requests
+from volspark.operators.panel import MarketFeeds
 from volspark.sources.bundles import Bundle
 from volspark.sources.versioned import VersionedTable
 
