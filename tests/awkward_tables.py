@@ -158,6 +158,7 @@ def _chunks(random):
 def _requests():
     texts = [str(_day(at)) for at in (60, 81, 82, 84, 100, 121, 181, 183, 200, 208, 210, 211, 400)]
     texts += [" 2025-03-10 ", None, "", "2025-02-30", "2025-3-10", "2025-03-10\n", "２０２５-03-10"]
+    texts += ["0001-01-01", "9999-12-31"]
     questions = [(asset, text) for asset in (1, 3, 7, 8, None) for text in texts]
     questions += [(1, "2025-03-10")] * 50
     return [(at, *question, NOON + timedelta(at % 5)) for at, question in enumerate(questions)]

@@ -23,7 +23,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs gain more from a quick start than from peak speed.
             "spark.driver.extraJavaOptions": QUICK_JVM,
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

@@ -14,7 +14,7 @@ from volspark.ml.ensemble import TreeEnsemble
 from volspark.ml.examples import Scores, score
 from volspark.ml.saving import load_model
 from volspark.ml.search import Range
-from volspark.ml.trees import Boosting, Forest
+from volspark.ml.trees import Boosting, Forest, NormalBoosting
 from volspark.operators import trials
 from volspark.operators.splits import in_splits, next_day_pairs, time_folds
 from volspark.plans import linear, models, selection, tuning
@@ -64,6 +64,16 @@ def test_intervals_cover_held_out_labels(spark, splits, tmp_path):
     assert heads == {"mu", "log_sigma"}
 
 
+def test_calibration_reaches_95_percent_on_validation(spark):
+    hasty = NormalBoosting(rounds=4, learning_rate=0.9, min_leaf=5)
+    found = models.fitted_interval_calibration(spark, MEDIUM, hasty).toPandas()
+    found = found.set_index(["split_name", "is_calibrated"])
+    assert found.coverage["validation", False] < 0.94
+    assert found.coverage["validation", True] == pytest.approx(0.95, abs=0.005)
+    widening = found.sharpness["test", True] / found.sharpness["test", False]
+    assert widening == pytest.approx(found.factor["validation", True])
+
+
 def test_early_stopping_lists_every_step_and_publishes_the_best(spark, tmp_path):
     found = models.boosting_early_stop(spark, SMALL, str(tmp_path)).toPandas()
     best = found.validation_rmse.idxmin() + 1

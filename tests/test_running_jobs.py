@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 
 from tests.awkward_tables import panel_rows, write_tables
-from tests.support import SMALL
+from tests.support import SMALL, day
 from volspark import cli, runtime
 from volspark.plans import evaluation, exploration, feeds, panel, ticks
-from volspark.plans.inputs import feature_rows
+from volspark.plans.inputs import feature_rows, market_feeds
+from volspark.sources import bundles
 
 JOBS = cli.jobs()
 # Jobs that have one row per feature or per model family, whatever the data.
@@ -63,6 +64,13 @@ def test_the_command_line_passes_options_and_stores_the_result(spark, tmp_path,
     assert all(name in cli.build_parser().format_help() for name in JOBS)
 
 
+def test_the_command_line_reaches_the_settings_of_estimators(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    cli.main(["boosted_trees_nowcast", SMALL, "--boosting-rounds", "2", "--out-dir", str(tmp_path)])
+    saved = bundles.newest_bundle(bundles.published(spark, f"{tmp_path}/models"), "nowcast_point")
+    assert len(saved.trees) == saved.params["n_estimators"] == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master: str, **settings: str) -> SimpleNamespace:
         context = SimpleNamespace(
@@ -97,6 +105,12 @@ def test_core_plans_stay_in_the_jvm_and_shuffle_little(spark, capsys, job, shuff
     assert not [word for word in ("SinglePartition", "Python", "Arrow") if word in plan]
 
 
+def test_a_range_of_days_reaches_the_scan_of_the_ticks(spark, capsys):
+    market_feeds(spark, SMALL, (day(0), day(9))).bars.explain("formatted")
+    pushed = "GreaterThanOrEqual(ts,2024-01-01T00:00), LessThan(ts,2024-01-11T00:00)"
+    assert pushed in capsys.readouterr().out
+
+
 def test_merging_copies_does_not_widen_a_scan(spark, capsys):
     panel.panel_missing_dates(spark, SMALL).explain("formatted")
     assert "ReadSchema: struct<asset_id:bigint,trade_date:date>" in capsys.readouterr().out

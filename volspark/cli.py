@@ -5,8 +5,10 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import fields, is_dataclass, replace
 from datetime import date
 from importlib import import_module
+from typing import Any
 
 from volspark import plans
 from volspark.runtime import build_session
@@ -31,33 +33,52 @@ def jobs() -> dict[str, Callable]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, with an option for each of its plain settings."""
+    """One subcommand per job, with an option for each plain setting of it and of its estimators."""
     parser = argparse.ArgumentParser(prog="volspark", description="Volatility analytics on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in jobs().items():
-        purpose = inspect.getdoc(job)
+        purpose = inspect.getdoc(job).replace("``", "")
         summary = purpose.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=purpose)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--result", help="write the result here as Parquet, not to the screen")
-        for setting in list(inspect.signature(job).parameters.values())[2:]:
-            if read := _READERS.get(setting.annotation):
-                option = "--" + setting.name.replace("_", "-")
-                command.add_argument(
-                    option, type=read, default=setting.default, help="default: %(default)s"
-                )
+        for setting in _settings(job):
+            _add_option(command, setting.name, setting.annotation, setting.default)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and show or store its result."""
-    settings = vars(build_parser().parse_args(arguments))
-    job, destination = settings.pop("job"), settings.pop("result")
+    options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = job(build_session(), **settings)
-    if destination:
-        result.write.parquet(destination)
+    settings = _settings(options.job)
+    chosen = {setting.name: _value(options, setting.name, setting.default) for setting in settings}
+    result = options.job(build_session(), options.data_dir, **chosen)
+    if options.result:
+        result.write.parquet(options.result)
     else:
         result.show()
+
+
+def _settings(job: Callable) -> list[inspect.Parameter]:
+    return list(inspect.signature(job).parameters.values())[2:]
+
+
+def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
+    option = "--" + name.replace("_", "-")
+    if is_dataclass(default):
+        for field in fields(default):
+            _add_option(command, f"{name}_{field.name}", field.type, getattr(default, field.name))
+    elif kind is bool:
+        command.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
+    elif kind in _READERS:
+        command.add_argument(option, type=_READERS[kind], default=default, help=f"({default})")
+
+
+def _value(options: argparse.Namespace, name: str, default: Any) -> Any:
+    if not is_dataclass(default):
+        return getattr(options, name, default)
+    parts = {part: _value(options, f"{name}_{part}", own) for part, own in vars(default).items()}
+    return replace(default, **parts)

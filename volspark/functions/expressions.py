@@ -34,8 +34,8 @@ def over(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str
 
 
 def square(value: str) -> str:
-    """``value`` times itself, which is much cheaper than ``pow``."""
-    return f"(({value}) * ({value}))"
+    """``value`` times itself."""
+    return f"pow({value}, 2D)"
 
 
 def log_return(price: str, previous: str) -> str:

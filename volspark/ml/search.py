@@ -96,7 +96,7 @@ def grid(choices: Choices) -> list[dict]:
     return [dict(zip(choices, values)) for values in product(*choices.values())]
 
 
-def random_draws(choices: Choices, count: int, seed: int) -> list[dict]:
+def random_draws(choices: Choices, count: int = 30, seed: int = 42) -> list[dict]:
     """``count`` candidates, each parameter drawn uniformly and with replacement."""
     generator = random.Random(seed)
     return [
@@ -118,8 +118,8 @@ def guided_trials(
     space: Mapping[str, Range],
     earlier: Sequence[Trial],
     folds: Sequence[Fold],
-    count: int,
-    seed: int,
+    count: int = 40,
+    seed: int = 42,
 ) -> list[Trial]:
     """Run ``count`` more trials, each chosen from the scores of all ``earlier`` ones."""
     generator, trials = random.Random(seed), list(earlier)

@@ -5,6 +5,7 @@ answers go back to the requests, of which one asset or question may hold any sha
 """
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -47,6 +48,13 @@ _REACH = {
 }
 
 
+def needed_days(requests: DataFrame) -> tuple[date, date]:
+    """The first and last day of market data that any of the requests depends on."""
+    reach = f"greatest(min({DAY}) - {LOOKBACK_DAYS}, DATE'{date.min}')"
+    first, last = _with_dates(requests).selectExpr(reach, f"max({DAY})").first()
+    return first, last or first
+
+
 def request_inputs(requests: DataFrame, feeds: MarketFeeds, regimes: Regimes) -> DataFrame:
     """Per request, its ``outcome`` and, if that is 'ok', the inputs of the models."""
     dated = _with_dates(requests)

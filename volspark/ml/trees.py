@@ -146,6 +146,16 @@ class Boosting:
         return binned.grow(targets, self.max_depth, self.min_leaf, *sampling)
 
 
+@dataclass(frozen=True)
+class BinnedBoosting(Boosting):
+    """Boosting with finer bins and larger trees, of up to 32 leaves."""
+
+    rounds: int = 100
+    max_depth: int = 5
+    min_leaf: int = 20
+    max_bins: int = 255
+
+
 @dataclass(frozen=True)
 class NormalBoosting(Boosting):
     """Natural-gradient boosting of a Normal's mean and log spread (Duan et al., 2020).

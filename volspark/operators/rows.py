@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StructType
 
 from volspark.columns import DAY
 from volspark.functions.expressions import doubles, listed
+from volspark.runtime import spread
 
 
 def summarise(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
@@ -109,12 +110,9 @@ def repeated_rows(rows: DataFrame, copies_per_task: int = 100_000) -> DataFrame:
     Copies are counted and then made again, in lots that spread over the cluster, so even a row
     repeated billions of times never gathers in one task.
     """
-    lots = (
-        count_copies(rows)
-        .where("n_copies > 1")
-        .selectExpr("*", f"explode(sequence(1, n_copies, {copies_per_task})) AS _first")
-        .repartition(*rows.columns, "_first")
-    )
+    repeated = count_copies(rows).where("n_copies > 1")
+    lots = repeated.selectExpr("*", f"explode(sequence(1, n_copies, {copies_per_task})) AS _first")
+    lots = spread(lots, lots.columns)
     last = f"least(n_copies, _first + {copies_per_task - 1})"
     copies = lots.selectExpr("*", f"explode(sequence(_first, {last})) AS _copy")
     return copies.drop("_first", "_copy")

@@ -7,7 +7,7 @@ from volspark.ml.linear import inflation_factors
 from volspark.ml.moments import moments
 from volspark.operators import profiling
 from volspark.operators.density import densities_on_one_grid
-from volspark.operators.features import HORIZONS, with_forward_volatility
+from volspark.operators.features import HORIZONS, complete_days, with_forward_volatility
 from volspark.operators.rows import numeric_columns
 from volspark.plans.inputs import candidate_rows, feature_rows, feature_splits
 from volspark.runtime import checkpoint, small_table, spread
@@ -91,5 +91,13 @@ def split_target_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return densities_on_one_grid(rows, ["split_name"], "volatility")
 
 
+def forward_target_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the distributions of the 5, 21 and 30-day forward volatility over each other."""
+    days = with_forward_volatility(complete_days(PANEL_HISTORY.read(spark, data_dir)), HORIZONS)
+    values = profiling.column_values(days, [], [f"forward_{n}" for n in HORIZONS])
+    curves = densities_on_one_grid(checkpoint(values), ["column_name"], "value")
+    return curves.withColumnRenamed("column_name", "target_name")
+
+
 def _assets(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(PANEL_HISTORY.read(spark, data_dir), ASSET)

@@ -1,6 +1,7 @@
 """The derived tables that several jobs start from."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,7 @@ from volspark.ml.regimes import Regimes
 from volspark.operators.bars import market_bars
 from volspark.operators.features import complete_days, labelled_days
 from volspark.operators.panel import MarketFeeds
+from volspark.operators.rows import between_days
 from volspark.operators.splits import SCALED_FEATURES, Splits
 from volspark.runtime import checkpoint
 from volspark.sources.bundles import REGIMES, newest_bundle
@@ -52,10 +54,13 @@ def feature_splits(
     return Splits.cut(rows, features=[name for name in features if name in SCALED_FEATURES])
 
 
-def market_feeds(spark: SparkSession, data_dir: str) -> MarketFeeds:
-    """The three raw feeds as daily series."""
-    return MarketFeeds(
-        market_bars(MARKET_TICKS.read(spark, data_dir)),
-        latest_trend(TREND_CHUNKS.raw(spark, data_dir)),
-        sentiment_index(SENTIMENT_PAYLOADS.raw(spark, data_dir)),
-    )
+def market_feeds(
+    spark: SparkSession, data_dir: str, days: tuple[date, date] | None = None
+) -> MarketFeeds:
+    """The three raw feeds as daily series. ``days`` limits what is read of the two large ones."""
+    ticks, chunks = MARKET_TICKS.read(spark, data_dir), TREND_CHUNKS.raw(spark, data_dir)
+    if days:
+        ticks = ticks.where(f"ts >= DATE'{days[0]}' AND ts < DATE'{days[1]}' + 1")
+        chunks = between_days(chunks, *days)
+    sentiment = sentiment_index(SENTIMENT_PAYLOADS.raw(spark, data_dir))
+    return MarketFeeds(market_bars(ticks), latest_trend(chunks), sentiment)

@@ -36,10 +36,13 @@ def monthly_history_refresh(
     """Bring the stored history up to date from the tick, sentiment and search interest feeds.
 
     Fresh data adds days and fills nulls, but never overwrites a stored value. The result becomes
-    the next version of ``history``.
+    the next version of ``history``. The first run starts from the data folder's panel, and each
+    later one from the version before.
     """
-    stored, feeds = PANEL_HISTORY.read(spark, data_dir), market_feeds(spark, data_dir)
-    return refresh_history(stored, feeds, f"{output_folder(spark, out_dir)}/history")
+    history_dir = f"{output_folder(spark, out_dir)}/history"
+    earlier = _history(spark, history_dir)
+    stored = earlier.current() if earlier.versions() else PANEL_HISTORY.read(spark, data_dir)
+    return refresh_history(stored, market_feeds(spark, data_dir), history_dir)
 
 
 def monthly_training_set(
@@ -64,11 +67,13 @@ def monthly_retrain(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     folder = output_folder(spark, out_dir)
     rows, regimes = _rebuild_training_set(spark, data_dir, folder)
-    current = bundles.newest_bundles(MODEL_BUNDLES.raw(spark, data_dir), PREDICTORS)
+    model_dir = f"{folder}/models"
+    versions = MODEL_BUNDLES.raw(spark, data_dir).union(bundles.published(spark, model_dir))
+    current = bundles.newest_bundles(versions, PREDICTORS)
     refitted = parallel_map(lambda bundle: refit(bundle, rows), current.values())
-    bundles.publish(spark, [regimes.to_bundle(), *refitted], f"{folder}/models")
+    bundles.publish(spark, [regimes.to_bundle(), *refitted], model_dir)
 
-    reloaded = bundles.newest_bundles(bundles.published(spark, f"{folder}/models"), PREDICTORS)
+    reloaded = bundles.newest_bundles(bundles.published(spark, model_dir), PREDICTORS)
     models = {name: TreeEnsemble.from_bundle(bundle) for name, bundle in reloaded.items()}
     return with_distributions(rows, models).selectExpr(
         *ASSET_DAY,
@@ -84,8 +89,7 @@ def monthly_retrain(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def refresh_history(stored: DataFrame, feeds: MarketFeeds, history_dir: str) -> DataFrame:
     """Merge the feeds into a clean ``stored`` panel and commit it as the history's next version."""
-    schema = f"{PANEL_HISTORY.schema}, is_new boolean"
-    history = VersionedTable(stored.sparkSession, history_dir, schema)
+    history = _history(stored.sparkSession, history_dir)
     history.commit(extend_history(stored.drop("is_new"), feeds))
     return history.current()
 
@@ -97,6 +101,10 @@ def refit(bundle: Bundle, rows: DataFrame) -> Bundle:
     return model.to_bundle(bundle.model_name, bundle.params)
 
 
+def _history(spark: SparkSession, history_dir: str) -> VersionedTable:
+    return VersionedTable(spark, history_dir, f"{PANEL_HISTORY.schema}, is_new boolean")
+
+
 def _rebuild_training_set(
     spark: SparkSession, data_dir: str, folder: str
 ) -> tuple[DataFrame, Regimes]:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from volspark.columns import ASSET_DAY
 from volspark.functions.expressions import listed
 from volspark.ml.ensemble import TreeEnsemble, with_distributions
-from volspark.ml.serving import answer_requests, request_inputs
+from volspark.ml.serving import answer_requests, needed_days, request_inputs
 from volspark.plans.inputs import feature_rows, market_feeds, published_regimes
 from volspark.sources.bundles import PREDICTORS, SERVED_MODELS, newest_bundles, published
 from volspark.sources.tables import MODEL_BUNDLES, REPORT_REQUESTS
@@ -17,7 +17,8 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     Inputs come from the asset's bars of the 90 days before the requested date, with 0 for what is
     missing. ``outcome`` is 'ok', 'bad_date' or 'no_data'.
     """
-    requests, feeds = REPORT_REQUESTS.raw(spark, data_dir), market_feeds(spark, data_dir)
+    requests = REPORT_REQUESTS.raw(spark, data_dir)
+    feeds = market_feeds(spark, data_dir, needed_days(requests))
     return request_inputs(requests, feeds, published_regimes(spark, data_dir))
 
 
@@ -30,7 +31,8 @@ def volatility_report(
     ``model_dir``, or without one those in the data folder.
     """
     bundles = published(spark, model_dir) if model_dir else MODEL_BUNDLES.raw(spark, data_dir)
-    requests, feeds = REPORT_REQUESTS.raw(spark, data_dir), market_feeds(spark, data_dir)
+    requests = REPORT_REQUESTS.raw(spark, data_dir)
+    feeds = market_feeds(spark, data_dir, needed_days(requests))
     return answer_requests(requests, feeds, newest_bundles(bundles, SERVED_MODELS))
 
 

@@ -19,11 +19,13 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 MAX_PARALLEL_ACTIONS = 8
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
@@ -34,7 +36,14 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     builder = SparkSession.builder.appName("volspark")
     if master:
         builder = builder.master(master)
-    return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
+    spark = builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
+    if _is_local(spark) and not spark.conf.get(_SHUFFLE_SETTING, None):
+        spark.conf.set(_SHUFFLE_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,7 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="volspark-")
     if not in_use:
@@ -69,7 +78,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle, and at least one per core."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get(_SHUFFLE_SETTING))
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
