@@ -191,7 +191,7 @@ def test_family_searches_are_logged_in_the_form_that_the_reports_read(spark):
 
 def test_the_full_grids_name_only_settings_that_their_estimators_have():
     forests = search.grid(search_spaces.FULL_FOREST_GRID)
-    assert len({Forest(**params) for params in forests}) == 72
+    assert len({Forest(**params) for params in forests}) == 3 * 3 * 2 * 2
     for base, stages in search_spaces.FULL_FAMILY_GRIDS.values():
         for candidates in map(search.grid, stages.values()):
             assert len({replace(base, **params) for params in candidates}) == len(candidates)

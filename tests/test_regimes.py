@@ -80,7 +80,7 @@ def test_few_different_points_get_one_cluster_each(spark):
     _, clustering = fit_regimes(table)
     assert list(clustering.counts) == [9000, 1, 9000]
     assert [len(fit.centres) for fit, _ in sweep_regime_counts(table, [2, 3, 4])] == [2, 3]
-    labelled = cluster_each_asset(table).selectExpr("count(DISTINCT cluster)", "max(distance)")
+    labelled = cluster_each_asset(table).selectExpr("count(*)", "max(array_max(distances))")
     assert labelled.first() == pytest.approx((3, 0), abs=1e-9)
 
 

@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 
 from tests.awkward_tables import panel_rows, write_tables
-from tests.support import SMALL, day
+from tests.support import SMALL, assert_same_table, day, stated
 from volspark import cli, runtime
 from volspark.plans import evaluation, exploration, feeds, panel, ticks
-from volspark.plans.inputs import feature_rows, market_feeds
+from volspark.plans.inputs import FEATURE_TABLE_SETTING, feature_rows, market_feeds
 from volspark.sources import bundles
 
 JOBS = cli.jobs()
@@ -71,6 +71,16 @@ def test_the_command_line_reaches_the_settings_of_estimators(spark, tmp_path, mo
     assert len(saved.trees) == saved.params["n_estimators"] == 2
 
 
+def test_jobs_can_start_from_a_stored_feature_table(spark, tmp_path):
+    JOBS["feature_table"](spark, SMALL, str(tmp_path))
+    spark.conf.set(FEATURE_TABLE_SETTING, f"{tmp_path}/features.parquet")
+    try:
+        pairs = JOBS["forecast_pairs"](spark, "a folder that is never read").toArrow()
+    finally:
+        spark.conf.unset(FEATURE_TABLE_SETTING)
+    assert_same_table(pairs, stated("forecast_pairs", SMALL))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master: str, **settings: str) -> SimpleNamespace:
         context = SimpleNamespace(

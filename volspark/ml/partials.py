@@ -18,7 +18,7 @@ from volspark.functions.arrays import to_matrix
 from volspark.runtime import checkpoint
 
 # The most partial values that one task, or the application, has to merge.
-FAN_IN = 256
+FAN_IN = 64
 
 Merge = Callable[[Any, Any], Any]
 

@@ -6,16 +6,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegerType, StructField, StructType
 
-from volspark.columns import ASSET, ASSET_DAY, REGIME_INPUTS
+from volspark.columns import ASSET, ASSET_DAY, DAY, REGIME_INPUTS
 from volspark.functions.arrays import to_matrix
-from volspark.functions.expressions import double, listed, over, square
+from volspark.functions.expressions import double, listed, square
 from volspark.ml.kmeans import Clustering, cluster_locally, converge, measure, starting_centres
 from volspark.ml.partials import RowBlocks
 from volspark.ml.silhouette import mean_silhouettes
 from volspark.operators.rows import require_columns
-from volspark.operators.scaling import Scaler, with_own_scalers
+from volspark.operators.scaling import Scaler
 from volspark.runtime import checkpoint, spread, widen
 from volspark.sources.bundles import REGIMES, Bundle
 
@@ -117,33 +116,38 @@ def sweep_regime_counts(points: DataFrame, counts: Sequence[int]) -> list[tuple[
 def cluster_each_asset(points: DataFrame, count: int = REGIME_COUNT) -> DataFrame:
     """Scale and cluster every asset's daily ``regime_points`` on their own.
 
-    Each point gets its ``cluster``, that cluster's ``centre`` and its ``distance`` from it, and
-    the asset's ``scaler_mean`` and ``scaler_scale``.
+    The result has one row per asset and ``cluster``: the asset's scaler, the cluster's ``centre``,
+    and its ``days`` with their ``distances`` from that centre.
     """
-    scaled_names = [f"{name}_z" for name in REGIME_INPUTS]
-    scaled = with_own_scalers(spread(points, ASSET), ASSET, REGIME_INPUTS).selectExpr(
-        *ASSET_DAY,
-        *(f"({name} - {name}_mean) / {name}_scale AS {name}_z" for name in REGIME_INPUTS),
-        f"array({listed(f'{name}_mean' for name in REGIME_INPUTS)}) AS scaler_mean",
-        f"array({listed(f'{name}_scale' for name in REGIME_INPUTS)}) AS scaler_scale",
-    )
 
-    def label(series: pa.Table) -> pa.Table:
-        values = to_matrix(series.select(scaled_names).columns)
-        distinct, copy_of, copies = np.unique(
-            values, axis=0, return_inverse=True, return_counts=True
+    def cluster(series: pa.Table) -> pa.Table:
+        series = series.sort_by(DAY)
+        values = to_matrix(series.select(REGIME_INPUTS).columns)
+        is_flat = np.ptp(values, axis=0) == 0
+        mean = np.where(is_flat, values[0], values.mean(axis=0))
+        scale = np.where(is_flat, 1.0, values.std(axis=0))
+        scaled = (values - mean) / scale
+        distinct, copy_of = np.unique(scaled, axis=0, return_inverse=True)
+        k, copies = min(count, len(distinct)), np.bincount(copy_of).astype(float)
+        centres, labels = cluster_locally(distinct, copies, k, SEED, restarts=3)
+        distances = np.linalg.norm(scaled - centres[labels[copy_of]], axis=1)
+        by_cluster = np.argsort(labels[copy_of])
+        starts = np.append(0, np.bincount(labels[copy_of]).cumsum())
+        days = series[DAY].combine_chunks()
+        return pa.table(
+            {
+                "asset_id": pa.repeat(series["asset_id"][0], k),
+                "cluster": np.arange(k, dtype=np.int32),
+                "scaler_mean": [mean] * k,
+                "scaler_scale": [scale] * k,
+                "centre": list(centres),
+                "days": pa.ListArray.from_arrays(starts, days.take(by_cluster)),
+                "distances": pa.ListArray.from_arrays(starts, distances[by_cluster]),
+            }
         )
-        k = min(count, len(distinct))
-        _, labels = cluster_locally(distinct, copies.astype(float), k, SEED, restarts=3)
-        return series.append_column("cluster", pa.array(labels[copy_of], pa.int32()))
-
-    schema = StructType([*scaled.schema, StructField("cluster", IntegerType())])
-    means = listed(f"avg({name}) {over([*ASSET, 'cluster'])}" for name in scaled_names)
-    squares = " + ".join(square(f"{name} - centre[{at}]") for at, name in enumerate(scaled_names))
-    return (
-        scaled.groupBy(*ASSET)
-        .applyInArrow(label, schema)
-        .selectExpr("*", f"array({means}) AS centre")
-        .selectExpr("*", f"sqrt({squares}) AS distance")
-        .drop(*scaled_names)
+
+    schema = (
+        "asset_id bigint, cluster int, scaler_mean array<double>, scaler_scale array<double>,"
+        " centre array<double>, days array<date>, distances array<double>"
     )
+    return spread(points, ASSET).groupBy(*ASSET).applyInArrow(cluster, schema)

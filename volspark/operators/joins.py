@@ -11,7 +11,7 @@ from volspark.functions.expressions import SO_FAR, listed, over
 from volspark.operators.rows import union_all
 from volspark.runtime import checkpoint, shuffle_width
 
-# The most cells of numbers and dates that a broadcast lookup may have: some 40 MB.
+# The most cells that a broadcast lookup may have. Lookups hold only values of a fixed, small size.
 BROADCAST_CELLS = 5_000_000
 
 
@@ -73,14 +73,17 @@ def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], day: str =
 def asof_join_shared(rows: DataFrame, signal: DataFrame, day: str = DAY) -> DataFrame:
     """Give each row the other columns of the latest row of a market-wide ``signal`` up to ``day``.
 
-    The signal has at most one row per day, so the calendar bounds both its one sorting task and
-    its broadcast. ``rows`` is not shuffled.
+    The signal has at most one row per day, so the calendar bounds both its sorted list and its
+    broadcast. ``rows`` is not shuffled.
     """
     signal = checkpoint(signal)
-    values = [name for name in signal.columns if name != DAY]
-    valid_until = f"coalesce(date_sub(lead({DAY}) {over([], [DAY])}, 1), {DAY}) AS _until"
-    every_day = signal.selectExpr("*", valid_until).selectExpr(
-        f"explode(sequence({DAY}, _until)) AS _day", *values
+    values = [f"known.{name}" for name in signal.columns if name != DAY]
+    with_next_day = f"inline(arrays_zip(known, slice(known.{DAY}, 2, size(known))))"
+    until_next = f"sequence(known.{DAY}, coalesce(next_day - 1, known.{DAY}))"
+    every_day = (
+        signal.selectExpr(f"sort_array(collect_list(struct({DAY}, * EXCEPT ({DAY})))) AS known")
+        .selectExpr(f"{with_next_day} AS (known, next_day)")
+        .selectExpr(f"explode({until_next}) AS _day", *values)
     )
     last_day = signal.agg(F.max(DAY)).scalar()
     dated = rows.withColumn("_day", F.when(F.expr(day) > last_day, last_day).otherwise(F.expr(day)))

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from volspark.functions.expressions import double, over, varies
+from volspark.functions.expressions import double, varies
 from volspark.runtime import small_table
 
 SCALER_SCHEMA = "column_name string, mean double, scale double"
@@ -60,16 +60,3 @@ class Scaler:
         return rows.selectExpr(
             *(f"{self.scaled(name)} AS {name}" if name in chosen else name for name in rows.columns)
         )
-
-
-def with_own_scalers(series: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Add to each daily series its own ``<column>_mean`` and ``<column>_scale``."""
-    whole = over(keys)
-    figures = []
-    for name in columns:
-        is_flat = f"min({name}) {whole} = max({name}) {whole}"
-        figures += [
-            f"if({is_flat}, double({name}), avg({name}) {whole}) AS {name}_mean",
-            f"if({is_flat}, 1D, stddev_pop({name}) {whole}) AS {name}_scale",
-        ]
-    return series.selectExpr("*", *figures)

@@ -61,7 +61,7 @@ def feature_vif(spark: SparkSession, data_dir: str, centred: bool = False) -> Da
 
     Unless ``centred``, the regressions behind the factors have no intercept.
     """
-    known = moments(checkpoint(feature_rows(spark, data_dir)), FEATURES)
+    known = moments(feature_rows(spark, data_dir, reread=True), FEATURES)
     factors = inflation_factors(known, centred) if known else [None] * len(FEATURES)
     rows = [(name, vif, known.count if known else 0) for name, vif in zip(FEATURES, factors)]
     return small_table(spark, rows, "feature_name string, vif double, n_rows bigint")

@@ -8,7 +8,7 @@ from volspark.columns import ASSET, ASSET_DAY, DAY, FEATURES
 from volspark.operators.ewm import STATE_COLUMNS
 from volspark.operators.features import labelled_days, last_states
 from volspark.operators.rows import keep_first
-from volspark.plans.inputs import feature_rows
+from volspark.plans.inputs import derive_features, feature_rows
 from volspark.runtime import checkpoint, concurrently, output_folder
 from volspark.sources.files import store_parquet, write_csv
 from volspark.sources.tables import PANEL_HISTORY
@@ -23,7 +23,7 @@ def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Days that miss a value are dropped before the volatility is taken. The table is stored as CSV
     and Parquet, together with each asset's last variance.
     """
-    days = checkpoint(feature_rows(spark, data_dir, [*FEATURES, *STATE_COLUMNS]))
+    days = checkpoint(derive_features(spark, data_dir, [*FEATURES, *STATE_COLUMNS]))
     table, folder = days.select(*ASSET_DAY, *FEATURES, "volatility"), output_folder(spark, out_dir)
     stored, *_ = concurrently(
         lambda: store_parquet(table, f"{folder}/features.parquet"),

@@ -24,6 +24,8 @@ from volspark.sources.tables import (
 )
 from volspark.sources.trends import latest_trend
 
+FEATURE_TABLE_SETTING = "spark.volspark.featureTable"
+
 
 def published_regimes(spark: SparkSession, data_dir: str) -> Regimes:
     """The newest published scaler and centres."""
@@ -36,21 +38,33 @@ def candidate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_regimes(spark, data_dir).assign(days).drop("distance")
 
 
-def feature_rows(
-    spark: SparkSession, data_dir: str, features: Sequence[str] = FEATURES
-) -> DataFrame:
-    """Each labelled day of the stored panel, with some ``features`` and its ``volatility``."""
+def derive_features(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """Each labelled day of the stored panel, with some ``columns`` and its ``volatility``."""
     days = labelled_days(PANEL_HISTORY.read(spark, data_dir))
-    if "cluster" in features:
+    if "cluster" in columns:
         days = published_regimes(spark, data_dir).assign(days)
-    return days.select(*ASSET_DAY, *features, "volatility")
+    return days.select(*ASSET_DAY, *columns, "volatility")
+
+
+def feature_rows(
+    spark: SparkSession, data_dir: str, features: Sequence[str] = FEATURES, reread: bool = False
+) -> DataFrame:
+    """Some ``features`` and the ``volatility`` of each day, stored if they are to be ``reread``.
+
+    They come from the table that the session names in ``FEATURE_TABLE_SETTING``, which saves a
+    series of jobs from each deriving them again, and otherwise from the panel.
+    """
+    if path := spark.conf.get(FEATURE_TABLE_SETTING, None):
+        return spark.read.parquet(path).select(*ASSET_DAY, *features, "volatility")
+    rows = derive_features(spark, data_dir, features)
+    return checkpoint(rows) if reread else rows
 
 
 def feature_splits(
     spark: SparkSession, data_dir: str, features: Sequence[str] = FEATURES
 ) -> Splits:
-    """The ``feature_rows``, computed once and split in time."""
-    rows = checkpoint(feature_rows(spark, data_dir, features))
+    """The ``feature_rows``, split in time."""
+    rows = feature_rows(spark, data_dir, features, reread=True)
     return Splits.cut(rows, features=[name for name in features if name in SCALED_FEATURES])
 
 

@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from volspark.columns import ASSET, ASSET_DAY, REGIME_INPUTS
+from volspark.columns import ASSET, ASSET_DAY, DAY, REGIME_INPUTS
 from volspark.ml.regimes import cluster_each_asset, fit_regimes, regime_points, sweep_regime_counts
 from volspark.operators.profiling import value_shares
 from volspark.operators.quartiles import pooled_box_stats
 from volspark.plans.inputs import feature_rows, published_regimes
-from volspark.runtime import checkpoint, output_folder, small_table
+from volspark.runtime import output_folder, small_table
 from volspark.sources.bundles import publish
 from volspark.sources.files import store_parquet
 from volspark.sources.tables import PANEL_HISTORY
@@ -83,11 +83,10 @@ def per_asset_regimes(spark: SparkSession, data_dir: str, out_dir: str | None =
     Pooled regimes mostly tell expensive assets from cheap ones; these do not. Each asset's centres
     and scaler are stored as ``asset_regimes.parquet``.
     """
-    labelled = checkpoint(cluster_each_asset(_points(spark, data_dir)))
-    models = labelled.select(*ASSET, "cluster", "centre", "scaler_mean", "scaler_scale")
     path = f"{output_folder(spark, out_dir)}/asset_regimes.parquet"
-    store_parquet(models.dropDuplicates([*ASSET, "cluster"]), path)
-    return labelled.select(*ASSET_DAY, "cluster", "distance")
+    clusters = store_parquet(cluster_each_asset(_points(spark, data_dir)), path)
+    members = f"inline(arrays_zip(days, distances)) AS ({DAY}, distance)"
+    return clusters.selectExpr(*ASSET, "cluster", members).select(*ASSET_DAY, "cluster", "distance")
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,8 @@ def sentiment_index(payloads: DataFrame) -> DataFrame:
     """One fear and greed value per day: the first record of the most recently fetched payload."""
     source = ("fetched_at", "payload_id")
     records = (
-        payloads.selectExpr(
+        widen(payloads)
+        .selectExpr(
             *source, f"posexplode({strict_json('body', SENTIMENT_TYPE)}.data) AS (position, record)"
         )
         .where(r"record.timestamp RLIKE r'\A[0-9]{1,10}\z'")

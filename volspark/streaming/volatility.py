@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,18 +29,20 @@ def keep_volatility(bars: DataFrame, folder: str, span: float = SPAN) -> DataStr
     def continue_asset(
         key: tuple, chunks: Iterator[pd.DataFrame], saved: GroupState
     ) -> Iterator[pd.DataFrame]:
-        closes, state = None, SeriesState()
+        days, closes, state = np.empty(0, np.int32), np.empty(0), SeriesState()
         for chunk in chunks:
-            closes = pd.concat([closes, chunk]).drop_duplicates("day")
+            days, first_copies = np.unique(np.append(days, chunk["day"]), return_index=True)
+            closes = np.append(closes, chunk["close_price"])[first_copies]
         if saved.exists:
             last_day, numbers = saved.get
-            closes, state = closes[closes["day"] > last_day], SeriesState.from_numbers(numbers)
-        if closes.empty:
-            return
-        closes = closes.sort_values("day")
-        returns, volatility, state = advance(state, closes.pop("close_price").to_numpy(), decay)
-        saved.update((int(closes["day"].iloc[-1]), state.numbers()))
-        yield closes.assign(log_return=returns, volatility=volatility)
+            is_new, state = days > last_day, SeriesState.from_numbers(numbers)
+            days, closes = days[is_new], closes[is_new]
+        if len(days):
+            returns, volatility, state = advance(state, closes, decay)
+            saved.update((int(days[-1]), state.numbers()))
+            yield pd.DataFrame(
+                {"asset_id": key[0], "day": days, "log_return": returns, "volatility": volatility}
+            )
 
     closes = bars.dropna(subset=["close_price"]).selectExpr(
         *ASSET, f"unix_date({DAY}) AS day", "close_price"
