@@ -26,7 +26,7 @@ ESTIMATORS = [
     Huber(),
     Forest(n_trees=3, max_depth=2),
     Boosting(rounds=2, max_depth=2),
-    NormalBoosting(rounds=2, max_depth=2, subsample=0.7, feature_share=0.6),
+    NormalBoosting(rounds=2, max_depth=2, subsample=0.7, feature_share=0.6, max_bins=4),
     SupportVector(Kernel("rbf", frequencies=8), max_passes=3),
 ]
 
@@ -147,6 +147,14 @@ class TestEveryEstimator:
         reordered = held_out.select(*reversed(held_out.columns))
         assert list(predictions(loaded, reordered).mu) == list(predictions(model, held_out).mu)
 
+    def test_fits_the_same_model_whatever_the_order_of_rows(self, planted, estimator):
+        _, rows = planted
+        first, second = (
+            predictions(estimator.fit(Examples.of(layout, "y", NAMES)), rows).mu
+            for layout in (rows, rows.repartition(3, "c"))
+        )
+        np.testing.assert_allclose(first, second, rtol=1e-9)
+
     @pytest.mark.parametrize("count", [0, 1, 30])
     def test_copes_with_no_rows_and_constant_ones(self, spark, estimator, count):
         rows = table_of(spark, np.ones((count, 3)), np.full(count, 0.5))

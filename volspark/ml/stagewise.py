@@ -29,15 +29,15 @@ _ROWS_PER_EDGE = 200
 def bin_edges(examples: Examples, count: int, bins: int) -> np.ndarray:
     """Per feature, the upper ends of ``bins`` bins that share ``count`` examples about equally.
 
-    As in MLlib, a sample places the edges; the trees are fitted on all rows.
+    As in MLlib, a sample of bounded size places the edges, and the trees are fitted on all rows.
+    A sketch would place them differently whenever its parts were merged in another order.
     """
     shares = doubles(number / bins for number in range(1, bins))
-    sketches = [
-        f"percentile_approx(inputs[{at}], {shares}, {4 * bins}) AS {name}"
-        for at, name in enumerate(examples.features)
+    quantiles = [
+        f"percentile(inputs[{at}], {shares}) AS {name}" for at, name in enumerate(examples.features)
     ]
-    drawn = examples.rows.sample(min(_ROWS_PER_EDGE * bins / count, 1.0), seed=0)
-    return np.array([[*cuts, sys.float_info.max] for cuts in drawn.selectExpr(*sketches).first()])
+    drawn = examples.rows.sample(fraction=min(_ROWS_PER_EDGE * bins / count, 1.0), seed=0)
+    return np.array([[*cuts, sys.float_info.max] for cuts in drawn.selectExpr(*quantiles).first()])
 
 
 class BinnedExamples:

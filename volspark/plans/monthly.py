@@ -71,10 +71,10 @@ def monthly_retrain(spark: SparkSession, data_dir: str, out_dir: str | None = No
     versions = MODEL_BUNDLES.raw(spark, data_dir).union(bundles.published(spark, model_dir))
     current = bundles.newest_bundles(versions, PREDICTORS)
     refitted = parallel_map(lambda bundle: refit(bundle, rows), current.values())
-    bundles.publish(spark, [regimes.to_bundle(), *refitted], model_dir)
+    if bundles.publish(spark, [regimes.to_bundle(), *refitted], model_dir):
+        refitted = bundles.newest_bundles(bundles.published(spark, model_dir), PREDICTORS).values()
 
-    reloaded = bundles.newest_bundles(bundles.published(spark, model_dir), PREDICTORS)
-    models = {name: TreeEnsemble.from_bundle(bundle) for name, bundle in reloaded.items()}
+    models = {bundle.model_name: TreeEnsemble.from_bundle(bundle) for bundle in refitted}
     return with_distributions(rows, models).selectExpr(
         *ASSET_DAY,
         "volatility",

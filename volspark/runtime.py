@@ -19,7 +19,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 MAX_PARALLEL_ACTIONS = 8
 
 SESSION_DEFAULTS = {
@@ -37,8 +37,8 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     if master:
         builder = builder.master(master)
     spark = builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
-    if _is_local(spark) and not spark.conf.get(_SHUFFLE_SETTING, None):
-        spark.conf.set(_SHUFFLE_SETTING, spark.sparkContext.defaultParallelism)
+    if _is_local(spark) and not spark.conf.get(SHUFFLE_SETTING, None):
+        spark.conf.set(SHUFFLE_SETTING, spark.sparkContext.defaultParallelism)
     return spark
 
 
@@ -78,7 +78,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle, and at least one per core."""
-    configured = int(spark.conf.get(_SHUFFLE_SETTING))
+    configured = int(spark.conf.get(SHUFFLE_SETTING))
     return max(configured, spark.sparkContext.defaultParallelism)
 
 

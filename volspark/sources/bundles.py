@@ -5,7 +5,8 @@ the library versions that fitted them.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -18,6 +19,8 @@ from volspark.runtime import parallel_map, small_table
 from volspark.sources.tables import MODEL_BUNDLES
 from volspark.sources.versioned import VersionedTable
 
+logger = logging.getLogger(__name__)
+
 REGIMES = "regimes"
 NOWCAST_POINT = "nowcast_point"
 NOWCAST_INTERVAL = "nowcast_interval"
@@ -66,8 +69,14 @@ def newest_bundles(bundles: DataFrame, names: Sequence[str]) -> dict[str, Bundle
     return dict(zip(names, parallel_map(lambda name: newest_bundle(bundles, name), names)))
 
 
-def publish(spark: SparkSession, bundles: Iterable[Bundle], model_dir: str) -> None:
-    """Add the bundles to a model folder, all or none, stamped with the current UTC time."""
+def publish(spark: SparkSession, bundles: Sequence[Bundle], model_dir: str) -> bool:
+    """Add the bundles to a model folder, all or none, stamped with the current UTC time.
+
+    Returns False instead if one was fitted on no rows, since it would displace a working model.
+    """
+    if unfitted := [each.model_name for each in bundles if not (each.trees or each.centres)]:
+        logger.warning("publishing nothing, since %s had no rows to fit on", ", ".join(unfitted))
+        return False
     now = datetime.now(UTC)
     first_id = int(now.timestamp() * 1_000_000)
     rows = [
@@ -86,6 +95,7 @@ def publish(spark: SparkSession, bundles: Iterable[Bundle], model_dir: str) -> N
     ]
     table = small_table(spark, rows, MODEL_BUNDLES.schema).coalesce(1)
     VersionedTable(spark, model_dir, MODEL_BUNDLES.schema).commit(table)
+    return True
 
 
 def published(spark: SparkSession, model_dir: str) -> DataFrame:
