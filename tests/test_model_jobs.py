@@ -138,6 +138,14 @@ def test_forecast_selection(spark):
     assert champion_of(board).rmse < 0.85 * board.rmse["mean"]
 
 
+def test_a_selection_can_tune_a_family_on_folds(spark, tmp_path):
+    families = {"normal_boosting": NormalBoosting(rounds=1, max_depth=1)}
+    grids = {"normal_boosting": {"learning_rate": (0.01, 0.9)}}
+    selection.forecast_model_selection(spark, SMALL, str(tmp_path), families, grids)
+    _, params = load_model(spark, f"{tmp_path}/forecast_selection/interval_model.json")
+    assert params["learning_rate"] == 0.9
+
+
 def test_unshifted_labels_fail_the_alignment_check(spark):
     rows = feature_splits(spark, SMALL).unscaled
     pairs = next_day_pairs(rows)
@@ -160,7 +168,7 @@ def test_the_forest_search_can_be_reloaded(spark, splits, tmp_path):
 
 
 def test_the_random_search_saves_its_best_trial(spark, splits, tmp_path):
-    found = tuning.random_search(spark, MEDIUM, str(tmp_path), rounds=2).toPandas()
+    found = tuning.random_search(spark, MEDIUM, str(tmp_path), base=Boosting(2)).toPandas()
     drawn = found[list(tuning.BOOSTING_CHOICES)].to_dict("records")
     assert drawn == search.random_draws(tuning.BOOSTING_CHOICES, 4, seed=42)
     np.testing.assert_allclose(found.mean_rmse, np.stack(found.fold_rmse).sum(axis=1) / 3)
@@ -172,7 +180,7 @@ def test_the_random_search_saves_its_best_trial(spark, splits, tmp_path):
 
 
 def test_the_refinement_starts_from_the_incumbent(spark, tmp_path):
-    found = tuning.refine_search(spark, SMALL, str(tmp_path), rounds=2).toPandas()
+    found = tuning.refine_search(spark, SMALL, str(tmp_path), base=Boosting(2)).toPandas()
     assert found.iloc[0][list(tuning.INCUMBENT)].to_dict() == tuning.INCUMBENT
     for name, span in tuning.NEIGHBOURHOOD.items():
         assert found[name].between(span.low, span.high).all()

@@ -3,7 +3,6 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
 from typing import NamedTuple, Protocol
 
 from pyspark.ml.functions import array_to_vector
@@ -55,7 +54,13 @@ class Examples:
         """How many examples there are, without reading further than ``limit``."""
         return len(self.rows.select("label").take(limit))
 
-    @cached_property
+    @property
+    def columns(self) -> DataFrame:
+        """The examples as models take them: one column per feature, and ``label``."""
+        named = (f"inputs[{at}] AS {name}" for at, name in enumerate(self.features))
+        return self.rows.selectExpr(*named, "label")
+
+    @property
     def vectors(self) -> DataFrame:
         """The examples as MLlib takes them."""
         return self.rows.select(array_to_vector("inputs").alias("features"), "label")

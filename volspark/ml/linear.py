@@ -1,16 +1,18 @@
 """Linear models. All but Huber's are solved exactly from the moments of features and label."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from volspark.functions.expressions import double
 from volspark.ml.examples import Examples, Scores
 from volspark.ml.moments import Moments, moments
+from volspark.ml.partials import RowBlocks
 from volspark.operators.evaluation import error_metrics
 from volspark.operators.rows import require_columns, summarise
 from volspark.runtime import small_table
@@ -23,6 +25,8 @@ _RANK_TOLERANCE = 1e-13
 _NEGLIGIBLE_COEFFICIENT = 1e-9
 _LASSO_TOLERANCE = 1e-14
 _LASSO_SWEEPS = 20_000
+# Huber's scale starts where no row is an outlier, and stays positive for an exact fit.
+_HUGE_SCALE, _LEAST_SCALE = 1e100, 1e-8
 # A feature counts as fully explained if the others leave less than this share of it.
 _FULLY_EXPLAINED = 1e-10
 
@@ -126,26 +130,51 @@ def without_dust(coefficient: float) -> float:
 
 @dataclass(frozen=True)
 class Huber:
-    """Least squares that counts errors beyond ``epsilon`` fitted scales only linearly."""
+    """Least squares that counts errors beyond ``epsilon`` fitted scales only linearly.
+
+    Each pass solves a weighted least squares problem and updates the scale. That takes about ten
+    passes, where MLlib's quasi-Newton solver takes about a hundred.
+    """
 
     epsilon: float = 1.35
     ridge: float = 1e-4
+    tolerance: float = 1e-7
+    max_passes: int = 200
 
     def fit(self, examples: Examples) -> LinearModel:
-        """Fit on all of the examples."""
+        """Fit on all of the examples, whose features should be scaled."""
         return self.fit_with_scale(examples)[0]
 
-    def fit_with_scale(self, examples: Examples) -> tuple[LinearModel, float | None]:
+    def fit_with_scale(self, examples: Examples) -> tuple[LinearModel, float]:
         """The model and the scale of its errors."""
-        count, varies = examples.rows.selectExpr("count(*)", "min(label) < max(label)").first()
-        if not varies:
-            return Mean().fit(examples), np.finfo(float).eps.item() if count else None
-        # MLlib averages the loss over the rows, so the penalty is divided likewise.
-        fitted = LinearRegression(
-            loss="huber", epsilon=self.epsilon, regParam=self.ridge / count, standardization=False
-        ).fit(examples.vectors)
-        weights = fitted.coefficients.toArray().tolist()
-        return LinearModel(examples.features, weights, fitted.intercept), fitted.scale
+        penalty = self.ridge * np.diag([1.0] * len(examples.features) + [0.0])
+        terms, scale, objective = np.zeros(len(penalty)), _HUGE_SCALE, math.inf
+        with RowBlocks(examples.rows, ["inputs", "1D", "label"]) as blocks:
+            for _ in range(self.max_passes):
+                sums = blocks.reduce(partial(_huber_sums, terms, self.epsilon * scale))
+                if sums is None:
+                    break
+                gram, cross, count, outliers, squares, excess = sums
+                inliers_worth = count - self.epsilon**2 * outliers
+                loss = scale * inliers_worth + squares / scale + 2 * self.epsilon * excess
+                before, objective = objective, loss + terms @ penalty @ terms
+                if abs(before - objective) <= self.tolerance * objective:
+                    break
+                # The best scale if no row changed sides; with too many outliers it has to grow.
+                scale = math.sqrt(squares / inliers_worth) if inliers_worth > 0 else 2 * scale
+                scale = max(scale, _LEAST_SCALE)
+                terms = np.linalg.lstsq(gram + scale * penalty, cross)[0]
+        return LinearModel(examples.features, terms[:-1].tolist(), float(terms[-1])), scale
+
+
+def _huber_sums(terms: np.ndarray, limit: float, block: np.ndarray) -> tuple:
+    """A block's normal equations with errors beyond ``limit`` weighted down, and its loss parts."""
+    inputs, labels = block[:, :-1], block[:, -1]
+    errors = np.abs(labels - inputs @ terms)
+    weighted = inputs.T * (limit / np.maximum(errors, limit))
+    inside, beyond = errors[errors <= limit], errors[errors > limit]
+    parts = (len(block), len(beyond), inside @ inside, beyond.sum())
+    return weighted @ inputs, weighted @ labels, *parts
 
 
 def predict_each(rows: DataFrame, models: Sequence[LinearModel]) -> DataFrame:

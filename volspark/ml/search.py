@@ -12,8 +12,6 @@ from itertools import product
 from statistics import fmean
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
-
 from volspark.ml.examples import Estimator, Examples, Scores, score
 from volspark.operators.splits import Fold, during
 from volspark.runtime import parallel_map
@@ -81,16 +79,22 @@ def best_trial(trials: Sequence[Trial]) -> Trial | None:
     return min(trials, key=lambda trial: trial.mean_rmse, default=None)
 
 
-def fold_fit(base: Estimator, examples: Examples, rows: DataFrame, label: str) -> FoldFit:
-    """Fit ``base`` with changed settings on a fold of ``examples``, and score it on ``rows``."""
+def fold_fit(base: Estimator, examples: Examples) -> FoldFit:
+    """Fit ``base`` with changed settings on a fold of ``examples``, and score it there."""
 
     def fit(params: dict, fold: Fold) -> tuple[Any, Scores]:
         model = replace(base, **params).fit(examples.where(during(fold.fit_days)))
-        return model, score(model.predict(rows.where(during(fold.score_days))), label)
+        return model, score(model.predict(examples.where(during(fold.score_days)).columns), "label")
 
     return fit
 
 
+def tune(base: Estimator, choices: Choices, examples: Examples, folds: Sequence[Fold]) -> Estimator:
+    """``base`` with the combination of ``choices`` that does best over the folds."""
+    best = best_trial(list(run_trials(fold_fit(base, examples), grid(choices), folds)))
+    return replace(base, **best.params) if best else base
+
+
 def grid(choices: Choices) -> list[dict]:
     """Every combination of the parameters' choices."""
     return [dict(zip(choices, values)) for values in product(*choices.values())]
