@@ -35,9 +35,12 @@ def store_csv(rows: DataFrame, path: str) -> DataFrame:
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
-def store_parquet(rows: DataFrame, path: str, partition_by: Iterable[str] = ()) -> DataFrame:
+def store_parquet(
+    rows: DataFrame, path: str, partition_by: Iterable[str] = (), options: dict | None = None
+) -> DataFrame:
     """Write Parquet and return the stored rows. Each partition can be read alone."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    writer = rows.write.options(**(options or {}))
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
