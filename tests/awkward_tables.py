@@ -3,6 +3,7 @@
 import json
 import shutil
 from datetime import date, datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -47,16 +48,18 @@ def awkward_contents() -> dict[str, list[tuple]]:
         "trend_chunks": _chunks(random),
         "prediction_log": _predictions(random),
         "tuning_trials": _trials(random),
+        "window_embeddings": _embeddings(random),
     }
     contents = {name: rows + [rows[-1]] * (len(rows) // 2) for name, rows in contents.items()}
     return contents | {"report_requests": _requests()}
 
 
-def panel_rows(asset: int, closes, random: np.random.Generator, step: int = 1) -> list[tuple]:
+def panel_rows(asset: int, closes, random, first: int = 0, step: int = 1) -> list[tuple]:
     """An asset's complete panel rows around the given closes."""
     return [
-        (asset, _day(at * step), close, close + random.random(), close - random.random(), close)
-        + (1000 * random.random(), int(random.integers(101)), float(random.integers(101)))
+        (asset, _day(first + at * step))
+        + (close, close + random.random(), close - random.random(), close, 1000 * random.random())
+        + (int(random.integers(101)), float(random.integers(101)))
         for at, close in enumerate(closes)
     ]
 
@@ -82,7 +85,7 @@ def _panel(random):
     blank = [(4, _day(at), None, NAN, None, NAN, None, None, None) for at in (0, 9)]
     lone = panel_rows(5, [3.0], random)
     future = [(6, date(2025, 8, 3), 1.0, 0.5, 2.0, 1.0, 1.0, None, 1.0)]
-    return holed + pegged + blank + lone + future + panel_rows(1, _walk(random, 100), random)
+    return holed + pegged + blank + lone + future + panel_rows(1, _walk(random, 400), random, -300)
 
 
 def _ticks(random):
@@ -186,7 +189,28 @@ def _trials(random):
 
     texts = [None, '{"a": "1"', "{}", '{"a":"1","b":null,"c__d":"2"}', '{ "b": "X", "a": "2" }']
     stages = ["light", "deep", "Deep"]
-    return [(0, 9, "light", None, None)] + [
+    one_fold = [{"run_no": 0, "fold_no": 0, "rmse": 0.5}]
+    every_pairing = [
+        (100 + 2 * study + at, 10 + study, stages[at], text, one_fold)
+        for study, pair in enumerate(product(texts, texts))
+        for at, text in enumerate(pair)
+    ]
+    return [(0, 9, "light", None, None), *every_pairing] + [
         (trial, int(random.integers(4)), stages[trial % 3], texts[random.integers(5)], folds())
         for trial in range(1, 80)
     ]
+
+
+def _embeddings(random):
+    def vector(width: int):
+        whole = list(random.normal(size=width) * np.linspace(3, 0.1, width))
+        broken = [None, whole[1:], [NAN, *whole[1:]], [None, *whole[1:]]]
+        return broken[random.integers(4)] if random.random() < 0.1 else whole
+
+    widths = {"context": 32, "supervised": 64, "Context": 32}
+    return [
+        (asset, _day(at), encoder, vector(width))
+        for asset in (9, 1)
+        for at in range(-300, 100, 2)
+        for encoder, width in widths.items()
+    ]

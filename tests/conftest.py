@@ -1,10 +1,11 @@
-"""One session for all tests, and the sample features that several of them check against."""
+"""One session for all tests, and the tables that several of them check against."""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import in_small_pieces, stated_frame
+from tests.awkward_tables import awkward_contents, write_tables
+from tests.support import MEDIUM, in_small_pieces, stated_frame
 from volspark.cli import jobs
 from volspark.runtime import build_session
 
@@ -62,6 +63,18 @@ def run_selected_jobs(spark):
 
 
 @pytest.fixture(scope="session")
-def splits():
-    """The scaled sample features by split, worked out without Spark."""
-    return dict(tuple(stated_frame("training_splits").groupby("split_name")))
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_contents())
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request, awkward_dir):
+    """The sample tables, and then the small ones that are full of edge cases."""
+    return MEDIUM if request.param == "sample" else awkward_dir
+
+
+@pytest.fixture
+def splits(request):
+    """The scaled features by split, worked out without Spark from the test's ``data_dir``."""
+    folder = request.getfixturevalue("data_dir") if "data_dir" in request.fixturenames else MEDIUM
+    return dict(tuple(stated_frame("training_splits", folder).groupby("split_name")))

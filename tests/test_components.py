@@ -2,9 +2,8 @@
 
 import numpy as np
 import pandas as pd
-import pytest
 
-from tests.support import MEDIUM, stated_frame
+from tests.support import stated_frame
 from volspark.columns import ASSET_DAY, FEATURES
 from volspark.plans import components
 
@@ -15,54 +14,48 @@ def decompose(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return lengths**2 / np.sum(lengths**2), np.array(signed)
 
 
-def test_variance_loadings_and_projection(spark):
-    table = stated_frame("feature_table")[list(components.PCA_FEATURES)]
+def test_variance_loadings_and_projection(spark, data_dir):
+    table = stated_frame("feature_table", data_dir)[list(components.PCA_FEATURES)]
     scaled = ((table - table.mean()) / table.std(ddof=0)).to_numpy()
     shares, directions = decompose(scaled)
     kept = directions[: np.argmax(shares.cumsum() > 0.8) + 1]
 
-    variance = components.pca_variance(spark, MEDIUM).toPandas()
+    variance = components.pca_variance(spark, data_dir).toPandas()
     np.testing.assert_allclose(variance.variance_share, shares)
     np.testing.assert_allclose(variance.cumulative_share, shares.cumsum())
     assert list(variance.is_kept) == [number < len(kept) for number in range(8)]
 
-    loadings = components.pca_loadings(spark, MEDIUM).toPandas()
+    loadings = components.pca_loadings(spark, data_dir).toPandas()
     wide = loadings.pivot(index="component_no", columns="feature_name")
     np.testing.assert_allclose(wide.loading[table.columns], kept, atol=1e-9)
     np.testing.assert_array_equal(wide.place, wide.loading.abs().rank(axis=1, ascending=False))
     assert list(loadings.is_top) == list(loadings.place <= 3)
 
-    scores = components.pca_projection(spark, MEDIUM).orderBy(*ASSET_DAY).toArrow()["scores"]
+    scores = components.pca_projection(spark, data_dir).orderBy(*ASSET_DAY).toArrow()["scores"]
     np.testing.assert_allclose(scores.to_pylist(), scaled @ kept.T, atol=1e-8)
 
 
-@pytest.fixture(scope="module")
-def compressed(spark):
-    return components.embedding_features(spark, MEDIUM).toArrow().to_pandas()
-
-
-def valid_embeddings(encoder: str, width: int) -> pd.DataFrame:
-    table = pd.read_parquet(f"{MEDIUM}/window_embeddings.parquet").dropna()
+def valid_embeddings(data_dir: str, encoder: str, width: int) -> pd.DataFrame:
+    table = pd.read_parquet(f"{data_dir}/window_embeddings.parquet").dropna()
     is_valid = table.embedding.map(lambda cells: len(cells) == width and np.isfinite(cells).all())
     valid = table[is_valid & (table.encoder == encoder)].drop_duplicates(list(ASSET_DAY))
-    return valid.merge(stated_frame("training_splits"))
-
-
-@pytest.mark.parametrize(("encoder", "width", "count"), [("context", 32, 6), ("supervised", 64, 9)])
-def test_embeddings_are_compressed_on_train_rows(spark, compressed, encoder, width, count):
-    valid = valid_embeddings(encoder, width)
-    train = np.stack(valid.embedding[valid.split_name == "train"]).astype(float)
-    shares, directions = decompose(train)
-    rows = compressed.merge(valid, on=list(ASSET_DAY))
-    expected = (np.stack(rows.embedding) - train.mean(axis=0)) @ directions[:count].T
-    np.testing.assert_allclose(np.stack(rows[f"{encoder}_scores"]), expected, atol=1e-8)
-    np.testing.assert_allclose(np.stack(rows.features), rows[list(FEATURES)], atol=1e-9)
-
-    curve = components.embedding_variance(spark, MEDIUM).where(f"encoder = '{encoder}'").toPandas()
-    np.testing.assert_allclose(curve.variance_share, shares, atol=1e-12)
-    assert curve.is_kept.sum() == count
-
-
-def test_a_row_needs_both_embeddings(compressed):
-    both = valid_embeddings("context", 32).merge(valid_embeddings("supervised", 64), on=ASSET_DAY)
-    assert len(compressed.merge(both, on=ASSET_DAY)) == len(compressed) == len(both) > 0
+    return valid.merge(stated_frame("training_splits", data_dir))
+
+
+def test_embeddings_are_compressed_on_train_rows(spark, data_dir):
+    compressed = components.embedding_features(spark, data_dir).toArrow().to_pandas()
+    curves = components.embedding_variance(spark, data_dir).toPandas().groupby("encoder")
+    days_with = []
+    for encoder, width, count in [("context", 32, 6), ("supervised", 64, 9)]:
+        valid = valid_embeddings(data_dir, encoder, width)
+        train = np.stack(valid.embedding[valid.split_name == "train"]).astype(float)
+        shares, directions = decompose(train)
+        rows = compressed.merge(valid, on=list(ASSET_DAY))
+        expected = (np.stack(rows.embedding) - train.mean(axis=0)) @ directions[:count].T
+        np.testing.assert_allclose(np.stack(rows[f"{encoder}_scores"]), expected, atol=1e-8)
+        np.testing.assert_allclose(np.stack(rows.features), rows[list(FEATURES)], atol=1e-9)
+        np.testing.assert_allclose(curves.get_group(encoder).variance_share, shares, atol=1e-12)
+        assert curves.get_group(encoder).is_kept.sum() == count
+        days_with.append(set(zip(valid.asset_id, valid.trade_date)))
+    with_both = sorted(set.intersection(*days_with))
+    assert sorted(zip(compressed.asset_id, compressed.trade_date)) == with_both

@@ -2,7 +2,6 @@
 
 import pytest
 
-from tests.awkward_tables import awkward_contents, write_tables
 from tests.support import MEDIUM, assert_same_table, in_small_pieces, stated
 from volspark.cli import jobs
 from volspark.plans import sql
@@ -17,11 +16,6 @@ def sample_runs(request, run_selected_jobs):
     return run_selected_jobs(request, MEDIUM)
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_contents())
-
-
 @pytest.fixture(scope="module")
 def awkward_runs(spark, request, run_selected_jobs, awkward_dir):
     with in_small_pieces(spark):

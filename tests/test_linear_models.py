@@ -86,14 +86,14 @@ def test_collinear_features_share_the_smallest_coefficients():
     assert emptied.terms == [("a", 0), ("b", 0), ("c", 0), ("intercept", 23.5)]
 
 
-def test_least_squares_fit(spark, splits):
-    found = linear.least_squares_fit(spark, MEDIUM).toPandas().set_index("term")
+def test_least_squares_fit(spark, data_dir, splits):
+    found = linear.least_squares_fit(spark, data_dir).toPandas().set_index("term")
     expected = np.linalg.lstsq(design(splits["train"]), splits["train"].target)[0]
     np.testing.assert_allclose(found.coefficient[TERMS], expected, atol=1e-9)
     np.testing.assert_allclose(found.iloc[0, 1:], scores_of(expected, splits["validation"], splits))
 
 
-def test_the_robust_fit_reaches_the_minimum(spark, splits):
+def test_the_robust_fit_reaches_the_minimum(spark, data_dir, splits):
     inputs, labels = design(splits["train"]), splits["train"].target.to_numpy()
 
     def objective(terms: np.ndarray, scale: float) -> float:
@@ -109,15 +109,15 @@ def test_the_robust_fit_reaches_the_minimum(spark, splits):
             np.linalg.lstsq(inputs * roots[:, None], labels * roots)[0],
             rmse(np.minimum(errors, 1.35 * scale)),
         )
-    found = linear.huber_fit(spark, MEDIUM).toPandas().set_index("term")
+    found = linear.huber_fit(spark, data_dir).toPandas().set_index("term")
     fitted = found.coefficient[TERMS].to_numpy()
     assert objective(fitted, found.coefficient["scale"]) <= 1.0001 * objective(terms, scale)
     np.testing.assert_allclose(found.iloc[0, 1:], scores_of(fitted, splits["validation"], splits))
 
 
-def test_lasso_path_and_selection(spark, splits):
-    path = linear.lasso_path(spark, MEDIUM).toPandas().set_index(["alpha_no", "term"])
-    selection = linear.lasso_selection(spark, MEDIUM).toPandas().set_index("alpha_no")
+def test_lasso_path_and_selection(spark, data_dir, splits):
+    path = linear.lasso_path(spark, data_dir).toPandas().set_index(["alpha_no", "term"])
+    selection = linear.lasso_selection(spark, data_dir).toPandas().set_index("alpha_no")
     for number, alpha in enumerate(np.logspace(-3, 1, 10)):
         expected, row = lasso_terms(splits["train"], alpha), selection.loc[number]
         np.testing.assert_allclose(path.coefficient[number][TERMS], expected, atol=1e-8)
@@ -129,8 +129,8 @@ def test_lasso_path_and_selection(spark, splits):
     assert list(selection.index[selection.is_best]) == [selection.rmse.idxmin()]
 
 
-def test_penalty_search_fits_each_fold_on_its_past(spark, splits, tmp_path):
-    found = linear.penalty_grid_search(spark, MEDIUM, str(tmp_path)).toPandas()
+def test_penalty_search_fits_each_fold_on_its_past(spark, data_dir, splits, tmp_path):
+    found = linear.penalty_grid_search(spark, data_dir, str(tmp_path)).toPandas()
     assert len(found) == 40
     for row in found.itertuples():
         fitted, scored = fold_rows(splits["train"], 4, row.fold_no)
@@ -158,8 +158,8 @@ def test_input_noise_acts_like_a_ridge_penalty(spark, splits):
     assert found[2].rmse > 1.3 * found[0].rmse
 
 
-def test_the_backtest_equals_refitting_every_month(spark):
-    table = stated_frame("feature_table")
+def test_the_backtest_equals_refitting_every_month(spark, data_dir):
+    table = stated_frame("feature_table", data_dir)
     following = table.groupby("asset_id")[["trade_date", "volatility"]].shift(-1)
     pairs = table.assign(known=following.trade_date, label=following.volatility).dropna()
     cutoffs = [date(year, month, 28) for year in range(2018, 2026) for month in range(1, 13)]
@@ -171,13 +171,13 @@ def test_the_backtest_equals_refitting_every_month(spark):
             errors = scored.label - least_squares(fitted, scored, "label")
             figures = (rmse(errors), errors.abs().mean(), rmse(scored.label - fitted.label.mean()))
             expected[cutoff] = pytest.approx((len(fitted), len(scored), *figures), rel=1e-8)
-    found = linear.walk_forward_backtest(spark, MEDIUM).collect()
+    found = linear.walk_forward_backtest(spark, data_dir).collect()
     assert {row[0]: row[1:] for row in found} == expected
 
 
-def test_each_asset_gets_its_own_study(spark):
-    assets = stated_frame("feature_table").groupby("asset_id")
-    found = {row[0]: row[1:] for row in linear.per_asset_linear_nowcast(spark, MEDIUM).collect()}
+def test_each_asset_gets_its_own_study(spark, data_dir):
+    assets = stated_frame("feature_table", data_dir).groupby("asset_id")
+    found = {row[0]: row[1:] for row in linear.per_asset_linear_nowcast(spark, data_dir).collect()}
     assert set(found) == set(assets.groups)
     for asset, rows in assets:
         first, second = 3 * len(rows) // 5, 3 * len(rows) // 5 + len(rows) // 5
@@ -190,10 +190,10 @@ def test_each_asset_gets_its_own_study(spark):
         assert found[asset] == pytest.approx((first, len(validation), len(test), *figures))
 
 
-def test_variance_inflation(spark):
-    values = stated_frame("feature_table")[list(FEATURES)]
+def test_variance_inflation(spark, data_dir):
+    values = stated_frame("feature_table", data_dir)[list(FEATURES)]
     values = values / values.abs().max()
-    for name, vif, count in exploration.feature_vif(spark, MEDIUM).collect():
+    for name, vif, count in exploration.feature_vif(spark, data_dir).collect():
         left = np.linalg.lstsq(values.drop(columns=name), values[name])[1][0]
         assert (vif, count) == pytest.approx(((values[name] ** 2).sum() / left, len(values)))
 

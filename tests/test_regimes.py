@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import MEDIUM, SMALL, day, stated_frame
+from tests.support import day, stated_frame
 from volspark.columns import ASSET_DAY, REGIME_INPUTS
 from volspark.ml import kmeans
 from volspark.ml.partials import RowBlocks
@@ -58,9 +58,9 @@ def point_table(spark, values):
     return small_table(spark, [(1, day(at), *row) for at, row in enumerate(values)], POINTS)
 
 
-def test_fitted_regimes_are_converged_good_and_published(spark, tmp_path):
-    points = standardised(complete_rows(MEDIUM))
-    found = regimes.regime_fit(spark, MEDIUM, str(tmp_path)).toPandas()
+def test_fitted_regimes_are_converged_good_and_published(spark, data_dir, tmp_path):
+    points = standardised(complete_rows(data_dir))
+    found = regimes.regime_fit(spark, data_dir, str(tmp_path)).toPandas()
     centres = found[SCALED].to_numpy()
     assert list(found.cluster) == list(range(8)) and centres.tolist() == sorted(centres.tolist())
     gaps = distances(points, centres)
@@ -91,9 +91,9 @@ def test_an_empty_cluster_moves_to_the_farthest_point(spark):
     assert clustering.centres.ravel().tolist() == [0.5, 10, 30]
 
 
-def test_the_sweep_reports_good_fits_and_their_silhouettes(spark):
-    points = standardised(complete_rows(SMALL))
-    found = regimes.regime_count_sweep(spark, SMALL).collect()
+def test_the_sweep_reports_good_fits_and_their_silhouettes(spark, data_dir):
+    points = standardised(complete_rows(data_dir))
+    found = regimes.regime_count_sweep(spark, data_dir).collect()
     assert [(row.k, row.n_rows) for row in found] == [(k, len(points)) for k in range(2, 11)]
     for row in found:
         gaps = distances(points, np.array(row.centres))
@@ -103,10 +103,10 @@ def test_the_sweep_reports_good_fits_and_their_silhouettes(spark):
         assert row.silhouette == pytest.approx(exact, abs=0.005)
 
 
-def test_silhouettes_of_the_published_regimes(spark):
-    points = stated_frame("regime_points", SMALL)
+def test_silhouettes_of_the_published_regimes(spark, data_dir):
+    points = stated_frame("regime_points", data_dir)
     exact = exact_silhouettes(points[SCALED].to_numpy(), points.cluster.to_numpy()).groupby(level=0)
-    found = regimes.regime_silhouette(spark, SMALL).toPandas().set_index("cluster")
+    found = regimes.regime_silhouette(spark, data_dir).toPandas().set_index("cluster")
     assert found.n_rows.to_dict() == exact.size().to_dict()
     np.testing.assert_allclose(found.silhouette, exact.mean(), atol=0.005)
 
@@ -121,9 +121,9 @@ def test_silhouettes_of_heavy_tailed_flat_lone_and_empty_clusters(spark, small_p
     np.testing.assert_allclose(found, [0, *exact.groupby(level=0).mean()], atol=0.02)
 
 
-def test_every_asset_is_clustered_on_its_own_scale(spark, tmp_path):
-    found = regimes.per_asset_regimes(spark, SMALL, str(tmp_path)).toArrow().to_pandas()
-    rows = complete_rows(SMALL).merge(found, how="outer", on=list(ASSET_DAY))
+def test_every_asset_is_clustered_on_its_own_scale(spark, data_dir, tmp_path):
+    found = regimes.per_asset_regimes(spark, data_dir, str(tmp_path)).toArrow().to_pandas()
+    rows = complete_rows(data_dir).merge(found, how="outer", on=list(ASSET_DAY))
     saved = spark.read.parquet(f"{tmp_path}/asset_regimes.parquet").orderBy("cluster").toPandas()
     best = 0.0
     for asset, own in rows.groupby("asset_id"):

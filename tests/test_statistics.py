@@ -5,7 +5,7 @@ from statistics import NormalDist
 import numpy as np
 import pytest
 
-from tests.support import MEDIUM, SMALL, day, stated, stated_frame, tuples
+from tests.support import day, stated, stated_frame, tuples
 from volspark.columns import ASSET, PANEL_VALUES
 from volspark.operators import evaluation, profiling, quartiles
 from volspark.plans import evaluation as evaluation_jobs
@@ -37,9 +37,9 @@ def test_pooled_boxes_are_exact_across_blocks_and_ties(spark, small_pieces):
         assert box[1:] == pytest.approx((len(values), *figures), rel=1e-12)
 
 
-def test_sketched_quartiles_are_near_in_rank_and_outliers_counted_exactly(spark):
-    by_asset = stated("clean_ticks").to_pandas().groupby("asset_id")
-    screened = ticks.tick_outliers_approx(spark, MEDIUM).collect()
+def test_sketched_quartiles_are_near_in_rank_and_outliers_counted_exactly(spark, data_dir):
+    by_asset = stated("clean_ticks", data_dir).to_pandas().groupby("asset_id")
+    screened = ticks.tick_outliers_approx(spark, data_dir).collect()
     assert len(screened) == (by_asset[["price", "volume"]].count() > 0).sum().sum()
     for row in screened:
         values = by_asset.get_group(row.asset_id)[row.column_name].dropna().to_numpy()
@@ -51,9 +51,9 @@ def test_sketched_quartiles_are_near_in_rank_and_outliers_counted_exactly(spark)
         assert row.n_outliers == np.sum((values < row.q1 - reach) | (values > row.q3 + reach))
 
 
-def test_quantile_plot_points_and_lines(spark):
-    clean = stated_frame("clean_panel", SMALL)
-    found = exploration.normal_qq_points(spark, SMALL).orderBy("place").toArrow().to_pandas()
+def test_quantile_plot_points_and_lines(spark, data_dir):
+    clean = stated_frame("clean_panel", data_dir)
+    found = exploration.normal_qq_points(spark, data_dir).orderBy("place").toArrow().to_pandas()
     groups = found.groupby(["asset_id", "column_name"])
     assert len(groups) == (clean.groupby("asset_id")[list(PANEL_VALUES)].count() > 1).sum().sum()
     for (asset, column), points in groups:
@@ -74,8 +74,8 @@ def test_a_constant_column_has_a_flat_quantile_line(spark):
     assert points[1][4] == 0.0
 
 
-def test_interval_scores(spark):
-    log = stated("scored_predictions").to_pandas().query("sigma > 0")
+def test_interval_scores(spark, data_dir):
+    log = stated("scored_predictions", data_dir).to_pandas().query("sigma > 0")
     z = log.residual / log.sigma
     shape = z * (2 * z.map(NormalDist().cdf) - 1) + 2 * z.map(NormalDist().pdf) - np.pi**-0.5
     figures = {
@@ -86,7 +86,7 @@ def test_interval_scores(spark):
     }
     keys = ["asset_id", "model_name", "split_name"]
     expected = log.assign(**figures).groupby(keys)[list(figures)].mean()
-    found = evaluation_jobs.interval_scores(spark, MEDIUM).orderBy(keys).toArrow().to_pandas()
+    found = evaluation_jobs.interval_scores(spark, data_dir).orderBy(keys).toArrow().to_pandas()
     np.testing.assert_allclose(found[list(figures)], expected, rtol=1e-10)
 
 
@@ -117,9 +117,9 @@ def test_alternating_residuals_are_significant_at_lag_one(spark):
     assert lags[0] == pytest.approx((1, -29 / 30, 1.959963985 / 30**0.5, True))
 
 
-def test_spot_checks_are_rows_of_the_panel(spark):
-    merged = stated_frame("daily_panel_merge")
-    drawn = panel.merge_spot_check(spark, MEDIUM).toArrow().to_pandas()
+def test_spot_checks_are_rows_of_the_panel(spark, data_dir):
+    merged = stated_frame("daily_panel_merge", data_dir)
+    drawn = panel.merge_spot_check(spark, data_dir).toArrow().to_pandas()
     sizes = merged.groupby("asset_id").size()
     assert len(drawn.merge(merged)) == len(drawn) == sizes.clip(upper=3).sum()
     assert list(drawn.n_dates) == list(sizes[drawn.asset_id])
