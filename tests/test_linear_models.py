@@ -10,7 +10,7 @@ from tests.support import MEDIUM, metrics, rmse, stated_frame
 from volspark.columns import FEATURES
 from volspark.ml.linear import LASSO_PENALTIES, Lasso, LeastSquares, inflation_factors
 from volspark.ml.moments import Moments, grouped_moments
-from volspark.ml.partials import reduce_tasks
+from volspark.ml.partials import RowBlocks, reduce_tasks
 from volspark.ml.saving import load_model
 from volspark.plans import exploration, linear
 from volspark.runtime import small_table
@@ -66,6 +66,20 @@ def test_partial_values_merge_through_several_levels(spark):
     assert reduce_tasks(spark.range(0), work) is None
 
 
+def test_fits_on_the_same_rows_do_not_free_each_others_cache(spark):
+    prepared, rows = spark.sparkContext.accumulator(0), spark.range(5, numPartitions=1)
+
+    def prepare(block):
+        prepared.add(1)
+        return block
+
+    with RowBlocks(rows, ["id"], prepare) as longer:
+        RowBlocks(rows, ["id"], prepare).release()
+        before = prepared.value
+        assert longer.reduce(np.sum) == 10
+        assert prepared.value == before
+
+
 def test_moments_keep_their_digits_far_from_zero(spark, small_pieces):
     values = np.random.default_rng(0).normal(size=(500, 3)) * [1, 1e-3, 0] + [1e6, 0, 0.1]
     cells = [(at % 2, row[0], list(row[1:])) for at, row in enumerate(values)]

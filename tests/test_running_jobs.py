@@ -1,5 +1,6 @@
 """The command line, the shared folder, the shape of plans, and tables with next to no rows."""
 
+from threading import Barrier
 from types import SimpleNamespace
 
 import numpy as np
@@ -81,6 +82,21 @@ def test_jobs_can_start_from_a_stored_feature_table(spark, tmp_path):
     assert_same_table(pairs, stated("forecast_pairs", SMALL))
 
 
+def test_parallel_actions_inherit_local_properties_but_do_not_share_them(spark):
+    context, all_set = spark.sparkContext, Barrier(3, timeout=60)
+
+    def act(name: str) -> tuple[str, str]:
+        context.setLocalProperty("own", name)
+        all_set.wait()
+        return context.getLocalProperty("inherited"), context.getLocalProperty("own")
+
+    context.setLocalProperty("inherited", "yes")
+    try:
+        assert runtime.parallel_map(act, "abc") == [("yes", name) for name in "abc"]
+    finally:
+        context.setLocalProperty("inherited", None)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master: str, **settings: str) -> SimpleNamespace:
         context = SimpleNamespace(

@@ -14,7 +14,14 @@ from volspark import plans
 from volspark.runtime import build_session
 
 # How the options of a job are read from text, by their annotated type.
-_READERS = {int: int, float: float, str: str, str | None: str, date: date.fromisoformat}
+_READERS = {
+    int: int,
+    int | None: int,
+    float: float,
+    str: str,
+    str | None: str,
+    date: date.fromisoformat,
+}
 _NOT_JOBS = ("inputs", "sql")
 
 

@@ -6,6 +6,7 @@ Partial values must be plain data: numbers, arrays, and lists, tuples and dicts
 import gc
 import math
 import pickle
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any, Self
 
@@ -95,7 +96,9 @@ class RowBlocks:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _packed(prepare(to_matrix(batch.columns)) for batch in batches)
 
-        self._blocks = rows.selectExpr(*numbered(columns)).mapInArrow(pack, _PACKED).persist()
+        packed = rows.selectExpr(*numbered(columns)).mapInArrow(pack, _PACKED)
+        # Spark keeps one cache for equal plans, which the first of two fits to finish would free.
+        self._blocks = packed.selectExpr("*", f"'{uuid.uuid4()}' AS owner").persist()
         # Filling the cache inside the first pass would take two Python workers per core.
         self._blocks.count()
 

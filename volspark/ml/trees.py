@@ -70,8 +70,8 @@ class StageErrors(NamedTuple):
 
 
 @dataclass(frozen=True)
-class Boosting:
-    """Gradient boosting of the squared error, on features cut into at most ``max_bins`` bins."""
+class _Booster:
+    """The settings of boosted trees on features cut into at most ``max_bins`` bins."""
 
     rounds: int = 220
     learning_rate: float = 0.1
@@ -95,6 +95,15 @@ class Boosting:
         """The settings as a bundle's parameters."""
         return {name: getattr(self, own) for own, name in _BUNDLE_NAMES.items()}
 
+    def _grow(self, binned: BinnedExamples, targets: Targets) -> dict[str, Tree]:
+        sampling = (self.subsample, self.feature_share, self.seed)
+        return binned.grow(targets, self.max_depth, self.min_leaf, *sampling)
+
+
+@dataclass(frozen=True)
+class Boosting(_Booster):
+    """Gradient boosting of the squared error."""
+
     def fit(self, examples: Examples) -> TreeEnsemble:
         """Fit on all of the examples. The first tree is the starting point and is not shrunk."""
         if not examples.count_up_to(1):
@@ -141,10 +150,6 @@ class Boosting:
                 best = min(range(len(history)), key=lambda at: history[at].validation_rmse)
         return TreeEnsemble(train.features, fitting.trees[: best + 1]), history
 
-    def _grow(self, binned: BinnedExamples, targets: Targets) -> dict[str, Tree]:
-        sampling = (self.subsample, self.feature_share, self.seed)
-        return binned.grow(targets, self.max_depth, self.min_leaf, *sampling)
-
 
 @dataclass(frozen=True)
 class BinnedBoosting(Boosting):
@@ -157,7 +162,7 @@ class BinnedBoosting(Boosting):
 
 
 @dataclass(frozen=True)
-class NormalBoosting(Boosting):
+class NormalBoosting(_Booster):
     """Natural-gradient boosting of a Normal's mean and log spread (Duan et al., 2020).
 
     The natural gradients are the residual and ``(z ** 2 - 1) / 2``, and each step fits a tree to

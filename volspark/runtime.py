@@ -101,9 +101,11 @@ def widen(rows: DataFrame) -> DataFrame:
 
 def parallel_map(action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one Spark action per item from a few threads, so short stages overlap."""
-    inherit = inheritable_thread_target(SparkSession.active())
+    spark = SparkSession.active()
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
-        futures = [pool.submit(inherit(action), item) for item in items]
+        # Each wrapping copies the caller's local properties. Spark keeps a running query's id in
+        # them, so threads that shared one copy would clear each other's.
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 
 
