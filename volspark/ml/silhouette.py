@@ -3,7 +3,7 @@
 The exact silhouette needs every pair of points, and MLlib's shortcut works for squared distances
 only. Here one pass condenses each cluster into cells, by direction and distance from its mean. A
 second pass scores every point against the cells, taking its mean distance to a cell from the
-cell's mean and covariance. Nothing is sampled, and results are within about 0.005 of exact.
+cell's mean and covariance. Nothing is sampled, and means are usually within 0.005 of exact.
 """
 
 from collections.abc import Sequence
