@@ -1,7 +1,9 @@
-"""Streams against their batch jobs, with hostile batches and crashes."""
+"""Streams against their batch jobs, with hostile batches, crashes and growing archives."""
 
 from pathlib import Path
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import SMALL, assert_same_table, stated
@@ -20,6 +22,19 @@ def forget_last_commit(progress: Path) -> None:
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
+def with_half_of(table: str, column: str, folder: Path, order: str = "ascending") -> str:
+    """A copy of the sample folder in which one table has only its first rows by ``column``."""
+    folder.mkdir()
+    for path in Path(SMALL).glob("*.parquet"):
+        if path.stem == table:
+            rows = pq.read_table(path)
+            first = pc.sort_indices(rows, [(column, order)])[: len(rows) // 2]
+            pq.write_table(rows.take(first), folder / path.name)
+        else:
+            (folder / path.name).symlink_to(path)
+    return str(folder)
+
+
 def test_ticks_count_once_in_any_order_of_batches(spark, tmp_path):
     ticks, landing = MARKET_TICKS.raw(spark, SMALL), f"{tmp_path}/landing"
     overlapping = [ticks.where(f"tick_id % 3 <> {remainder}") for remainder in (2, 0)]
@@ -48,6 +63,16 @@ def test_a_crash_between_bars_and_ledger_counts_no_tick_twice(spark, tmp_path, m
     assert_same_table(tick_bars(spark, tmp_path).toArrow(), stated("tick_daily_bars", SMALL))
 
 
+def test_a_late_tick_rewrites_one_day(spark, tmp_path):
+    ticks = MARKET_TICKS.raw(spark, SMALL)
+    late = ticks.first()
+    fold_ticks(ticks.where(f"tick_id <> {late.tick_id}"), 0, tmp_path)
+    fold_ticks(ticks.where(f"tick_id = {late.tick_id}"), 1, tmp_path)
+    rewritten = spark.read.parquet(f"{tmp_path}/bars/v00000001-*")
+    assert {row.trade_date for row in rewritten.collect()} == {late.ts.date()}
+    assert_same_table(tick_bars(spark, tmp_path).toArrow(), stated("tick_daily_bars", SMALL))
+
+
 def test_volatility_survives_a_replayed_batch_and_resent_bars(spark, tmp_path):
     bars, landing = PANEL_HISTORY.raw(spark, SMALL), f"{tmp_path}/landing"
 
@@ -67,3 +92,33 @@ def test_a_rerun_after_a_crash_answers_no_request_twice(spark, tmp_path):
     forget_last_commit(tmp_path / "request_stream" / "progress")
     found = streams.stream_request_reports(spark, SMALL, str(tmp_path))
     assert_same_table(found.toArrow(), stated("volatility_report", SMALL))
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "grown_by"),
+    [
+        (streams.stream_daily_bars, "market_ticks", "volume"),
+        (streams.stream_bar_store, "chart_payloads", "asset_id"),
+        (streams.stream_volatility, "panel_history", "trade_date"),
+        (streams.stream_request_reports, "report_requests", "date_text"),
+    ],
+    ids=["ticks", "payloads", "closes", "requests"],
+)
+def test_a_grown_archive_is_caught_up_after_a_stop_while_landing(
+    spark, tmp_path, monkeypatch, job, table, grown_by
+):
+    def crash(*_):
+        raise ConnectionError("made-up outage")
+
+    job(spark, with_half_of(table, grown_by, tmp_path / "half"), str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr("volspark.streaming.backfill.rename", crash)
+        job(spark, SMALL, str(tmp_path))
+    assert_same_table(job(spark, SMALL, str(tmp_path)).toArrow(), stated(job.__name__, SMALL))
+
+
+def test_closes_from_before_the_saved_state_are_an_error(spark, tmp_path):
+    later_half = with_half_of("panel_history", "trade_date", tmp_path / "half", "descending")
+    streams.stream_volatility(spark, later_half, str(tmp_path))
+    with pytest.raises(ValueError, match="was streamed through"):
+        streams.stream_volatility(spark, SMALL, str(tmp_path))

@@ -1,7 +1,7 @@
 """Jobs that bring each stream up to date from its archived table.
 
 The archive lands in instalments, in its order of arrival, and the stream is stopped and resumed
-between them. Afterwards the same stream can go on from ``out_dir`` with newly landed files.
+between them. A later run with the same ``out_dir`` lands just the rows that are new to the stream.
 """
 
 from collections.abc import Callable
@@ -9,14 +9,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from volspark.columns import ASSET, DAY
 from volspark.operators.panel import MarketFeeds
-from volspark.operators.rows import instalments
+from volspark.operators.rows import instalments, summarise
 from volspark.plans.inputs import market_feeds
 from volspark.runtime import checkpoint, concurrently, output_folder, parallel_map
 from volspark.sources import tables
 from volspark.sources.bar_store import stored_bars
 from volspark.sources.bundles import SERVED_MODELS, newest_bundles
-from volspark.streaming.backfill import backfill
+from volspark.streaming.backfill import backfill, landed_rows, unlanded_rows
 from volspark.streaming.bars import keep_bar_store, keep_tick_bars, tick_bars
 from volspark.streaming.reports import keep_answering, streamed_answers
 from volspark.streaming.volatility import keep_volatility, streamed_volatility
@@ -39,9 +40,13 @@ def stream_bar_store(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def stream_volatility(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the daily closes into returns and volatilities, with a small state per asset."""
+    """Stream the daily closes into returns and volatilities, with a small state per asset.
+
+    A rerun fails if the history has gained a close dated before its asset's last streamed one,
+    since that would change rows that are already appended.
+    """
     folder, day = f"{output_folder(spark, out_dir)}/volatility_stream", "unix_date(trade_date)"
-    _catch_up(spark, data_dir, tables.PANEL_HISTORY, day, folder, keep_volatility)
+    _catch_up(spark, data_dir, tables.PANEL_HISTORY, day, folder, keep_volatility, _require_later)
     return streamed_volatility(spark, folder)
 
 
@@ -66,6 +71,16 @@ def _moment(column: str) -> str:
     return f"unix_micros(timestamp({column}))"
 
 
+def _require_later(fresh: DataFrame, landed: DataFrame) -> None:
+    ends = summarise(landed.dropna(subset=["close_price"]), ASSET, f"max({DAY}) AS last_day")
+    closes = fresh.dropna(subset=["close_price"]).join(ends, list(ASSET))
+    if early := closes.where(f"{DAY} < last_day").first():
+        raise ValueError(
+            f"asset {early.asset_id} has a new close on {early.trade_date} but was streamed through"
+            f" {early.last_day}; stream the revised history into a new folder"
+        )
+
+
 def _catch_up(
     spark: SparkSession,
     data_dir: str,
@@ -73,7 +88,12 @@ def _catch_up(
     arrival: str,
     folder: str,
     stream: Callable[[DataFrame, str], DataStreamWriter],
+    check: Callable[[DataFrame, DataFrame], None] | None = None,
 ) -> None:
-    parts = instalments(table.raw(spark, data_dir), arrival, INSTALMENTS)
     landing = f"{folder}/landing"
+    landed = landed_rows(spark, table, landing)
+    fresh = unlanded_rows(table.raw(spark, data_dir), table, landed)
+    if check and landed is not None:
+        check(fresh, landed)
+    parts = instalments(fresh, arrival, INSTALMENTS)
     backfill(parts, landing, lambda: stream(table.stream(spark, landing), folder))

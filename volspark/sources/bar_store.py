@@ -12,7 +12,7 @@ _SCHEMA = f"{BAR_SCHEMA}, payload_id bigint, fetched_at timestamp_ntz"
 
 
 def _table(spark: SparkSession, store_dir: str) -> VersionedTable:
-    return VersionedTable(spark, store_dir, _SCHEMA, month_of=DAY)
+    return VersionedTable(spark, store_dir, _SCHEMA, day_of=DAY)
 
 
 def upsert_payloads(payloads: DataFrame, store_dir: str) -> None:

@@ -12,12 +12,14 @@ class Table:
     """A Parquet table ``<name>.parquet`` in a data folder. Rows equal in ``identity`` are copies.
 
     An identity may name more columns than it takes to tell rows apart. Filters on those columns
-    then pass through the merging of copies and reach the scan.
+    then pass through the merging of copies and reach the scan. As a stream, the table comes in
+    batches of at most ``batch_bytes`` of files.
     """
 
     name: str
     schema: str
     identity: tuple[str, ...]
+    batch_bytes: int | None = 64 << 30
 
     def path(self, data_dir: str) -> str:
         """The table's file or folder."""
@@ -37,7 +39,9 @@ class Table:
 
     def stream(self, spark: SparkSession, landing_dir: str) -> DataFrame:
         """The rows of Parquet files as they land anywhere under a folder."""
-        return spark.readStream.schema(self.schema).parquet(landing_dir, recursiveFileLookup=True)
+        limit = {"maxBytesPerTrigger": self.batch_bytes} if self.batch_bytes else {}
+        reader = spark.readStream.schema(self.schema).options(**limit)
+        return reader.parquet(landing_dir, recursiveFileLookup=True)
 
 
 BAR_SCHEMA = (
@@ -55,6 +59,8 @@ PANEL_HISTORY = Table(
     "panel_history",
     f"{BAR_SCHEMA}, trend int, fg_index double",
     ("asset_id", "trade_date"),
+    # Files that land together are in no order of dates, so they must stay in one batch.
+    batch_bytes=None,
 )
 CHART_PAYLOADS = Table(
     "chart_payloads",

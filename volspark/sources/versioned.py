@@ -1,110 +1,140 @@
 """Parquet tables that jobs update without ever changing a written file.
 
-Each update goes to a new version folder and counts only once its marker file exists. A run that
+Each update goes to a new folder and counts only once its numbered manifest exists. A run that
 stops half-way therefore leaves the earlier table readable and can simply be repeated. One writer
 at a time is assumed. Nothing is ever deleted here; ``superseded`` lists what safely can be.
 """
 
+import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from volspark.functions.expressions import listed
 from volspark.runtime import checkpoint, small_table
+from volspark.sources.storage import exists, read_text, write_text
 
-_MARKER = "_COMMITTED"
+
+class _Manifest(NamedTuple):
+    """A version's folder, the last stream batch taken in, and who wrote each day so far.
+
+    ``days`` maps a day's number to its first version, its last version and that one's folder.
+    """
+
+    folder: str | None
+    batch: int
+    days: dict[int, list]
 
 
 @dataclass(frozen=True)
 class VersionedTable:
     """A table kept as numbered versions under ``path``.
 
-    With ``month_of``, a date or timestamp column, a version holds only the months it touched, so
-    an update costs in proportion to those months and not to the whole table.
+    With ``day_of``, a date or timestamp column, a version holds only the days it touched, so an
+    update costs in proportion to those days and neither to the table nor to its history.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    month_of: str | None = None
-
-    def versions(self) -> dict[int, str]:
-        """The folder of every committed version, oldest first."""
-        folders = [marker.rsplit("/", 1)[0] for marker in self._glob(f"v*/{_MARKER}")]
-        numbered = {int(folder.rsplit("/v", 1)[1].split("-")[0]): folder for folder in folders}
-        return dict(sorted(numbered.items()))
-
-    def commit(self, rows: DataFrame, version: int | None = None) -> None:
-        """Write ``rows`` as the next version, or as ``version`` unless that exists already."""
-        committed = self.versions()
-        if version in committed:
+    day_of: str | None = None
+
+    def version_count(self) -> int:
+        """How many versions are committed. Their numbers have no gaps, so nothing is listed."""
+
+        def is_free(number: int) -> bool:
+            return not exists(self.spark, self._manifest_path(number))
+
+        limit = 1
+        while not is_free(limit - 1):
+            limit *= 2
+        return bisect_left(range(limit - 1), True, limit // 2, key=is_free)
+
+    def commit(
+        self, rows: DataFrame, batch: int | None = None, days: Collection[int] | None = None
+    ) -> None:
+        """Write ``rows`` as the next version, unless a stream's ``batch`` was committed before.
+
+        Giving the ``days`` of the rows saves finding them.
+        """
+        number = self.version_count()
+        before = self._manifest(number - 1)
+        if batch is not None and batch <= before.batch:
             return
-        number = max(committed, default=-1) + 1 if version is None else version
-        folder = f"{self.path}/v{number:08d}-{uuid.uuid4().hex[:8]}"
-        if self.month_of:
-            by_month = rows.selectExpr("*", self._month).hint("rebalance", "month")
-            by_month.write.parquet(folder, partitionBy="month")
-        else:
-            rows.write.parquet(folder)
-        file_system, marker = self._locate(f"{folder}/{_MARKER}")
-        file_system.create(marker, False).close()
-
-    def current(self, months: Collection[str] | None = None) -> DataFrame:
-        """The rows of a table whose versions replace each other, whole or month by month."""
-        return self._read(dict(self._parts(months)).values())
-
-    def appended(self, months: Collection[str] | None = None) -> DataFrame:
+        folder, writers = f"v{number:08d}-{uuid.uuid4().hex[:8]}", dict(before.days)
+        if self.day_of:
+            for day in self.days_in(rows) if days is None else days:
+                writers[day] = [writers.get(day, [number])[0], number, folder]
+            marked = rows.selectExpr("*", self._day, f"{number} AS _version")
+            rows = marked.hint("rebalance", "_day").sortWithinPartitions("_day")
+        rows.write.parquet(f"{self.path}/{folder}")
+        manifest = _Manifest(folder, before.batch if batch is None else batch, writers)
+        write_text(self.spark, self._manifest_path(number), json.dumps(manifest._asdict()))
+
+    def current(self, days: Collection[int] | None = None) -> DataFrame:
+        """The rows of a table whose versions replace each other, whole or day by day."""
+        newest = self._manifest(self.version_count() - 1)
+        if not self.day_of:
+            return self._read({newest.folder} - {None})
+        wanted = {day: last for day, last in newest.days.items() if days is None or day in days}
+        live = listed(f"{(number << 32) + day}L" for day, (_, number, _) in wanted.items())
+        is_live = f"{_among(wanted)} AND shiftleft(bigint(_version), 32) + _day IN ({live})"
+        return self._read({folder for *_, folder in wanted.values()}, is_live)
+
+    def appended(self, days: Collection[int] | None = None) -> DataFrame:
         """The rows of a table whose versions add to each other."""
-        return self._read([folder for _, folder in self._parts(months)])
+        count = self.version_count()
+        if days is None:
+            return self._read([self._manifest(number).folder for number in range(count)])
+        spans = [span for day, span in self._manifest(count - 1).days.items() if day in days]
+        numbers = {number for first, last, _ in spans for number in range(first, last + 1)}
+        return self._read([self._manifest(number).folder for number in numbers], _among(days))
 
     def merge(
-        self,
-        fresh: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        version: int | None = None,
+        self, fresh: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | None = None
     ) -> None:
-        """Commit ``combine`` of the ``fresh`` rows stacked on the stored rows of their months."""
+        """Commit ``combine`` of the ``fresh`` rows stacked on the stored rows of their days."""
         fresh = checkpoint(fresh)
-        stored = self.current(self.months_in(fresh) if self.month_of else None)
-        self.commit(combine(stored.unionByName(fresh)), version)
+        days = self.days_in(fresh) if self.day_of else None
+        self.commit(combine(self.current(days).unionByName(fresh)), batch, days)
 
     def superseded(self) -> list[str]:
         """The folders that ``current`` no longer reads."""
-        parts = self._parts(None)
-        in_use = dict(parts)
-        return [folder for month, folder in parts if in_use[month] != folder]
+        count = self.version_count()
+        by_day = {last for _, last, _ in self._manifest(count - 1).days.values()}
+        in_use = by_day if self.day_of else {count - 1}
+        unused = (number for number in range(count) if number not in in_use)
+        return [f"{self.path}/{self._manifest(number).folder}" for number in unused]
 
-    def months_in(self, rows: DataFrame) -> set[str]:
-        """The months that ``rows`` fall into."""
-        return {row.month for row in rows.selectExpr(self._month).distinct().collect()}
+    def days_in(self, rows: DataFrame) -> set[int]:
+        """The days that ``rows`` fall on, counted from 1970."""
+        return {day for (day,) in rows.selectExpr(self._day).distinct().collect()}
 
     @property
-    def _month(self) -> str:
-        return f"string(trunc(date({self.month_of}), 'month')) AS month"
-
-    def _parts(self, months: Collection[str] | None) -> list[tuple[str | None, str]]:
-        """Month and folder of all committed data, oldest version first."""
-        age = {folder: number for number, folder in self.versions().items()}
-        if not self.month_of:
-            return [(None, folder) for folder in age]
-        found = [folder.rsplit("/month=", 1) for folder in self._glob("v*/month=*")]
-        wanted = sorted(
-            (age[version], month, version)
-            for version, month in found
-            if version in age and (months is None or month in months)
-        )
-        return [(month, f"{version}/month={month}") for _, month, version in wanted]
-
-    def _read(self, folders: Collection[str]) -> DataFrame:
+    def _day(self) -> str:
+        return f"unix_date(date({self.day_of})) AS _day"
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.path}/manifests/{number:08d}.json"
+
+    def _manifest(self, number: int) -> _Manifest:
+        if number < 0:
+            return _Manifest(None, -1, {})
+        stored = _Manifest(**json.loads(read_text(self.spark, self._manifest_path(number))))
+        return stored._replace(days={int(day): writers for day, writers in stored.days.items()})
+
+    def _read(self, folders: Collection[str], condition: str = "true") -> DataFrame:
         if not folders:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        reader = self.spark.read.schema(f"{self.schema}, _day int, _version int")
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in sorted(folders)))
+        return rows.where(condition).drop("_day", "_version")
 
-    def _glob(self, pattern: str) -> list[str]:
-        file_system, path = self._locate(f"{self.path}/{pattern}")
-        return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
-    def _locate(self, location: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+def _among(days: Collection[int]) -> str:
+    """A filter that lets Parquet skip the row groups of other days."""
+    return f"_day IN ({listed(map(str, days))})"

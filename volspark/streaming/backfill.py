@@ -1,11 +1,32 @@
-"""Bringing a stream up to date from an archive, one instalment at a time."""
+"""Bringing a stream up to date from an archive, one instalment at a time.
 
+The landing folder is its own record of progress: what a stream can see there has landed, and all
+else has not. A backfill can therefore be stopped anywhere and repeated, also on a grown archive.
+"""
+
+import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from volspark.sources.versioned import VersionedTable
+from volspark.runtime import checkpoint
+from volspark.sources.storage import exists, rename
+from volspark.sources.tables import Table
+
+
+def landed_rows(spark: SparkSession, table: Table, landing_dir: str) -> DataFrame | None:
+    """The rows that a stream sees under ``landing_dir`` now, or None before the first landing."""
+    if not exists(spark, landing_dir):
+        return None
+    return spark.read.schema(table.schema).parquet(landing_dir, recursiveFileLookup=True)
+
+
+def unlanded_rows(archive: DataFrame, table: Table, landed: DataFrame | None) -> DataFrame:
+    """The rows of the ``archive`` of which no copy has landed, however early they arrived."""
+    if landed is None:
+        return archive
+    return checkpoint(archive.join(landed, list(table.identity), "left_anti"))
 
 
 def backfill(
@@ -13,9 +34,11 @@ def backfill(
 ) -> None:
     """Land each part and run the stream until it has caught up, stopping it in between.
 
-    ``build_writer`` returns the stream's writer, reading from ``landing_dir``. A part that an
-    earlier attempt landed is not landed again, so a stopped backfill can be repeated.
+    ``build_writer`` returns the stream's writer, reading from ``landing_dir``. A part is written
+    beside that folder and then moved in, so the stream never meets half of one.
     """
-    for number, part in enumerate(parts):
-        VersionedTable(part.sparkSession, landing_dir, part.schema.toDDL()).commit(part, number)
+    for part in parts:
+        name = uuid.uuid4().hex
+        part.write.parquet(f"{landing_dir}-staging/{name}")
+        rename(part.sparkSession, f"{landing_dir}-staging/{name}", f"{landing_dir}/{name}")
         build_writer().trigger(availableNow=True).start().awaitTermination()

@@ -16,7 +16,7 @@ _LEDGER_SCHEMA = "tick_id bigint, received_at timestamp_ntz"
 
 
 def _fragments(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, f"{folder}/bars", _FRAGMENT_SCHEMA, month_of=DAY)
+    return VersionedTable(spark, f"{folder}/bars", _FRAGMENT_SCHEMA, day_of=DAY)
 
 
 def keep_tick_bars(ticks: DataFrame, folder: str) -> DataStreamWriter:
@@ -33,18 +33,19 @@ def fold_ticks(batch: DataFrame, batch_id: int, folder: str) -> None:
     arrival time, so a batch consults only the part of the ledger that arrived when it did.
     """
     spark = batch.sparkSession
-    ledger = VersionedTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA, month_of="received_at")
+    ledger = VersionedTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA, day_of="received_at")
     arrived = checkpoint(MARKET_TICKS.clean(batch))
     first, last = arrived.selectExpr("min(received_at)", "max(received_at)").first()
     if first is None:
         return
-    counted = ledger.appended(ledger.months_in(arrived)).where(
+    days = ledger.days_in(arrived)
+    counted = ledger.appended(days).where(
         f"received_at BETWEEN TIMESTAMP_NTZ'{first}' AND TIMESTAMP_NTZ'{last}'"
     )
     fresh = arrived.join(counted, "tick_id", "left_anti")
     # Bars go first: a replayed batch then either finds its version there, or is still fresh.
-    _fragments(spark, folder).merge(market_fragments(fresh), merge_fragments, version=batch_id)
-    ledger.commit(arrived.select("tick_id", "received_at"), version=batch_id)
+    _fragments(spark, folder).merge(market_fragments(fresh), merge_fragments, batch_id)
+    ledger.commit(arrived.select("tick_id", "received_at"), batch_id, days)
 
 
 def tick_bars(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from volspark.ml.serving import REPORT_SCHEMA, answer_requests
+from volspark.ml.serving import REPORT_SCHEMA, answer_requests, in_months, needed_months
 from volspark.operators.panel import MarketFeeds
 from volspark.sources.bundles import Bundle
 from volspark.sources.versioned import VersionedTable
@@ -21,8 +21,9 @@ def keep_answering(
     """Append each request's answer exactly once: a batch's answers are stored under its number."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        answers = answer_requests(batch, feeds, bundles)
-        _answers(batch.sparkSession, folder).commit(answers, version=batch_id)
+        asked_for = feeds._replace(bars=in_months(feeds.bars, needed_months(batch)))
+        answers = answer_requests(batch, asked_for, bundles)
+        _answers(batch.sparkSession, folder).commit(answers, batch_id)
 
     writer = requests.writeStream.foreachBatch(apply)
     return writer.option("checkpointLocation", f"{folder}/progress")
