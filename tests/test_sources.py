@@ -39,6 +39,21 @@ def test_the_latest_fetch_gives_a_whole_candle(spark):
     assert tuples(history) == [(9, EPOCH, 2.0, None, 2.0, 2.0, 2.0)]
 
 
+def test_a_body_cannot_close_the_envelope_that_it_is_parsed_in(spark):
+    candle = "[[0,1,2,3,4,5]]"
+    endings = ['],"x":[1', '],"closed":true}', "]}}", ']},"parts":{"x":[[]', ",[]", " junk", ""]
+    pages = [(asset, asset, LATE, candle + ending) for asset, ending in enumerate(endings)]
+    history = payloads.candle_history(small_table(spark, pages, tables.CANDLE_PAGES.schema))
+    assert tuples(history) == [(6, EPOCH, 1.0, 2.0, 3.0, 4.0, 5.0)]
+
+
+def test_a_sentiment_record_needs_texts_and_not_numbers(spark):
+    body = """{"data": [{"timestamp": 1600041600, "value": 40}, {"timestamp": "0", "value": 40},
+                        {"timestamp": 0, "value": "41"}, {"timestamp": "0", "value": "42"}]}"""
+    rows = small_table(spark, [(1, LATE, body)], tables.SENTIMENT_PAYLOADS.schema)
+    assert tuples(payloads.sentiment_index(rows)) == [(EPOCH, 42.0)]
+
+
 def test_downloads_are_read_from_files_and_skipped_ones_reported(spark, tmp_path):
     folder = tmp_path / "asset_id=7"
     folder.mkdir()
@@ -115,15 +130,16 @@ class TestVersionedTable:
     def rows(self, spark, *pairs):
         return small_table(spark, [(day(at), value) for at, value in pairs], self.SCHEMA)
 
-    def test_an_update_rewrites_only_its_months(self, spark, tmp_path):
-        table = VersionedTable(spark, str(tmp_path), self.SCHEMA, month_of="trade_date")
+    def test_an_update_rewrites_only_its_days(self, spark, tmp_path):
+        table = VersionedTable(spark, str(tmp_path), self.SCHEMA, day_of="trade_date")
         assert table.current().isEmpty()
-        for fresh in ([(0, 1), (40, 1), (41, 5)], [(40, 2), (41, 2)], []):
+        for fresh in ([(0, 1), (40, 1), (41, 5), (42, 1)], [(40, 2)], [(40, 3), (41, 2)], []):
             table.merge(self.rows(spark, *fresh), lambda r: keep_last(r, ["trade_date"], ["value"]))
-        assert tuples(table.current()) == [(day(0), 1), (day(40), 2), (day(41), 5)]
-        assert [path.name for path in tmp_path.glob("v00000001-*/month=*")] == ["month=2024-02-01"]
-        (replaced,) = table.superseded()
-        assert "/v00000000-" in replaced and replaced.endswith("month=2024-02-01")
+        assert tuples(table.current()) == [(day(0), 1), (day(40), 3), (day(41), 5), (day(42), 1)]
+        assert table.version_count() == 4
+        replaced, empty = table.superseded()
+        assert "/v00000001-" in replaced and "/v00000003-" in empty
+        assert tuples(spark.read.parquet(replaced), "trade_date", "value") == [(day(40), 2)]
 
     def test_a_stopped_write_is_invisible_and_can_be_repeated(self, spark, tmp_path):
         table = VersionedTable(spark, str(tmp_path), self.SCHEMA)

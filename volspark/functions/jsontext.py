@@ -12,15 +12,20 @@ def strict_json(text: str, data_type: str) -> str:
     """``text`` parsed as ``data_type``, or null unless all of it is valid JSON of that type.
 
     ``from_json`` alone keeps what it read before an error and ignores whatever follows the first
-    value. Inside an envelope, both a cut-off text and trailing junk reject the whole record.
+    value. Inside an envelope, both a cut-off text and trailing junk reject the whole record. The
+    envelope's two keys are the text's own digest, so the text cannot close it and forge another.
     """
-    envelope = f"""concat('{{"documents":[', {text}, '],"closed":true}}')"""
-    schema = f"documents array<{data_type}>, closed boolean, rejected string"
-    is_whole = "parsed.rejected IS NULL AND parsed.closed AND size(parsed.documents) = 1"
-    return (
+    envelope = f"""concat('{{"parts":{{"', seal, '":[', {text}, '],"/', seal, '":[]}}}}')"""
+    schema = f"parts map<string, array<{data_type}>>, rejected string"
+    is_whole = (
+        "parsed.rejected IS NULL AND map_keys(parsed.parts) = array(seal, concat('/', seal))"
+        " AND size(parsed.parts[seal]) = 1"
+    )
+    opened = (
         f"transform(array(from_json({envelope}, '{schema}', {_STRICT})),"
-        f" parsed -> if({is_whole}, parsed.documents[0], NULL))[0]"
+        f" parsed -> if({is_whole}, parsed.parts[seal][0], NULL))[0]"
     )
+    return f"transform(array(md5({text})), seal -> {opened})[0]"
 
 
 def parameter_map(text: str) -> str:

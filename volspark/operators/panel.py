@@ -11,7 +11,7 @@ from volspark.columns import ASSET, ASSET_DAY, BAR_VALUES, DAY, PANEL_VALUES
 from volspark.functions.expressions import listed, over
 from volspark.operators.daily import calendar
 from volspark.operators.joins import asof_join, asof_join_shared, merge_cells
-from volspark.operators.rows import between_days, summarise
+from volspark.operators.rows import between_days, summarise, union_all
 from volspark.runtime import checkpoint, concurrently, parallel_map
 
 # A refresh fetches this many of the last stored days again.
@@ -69,11 +69,10 @@ class PanelSources:
         candles = self.candles.selectExpr(*ASSET_DAY, f"struct({listed(BAR_VALUES)}) AS candle")
         trends = self.trends.selectExpr(*ASSET_DAY, "struct(trend) AS interest")
         merged = panel.selectExpr(*ASSET_DAY, f"struct({listed(PANEL_VALUES)}) AS merged")
-        aligned = (
-            candles.join(trends, list(ASSET_DAY), "full")
-            .join(merged, list(ASSET_DAY), "full")
-            .join(F.broadcast(self.sentiment), DAY, "left")
-        )
+        stacked = union_all([candles, trends, merged]).repartition(*ASSET)
+        sides = (f"first({side}, true) AS {side}" for side in ("candle", "interest", "merged"))
+        by_day = summarise(stacked, ASSET_DAY, *sides)
+        aligned = by_day.join(F.broadcast(self.sentiment), DAY, "left")
         origin = {name: f"candle.{name}" for name in BAR_VALUES}
         origin |= {"trend": "interest.trend", "fg_index": "fg_index"}
         agrees = " AND ".join(f"merged.{name} <=> {source}" for name, source in origin.items())
@@ -109,18 +108,21 @@ def fetch_ranges(history: DataFrame, run_date: date) -> DataFrame:
 def extend_history(stored: DataFrame, feeds: MarketFeeds) -> DataFrame:
     """Add fresh days to the ``stored`` panel and fill its nulls; stored values win.
 
-    Fresh data counts from the start of an asset's overlap, or for a new asset from its first bar.
-    An asset without a bar since then stays as it is. All inputs are daily series.
+    Fresh data counts from the start of an asset's overlap. A new asset starts at its first bar, or
+    where its next overlap will if that is earlier, so that a second refresh finds nothing to add.
+    An asset without a bar since its start stays as it is. All inputs are daily series.
     """
     overlaps = summarise(stored, ASSET, f"max({DAY}) - {OVERLAP_DAYS - 1} AS overlap_start")
     since_start = (
         feeds.bars.join(overlaps, list(ASSET), "left")
-        .selectExpr(
-            *ASSET_DAY, *BAR_VALUES, f"coalesce(overlap_start, min({DAY}) {over(ASSET)}) AS start"
-        )
-        .where(f"{DAY} >= start")
+        .where(f"overlap_start IS NULL OR {DAY} >= overlap_start")
+        .selectExpr("*", *(f"{end}({DAY}) {over(ASSET)} AS {end}_day" for end in ("min", "max")))
+    )
+    bars, sentiment = parallel_map(checkpoint, [since_start, feeds.sentiment])
+    next_overlap = f"greatest(max_day, last_mood) - {OVERLAP_DAYS - 1}"
+    fresh_bars = bars.withColumn("last_mood", sentiment.agg(F.max(DAY)).scalar()).selectExpr(
+        *ASSET_DAY, *BAR_VALUES, f"coalesce(overlap_start, least(min_day, {next_overlap})) AS start"
     )
-    fresh_bars, sentiment = parallel_map(checkpoint, [since_start, feeds.sentiment])
     dated_trends = feeds.trends.selectExpr(*ASSET_DAY, "trend", f"{DAY} AS trend_date")
     market = asof_join(fresh_bars, dated_trends, ASSET).selectExpr(
         *ASSET_DAY, *BAR_VALUES, "if(trend_date >= start, trend, NULL) AS trend"

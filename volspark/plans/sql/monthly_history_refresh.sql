@@ -1,6 +1,9 @@
 -- uses: clean_panel, tick_daily_bars, sentiment_load, trend_chunk_stitch
 WITH starts AS (
-    SELECT asset_id, coalesce(last_stored - 6, min(trade_date)) AS first_day
+    SELECT asset_id, coalesce(last_stored - 6, least(
+        min(trade_date),
+        greatest(max(trade_date), (SELECT max(s.trade_date) FROM sentiment_load s)) - 6
+    )) AS first_day
     FROM tick_daily_bars
     LEFT JOIN (SELECT asset_id, max(trade_date) AS last_stored FROM clean_panel GROUP BY ALL)
         USING (asset_id)

@@ -15,7 +15,8 @@ from volspark.sources.tables import CHART_PAYLOADS
 
 CHART_TYPE = "struct<prices: array<array<double>>, total_volumes: array<array<double>>>"
 CANDLE_PAGE_TYPE = "array<array<double>>"
-SENTIMENT_TYPE = "struct<data: array<struct<timestamp: string, value: string>>>"
+# A field declared as a string would also accept a number, as its digits.
+SENTIMENT_TYPE = "struct<data: array<struct<timestamp: variant, value: variant>>>"
 
 
 def chart_ticks(payloads: DataFrame) -> DataFrame:
@@ -79,13 +80,19 @@ def sentiment_index(payloads: DataFrame) -> DataFrame:
         .selectExpr(
             *source, f"posexplode({strict_json('body', SENTIMENT_TYPE)}.data) AS (position, record)"
         )
-        .where(r"record.timestamp RLIKE r'\A[0-9]{1,10}\z'")
-        .where(r"record.value RLIKE r'\A[0-9]+(\.[0-9]+)?\z'")
+        .selectExpr(*source, "position", _text_field("timestamp"), _text_field("value"))
+        .where(r"timestamp RLIKE r'\A[0-9]{1,10}\z'")
+        .where(r"value RLIKE r'\A[0-9]+(\.[0-9]+)?\z'")
         .selectExpr(
             *source,
             "-position AS precedence",
-            f"{day_of_seconds('record.timestamp')} AS {DAY}",
-            "double(record.value) AS fg_index",
+            f"{day_of_seconds('timestamp')} AS {DAY}",
+            "double(value) AS fg_index",
         )
     )
     return keep_last(records, [DAY], [*source, "precedence"]).select(DAY, "fg_index")
+
+
+def _text_field(name: str) -> str:
+    field = f"record.{name}"
+    return f"if(schema_of_variant({field}) = 'STRING', string({field}), NULL) AS {name}"
