@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 
 from tests.support import day, rmse, tuples
+from volspark.ml import stagewise
 from volspark.ml.ensemble import TreeEnsemble
 from volspark.ml.examples import Examples, ScaledModel, score
 from volspark.ml.linear import Huber, Lasso, LeastSquares
@@ -105,6 +106,52 @@ def test_stopping_keeps_the_best_model_and_not_the_last(planted):
     assert len(model.trees) == validation_errors.argmin() + 1 == len(history) - 3
     assert np.all(np.diff(train_errors) <= 0)
     assert score(model.predict(held_out), "y").rmse == pytest.approx(validation_errors.min())
+    assert model == Boosting(len(model.trees), 0.8, 3).fit(examples)
+
+
+def test_a_split_must_gain_the_least_asked_for(spark):
+    inputs = np.array([[a, b, 0] for a in (0.0, 1.0) for b in (0.0, 1.0)] * 10)
+    rows = table_of(spark, inputs, inputs @ [2.0, 1.0, 0.0])
+    # Splitting on a lowers the summed squared error by 40, and each split on b below it by 5.
+    for min_gain, values in [(4.9, {0, 1, 2, 3}), (5.1, {0.5, 2.5}), (40.1, {1.5})]:
+        model = Boosting(1, max_depth=2, min_gain=min_gain).fit(Examples.of(rows, "y", NAMES))
+        assert set(predictions(model, rows).mu) == values
+
+
+def test_bin_edges_divide_all_rows_evenly(spark, small_pieces):
+    inputs = np.random.default_rng(5).standard_t(1, (5000, 3)) * [1e-9, 1, 1e12]
+    edges = stagewise.bin_edges(Examples.of(table_of(spark, inputs, inputs[:, 0]), "y", NAMES), 10)
+    for own_edges, values in zip(edges, inputs.T):
+        np.testing.assert_allclose(np.bincount(np.searchsorted(own_edges, values)), 500, atol=4)
+
+
+def test_folding_and_the_division_into_blocks_change_no_prediction(spark, planted, monkeypatch):
+    examples, held_out = planted
+    estimator = NormalBoosting(5, 0.5, max_depth=1, subsample=0.5)
+    expected = predictions(estimator.fit(examples), held_out)[["mu", "sigma"]]
+    monkeypatch.setattr(stagewise, "_TREES_PER_FOLDING", 2)
+    monkeypatch.setattr(stagewise, "_TREES_PER_REBUILD", 6)
+    divided = Examples(examples.rows.repartition(3, "draw"), NAMES)
+    found = predictions(estimator.fit(divided), held_out)[["mu", "sigma"]]
+    np.testing.assert_allclose(found, expected, atol=1e-12)
+
+
+def test_huber_finds_the_tiny_minimum_of_fewer_rows_than_coefficients(spark):
+    random = np.random.default_rng(6)
+    inputs, labels = random.normal(size=(3, 3)) + [5, 0, 0], random.normal(0, 0.05, 3) + 2
+    smallest = np.linalg.pinv(inputs - inputs.mean(axis=0), 1e-10) @ (labels - labels.mean())
+    model, scale = Huber().fit_with_scale(Examples.of(table_of(spark, inputs, labels), "y", NAMES))
+    errors = labels - inputs @ model.coefficients - model.intercept
+    objective = np.sum(scale + errors**2 / scale) + 1e-4 * np.sum(np.square(model.coefficients))
+    assert objective <= 1.001 * 1e-4 * smallest @ smallest
+
+
+@pytest.mark.parametrize("family", [Huber, SupportVector])
+def test_a_fit_that_runs_out_of_passes_says_so(planted, caplog, family):
+    family(tolerance=0.1).fit(planted[0])
+    assert not caplog.text
+    family(max_passes=2).fit(planted[0])
+    assert "has not converged after 2 passes" in caplog.text
 
 
 def test_kernel_features_multiply_to_their_kernel():

@@ -23,3 +23,14 @@ def to_column(values: np.ndarray) -> pa.Array:
     for width in reversed(values.shape[1:]):
         column = pa.ListArray.from_arrays(np.arange(0, len(column) + 1, width, np.int32), column)
     return column
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit numbers one to one, with the finaliser of SplitMix64."""
+    mixed = values >> 30
+    mixed ^= values
+    mixed *= 0xBF58476D1CE4E5B9
+    mixed ^= mixed >> 27
+    mixed *= 0x94D049BB133111EB
+    mixed ^= mixed >> 31
+    return mixed

@@ -1,8 +1,8 @@
 """Sums of regression trees: the one form in which every tree model is scored and saved."""
 
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +15,6 @@ from volspark.sources.bundles import Bundle, Tree
 
 MU, LOG_SIGMA = "mu", "log_sigma"
 
-# A split or a leaf, as MLlib's `toDebugString` lists them: depth first and in full precision.
-_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
-
 
 @dataclass(frozen=True)
 class TreeEnsemble:
@@ -60,7 +57,16 @@ class TreeEnsemble:
         return walk_trees(*self.features)
 
 
-def with_distributions(rows: DataFrame, models: Mapping[str, TreeEnsemble]) -> DataFrame:
+class Predictor(Protocol):
+    """A model in the form in which it is served."""
+
+    features: Sequence[str]
+
+    def distribution(self) -> Column:
+        """The struct of ``mu`` and ``sigma``."""
+
+
+def with_distributions(rows: DataFrame, models: Mapping[str, Predictor]) -> DataFrame:
     """Add each model's struct of ``mu`` and ``sigma`` under its name, matching inputs by name."""
     for model in models.values():
         require_columns(rows, model.features)
@@ -83,20 +89,3 @@ def leaf_numbers(
 def scaled_tree(tree: Tree, factor: float, offset: float = 0.0) -> Tree:
     """The tree with every leaf multiplied by ``factor`` and then moved by ``offset``."""
     return tree._replace(leaves=[leaf * factor + offset for leaf in tree.leaves])
-
-
-def read_trees(description: str, depth: int) -> list[Tree]:
-    """The trees that an MLlib model describes, completed to ``depth`` by repeating early leaves."""
-    trees, waiting = [], []
-    for feature, threshold, value in _NODE.findall(description):
-        if not waiting:
-            trees.append(Tree(MU, [0] * (2**depth - 1), [0.0] * (2**depth - 1), []))
-            waiting.append(0)
-        tree, node = trees[-1], waiting.pop()
-        if value:
-            levels_below = depth + 1 - (node + 1).bit_length()
-            tree.leaves.extend([float(value)] * 2**levels_below)
-        else:
-            tree.features[node], tree.thresholds[node] = int(feature), float(threshold)
-            waiting += [2 * node + 2, 2 * node + 1]
-    return trees

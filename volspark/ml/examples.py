@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from volspark.columns import ASSET_DAY, DAY, FEATURES
+from volspark.functions.draws import random_bits
 from volspark.functions.expressions import double, vector
 from volspark.operators.evaluation import error_metrics
 from volspark.operators.scaling import Scaler
@@ -26,7 +27,10 @@ def task_count(cores: int, rows: int, fewest_per_task: int = _FEWEST_ROWS_PER_TA
 
 @dataclass(frozen=True)
 class Examples:
-    """Dated rows of ``inputs``, an array of the named ``features``, and their ``label``."""
+    """Dated rows of ``inputs``, an array of the named ``features``, and their ``label``.
+
+    ``draw`` is a hash of a row's key, small enough to pass through a double.
+    """
 
     rows: DataFrame
     features: tuple[str, ...]
@@ -37,28 +41,34 @@ class Examples:
     ) -> "Examples":
         """Store the rows evenly and in an order that depends only on their assets and days.
 
-        Tree learners sample by position, so this is what makes their fits repeatable. Fits that
+        MLlib samples by position, so this is what makes its fits repeatable. Fits that
         run at once share the cores, and each has less to merge with fewer, larger tasks.
         """
         cores = rows.sparkSession.sparkContext.defaultParallelism // fits_at_once
         chosen = rows.selectExpr(*ASSET_DAY, f"{vector(features)} AS inputs", f"{label} AS label")
         spread = chosen.repartition(task_count(cores, rows.count()), *ASSET_DAY)
-        ordered = spread.sortWithinPartitions(*ASSET_DAY).select(DAY, "inputs", "label")
+        draw = f"shiftrightunsigned({random_bits(ASSET_DAY, seed=0)}, 11) AS draw"
+        ordered = spread.sortWithinPartitions(*ASSET_DAY).selectExpr(DAY, "inputs", "label", draw)
         return cls(checkpoint(ordered), tuple(features))
 
     def where(self, condition: str) -> "Examples":
         """The examples that meet a condition, such as lying in a fold's dates."""
         return replace(self, rows=self.rows.where(condition))
 
-    def count_up_to(self, limit: int) -> int:
-        """How many examples there are, without reading further than ``limit``."""
-        return len(self.rows.select("label").take(limit))
+    def scaled(self, scaler: Scaler, label: str) -> "Examples":
+        """The same stored rows, with the features and the ``label`` that a scaler knows scaled."""
+        named = self.rows.selectExpr(DAY, "draw", *self._named_inputs, f"label AS {label}")
+        columns = (DAY, f"{vector(self.features)} AS inputs", f"{label} AS label", "draw")
+        return replace(self, rows=scaler.transform(named).selectExpr(*columns))
+
+    @property
+    def _named_inputs(self) -> list[str]:
+        return [f"inputs[{at}] AS {name}" for at, name in enumerate(self.features)]
 
     @property
     def columns(self) -> DataFrame:
         """The examples as models take them: one column per feature, and ``label``."""
-        named = (f"inputs[{at}] AS {name}" for at, name in enumerate(self.features))
-        return self.rows.selectExpr(*named, "label")
+        return self.rows.selectExpr(*self._named_inputs, "label")
 
     @property
     def vectors(self) -> DataFrame:

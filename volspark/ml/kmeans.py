@@ -1,23 +1,23 @@
 """K-means for several numbers of clusters at once.
 
-Market data is heavy-tailed, and a single start often ends in a poor optimum. Restarting a full
-fit multiplies the scans, so the restarts run on a small weighted summary instead (a lightweight
-coreset; Bachem, Lucic and Krause, 2018). Lloyd's passes over all rows then finish the best start
-of every ``k`` together.
+Market data is heavy-tailed, and a single start often ends in a poor optimum. A few passes over all
+rows draw candidate centres and weigh them (k-means||; Bahmani et al., 2012). Several starts are
+made from the candidates, and the inertia of the whole table chooses among them. Every pass serves
+all starts of every ``k`` together.
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
 
-from volspark.functions.draws import uniform
-from volspark.functions.expressions import double, square
-from volspark.ml.partials import RowBlocks, add
+from volspark.functions.arrays import mix
+from volspark.ml.partials import RowBlocks, add, passes
 
-_CORESET_SIZE = 4096
-_LOCAL_STEPS = 100
+_SEEDING_ROUNDS = 3
+_CANDIDATES_PER_ROUND = 96
+_LOCAL_STEPS = 1000
 
 
 class Clustering(NamedTuple):
@@ -69,7 +69,7 @@ def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tup
     """Lloyd's steps until no label changes or a cluster would empty: inertia, centres, labels."""
     weighted, k = points * weights[:, None], len(centres)
     labels = squared_distances(points, centres).argmin(axis=0)
-    for _ in range(_LOCAL_STEPS):
+    for _ in passes(_LOCAL_STEPS, "local k-means"):
         centres = sum_by(labels, weighted, k) / np.bincount(labels, weights, k)[:, None]
         distances = squared_distances(points, centres)
         nearest = distances.argmin(axis=0)
@@ -80,35 +80,56 @@ def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tup
 
 
 def starting_centres(
-    points: DataFrame,
-    columns: Sequence[str],
-    identity: Sequence[str],
-    counts: Sequence[int],
-    seed: int,
-    restarts: int = 8,
+    blocks: RowBlocks, counts: Sequence[int], seed: int, restarts: int = 12
 ) -> list[np.ndarray]:
-    """Good first centres of standardised ``columns``, for each of the cluster ``counts``.
+    """Good first centres of standardised points, for each of the cluster ``counts``.
 
     A count gets fewer centres only if the table has fewer different points.
     """
-    total = points.count()
-    if not total:
-        return []
-    # Standardised squares average at most 1, so the chances add up to the coreset's size at most.
-    remoteness = f"(1 + ({' + '.join(map(square, columns))}) / {len(columns)}) / 2"
-    chance = f"least(1D, {remoteness} * {double(_CORESET_SIZE / total)})"
-    drawn = points.where(f"{uniform(identity, seed)} < {chance}")
-    rows = drawn.selectExpr(*columns, f"1 / {chance}").collect()
-    if len({row[:-1] for row in rows}) < max(counts):
-        rows += points.selectExpr(*columns, "1D").distinct().orderBy(*columns).take(max(counts))
-    summary = np.array(sorted(rows))
-    coreset, copy_of = np.unique(summary[:, :-1], axis=0, return_inverse=True)
-    weights = np.bincount(copy_of, summary[:, -1])
+    candidates = None
+    for salt in np.random.default_rng(seed).integers(2**63, size=_SEEDING_ROUNDS).tolist():
+        drawn = blocks.reduce(partial(_draw_remote, candidates, salt), _first_arrivals)
+        if drawn is None:
+            return []
+        candidates = drawn[:, 1:] if candidates is None else np.vstack([candidates, drawn[:, 1:]])
+    (cells,) = measure(blocks, [candidates])
+    summary, weights = cells.means[cells.counts > 0], cells.counts[cells.counts > 0]
+    starts = [
+        cluster_locally(summary, weights, min(k, len(summary)), seed + restart, restarts=1)[0]
+        for k in counts
+        for restart in range(restarts)
+    ]
+    tried = measure(blocks, starts)
     return [
-        cluster_locally(coreset, weights, min(k, len(coreset)), seed, restarts)[0] for k in counts
+        min(tried[first : first + restarts], key=lambda start: start.inertias.sum()).means
+        for first in range(0, len(tried), restarts)
     ]
 
 
+def _draw_remote(candidates: np.ndarray | None, salt: int, points: np.ndarray) -> np.ndarray:
+    """Draw points in proportion to their squared distance from the candidates, or the origin.
+
+    Each point arrives after an exponential time at that rate, fixed by a hash of the point. The
+    first arrivals of a table are the same however it is divided into blocks.
+    """
+    if candidates is None:
+        rates = 1 + np.mean(points**2, axis=1)
+    else:
+        rates = squared_distances(np.asfortranarray(points), candidates).min(axis=0)
+    points, rates = points[rates > 0], rates[rates > 0]
+    hashes = np.full(len(points), salt, np.uint64)
+    for coordinates in points.T:
+        hashes = mix(hashes + coordinates.view(np.uint64))
+    times = -np.log(((hashes >> 12) + 0.5) / 2**52) / rates
+    return _first_arrivals(np.column_stack([times, points]))
+
+
+def _first_arrivals(*timed_points: np.ndarray) -> np.ndarray:
+    timed = np.vstack(timed_points)
+    _, in_order = np.unique(timed[:, 0], return_index=True)
+    return timed[in_order[:_CANDIDATES_PER_ROUND]]
+
+
 def measure(blocks: RowBlocks, centre_sets: Sequence[np.ndarray]) -> list[Clustering]:
     """Assign all points to each set of centres, in one pass; empty without points."""
 
@@ -141,9 +162,7 @@ def converge(
     Centres come back in ascending order, which makes the cluster numbers repeatable.
     """
     moving, fitted = dict(enumerate(starts)), {}
-    for _ in range(max_passes):
-        if not moving:
-            break
+    for _ in passes(max_passes, "k-means"):
         ordered = [centres[np.lexsort(centres.T[::-1])] for centres in moving.values()]
         latest = dict(zip(moving, measure(blocks, ordered)))
         fitted |= latest
@@ -153,4 +172,6 @@ def converge(
             shifts = np.linalg.norm(clustering.means - clustering.centres, axis=1)
             if is_empty.any() or shifts.max() > tolerance:
                 moving[number] = np.where(is_empty, clustering.farthest_point, clustering.means)
+        if not moving:
+            break
     return list(fitted.values())

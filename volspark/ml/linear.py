@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from volspark.functions.expressions import double
 from volspark.ml.examples import Examples, Scores
 from volspark.ml.moments import Moments, moments
-from volspark.ml.partials import RowBlocks
+from volspark.ml.partials import RowBlocks, passes
 from volspark.operators.evaluation import error_metrics
 from volspark.operators.rows import require_columns, summarise
 from volspark.runtime import small_table
@@ -26,7 +26,7 @@ _NEGLIGIBLE_COEFFICIENT = 1e-9
 _LASSO_TOLERANCE = 1e-14
 _LASSO_SWEEPS = 20_000
 # Huber's scale starts where no row is an outlier, and stays positive for an exact fit.
-_HUGE_SCALE, _LEAST_SCALE = 1e100, 1e-8
+_HUGE_SCALE, _LEAST_SCALE = 1e100, 1e-11
 # A feature counts as fully explained if the others leave less than this share of it.
 _FULLY_EXPLAINED = 1e-10
 
@@ -113,7 +113,7 @@ class Lasso(_FromMoments):
         # Coordinate descent with covariance updates (Friedman, Hastie and Tibshirani, 2010).
         covariance, pull = scatter / count, cross / count
         weights = np.zeros(len(cross))
-        for _ in range(_LASSO_SWEEPS):
+        for _ in passes(_LASSO_SWEEPS, "the Lasso"):
             before = weights.copy()
             for at, row in enumerate(covariance):
                 alone = pull[at] - row @ weights + row[at] * weights[at]
@@ -150,7 +150,7 @@ class Huber:
         penalty = self.ridge * np.diag([1.0] * len(examples.features) + [0.0])
         terms, scale, objective = np.zeros(len(penalty)), _HUGE_SCALE, math.inf
         with RowBlocks(examples.rows, ["inputs", "1D", "label"]) as blocks:
-            for _ in range(self.max_passes):
+            for _ in passes(self.max_passes, "the Huber fit"):
                 sums = blocks.reduce(partial(_huber_sums, terms, self.epsilon * scale))
                 if sums is None:
                     break
@@ -163,10 +163,24 @@ class Huber:
                 # The best scale if no row changed sides; with too many outliers it has to grow.
                 scale = math.sqrt(squares / inliers_worth) if inliers_worth > 0 else 2 * scale
                 scale = max(scale, _LEAST_SCALE)
-                terms = np.linalg.lstsq(gram + scale * penalty, cross)[0]
+                terms = _ridge_terms(gram, cross, scale * self.ridge)
         return LinearModel(examples.features, terms[:-1].tolist(), float(terms[-1])), scale
 
 
+def _ridge_terms(gram: np.ndarray, cross: np.ndarray, ridge: float) -> np.ndarray:
+    """Solve normal equations whose last term is the intercept, which is not penalised.
+
+    The intercept is taken out first. Where the rows can be fitted exactly and ``ridge`` is lost in
+    rounding, this still picks the fit with the smallest coefficients.
+    """
+    means, level = gram[-1, :-1] / gram[-1, -1], cross[-1] / gram[-1, -1]
+    variances, axes = np.linalg.eigh(gram[:-1, :-1] - np.outer(gram[-1, :-1], means))
+    is_real = variances > _RANK_TOLERANCE * np.trace(gram)
+    pulls = (cross[:-1] - gram[-1, :-1] * level) @ axes[:, is_real]
+    weights = axes[:, is_real] @ (pulls / (variances[is_real] + ridge))
+    return np.append(weights, level - means @ weights)
+
+
 def _huber_sums(terms: np.ndarray, limit: float, block: np.ndarray) -> tuple:
     """A block's normal equations with errors beyond ``limit`` weighted down, and its loss parts."""
     inputs, labels = block[:, :-1], block[:, -1]

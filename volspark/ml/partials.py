@@ -3,7 +3,7 @@
 Partial values must be plain data: numbers, arrays, and lists, tuples and dicts of them.
 """
 
-import gc
+import logging
 import math
 import pickle
 import uuid
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from volspark.functions.arrays import to_matrix
-from volspark.runtime import checkpoint
+
+logger = logging.getLogger(__name__)
 
 # The most partial values that one task, or the application, has to merge.
 FAN_IN = 64
@@ -44,6 +45,12 @@ def merge_by_key(merge: Merge) -> Merge:
     return merge_dicts
 
 
+def passes(limit: int, what: str) -> Iterator[int]:
+    """Number the passes of a fit that leaves its loop on convergence, and warn if it never does."""
+    yield from range(limit)
+    logger.warning("%s has not converged after %d passes", what, limit)
+
+
 def numbered(expressions: Iterable[str]) -> list[str]:
     """The expressions under plain names, for tasks that take their columns by position."""
     return [f"{expression} AS _{number}" for number, expression in enumerate(expressions)]
@@ -66,10 +73,6 @@ def reduce_tasks(
     def stage(frame: DataFrame, produce: Callable) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from _packed([merged(produce(batches))])
-            # A worker collects garbage between tasks. Sparing it the imported modules halves the
-            # fixed cost of a pass, and some fits make hundreds.
-            if not gc.get_freeze_count():
-                gc.freeze()
 
         return frame.mapInArrow(run, _PACKED)
 
@@ -117,13 +120,13 @@ class RowBlocks:
         return reduce_tasks(self._blocks, lambda batches: map(summarise, _unpacked(batches)), merge)
 
     def update(self, change: Callable[[Any], Any]) -> None:
-        """Replace each block by its ``change``, through a checkpoint that keeps lineage short."""
+        """Replace each block by its ``change``. Rebuilding a lost block repeats all changes."""
         changed = self._blocks.mapInArrow(
             lambda batches: _packed(map(change, _unpacked(batches))), _PACKED
         )
-        stored = checkpoint(changed)
+        changed.persist().count()
         self.release()
-        self._blocks = stored.persist()
+        self._blocks = changed
 
 
 def _packed(values: Iterable) -> Iterator[pa.RecordBatch]:

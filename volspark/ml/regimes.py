@@ -37,9 +37,7 @@ class Regimes:
     @classmethod
     def from_bundle(cls, bundle: Bundle) -> "Regimes":
         """The regimes that a bundle publishes."""
-        parts = (bundle.scaler_mean, bundle.scaler_scale)
-        scaler = Scaler(*(dict(zip(bundle.feature_names, part, strict=True)) for part in parts))
-        return cls(scaler, bundle.centres)
+        return cls(bundle.scaler, bundle.centres)
 
     def to_bundle(self) -> Bundle:
         """The regimes, ready to publish."""
@@ -91,10 +89,9 @@ def _standardise(points: DataFrame) -> tuple[Scaler, DataFrame]:
 def fit_regimes(points: DataFrame, count: int = REGIME_COUNT) -> tuple[Regimes, Clustering | None]:
     """Fit a new scaler and ``count`` regimes on all ``regime_points``; without any, no regimes."""
     scaler, scaled = _standardise(points)
-    starts = starting_centres(scaled, REGIME_INPUTS, ASSET_DAY, [count], SEED)
-    if not starts:
-        return Regimes(scaler, []), None
     with RowBlocks(scaled, REGIME_INPUTS) as blocks:
+        if not (starts := starting_centres(blocks, [count], SEED)):
+            return Regimes(scaler, []), None
         (clustering,) = converge(blocks, starts)
     return Regimes(scaler, clustering.centres.tolist()), clustering
 
@@ -102,9 +99,9 @@ def fit_regimes(points: DataFrame, count: int = REGIME_COUNT) -> tuple[Regimes,
 def sweep_regime_counts(points: DataFrame, counts: Sequence[int]) -> list[tuple[Clustering, float]]:
     """The clustering and mean silhouette for each count that the points are diverse enough for."""
     _, scaled = _standardise(points)
-    starts = starting_centres(scaled, REGIME_INPUTS, ASSET_DAY, counts, SEED, restarts=4)
-    possible = [centres for centres, count in zip(starts, counts) if len(centres) == count]
     with RowBlocks(widen(scaled), REGIME_INPUTS) as blocks:
+        starts = starting_centres(blocks, counts, SEED)
+        possible = [centres for centres, count in zip(starts, counts) if len(centres) == count]
         clusterings = converge(blocks, possible)
         silhouettes = mean_silhouettes(blocks, clusterings)
     return [

@@ -1,4 +1,4 @@
-"""Boosting one tree at a time, for what MLlib cannot do: other losses, and stopping by patience.
+"""Boosting one tree at a time, for a loss that MLlib does not have.
 
 Handing each tree to MLlib would bin the whole table again for every tree. Here the rows are binned
 once and cached with their predictions so far. One pass then sums the targets by node, feature and
@@ -7,52 +7,66 @@ bin, which is all that choosing a level of splits takes, for all of a model's ou
 
 import math
 import sys
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 
-from volspark.functions.expressions import doubles
-from volspark.ml.ensemble import MU, leaf_numbers, scaled_tree
+from volspark.functions.arrays import mix, to_matrix
+from volspark.ml.ensemble import leaf_numbers, scaled_tree
 from volspark.ml.examples import Examples
-from volspark.ml.partials import RowBlocks
+from volspark.ml.partials import RowBlocks, reduce_tasks
 from volspark.sources.bundles import Tree
 
 # From labels and each head's predictions so far, what each head's next tree should predict.
 Targets = Callable[[np.ndarray, dict[str, np.ndarray]], dict[str, np.ndarray]]
 
 # Passes walk the newest trees themselves, until this many are folded into the cached predictions.
-_TREES_PER_CHECKPOINT = 12
-_ROWS_PER_EDGE = 200
+_TREES_PER_FOLDING = 24
+# After this many, the cache is rebuilt from the examples. That cuts lineage without a write.
+_TREES_PER_REBUILD = 5 * _TREES_PER_FOLDING
+# Values that agree in their sign, exponent and first ten bits are counted as one.
+_DROPPED_BITS = 42
 
 
-def bin_edges(examples: Examples, count: int, bins: int) -> np.ndarray:
-    """Per feature, the upper ends of ``bins`` bins that share ``count`` examples about equally.
+def bin_edges(examples: Examples, bins: int) -> np.ndarray:
+    """Per feature, the upper ends of ``bins`` bins that share the examples about equally.
 
-    As in MLlib, a sample of bounded size places the edges, and the trees are fitted on all rows.
-    A sketch would place them differently whenever its parts were merged in another order.
+    One pass counts the finely rounded values of all rows. Unlike a sample or a sketch, the counts
+    do not depend on the order or the division of the rows, and the rounding bounds their size.
     """
-    shares = doubles(number / bins for number in range(1, bins))
-    quantiles = [
-        f"percentile(inputs[{at}], {shares}) AS {name}" for at, name in enumerate(examples.features)
-    ]
-    drawn = examples.rows.sample(fraction=min(_ROWS_PER_EDGE * bins / count, 1.0), seed=0)
-    return np.array([[*cuts, sys.float_info.max] for cuts in drawn.selectExpr(*quantiles).first()])
+
+    def count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            yield [_rounded(column, np.ones(len(column))) for column in to_matrix(batch.columns).T]
+
+    def merge(left: list, right: list) -> list:
+        return [_rounded(*np.hstack(pair)) for pair in zip(left, right)]
+
+    edges, shares = [], np.arange(1, bins) / bins
+    for values, counts in reduce_tasks(examples.rows.select("inputs"), count_values, merge):
+        cuts = values[np.searchsorted(np.cumsum(counts), shares * counts.sum())]
+        edges.append([*cuts, sys.float_info.max])
+    return np.array(edges)
+
+
+def _rounded(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The largest of each set of values that round alike, in rising order, and the set's count."""
+    order = np.argsort(values)
+    values = values[order] + 0.0
+    is_last = np.append(np.diff(values.view(np.int64) >> _DROPPED_BITS) != 0, True)
+    return np.array([values[is_last], np.diff(np.cumsum(counts[order])[is_last], prepend=0)])
 
 
 class BinnedExamples:
     """Binned examples and the model built on them so far. Use it in a ``with`` block."""
 
     def __init__(self, examples: Examples, edges: np.ndarray, start: Mapping[str, float]):
-        def prepare(rows: np.ndarray) -> tuple:
-            bins = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, rows.T)])
-            predictions = {head: np.full(len(rows), value) for head, value in start.items()}
-            return bins.astype(np.min_scalar_type(edges.shape[1])), rows[:, -1], predictions
-
-        self._blocks = RowBlocks(examples.rows, ["inputs", "label"], prepare)
-        self._edges, self._start = edges, start
+        self._examples, self._edges, self._start = examples, edges, start
         self._trees: list[Tree] = []
-        self._folded = 0
+        self._folded = self._rebuilt = 0
+        self._blocks = self._binned()
 
     def __enter__(self) -> Self:
         return self
@@ -81,37 +95,45 @@ class BinnedExamples:
         seed: int,
     ) -> dict[str, Tree]:
         """Fit one tree per head, whose leaves are means of its ``targets``, in ``depth`` passes."""
-        seeds, width = [seed, len(self._trees)], len(self._edges)
-        usable = np.random.default_rng(seeds).permutation(width) < math.ceil(feature_share * width)
+        self._fold_in()
+        random, width = np.random.default_rng([seed, len(self._trees)]), len(self._edges)
+        usable = random.permutation(width) < math.ceil(feature_share * width)
+        salt = int(random.integers(2**63))
         trees = {head: Tree(head, [], [], [0.0]) for head in self._start}
         for _ in range(depth):
-            sums = self._blocks.reduce(self._tally(trees, targets, subsample, seeds))
+            sums = self._blocks.reduce(self._tally(trees, targets, subsample, salt))
             trees = {head: _deepen(trees[head], *sums[head], min_leaf, usable) for head in trees}
         return trees
 
     def add(self, *trees: Tree) -> None:
         """Add grown trees, after any change to their leaves, to their heads."""
         self._trees += trees
-        if len(self._trees) - self._folded >= _TREES_PER_CHECKPOINT:
-            self._blocks.update(self._catching_up())
-            self._folded = len(self._trees)
 
-    def rmse(self) -> float:
-        """The error of the predicted mean so far."""
-        catch_up = self._catching_up()
+    def _binned(self) -> RowBlocks:
+        edges, start, catch_up = self._edges, self._start, self._catching_up(0)
+
+        def prepare(rows: np.ndarray) -> tuple:
+            bins = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, rows.T)])
+            narrow = bins.astype(np.min_scalar_type(edges.shape[1]))
+            predictions = {head: np.full(len(rows), value) for head, value in start.items()}
+            return catch_up((narrow, rows[:, -2], rows[:, -1].astype(np.uint64), predictions))
 
-        def squares(block: tuple) -> tuple:
-            _, labels, predictions = catch_up(block)
-            return np.sum((labels - predictions[MU]) ** 2), len(labels)
+        return RowBlocks(self._examples.rows, ["inputs", "label", "draw"], prepare)
 
-        total, count = self._blocks.reduce(squares)
-        return math.sqrt(total / count)
+    def _fold_in(self) -> None:
+        count = len(self._trees)
+        if count - self._rebuilt >= _TREES_PER_REBUILD:
+            self._blocks.release()
+            self._blocks, self._folded, self._rebuilt = self._binned(), count, count
+        elif count - self._folded >= _TREES_PER_FOLDING:
+            self._blocks.update(self._catching_up(self._folded))
+            self._folded = count
 
-    def _catching_up(self) -> Callable[[tuple], tuple]:
-        pending = [tuple(tree) for tree in self._trees[self._folded :]]
+    def _catching_up(self, first: int) -> Callable[[tuple], tuple]:
+        pending = [tuple(tree) for tree in self._trees[first:]]
 
         def catch_up(block: tuple) -> tuple:
-            bins, _, predictions = block
+            bins, *_, predictions = block
             for head, features, thresholds, leaves in pending:
                 predictions[head] += np.take(leaves, leaf_numbers(bins, features, thresholds))
             return block
@@ -119,17 +141,15 @@ class BinnedExamples:
         return catch_up
 
     def _tally(
-        self, trees: Mapping[str, Tree], targets: Targets, subsample: float, seeds: Sequence[int]
+        self, trees: Mapping[str, Tree], targets: Targets, subsample: float, salt: int
     ) -> Callable[[tuple], dict]:
         """Per head, a block's counts and summed targets by the tree's leaf, feature and bin."""
-        catch_up, bin_count = self._catching_up(), self._edges.shape[1]
+        catch_up, bin_count = self._catching_up(self._folded), self._edges.shape[1]
         splits = {head: (tree.features, tree.thresholds) for head, tree in trees.items()}
 
         def tally(block: tuple) -> dict:
-            bins, labels, predictions = catch_up(block)
-            drawn = slice(None)
-            if subsample < 1:
-                drawn = np.random.default_rng(seeds).random(len(labels)) < subsample
+            bins, labels, draws, predictions = catch_up(block)
+            drawn = mix(draws + salt) < subsample * 2**64 if subsample < 1 else slice(None)
             sums, bins = {}, bins[drawn]
             for head, values in targets(labels, predictions).items():
                 leaves = len(splits[head][0]) + 1

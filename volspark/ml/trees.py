@@ -3,16 +3,17 @@
 import logging
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, fields, replace
 from typing import NamedTuple, Self
 
 import numpy as np
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 
-from volspark.ml.ensemble import LOG_SIGMA, MU, TreeEnsemble, read_trees, scaled_tree
+from volspark.ml.ensemble import LOG_SIGMA, MU, TreeEnsemble, scaled_tree
 from volspark.ml.examples import Examples
-from volspark.ml.stagewise import BinnedExamples, Targets, bin_edges
-from volspark.runtime import concurrently
+from volspark.ml.node_tables import exported_trees
+from volspark.ml.stagewise import BinnedExamples, bin_edges
+from volspark.runtime import parallel_map
 from volspark.sources.bundles import Tree
 
 logger = logging.getLogger(__name__)
@@ -29,9 +30,10 @@ _BUNDLE_NAMES = {
     "feature_share": "colsample_bytree",
     "max_bins": "max_bin",
     "seed": "random_state",
+    "min_gain": "gamma",
 }
-# MLlib's resample of fewer rows may be empty, and such a tree would predict 0.
-_FEWEST_TO_RESAMPLE = 30
+# MLlib cannot continue a fit, so one that has not stalled is made again, this many times as long.
+_LENGTHENING = 4
 # An exact fit would drive a spread to 0, so no residual counts as smaller than this.
 _LEAST_SPREAD = 1e-12
 
@@ -47,18 +49,20 @@ class Forest:
     seed: int = SEED
 
     def fit(self, examples: Examples) -> TreeEnsemble:
-        """Fit on all of the examples."""
-        if not (count := examples.count_up_to(_FEWEST_TO_RESAMPLE)):
+        """Fit on all of the examples. A tree whose resample is empty has no vote."""
+        if examples.rows.isEmpty():
             return TreeEnsemble(examples.features, [])
         learner = RandomForestRegressor(
-            bootstrap=count == _FEWEST_TO_RESAMPLE,
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
             featureSubsetStrategy=str(min(self.max_features, len(examples.features))),
             minInstancesPerNode=self.min_leaf,
             seed=self.seed,
         )
-        trees = [scaled_tree(tree, 1 / self.n_trees) for tree in _grown_by(learner, examples)]
+        model = learner.fit(examples.vectors)
+        grown = exported_trees(examples.rows.sparkSession, model, [0.0] * self.n_trees)
+        voters = list(filter(None, grown)) or [_mean_tree(examples)]
+        trees = [scaled_tree(tree, 1 / len(voters)) for tree in voters]
         return TreeEnsemble(examples.features, trees)
 
 
@@ -86,69 +90,74 @@ class _Booster:
     def from_params(cls, params: Mapping) -> Self:
         """The settings that a bundle's parameters name; the others keep their defaults."""
         given = {name: value for name, value in params.items() if value is not None}
-        if unknown := sorted(given.keys() - _BUNDLE_NAMES.values()):
+        names = {field.name: _BUNDLE_NAMES[field.name] for field in fields(cls)}
+        if unknown := sorted(given.keys() - names.values()):
             logger.warning("ignoring parameters without an equivalent: %s", ", ".join(unknown))
-        return cls(**{own: given[name] for own, name in _BUNDLE_NAMES.items() if name in given})
+        return cls(**{own: given[name] for own, name in names.items() if name in given})
 
     @property
     def params(self) -> dict:
         """The settings as a bundle's parameters."""
-        return {name: getattr(self, own) for own, name in _BUNDLE_NAMES.items()}
-
-    def _grow(self, binned: BinnedExamples, targets: Targets) -> dict[str, Tree]:
-        sampling = (self.subsample, self.feature_share, self.seed)
-        return binned.grow(targets, self.max_depth, self.min_leaf, *sampling)
+        return {_BUNDLE_NAMES[own]: value for own, value in vars(self).items()}
 
 
 @dataclass(frozen=True)
 class Boosting(_Booster):
-    """Gradient boosting of the squared error."""
+    """Gradient boosting of the squared error by MLlib. The first tree is the unshrunk start.
+
+    No split is kept that lowered the summed squared error by less than ``min_gain``.
+    """
+
+    min_gain: float = 0.0
 
     def fit(self, examples: Examples) -> TreeEnsemble:
-        """Fit on all of the examples. The first tree is the starting point and is not shrunk."""
-        if not examples.count_up_to(1):
+        """Fit on all of the examples."""
+        if examples.rows.isEmpty():
             return TreeEnsemble(examples.features, [])
-        # MLlib's gradient is twice the residual, so half the rate gives the usual shrinkage.
+        return self._exported(self._boost(examples), examples, self.rounds)
+
+    def fit_until_stalled(
+        self, train: Examples, validation: Examples, patience: int = 10
+    ) -> tuple[TreeEnsemble, list[StageErrors]]:
+        """Add trees until ``patience`` in a row fail to lower the validation error.
+
+        Returns the model as it was at its best, which is what ``fit`` gives for that many rounds,
+        and the errors after every tree until the stop.
+        """
+        if train.rows.isEmpty() or validation.rows.isEmpty():
+            return TreeEnsemble(train.features, []), []
+        length = min(3 * patience, self.rounds)
+        while True:
+            model = replace(self, rounds=length)._boost(train)
+            history, best = _stage_errors(model, train, validation), 0
+            for at, errors in enumerate(history):
+                if errors.validation_rmse < history[best].validation_rmse:
+                    best = at
+                if at - best == patience or at + 1 == self.rounds:
+                    return self._exported(model, train, best + 1), history[: at + 1]
+            length = min(_LENGTHENING * length, self.rounds)
+
+    def _boost(self, examples: Examples) -> GBTRegressionModel:
         learner = GBTRegressor(
             maxIter=self.rounds,
+            # MLlib's gradient is twice the residual, so half the rate gives the usual shrinkage.
             stepSize=self.learning_rate / 2,
             subsamplingRate=self.subsample,
             featureSubsetStrategy=str(float(self.feature_share)),
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf,
+            # Its gain is per row of a node. This bound holds for all, and the export does the rest.
+            minInfoGain=self.min_gain and self.min_gain / examples.rows.count(),
             maxBins=self.max_bins,
             seed=self.seed,
         )
-        first, *later = _grown_by(learner, examples)
-        shrunk = [scaled_tree(tree, self.learning_rate / 2) for tree in later]
-        return TreeEnsemble(examples.features, [first, *shrunk])
+        return learner.fit(examples.vectors)
 
-    def fit_until_stalled(
-        self, train: Examples, validation: Examples, patience: int = 10
-    ) -> tuple[TreeEnsemble, list[StageErrors]]:
-        """Add trees until ``patience`` in a row fail to lower the validation error.
-
-        Returns the model as it was at its best, and the errors after every tree that was added.
-        """
-        count, mean = train.rows.selectExpr("count(*)", "avg(label)").first()
-        if not (count and validation.count_up_to(1)):
-            return TreeEnsemble(train.features, []), []
-        edges, start = bin_edges(train, count, self.max_bins), {MU: mean}
-        history, best = [], 0
-        with (
-            BinnedExamples(train, edges, start) as fitting,
-            BinnedExamples(validation, edges, start) as checking,
-        ):
-            grown = self._grow(fitting, _residuals)
-            while len(history) < self.rounds and len(history) - best <= patience:
-                fitting.add(scaled_tree(grown[MU], self.learning_rate))
-                checking.add(scaled_tree(grown[MU], self.learning_rate))
-                grown, *errors = concurrently(
-                    lambda: self._grow(fitting, _residuals), fitting.rmse, checking.rmse
-                )
-                history.append(StageErrors(*errors))
-                best = min(range(len(history)), key=lambda at: history[at].validation_rmse)
-        return TreeEnsemble(train.features, fitting.trees[: best + 1]), history
+    def _exported(self, model: GBTRegressionModel, examples: Examples, kept: int) -> TreeEnsemble:
+        least_gains = [self.min_gain] + [4 * self.min_gain] * (model.getNumTrees - 1)
+        first, *later = exported_trees(examples.rows.sparkSession, model, least_gains)[:kept]
+        shrunk = [scaled_tree(tree, self.learning_rate / 2) for tree in later if tree]
+        return TreeEnsemble(examples.features, [first or _mean_tree(examples), *shrunk])
 
 
 @dataclass(frozen=True)
@@ -182,9 +191,10 @@ class NormalBoosting(_Booster):
         if not count:
             return TreeEnsemble(examples.features, [])
         start = {MU: mean, LOG_SIGMA: math.log(max(std, _LEAST_SPREAD))}
-        with BinnedExamples(examples, bin_edges(examples, count, self.max_bins), start) as fitting:
+        sampling = (self.subsample, self.feature_share, self.seed)
+        with BinnedExamples(examples, bin_edges(examples, self.max_bins), start) as fitting:
             for _ in range(self.rounds):
-                grown = self._grow(fitting, _normal_gradients)
+                grown = fitting.grow(_normal_gradients, self.max_depth, self.min_leaf, *sampling)
                 shift, ratios = grown[MU], grown[LOG_SIGMA]
                 steps = [math.log(ratio) / 2 if ratio > 0 else 0.0 for ratio in ratios.leaves]
                 trees = (shift, ratios._replace(leaves=steps))
@@ -192,13 +202,13 @@ class NormalBoosting(_Booster):
         return TreeEnsemble(examples.features, fitting.trees)
 
 
-def _grown_by(learner: GBTRegressor | RandomForestRegressor, examples: Examples) -> list[Tree]:
-    # `fit` would also wrap each tree in a Python object, at over a second per hundred trees.
-    return read_trees(learner._fit_java(examples.vectors).toDebugString(), learner.getMaxDepth())
+def _mean_tree(examples: Examples) -> Tree:
+    return Tree(MU, [], [], list(examples.rows.selectExpr("avg(label)").first()))
 
 
-def _residuals(labels: np.ndarray, predictions: dict) -> dict:
-    return {MU: labels - predictions[MU]}
+def _stage_errors(model: GBTRegressionModel, *parts: Examples) -> list[StageErrors]:
+    squares = parallel_map(lambda part: model.evaluateEachIteration(part.vectors, "squared"), parts)
+    return [StageErrors(*map(math.sqrt, pair)) for pair in zip(*squares)]
 
 
 def _normal_gradients(labels: np.ndarray, predictions: dict) -> dict:
