@@ -1,5 +1,6 @@
 """The training, selection and search jobs, by their accuracy on held-out rows."""
 
+import inspect
 import json
 from dataclasses import replace
 
@@ -12,12 +13,13 @@ from volspark.columns import ASSET_DAY
 from volspark.ml import search, search_spaces
 from volspark.ml.ensemble import TreeEnsemble
 from volspark.ml.examples import Scores, score
+from volspark.ml.linear import LeastSquares
 from volspark.ml.saving import load_model
 from volspark.ml.search import Range
 from volspark.ml.trees import Boosting, Forest, NormalBoosting
 from volspark.operators import trials
 from volspark.operators.splits import in_splits, next_day_pairs, time_folds
-from volspark.plans import linear, models, selection, tuning
+from volspark.plans import linear, models, quick, selection, tuning
 from volspark.plans.inputs import feature_splits
 from volspark.sources import bundles
 
@@ -47,7 +49,7 @@ def test_random_forest(spark, data_dir, splits):
 
 
 def test_the_point_model_is_tested_and_published(spark, splits, tmp_path):
-    found = models.boosted_trees_nowcast(spark, MEDIUM, str(tmp_path)).toPandas()
+    found = quick.boosted_trees_nowcast(spark, MEDIUM, str(tmp_path)).toPandas()
     assert share_of_baseline(found, splits["test"], splits["train"]) < 0.5
     tested = in_splits(feature_splits(spark, MEDIUM).unscaled, "test")
     reloaded = published_model(spark, tmp_path, "nowcast_point").predict(tested)
@@ -56,12 +58,12 @@ def test_the_point_model_is_tested_and_published(spark, splits, tmp_path):
 
 def test_binned_boosting_forecasts_the_next_day(spark):
     pairs = dict(tuple(stated_frame("forecast_pairs").groupby("split_name")))
-    found = models.binned_boosting_forecast(spark, MEDIUM).toPandas()
+    found = quick.binned_boosting_forecast(spark, MEDIUM).toPandas()
     assert share_of_baseline(found, pairs["validation"], pairs["train"], "next_volatility") < 0.75
 
 
 def test_intervals_cover_held_out_labels(spark, splits, tmp_path):
-    found = models.normal_boosting_intervals(spark, MEDIUM, str(tmp_path)).toPandas()
+    found = quick.normal_boosting_intervals(spark, MEDIUM, str(tmp_path)).toPandas()
     assert share_of_baseline(found, splits["validation"], splits["train"], mu="mu") < 0.5
     assert 0 < found.sigma.min() < found.sigma.mean() < splits["train"].volatility.std()
     assert found.volatility.between(found.low_95, found.high_95).mean() > 0.85
@@ -97,7 +99,7 @@ def test_every_kernel_beats_the_mean(spark, data_dir, splits):
 
 
 def test_feature_sets_are_compared_on_the_same_rows(spark, tmp_path):
-    found = models.embedding_model_comparison(spark, MEDIUM, str(tmp_path)).toPandas()
+    found = quick.embedding_model_comparison(spark, MEDIUM, str(tmp_path)).toPandas()
     sets = found.groupby("feature_set")
     widths = {"base": 10, "context": 16, "supervised": 19, "both": 25}
     assert sets.n_features.first().to_dict() == widths
@@ -116,7 +118,7 @@ def champion_of(board: pd.DataFrame) -> pd.Series:
 
 
 def test_nowcast_selection(spark, tmp_path):
-    board = selection.nowcast_model_selection(spark, MEDIUM, str(tmp_path))
+    board = selection.nowcast_model_selection(spark, MEDIUM, str(tmp_path), quick.FAMILIES, {})
     board = board.toPandas().set_index("model_name")
     baseline = linear.mean_baseline(spark, MEDIUM).toPandas().set_index("split_name").rmse
     champion = champion_of(board)
@@ -137,7 +139,7 @@ def test_nowcast_selection(spark, tmp_path):
 
 
 def test_forecast_selection(spark):
-    board = selection.forecast_model_selection(spark, SMALL).toPandas().set_index("model_name")
+    board = quick.forecast_model_selection(spark, SMALL).toPandas().set_index("model_name")
     labels = stated_frame("forecast_pairs", SMALL).groupby("split_name").next_volatility
     surprises = labels.get_group("validation") - labels.mean()["train"]
     assert board.rmse["mean"] == pytest.approx(rmse(surprises))
@@ -160,10 +162,10 @@ def test_unshifted_labels_fail_the_alignment_check(spark):
 
 
 def test_the_forest_search_can_be_reloaded(spark, splits, tmp_path):
-    found = tuning.forest_grid_search(spark, MEDIUM, str(tmp_path)).toPandas()
+    found = quick.forest_grid_search(spark, MEDIUM, str(tmp_path)).toPandas()
     folds = stated_frame("expanding_folds").query("fold_role == 'score'").groupby("fold_no").size()
     assert len(found) == 16 and list(found.n_scored) == list(folds[found.fold_no])
-    means = found.groupby(["max_features", "min_leaf"]).rmse.transform("mean")
+    means = found.groupby(["max_depth", "max_features"]).rmse.transform("mean")
     np.testing.assert_allclose(found.mean_rmse, means)
     best = found[found.is_best]
     assert list(best.mean_rmse) == [found.mean_rmse.min()] * 4
@@ -174,7 +176,7 @@ def test_the_forest_search_can_be_reloaded(spark, splits, tmp_path):
 
 
 def test_the_random_search_saves_its_best_trial(spark, splits, tmp_path):
-    found = tuning.random_search(spark, MEDIUM, str(tmp_path), base=Boosting(2)).toPandas()
+    found = tuning.random_search(spark, MEDIUM, str(tmp_path), 4, Boosting(2)).toPandas()
     drawn = found[list(tuning.BOOSTING_CHOICES)].to_dict("records")
     assert drawn == search.random_draws(tuning.BOOSTING_CHOICES, 4, seed=42)
     np.testing.assert_allclose(found.mean_rmse, np.stack(found.fold_rmse).sum(axis=1) / 3)
@@ -186,7 +188,11 @@ def test_the_random_search_saves_its_best_trial(spark, splits, tmp_path):
 
 
 def test_the_refinement_starts_from_the_incumbent(spark, tmp_path):
-    found = tuning.refine_search(spark, SMALL, str(tmp_path), base=Boosting(2)).toPandas()
+    found = quick.refine_search(spark, MEDIUM, str(tmp_path)).toPandas()
+    folds = stated_frame("expanding_folds").merge(stated_frame("feature_table")).groupby("fold_no")
+    roles = [dict(tuple(fold.groupby("fold_role").volatility)) for _, fold in folds]
+    baseline = np.mean([rmse(fold["score"] - fold["fit"].mean()) for fold in roles])
+    assert found.mean_rmse.min() <= 0.85 * baseline
     assert found.iloc[0][list(tuning.INCUMBENT)].to_dict() == tuning.INCUMBENT
     for name, span in tuning.NEIGHBOURHOOD.items():
         assert found[name].between(span.low, span.high).all()
@@ -194,20 +200,69 @@ def test_the_refinement_starts_from_the_incumbent(spark, tmp_path):
     assert spark.read.json(f"{tmp_path}/refinement.json").first().differs != found.is_best[0]
 
 
-def test_family_searches_are_logged_in_the_form_that_the_reports_read(spark):
-    stages = {"light": {"max_depth": (1,)}, "deep": {"max_depth": (2, 3)}}
-    plan = {"stumps": tuning.FamilyGrids(Boosting(rounds=2), stages)}
-    log = tuning.family_grid_search(spark, SMALL, families=plan)
-    depths = [json.loads(row.params)["max_depth"] for row in log.orderBy("trial_id").collect()]
-    assert depths == ["1", "2", "3"]
-    assert trials.compare_stages(trials.stage_winners(log)).first().gain > 0
+def test_each_family_is_searched_deeply_around_its_light_winner(spark):
+    log = quick.family_grid_search(spark, SMALL)
+    scored = trials.with_trial_scores(log).select("stage", "params", "mean_rmse").toPandas()
+    scored["params"] = scored.params.map(json.loads)
+    studies = scored.groupby(scored.params.str["family"])
+    assert set(studies.groups) == set(search_spaces.FAMILY_SEARCHES)
+    for family, study in studies:
+        light, deep = (study[study.stage == stage] for stage in ("light", "deep"))
+        assert min(light.mean_rmse.nunique(), deep.mean_rmse.nunique()) >= 3
+        winner = light.params[light.mean_rmse.idxmin()]
+        changed = {name for params in deep.params for name, _ in params.items() - winner.items()}
+        assert changed == set(quick.FAMILY_SEARCHES[family].deep)
+    gains = [row.gain for row in trials.compare_stages(trials.stage_winners(log)).collect()]
+    assert len(gains) == 4 and min(gains) >= 0 and max(gains) > 0
+
+
+def test_a_search_for_the_next_day_is_harder(spark):
+    plan = {"lines": tuning.FamilySearch(LeastSquares(), {"ridge": (0.0,)}, {})}
+    same_day, next_day = (
+        trials.with_trial_scores(tuning.family_grid_search(spark, MEDIUM, plan, later)).first()
+        for later in (False, True)
+    )
+    assert 1.1 * same_day.mean_rmse < next_day.mean_rmse
+
+
+def test_both_finalists_go_through_three_stages_and_are_tested_once(spark, tmp_path):
+    found = quick.forecast_model_refinement(spark, MEDIUM, str(tmp_path)).toPandas()
+    labels = stated_frame("forecast_pairs").groupby("split_name").next_volatility
+    baseline = rmse(labels.get_group("test") - labels.mean()["train"])
+    folder = f"{tmp_path}/forecast_refinement"
+    for name, space in search_spaces.FORECAST_SPACES.items():
+        own = found[found.model_name == name].set_index("trial_no").sort_index()
+        assert list(own.stage) == ["light"] * 3 + ["guided"] * 3 + ["deep"] * 3
+        assert own.mean_rmse[3] == own.mean_rmse[:3].min()
+        for setting in space.keys() & set(own.columns):
+            assert own[setting][4:6].between(*space[setting][:2]).all()
+        assert own.min_gain[4:6].nunique() == 1 + ("min_gain" in space)
+        assert list(own.index[own.is_best]) == [own.mean_rmse.idxmin()]
+        assert list(own.test_rmse.notna()) == list(own.is_best)
+        residuals = pd.read_parquet(f"{folder}/{name}/test_residuals.parquet").residual
+        assert own.test_rmse.min() == pytest.approx(rmse(residuals))
+        assert own.test_rmse.min() < 0.85 * baseline
+    assert spark.read.json(f"{folder}/stage_comparison.json").where("gain >= 0").count() == 2
+
+
+def test_the_jobs_default_to_full_runs():
+    def default(job, name: str):
+        return inspect.signature(job).parameters[name].default
+
+    assert default(models.boosted_trees_nowcast, "boosting") == Boosting(220, 0.1, 4)
+    assert default(models.binned_boosting_forecast, "boosting").rounds == 100
+    assert default(models.normal_boosting_intervals, "boosting") == NormalBoosting(500, 0.01, 3, 50)
+    assert len(search.grid(default(tuning.forest_grid_search, "grid"))) == 36
+    assert default(tuning.random_search, "trials") == 30
+    assert default(tuning.refine_search, "trials") == 40
+    assert len(default(selection.nowcast_model_selection, "grids")) == 5
 
 
 def test_the_full_grids_name_only_settings_that_their_estimators_have():
-    forests = search.grid(search_spaces.FULL_FOREST_GRID)
+    forests = search.grid(search_spaces.FOREST_GRID)
     assert len({Forest(**params) for params in forests}) == 3 * 3 * 2 * 2
-    for base, stages in search_spaces.FULL_FAMILY_GRIDS.values():
-        for candidates in map(search.grid, stages.values()):
+    for base, light, deep in search_spaces.FAMILY_SEARCHES.values():
+        for candidates in map(search.grid, (light, search.around(vars(base), deep))):
             assert len({replace(base, **params) for params in candidates}) == len(candidates)
 
 

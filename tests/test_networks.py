@@ -1,7 +1,5 @@
 """Gradients against finite differences, and the training jobs by held-out accuracy."""
 
-from dataclasses import replace
-
 import numpy as np
 import pytest
 
@@ -14,7 +12,8 @@ from volspark.ml.neural.training import Training, WindowSet
 from volspark.ml.saving import load_model
 from volspark.operators.sequences import Segments
 from volspark.operators.splits import Fold, during
-from volspark.plans import networks
+from volspark.plans import components, networks, quick
+from volspark.runtime import parallel_map
 
 SMALL_NETWORKS = [
     Recurrent(units=4),
@@ -42,14 +41,27 @@ def test_gradients_match_finite_differences(network):
         assert np.vdot(gradients[name], nudge) == pytest.approx(slope, rel=1e-5, abs=1e-12), name
 
 
-def test_averaging_over_tasks_and_shards_learns_to_remember(spark):
-    series = spark.range(12_000).selectExpr(
+def echoes(spark, count: int) -> Segments:
+    series = spark.range(count).selectExpr(
         "id div 300 AS asset_id",
         "DATE'2024-01-01' + int(id % 300) AS trade_date",
         "sin(id * id) AS x",
         "sin((id - 3) * (id - 3)) AS y",
     )
-    segments = Segments.cut(series, ASSET, ["x"], ["y"], steps=5).stored()
+    return Segments.cut(series, ASSET, ["x"], ["y"], steps=5).stored()
+
+
+@pytest.mark.parametrize("count", [300, 150_000])
+def test_the_size_of_the_table_does_not_decide_the_epochs(spark, capsys, count):
+    windows = WindowSet.of(echoes(spark, count), "y", between_averages=10_000)
+    fold = Fold(0, [day(0), day(299)], [])
+    assert len(Training(3, batch_size=4096).fit(Recurrent(2), windows, fold).history) == 3
+    windows.segments.frame.where("shard = 0").explain("formatted")
+    assert "PartitionFilters: [isnotnull(shard" in capsys.readouterr().out
+
+
+def test_averaging_over_tasks_and_shards_learns_to_remember(spark):
+    segments = echoes(spark, 12_000)
     windows = WindowSet.of(segments, "y", between_averages=1000)
     fold = Fold(0, [day(0), day(249)], [day(250), day(299)])
     model = Training(4, batch_size=16, learning_rate=0.02).fit(Recurrent(12), windows, fold)
@@ -59,7 +71,7 @@ def test_averaging_over_tasks_and_shards_learns_to_remember(spark):
 
 
 def test_the_recurrent_model_beats_the_mean_and_is_saved(spark, splits, tmp_path):
-    found = networks.recurrent_sequence_model(spark, MEDIUM, str(tmp_path))
+    found = quick.recurrent_sequence_model(spark, MEDIUM, str(tmp_path))
     found = found.orderBy(*ASSET_DAY).toPandas()
     held_out = stated_frame("sequence_windows").query("split_name == 'validation'")
     assert found[list(ASSET_DAY)].values.tolist() == held_out[list(ASSET_DAY)].values.tolist()
@@ -73,27 +85,43 @@ def test_the_recurrent_model_beats_the_mean_and_is_saved(spark, splits, tmp_path
     assert saved.history[-1].train_loss < saved.history[0].train_loss
 
 
-def test_the_attention_model_predicts_and_embeds_every_sequence(spark):
-    found = networks.attention_sequence_model(spark, MEDIUM).toArrow().to_pandas()
+@pytest.fixture(scope="module")
+def encoded(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("encoders"))
+    jobs = {"attention": quick.attention_sequence_model, "masked": quick.masked_encoder_embeddings}
+    rows = parallel_map(lambda job: job(spark, MEDIUM, folder).toArrow().to_pandas(), jobs.values())
+    return dict(zip(jobs, rows), folder=folder)
+
+
+def test_the_encoders_feed_the_embedding_features(spark, encoded):
+    found = components.embedding_features(spark, MEDIUM, encoded["folder"]).toArrow().to_pandas()
+    assert np.stack(found.context_scores).shape == (len(encoded["masked"]), 6)
+    assert np.stack(found.supervised_scores).shape == (len(encoded["masked"]), 9)
+
+
+def test_the_attention_model_predicts_and_embeds_every_sequence(spark, encoded):
+    found = encoded["attention"]
     assert np.stack(found.embedding).shape == (len(stated_frame("sequence_windows")), 64)
     unseen = found[found.split_name == "test"]
     assert rmse(unseen.volatility - unseen.prediction) < 0.8 * unseen.volatility.std()
 
 
-def test_the_masked_encoder_learns_to_restore_cells(spark, splits, tmp_path):
-    found = networks.masked_encoder_embeddings(spark, MEDIUM, str(tmp_path)).toArrow().to_pandas()
+def test_the_masked_encoder_learns_to_restore_cells(spark, splits, encoded):
+    found = encoded["masked"]
     embeddings, steps = np.stack(found.embedding), stated_frame("sequence_steps")
     assert embeddings.shape == ((steps.row_no >= 90).sum(), 32)
     assert np.isfinite(embeddings).all() and embeddings.std(axis=0).min() > 0
-    saved, _ = load_model(spark, f"{tmp_path}/masked_encoder/model.json")
+    saved, _ = load_model(spark, f"{encoded['folder']}/masked_encoder/model.json")
     guessing_the_mean = np.stack(steps.step[steps.split_name == "train"]).var(axis=0).mean()
     assert saved.history[-1].train_loss < 0.6 * guessing_the_mean
 
 
 def test_the_study_runs_every_stage_for_both_tasks(spark, tmp_path):
-    study = replace(networks.SMALL_STUDY, runs=1, random_trials=1)
-    found = networks.sequence_model_study(spark, SMALL, str(tmp_path), study).toPandas()
-    stages = ["plain", "regularised", "stacked", "random", "guided", "noise"]
+    found = quick.sequence_model_study(spark, SMALL, str(tmp_path)).toPandas()
+    stages = ["plain", "regularised", "stacked", *["random"] * 2, *["guided"] * 2, *["noise"] * 3]
+    runs = np.stack(found.run_rmse)
+    assert runs.shape == (20, 2) and (runs[:, 0] != runs[:, 1]).all()
+    np.testing.assert_allclose([found.mean_rmse, found.run_std], [runs.mean(1), runs.std(1)])
     assert set(found.task) == {"nowcast", "forecast"}
     for task, trials in found.groupby("task"):
         assert list(trials.stage) == stages
@@ -101,3 +129,23 @@ def test_the_study_runs_every_stage_for_both_tasks(spark, tmp_path):
         assert list(trials.validation_rmse.notna()) == list(trials.is_best)
         saved, _ = load_model(spark, f"{tmp_path}/sequence_study/{task}/model.json")
         assert isinstance(saved.network, Recurrent)
+
+
+def test_learned_embeddings_are_compared_on_the_same_rows_of_both_tasks(spark, splits, tmp_path):
+    brief = Training(epochs=1, batch_size=128)
+    found = networks.learned_embedding_study(
+        spark, MEDIUM, str(tmp_path), brief, brief, quick.SEARCHED_BOOSTING
+    )
+    held_out = splits["validation"]
+    labels = {"nowcast": held_out.target, "forecast": held_out.groupby("asset_id").target.shift(-1)}
+    widths = {"base": 0, "context": 6, "supervised": 9, "both": 15}
+    groups = found.orderBy(*ASSET_DAY).toArrow().to_pandas().groupby(["task", "feature_set"])
+    assert len(groups) == 8
+    for (task, feature_set), rows in groups:
+        expected = labels[task][held_out.groupby("asset_id").cumcount() >= 90].dropna()
+        np.testing.assert_allclose(rows.target, expected)
+        assert np.stack(rows.scores).shape[1] == widths[feature_set]
+        assert rmse(rows.target - rows.prediction) < 0.85 * expected.std()
+    stored = spark.read.parquet(f"{tmp_path}/embedding_study/forecast/window_embeddings.parquet")
+    sizes = stored.selectExpr("encoder", "size(embedding)").distinct()
+    assert dict(sizes.collect()) == {"context": 32, "supervised": 64}

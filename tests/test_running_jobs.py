@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.awkward_tables import panel_rows, write_tables
-from tests.support import SMALL, assert_same_table, day, stated
+from tests.support import SMALL, assert_same_table, stated
 from volspark import cli, runtime
 from volspark.plans import evaluation, exploration, feeds, panel, ticks
 from volspark.plans.inputs import FEATURE_TABLE_SETTING, feature_rows, market_feeds
@@ -53,7 +53,7 @@ def test_every_job_runs_on_empty_tables(empty_runs, name):
 def test_a_history_of_nine_days_has_one_train_row_and_no_validation(spark, tmp_path, name, size):
     random = np.random.default_rng(0)
     folder = write_tables(tmp_path, panel_history=panel_rows(1, 5 + random.random(9), random))
-    assert len(JOBS[name](spark, folder).collect()) == size
+    assert len((JOBS | cli.quick_jobs())[name](spark, folder).collect()) == size
 
 
 def test_the_command_line_passes_options_and_stores_the_result(spark, tmp_path, monkeypatch):
@@ -131,10 +131,14 @@ def test_core_plans_stay_in_the_jvm_and_shuffle_little(spark, capsys, job, shuff
     assert not [word for word in ("SinglePartition", "Python", "Arrow") if word in plan]
 
 
-def test_a_range_of_days_reaches_the_scan_of_the_ticks(spark, capsys):
-    market_feeds(spark, SMALL, (day(0), day(9))).bars.explain("formatted")
-    pushed = "GreaterThanOrEqual(ts,2024-01-01T00:00), LessThan(ts,2024-01-11T00:00)"
-    assert pushed in capsys.readouterr().out
+def test_requests_cut_the_ticks_before_they_are_shuffled(spark, capsys):
+    schema = "request_id bigint, asset_id bigint, date_text string"
+    requests = runtime.small_table(spark, [(0, 1, "2024-03-31")], schema)
+    market_feeds(spark, SMALL, requests).bars.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(ts,2024-01-01T00:00), LessThan(ts,2024-04-01T00:00)" in plan
+    above, below = plan.split("\n\n")[0].split("BroadcastHashJoin LeftSemi")
+    assert above.count(" Exchange ") == 2 and " Exchange " not in below
 
 
 def test_merging_copies_does_not_widen_a_scan(spark, capsys):

@@ -8,9 +8,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
 from datetime import date
 from importlib import import_module
+from types import ModuleType
 from typing import Any
 
 from volspark import plans
+from volspark.plans import quick
 from volspark.runtime import build_session
 
 # How the options of a job are read from text, by their annotated type.
@@ -22,16 +24,24 @@ _READERS = {
     str | None: str,
     date: date.fromisoformat,
 }
-_NOT_JOBS = ("inputs", "sql")
+_NOT_JOBS = ("inputs", "quick", "sql")
 
 
 def jobs() -> dict[str, Callable]:
     """Every job by name: the public functions in ``plans`` of a session and a data folder."""
     names = [found.name for found in pkgutil.iter_modules(plans.__path__)]
     modules = [import_module(f"{plans.__name__}.{name}") for name in names if name not in _NOT_JOBS]
+    return {name: job for module in modules for name, job in _jobs_in(module).items()}
+
+
+def quick_jobs() -> dict[str, Callable]:
+    """The short run of each training job that has one, by that job's name."""
+    return _jobs_in(quick)
+
+
+def _jobs_in(module: ModuleType) -> dict[str, Callable]:
     return {
         name: job
-        for module in modules
         for name, job in inspect.getmembers(module, inspect.isfunction)
         if job.__module__ == module.__name__
         and not name.startswith("_")
@@ -43,7 +53,8 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each plain setting of it and of its estimators."""
     parser = argparse.ArgumentParser(prog="volspark", description="Volatility analytics on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    short_runs = {f"quick_{name}": job for name, job in quick_jobs().items()}
+    for name, job in (jobs() | short_runs).items():
         purpose = inspect.getdoc(job).replace("``", "")
         summary = purpose.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=purpose)

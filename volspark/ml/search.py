@@ -4,6 +4,7 @@ MLlib's ``CrossValidator`` fits on every fold but the scored one, including late
 cannot be used on time series. Here each fit is a distributed job, and several run side by side.
 """
 
+import json
 import math
 import random
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -12,9 +13,14 @@ from itertools import product
 from statistics import fmean
 from typing import Any, NamedTuple
 
+from pyspark.sql import DataFrame, SparkSession
+
 from volspark.ml.examples import Estimator, Examples, Scores, score
+from volspark.ml.families import fit_unscaled
+from volspark.operators.scaling import Scaler
 from volspark.operators.splits import Fold, during
-from volspark.runtime import parallel_map
+from volspark.runtime import parallel_map, small_table
+from volspark.sources.tables import TUNING_TRIALS
 
 # The values to try for each parameter.
 Choices = Mapping[str, Sequence]
@@ -24,6 +30,8 @@ FoldFit = Callable[[dict, Fold], tuple[Any, Scores]]
 _TRIALS_AT_ONCE = 4
 _GOOD_SHARE = 0.25
 _PROPOSALS = 24
+# The spacing of a deep grid, as a share of each range.
+_DEEP_STEP = 1 / 8
 
 
 @dataclass(frozen=True)
@@ -59,8 +67,8 @@ class Range(NamedTuple):
     logarithmic: bool = False
 
     def position(self, value: float) -> float:
-        """Where ``value`` lies, from 0 to 1."""
-        warp = math.log if self.logarithmic else float
+        """Where ``value`` lies, from 0 to 1; one outside the range counts as its nearer end."""
+        value, warp = min(max(value, self.low), self.high), math.log if self.logarithmic else float
         return (warp(value) - warp(self.low)) / (warp(self.high) - warp(self.low))
 
     def value(self, position: float) -> float:
@@ -79,20 +87,68 @@ def best_trial(trials: Sequence[Trial]) -> Trial | None:
     return min(trials, key=lambda trial: trial.mean_rmse, default=None)
 
 
-def fold_fit(base: Estimator, examples: Examples) -> FoldFit:
-    """Fit ``base`` with changed settings on a fold of ``examples``, and score it there."""
+def fold_fit(base: Estimator, examples: Examples, scaler: Scaler | None = None) -> FoldFit:
+    """Fit ``base`` with changed settings on a fold of unscaled ``examples``, and score it there."""
 
     def fit(params: dict, fold: Fold) -> tuple[Any, Scores]:
-        model = replace(base, **params).fit(examples.where(during(fold.fit_days)))
+        model = fit_unscaled(replace(base, **params), examples.where(during(fold.fit_days)), scaler)
         return model, score(model.predict(examples.where(during(fold.score_days)).columns), "label")
 
     return fit
 
 
-def tune(base: Estimator, choices: Choices, examples: Examples, folds: Sequence[Fold]) -> Estimator:
-    """``base`` with the combination of ``choices`` that does best over the folds."""
-    best = best_trial(list(run_trials(fold_fit(base, examples), grid(choices), folds)))
-    return replace(base, **best.params) if best else base
+class Study:
+    """A search in named stages, each of which may build on the trials before it."""
+
+    def __init__(self, fit: FoldFit, folds: Sequence[Fold]):
+        self._fit, self._folds = fit, folds
+        self.trials: list[tuple[str, Trial]] = []
+
+    def best(self, *stages: str) -> Trial | None:
+        """The best trial of the named stages, or of all."""
+        return best_trial(self._of(stages))
+
+    def run(self, stage: str, candidates: Sequence[dict]) -> None:
+        """Add a trial per candidate. Settings that were tried before keep their scores."""
+        known = self._of(())
+        new = [params for params in candidates if all(params != old.params for old in known)]
+        known += run_trials(self._fit, new, self._folds)
+        for params in candidates if self._folds else ():
+            self.trials.append((stage, next(trial for trial in known if trial.params == params)))
+
+    def guide(self, space: Mapping[str, Range], count: int, seed: int = 42) -> None:
+        """Add ``count`` trials of the stage 'guided', each chosen from all earlier scores."""
+        guided = guided_trials(self._fit, space, self._of(()), self._folds, count, seed)
+        self.trials += [("guided", trial) for trial in guided]
+
+    def deepen(self, space: Mapping[str, Range]) -> None:
+        """Add the stage 'deep', a grid around the best settings so far."""
+        if best := self.best():
+            self.run("deep", [best.params | near for near in grid(around(best.params, space))])
+
+    def _of(self, stages: Sequence[str]) -> list[Trial]:
+        return [trial for stage, trial in self.trials if not stages or stage in stages]
+
+
+def trial_log(spark: SparkSession, studies: Mapping[str, Study]) -> DataFrame:
+    """The named studies in the form of ``tuning_trials``, numbered in their order."""
+    rows = []
+    for study_id, (family, study) in enumerate(studies.items()):
+        for stage, trial in study.trials:
+            texts = {"family": family} | {name: str(value) for name, value in trial.params.items()}
+            scores = [(0, number, *fold.metrics) for number, fold in enumerate(trial.scores)]
+            rows.append((len(rows), study_id, stage, json.dumps(texts), scores))
+    return small_table(spark, rows, TUNING_TRIALS.schema).coalesce(1)
+
+
+def around(params: Mapping, space: Mapping[str, Range]) -> Choices:
+    """For each parameter of ``space``, its value and the two nearest steps inside its range."""
+    choices = {}
+    for name, span in space.items():
+        places = [span.position(params[name]) + steps * _DEEP_STEP for steps in (-1, 1, -2, 2)]
+        near = [span.value(place) for place in places if 0 <= place <= 1]
+        choices[name] = list(dict.fromkeys([params[name], *near]))[:3]
+    return choices
 
 
 def grid(choices: Choices) -> list[dict]:

@@ -4,7 +4,7 @@ Features are derived once per bar and each different question is answered once.
 answers go back to the requests, of which one asset or question may hold any share.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,10 +13,11 @@ from volspark.columns import ASSET, ASSET_DAY, DAY, FEATURES
 from volspark.functions import normal
 from volspark.functions.dates import iso_date
 from volspark.functions.expressions import over
-from volspark.ml.ensemble import TreeEnsemble, with_distributions
+from volspark.ml.ensemble import with_distributions
+from volspark.ml.families import served_model
 from volspark.ml.regimes import Regimes
 from volspark.operators.features import MOMENTUM_ROWS, ROLLING_ROWS, with_bar_features
-from volspark.operators.joins import asof_join, asof_join_shared, lookup_join
+from volspark.operators.joins import asof_join, asof_join_shared, broadcast_if_small, lookup_join
 from volspark.operators.panel import MarketFeeds
 from volspark.sources.bundles import (
     FORECAST,
@@ -55,6 +56,20 @@ def needed_days(requests: DataFrame) -> tuple[date, date]:
     return first, last or first
 
 
+def needed_months(requests: DataFrame) -> DataFrame:
+    """Each asset and ``month`` of market data that some request depends on."""
+    months = f"sequence(trunc({DAY} - {LOOKBACK_DAYS}, 'month'), {DAY}, INTERVAL 1 MONTH)"
+    questions = _with_dates(requests).dropna(subset=list(ASSET_DAY))
+    needed = questions.selectExpr(*ASSET, f"explode({months}) AS month").distinct()
+    return broadcast_if_small(needed)
+
+
+def in_months(rows: DataFrame, months: DataFrame, moment: str = DAY) -> DataFrame:
+    """The rows whose asset and ``moment`` lie in the ``needed_months``."""
+    dated = rows.selectExpr("*", f"trunc(date({moment}), 'month') AS month")
+    return dated.join(months, months.columns, "left_semi").select(*rows.columns)
+
+
 def request_inputs(requests: DataFrame, feeds: MarketFeeds, regimes: Regimes) -> DataFrame:
     """Per request, its ``outcome`` and, if that is 'ok', the inputs of the models."""
     dated = _with_dates(requests)
@@ -68,9 +83,7 @@ def answer_requests(
     """A nowcast and a forecast row per request, or one row that says why there are none."""
     dated = _with_dates(requests)
     inputs = _question_inputs(dated, feeds, Regimes.from_bundle(bundles[REGIMES]))
-    models = {name: TreeEnsemble.from_bundle(bundles[name]) for name in PREDICTORS}
-    scored = with_distributions(inputs, models)
-    answers = scored.selectExpr(
+    answers = with_predictors(inputs, bundles).selectExpr(
         *ASSET_DAY,
         "bar_date",
         *_rounded_figures("now", point=NOWCAST_POINT, interval=NOWCAST_INTERVAL),
@@ -89,6 +102,23 @@ def answer_requests(
     )
 
 
+def with_predictors(rows: DataFrame, bundles: Mapping[str, Bundle]) -> DataFrame:
+    """Add each served predictor's struct of ``mu`` and ``sigma`` under its name."""
+    return with_distributions(rows, {name: served_model(bundles[name]) for name in PREDICTORS})
+
+
+def served_scores(rows: DataFrame, bundles: Mapping[str, Bundle], kept: Sequence[str]) -> DataFrame:
+    """The ``kept`` columns, the nowcast's point, mean and spread, and the forecast's."""
+    return with_predictors(rows, bundles).selectExpr(
+        *kept,
+        f"{NOWCAST_POINT}.mu AS point",
+        f"{NOWCAST_INTERVAL}.mu",
+        f"{NOWCAST_INTERVAL}.sigma",
+        f"{FORECAST}.mu AS next_mu",
+        f"{FORECAST}.sigma AS next_sigma",
+    )
+
+
 def _rounded_figures(prefix: str, point: str, interval: str) -> list[str]:
     """A point and a 95% interval. From two different models, the point may lie outside."""
     low, high = normal.interval(f"{interval}.mu", f"{interval}.sigma")
@@ -115,8 +145,7 @@ def _question_inputs(dated: DataFrame, feeds: MarketFeeds, regimes: Regimes) ->
     """
     questions = dated.select(*ASSET_DAY).dropna().distinct()
     in_time = over(ASSET, [DAY])
-    asked_for = feeds.bars.join(dated.select(*ASSET).distinct(), list(ASSET), "left_semi")
-    bars = with_bar_features(asked_for).selectExpr(
+    bars = with_bar_features(feeds.bars).selectExpr(
         *ASSET_DAY,
         *_REACH,
         *(f"lag({DAY}, {rows}) {in_time} AS day_{rows}" for rows in sorted(set(_REACH.values()))),

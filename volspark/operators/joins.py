@@ -51,6 +51,12 @@ def lookup_join(
     return salted.join(repeated, [*on, "_salt"], "left").drop("_salt")
 
 
+def broadcast_if_small(keys: DataFrame, broadcast_cells: int = BROADCAST_CELLS) -> DataFrame:
+    """Store and count the ``keys`` of a semi-join, and mark them for broadcast if they are few."""
+    keys = checkpoint(keys)
+    return F.broadcast(keys) if keys.count() * len(keys.columns) <= broadcast_cells else keys
+
+
 def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], day: str = DAY) -> DataFrame:
     """Give each left row the other columns of its series' latest right row dated up to ``day``.
 

@@ -4,13 +4,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from volspark.columns import ASSET_DAY, FEATURES
-from volspark.functions.expressions import vector
 from volspark.ml.components import Components
 from volspark.ml.embeddings import (
     ENCODERS,
     attach_embeddings,
+    embedded_features,
     fit_encoder_components,
-    with_embedding_scores,
 )
 from volspark.ml.moments import moments
 from volspark.operators.splits import TRAIN
@@ -69,22 +68,17 @@ def embedding_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, f"encoder string, {_VARIANCE_SCHEMA}")
 
 
-def embedding_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def embedding_features(
+    spark: SparkSession, data_dir: str, embeddings_dir: str | None = None
+) -> DataFrame:
     """Add what two sequence encoders made of each day's past to that day's features.
 
     Each embedding is cut down to a few principal components, which are fitted on train rows only.
-    Days without both embeddings are left out.
+    Days without both embeddings are left out. ``embeddings_dir`` may name the output folder of the
+    two encoder jobs, to use their embeddings instead of the data folder's.
     """
-    embeddings = WINDOW_EMBEDDINGS.raw(spark, data_dir)
-    attached = attach_embeddings(feature_splits(spark, data_dir).scaled, embeddings)
-    return with_embedding_scores(attached, fit_encoder_components(attached)).selectExpr(
-        *ASSET_DAY,
-        "split_name",
-        f"{vector(FEATURES)} AS features",
-        "context_scores",
-        "supervised_scores",
-        "target",
-    )
+    embeddings = WINDOW_EMBEDDINGS.raw(spark, embeddings_dir or data_dir)
+    return embedded_features(feature_splits(spark, data_dir).scaled, embeddings)
 
 
 def _variance_rows(components: Components, kept: int) -> list[tuple]:

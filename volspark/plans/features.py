@@ -1,20 +1,31 @@
 """Jobs that derive the model features and the volatility target from the stored panel."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from volspark.columns import ASSET, ASSET_DAY, DAY, FEATURES
+from volspark.functions.expressions import double, listed, over
 from volspark.operators.ewm import STATE_COLUMNS
-from volspark.operators.features import labelled_days, last_states
+from volspark.operators.features import (
+    HORIZONS,
+    labelled_days,
+    last_states,
+    with_forward_volatility,
+)
+from volspark.operators.quartiles import pooled_box_stats
 from volspark.operators.rows import keep_first
-from volspark.plans.inputs import derive_features, feature_rows
+from volspark.plans.inputs import candidate_rows, derive_features, feature_rows
 from volspark.runtime import checkpoint, concurrently, output_folder
-from volspark.sources.files import store_parquet, write_csv
+from volspark.sources.files import store_parquet, write_csv, write_summary
 from volspark.sources.tables import PANEL_HISTORY
 
 # The half-year around the crash of March 2020, without its end.
 ZOOM_PERIOD = (date(2020, 1, 1), date(2020, 7, 1))
+# Volatilities that differ by less than this share differ only by rounding.
+_TIE = 1e-9
 
 
 def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -53,3 +64,36 @@ def peak_volatility(
     periods = f"explode(if({is_zoomed}, array('all', 'zoom'), array('all'))) AS period_name"
     days = feature_rows(spark, data_dir).selectExpr("*", periods)
     return keep_first(days, [*ASSET, "period_name"], ["-volatility", DAY])
+
+
+def forward_target_peaks(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    horizons: Sequence[int] = HORIZONS,
+) -> DataFrame:
+    """Show the day before each asset's wildest stretch, and how wild its regime usually gets.
+
+    There is one row per horizon and asset, the earliest of days that tie. It carries the box plot
+    figures of its horizon and regime over all days. All boxes go to ``forward_boxes.json``.
+    """
+    in_time = over(ASSET, [DAY])
+    days = with_forward_volatility(candidate_rows(spark, data_dir), horizons).selectExpr(
+        "*",
+        f"lead({DAY}) {in_time} AS stretch_start",
+        *(f"lead({DAY}, {n}) {in_time} AS end_{n}" for n in horizons),
+        *(f"max(forward_{n}) {over(ASSET)} AS highest_{n}" for n in horizons),
+    )
+    cells = listed(f"{n}, end_{n}, forward_{n}, highest_{n}" for n in horizons)
+    stacked = f"stack({len(horizons)}, {cells}) AS (horizon, stretch_end, value, highest)"
+    rows = checkpoint(days).selectExpr("*", stacked).where("value IS NOT NULL")
+
+    group = ["horizon", "cluster"]
+    boxes = checkpoint(pooled_box_stats(rows, group, "value"))
+    write_summary(boxes, f"{output_folder(spark, out_dir)}/forward_boxes.json")
+    described = ("horizon", *ASSET_DAY, "stretch_start", "stretch_end", *FEATURES)
+    tied = rows.where(f"value >= highest * {double(1 - _TIE)}")
+    tied = tied.selectExpr(*described, "value AS forward_volatility")
+    peaks = keep_first(tied, ["horizon", *ASSET], [DAY])
+    # One row per horizon and regime, which bounds the broadcast.
+    return peaks.join(F.broadcast(boxes), group).select(*tied.columns, *boxes.columns[len(group) :])

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from volspark.columns import ASSET_DAY, FEATURES
 from volspark.ml.regimes import Regimes
+from volspark.ml.serving import in_months, needed_days, needed_months
 from volspark.operators.bars import market_bars
 from volspark.operators.features import complete_days, labelled_days
 from volspark.operators.panel import MarketFeeds
 from volspark.operators.rows import between_days
 from volspark.operators.splits import SCALED_FEATURES, Splits
-from volspark.runtime import checkpoint
+from volspark.runtime import checkpoint, concurrently
 from volspark.sources.bundles import REGIMES, newest_bundle
 from volspark.sources.payloads import sentiment_index
 from volspark.sources.tables import (
@@ -69,12 +70,20 @@ def feature_splits(
 
 
 def market_feeds(
-    spark: SparkSession, data_dir: str, days: tuple[date, date] | None = None
+    spark: SparkSession, data_dir: str, requests: DataFrame | None = None
 ) -> MarketFeeds:
-    """The three raw feeds as daily series. ``days`` limits what is read of the two large ones."""
-    ticks, chunks = MARKET_TICKS.read(spark, data_dir), TREND_CHUNKS.raw(spark, data_dir)
-    if days:
-        ticks = ticks.where(f"ts >= DATE'{days[0]}' AND ts < DATE'{days[1]}' + 1")
-        chunks = between_days(chunks, *days)
+    """The three raw feeds as daily series.
+
+    With ``requests``, the two large ones are cut to the assets and months that those depend on,
+    before anything is shuffled. The range of their days also reaches the scans.
+    """
+    ticks, chunks = MARKET_TICKS.raw(spark, data_dir), TREND_CHUNKS.raw(spark, data_dir)
+    if requests is not None:
+        (first, last), months = concurrently(
+            lambda: needed_days(requests), lambda: needed_months(requests)
+        )
+        in_range = ticks.where(f"ts >= DATE'{first}' AND ts < DATE'{last}' + 1")
+        ticks = in_months(in_range, months, "ts")
+        chunks = in_months(between_days(chunks, first, last), months)
     sentiment = sentiment_index(SENTIMENT_PAYLOADS.raw(spark, data_dir))
-    return MarketFeeds(market_bars(ticks), latest_trend(chunks), sentiment)
+    return MarketFeeds(market_bars(MARKET_TICKS.clean(ticks)), latest_trend(chunks), sentiment)

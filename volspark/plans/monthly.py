@@ -7,26 +7,29 @@ so a run can stop anywhere and be repeated while the earlier history and models
 from pyspark.sql import DataFrame, SparkSession
 
 from volspark.columns import ASSET, ASSET_DAY, FEATURES
-from volspark.ml.ensemble import TreeEnsemble, with_distributions
 from volspark.ml.examples import Examples
+from volspark.ml.families import estimator_of, fit_unscaled, needs_scaling, to_bundle
 from volspark.ml.regimes import Regimes, fit_regimes, regime_points
-from volspark.ml.trees import Boosting, NormalBoosting
+from volspark.ml.serving import served_scores
 from volspark.operators.daily import with_next
 from volspark.operators.features import labelled_days
 from volspark.operators.panel import MarketFeeds, extend_history
+from volspark.operators.scaling import Scaler
+from volspark.operators.splits import SCALED_FEATURES
 from volspark.plans.inputs import market_feeds
 from volspark.runtime import output_folder, parallel_map
 from volspark.sources import bundles
 from volspark.sources.bundles import FORECAST, NOWCAST_INTERVAL, NOWCAST_POINT, PREDICTORS, Bundle
 from volspark.sources.files import store_parquet
+from volspark.sources.storage import exists
 from volspark.sources.tables import MODEL_BUNDLES, PANEL_HISTORY
 from volspark.sources.versioned import VersionedTable
 
-# How each served predictor is fitted, and on which label.
+# Each served predictor's family, unless its bundle names another, and its label.
 _REFITS = {
-    NOWCAST_POINT: (Boosting, "volatility"),
-    NOWCAST_INTERVAL: (NormalBoosting, "volatility"),
-    FORECAST: (NormalBoosting, "next_volatility"),
+    NOWCAST_POINT: ("boosted_trees", "volatility"),
+    NOWCAST_INTERVAL: ("normal_boosting", "volatility"),
+    FORECAST: ("normal_boosting", "next_volatility"),
 }
 
 
@@ -41,7 +44,7 @@ def monthly_history_refresh(
     """
     history_dir = f"{output_folder(spark, out_dir)}/history"
     earlier = _history(spark, history_dir)
-    stored = earlier.current() if earlier.versions() else PANEL_HISTORY.read(spark, data_dir)
+    stored = earlier.current() if earlier.version_count() else PANEL_HISTORY.read(spark, data_dir)
     return refresh_history(stored, market_feeds(spark, data_dir), history_dir)
 
 
@@ -62,29 +65,20 @@ def monthly_training_set(
 def monthly_retrain(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole monthly cycle, from fresh feeds to four new bundles in ``models``.
 
-    Each predictor is refitted on all days with the parameters of its newest bundle. The result is
-    every training row as scored by the bundles read back from the model folder.
+    Each predictor is refitted on all days with the family and parameters of its newest bundle, in
+    that model folder or the data folder. The result is every training row as scored by the bundles
+    read back.
     """
     folder = output_folder(spark, out_dir)
-    rows, regimes = _rebuild_training_set(spark, data_dir, folder)
     model_dir = f"{folder}/models"
-    versions = MODEL_BUNDLES.raw(spark, data_dir).union(bundles.published(spark, model_dir))
+    versions = bundles.published(spark, model_dir)
+    if exists(spark, MODEL_BUNDLES.path(data_dir)):
+        versions = versions.union(MODEL_BUNDLES.raw(spark, data_dir))
     current = bundles.newest_bundles(versions, PREDICTORS)
+    rows, regimes = _rebuild_training_set(spark, data_dir, folder)
     refitted = parallel_map(lambda bundle: refit(bundle, rows), current.values())
-    if bundles.publish(spark, [regimes.to_bundle(), *refitted], model_dir):
-        refitted = bundles.newest_bundles(bundles.published(spark, model_dir), PREDICTORS).values()
-
-    models = {bundle.model_name: TreeEnsemble.from_bundle(bundle) for bundle in refitted}
-    return with_distributions(rows, models).selectExpr(
-        *ASSET_DAY,
-        "volatility",
-        "next_volatility",
-        f"{NOWCAST_POINT}.mu AS point",
-        f"{NOWCAST_INTERVAL}.mu",
-        f"{NOWCAST_INTERVAL}.sigma",
-        f"{FORECAST}.mu AS next_mu",
-        f"{FORECAST}.sigma AS next_sigma",
-    )
+    released = bundles.release(spark, [regimes.to_bundle(), *refitted], model_dir)
+    return served_scores(rows, released, [*ASSET_DAY, "volatility", "next_volatility"])
 
 
 def refresh_history(stored: DataFrame, feeds: MarketFeeds, history_dir: str) -> DataFrame:
@@ -97,8 +91,11 @@ def refresh_history(stored: DataFrame, feeds: MarketFeeds, history_dir: str) ->
 def refit(bundle: Bundle, rows: DataFrame) -> Bundle:
     """A new version of a predictor, fitted with the same parameters on all labelled ``rows``."""
     family, label = _REFITS[bundle.model_name]
-    model = family.from_params(bundle.params).fit(Examples.of(rows.dropna(subset=[label]), label))
-    return model.to_bundle(bundle.model_name, bundle.params)
+    estimator, scaler = estimator_of(bundle.params, family), None
+    if needs_scaling(estimator):
+        scaler = Scaler.fit(rows, [*SCALED_FEATURES, "volatility"])
+    model = fit_unscaled(estimator, Examples.of(rows.dropna(subset=[label]), label), scaler)
+    return to_bundle(model, bundle.model_name, bundle.params)
 
 
 def _history(spark: SparkSession, history_dir: str) -> VersionedTable:

@@ -1,13 +1,25 @@
-"""Jobs that use the published models: answering requests, and scoring history."""
+"""Jobs that use the published models: answering requests, scoring and explaining history."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from volspark.columns import ASSET_DAY
-from volspark.functions.expressions import listed
-from volspark.ml.ensemble import TreeEnsemble, with_distributions
-from volspark.ml.serving import answer_requests, needed_days, request_inputs
+from volspark.columns import ASSET_DAY, FEATURES
+from volspark.functions.expressions import listed, over
+from volspark.ml.attribution import with_contributions
+from volspark.ml.ensemble import TreeEnsemble
+from volspark.ml.serving import answer_requests, request_inputs, with_predictors
+from volspark.operators.rows import summarise, union_all
 from volspark.plans.inputs import feature_rows, market_feeds, published_regimes
-from volspark.sources.bundles import PREDICTORS, SERVED_MODELS, newest_bundles, published
+from volspark.runtime import checkpoint, concurrently, output_folder, parallel_map
+from volspark.sources.bundles import (
+    FORECAST,
+    NOWCAST_POINT,
+    PREDICTORS,
+    SERVED_MODELS,
+    newest_bundle,
+    newest_bundles,
+    published,
+)
+from volspark.sources.files import write_summary
 from volspark.sources.tables import MODEL_BUNDLES, REPORT_REQUESTS
 
 
@@ -18,8 +30,10 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     missing. ``outcome`` is 'ok', 'bad_date' or 'no_data'.
     """
     requests = REPORT_REQUESTS.raw(spark, data_dir)
-    feeds = market_feeds(spark, data_dir, needed_days(requests))
-    return request_inputs(requests, feeds, published_regimes(spark, data_dir))
+    feeds, regimes = concurrently(
+        lambda: market_feeds(spark, data_dir, requests), lambda: published_regimes(spark, data_dir)
+    )
+    return request_inputs(requests, feeds, regimes)
 
 
 def volatility_report(
@@ -32,17 +46,50 @@ def volatility_report(
     """
     bundles = published(spark, model_dir) if model_dir else MODEL_BUNDLES.raw(spark, data_dir)
     requests = REPORT_REQUESTS.raw(spark, data_dir)
-    feeds = market_feeds(spark, data_dir, needed_days(requests))
-    return answer_requests(requests, feeds, newest_bundles(bundles, SERVED_MODELS))
+    feeds, newest = concurrently(
+        lambda: market_feeds(spark, data_dir, requests),
+        lambda: newest_bundles(bundles, SERVED_MODELS),
+    )
+    return answer_requests(requests, feeds, newest)
 
 
 def bundle_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the three published predictors to every day of the feature table, in one pass."""
     bundles = newest_bundles(MODEL_BUNDLES.raw(spark, data_dir), PREDICTORS)
-    models = {name: TreeEnsemble.from_bundle(bundle) for name, bundle in bundles.items()}
-    cells = listed(f"'{name}', {name}.mu, {name}.sigma" for name in models)
+    cells = listed(f"'{name}', {name}.mu, {name}.sigma" for name in bundles)
     return (
-        with_distributions(feature_rows(spark, data_dir), models)
-        .selectExpr(*ASSET_DAY, f"stack({len(models)}, {cells}) AS (model_name, mu, sigma)")
+        with_predictors(feature_rows(spark, data_dir), bundles)
+        .selectExpr(*ASSET_DAY, f"stack({len(bundles)}, {cells}) AS (model_name, mu, sigma)")
         .select("model_name", *ASSET_DAY, "mu", "sigma")
     )
+
+
+def prediction_attribution(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Split each nowcast and forecast of the published tree models among the ten features.
+
+    The contributions are exact Shapley values against all days of all assets, and add up to the
+    prediction's distance from the mean one. ``feature_ranking.json`` ranks each model's features by
+    their mean absolute contribution.
+    """
+    rows = feature_rows(spark, data_dir, reread=True)
+
+    def explain(name: str) -> DataFrame:
+        bundle = newest_bundle(MODEL_BUNDLES.raw(spark, data_dir), name)
+        if bundle.centres:
+            raise ValueError(f"only tree models can be explained, and {name} is none")
+        model = TreeEnsemble.from_bundle(bundle)
+        return model.predict(with_contributions(rows, model, FEATURES)).selectExpr(
+            f"'{name}' AS model_name", *ASSET_DAY, "mu", "base_value", "contributions"
+        )
+
+    explained = checkpoint(union_all(parallel_map(explain, (NOWCAST_POINT, FORECAST))))
+    sizes = (f"avg(abs(contributions[{at}])) AS {name}" for at, name in enumerate(FEATURES))
+    ranking = (
+        summarise(explained, ["model_name"], *sizes)
+        .unpivot("model_name", list(FEATURES), "feature", "mean_contribution")
+        .selectExpr("*", f"rank() {over(['model_name'], ['mean_contribution DESC'])} AS place")
+    )
+    write_summary(ranking, f"{output_folder(spark, out_dir)}/feature_ranking.json")
+    return explained

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from volspark.functions.jsontext import NESTED_KEY_MARK
+from volspark.operators.scaling import Scaler
 from volspark.runtime import parallel_map, small_table
 from volspark.sources.tables import MODEL_BUNDLES
 from volspark.sources.versioned import VersionedTable
@@ -54,6 +55,12 @@ class Bundle:
     centres: Sequence[Sequence[float]] = ()
     trees: Sequence[Tree] = ()
 
+    @property
+    def scaler(self) -> Scaler:
+        """The scaler of the features."""
+        parts = (self.scaler_mean, self.scaler_scale)
+        return Scaler(*(dict(zip(self.feature_names, part, strict=True)) for part in parts))
+
 
 def newest_bundle(bundles: DataFrame, name: str) -> Bundle:
     """Load the most recently trained bundle of a model."""
@@ -98,6 +105,13 @@ def publish(spark: SparkSession, bundles: Sequence[Bundle], model_dir: str) -> b
     return True
 
 
+def release(spark: SparkSession, bundles: Sequence[Bundle], model_dir: str) -> dict[str, Bundle]:
+    """Publish the bundles, and return them by name as they read back, or as given if refused."""
+    given = {bundle.model_name: bundle for bundle in bundles}
+    is_published = publish(spark, bundles, model_dir)
+    return newest_bundles(published(spark, model_dir), list(given)) if is_published else given
+
+
 def published(spark: SparkSession, model_dir: str) -> DataFrame:
     """Every bundle in a model folder."""
     return VersionedTable(spark, model_dir, MODEL_BUNDLES.schema).appended()
