@@ -28,8 +28,8 @@ def _byte_set(members: bytes) -> bytes:
 _GAPS = _byte_set(b" \n")
 _STOPS = _byte_set(b".,")
 _LETTERS = _byte_set(string.ascii_letters.encode())
-# ASCII controls and the space, and the lead bytes of all other white space in UTF-8.
-_MAY_START_SPACE = _byte_set(bytes(range(33)) + b"\xc2\xe1\xe2\xe3")
+# What white space can start with in UTF-8, and what special tokens start with.
+_MAY_BE_NO_WORD = _byte_set(bytes(range(33)) + b"\xc2\xe1\xe2\xe3" + b"<[")
 # One character of each kind that a pre-tokenizer or normaliser may treat differently.
 _PROBE_PARTS = ("a", "É", "7", ".", ",", "'s", " ", "\n", "\u0301")
 
@@ -91,19 +91,20 @@ class TextEncoder:
 def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The text bounds, the last gap before each word, and each stop that follows a letter."""
     raw = data.tobytes()
-    is_gap, may_be_space, is_letter, is_stop = (
+    is_gap, may_be_no_word, is_letter, is_stop = (
         np.frombuffer(raw.translate(members), bool)
-        for members in (_GAPS, _MAY_START_SPACE, _LETTERS, _STOPS)
+        for members in (_GAPS, _MAY_BE_NO_WORD, _LETTERS, _STOPS)
     )
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = is_gap[:-1] & ~may_be_space[1:]
+    is_cut[:-2] = is_gap[:-1] & ~may_be_no_word[1:]
     is_cut[1:-1] |= is_letter[:-1] & is_stop[1:]
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
 
 
 def _survives_cutting(tokenizer: Tokenizer) -> bool:
-    added = [f"a {token.content} a" for token in tokenizer.get_added_tokens_decoder().values()]
+    specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    added = [f"a{gap}{special}{gap}a" for special in specials for gap in (" ", "\n\n")]
     probe = "".join([*map("".join, product(_PROBE_PARTS, repeat=3)), *added])
     data, bounds = text_bytes(pa.array([probe]))
     pieces = as_binary(data, _cuts(data, bounds)).cast(pa.string()).to_pylist()
