@@ -73,17 +73,6 @@ def as_lists(values, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit numbers one to one, with the finaliser of SplitMix64."""
-    mixed = values >> 30
-    mixed ^= values
-    mixed *= 0xBF58476D1CE4E5B9
-    mixed ^= mixed >> 27
-    mixed *= 0x94D049BB133111EB
-    mixed ^= mixed >> 31
-    return mixed
-
-
 class HashIndex:
     """Finds a few known hashes among many. A table of their low bits turns most away at once."""
 

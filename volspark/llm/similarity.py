@@ -2,7 +2,8 @@
 
 import numpy as np
 
-from volspark.llm.batches import mix, offsets_of, ranges
+from volspark.functions.arrays import mix
+from volspark.llm.batches import offsets_of, ranges
 
 EMPTY = np.iinfo(np.uint64).max
 JOINED = -1

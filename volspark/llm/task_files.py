@@ -9,21 +9,17 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
-
-def _hadoop_path(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    return system, system.makeQualified(location)
+from volspark.sources.storage import locate
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme, so that it means to a task what it means to Spark."""
-    return _hadoop_path(spark, path)[1].toUri().toASCIIString()
+    return locate(spark, path)[1].toUri().toASCIIString()
 
 
 def new_folder(spark: SparkSession, path: str) -> str:
     """Create a folder and return its URI. One that already holds something is refused."""
-    system, location = _hadoop_path(spark, path)
+    system, location = locate(spark, path)
     if system.exists(location) and system.listStatusIterator(location).hasNext():
         raise FileExistsError(f"{path} is not empty")
     system.mkdirs(location)

@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from volspark.llm.batches import mix, offsets_of, ranges, text_bytes
+from volspark.functions.arrays import mix
+from volspark.llm.batches import offsets_of, ranges, text_bytes
 
 _SPACE = ord(" ")
 _ODD = 0x9E3779B97F4A7C15
@@ -27,21 +28,15 @@ _AT_SPACES = _folding(string.whitespace)
 _AT_PUNCTUATION = _folding(string.whitespace + string.punctuation)
 
 
-class Words:
-    """The words of some texts; those of text ``i`` are numbered from ``offsets[i]``."""
+class Spans:
+    """Stretches of some bytes, which are read eight at a time."""
 
-    def __init__(self, texts: pa.Array, folding: bytes):
-        data, bounds = text_bytes(pc.binary_replace_slice(texts, 0, 0, " "))
-        folded = data.tobytes().translate(folding) + b" " * 8
-        is_inside = np.frombuffer(folded, np.uint8) != _SPACE
-        edges = np.flatnonzero(is_inside[1:] != is_inside[:-1]) + 1
-        self._eight_bytes_at = np.ndarray(len(folded) - 7, "<u8", folded, strides=(1,))
-        self._starts = edges[::2].copy()
-        self._lengths = edges[1::2] - self._starts
-        self.offsets = np.searchsorted(self._starts, bounds)
+    def __init__(self, data: bytes, starts: np.ndarray, lengths: np.ndarray):
+        self._eight_bytes_at = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
+        self._starts, self._lengths = starts, lengths
 
     def hashes(self) -> np.ndarray:
-        """A hash of each whole word."""
+        """A hash of each whole span."""
         hashes = self._chunks(self._starts, self._lengths)
         long = np.flatnonzero(self._lengths > 8)
         counts = (self._lengths[long] - 1) // 8
@@ -52,7 +47,7 @@ class Words:
         return hashes
 
     def stems(self, size: int) -> np.ndarray:
-        """A hash of each word's first ``size`` bytes, of 8 at most."""
+        """A hash of each span's first ``size`` bytes, of 8 at most."""
         kept = self._eight_bytes_at[self._starts] & _FIRST_BYTES[np.minimum(self._lengths, size)]
         return mix(mix(kept) + size)
 
@@ -61,6 +56,18 @@ class Words:
         return mix(chunks + remaining.view(np.uint64) * _ODD)
 
 
+class Words(Spans):
+    """The words of some texts; those of text ``i`` are numbered from ``offsets[i]``."""
+
+    def __init__(self, texts: pa.Array, folding: bytes):
+        data, bounds = text_bytes(pc.binary_replace_slice(texts, 0, 0, " "))
+        folded = data.tobytes().translate(folding) + b" "
+        is_inside = np.frombuffer(folded, np.uint8) != _SPACE
+        edges = np.flatnonzero(is_inside[1:] != is_inside[:-1]) + 1
+        super().__init__(folded, edges[::2].copy(), edges[1::2] - edges[::2])
+        self.offsets = np.searchsorted(self._starts, bounds)
+
+
 def spaced_words(texts: pa.Array) -> Words:
     """The runs between ASCII white space, with A to Z in lower case."""
     return Words(texts, _AT_SPACES)
