@@ -1,8 +1,9 @@
 """Toxicity by multiple-instance learning: a document is toxic if any of its sentences is.
 
-A sentence's probability is logistic in its words and word stems. A document's is the noisy-or of
-its sentences and a leak, which stands for toxic labels that no sentence explains. Only documents
-are labelled, yet the fitted model points at sentences.
+A sentence's probability is logistic in its *cues*, which are words and word stems, and is shifted
+to be 0 without any, so that length alone never makes a text toxic. A document's probability is the
+noisy-or of its sentences and a leak, which stands for toxic labels that no sentence explains. Only
+documents are labelled, yet the fitted model points at sentences.
 """
 
 import re
@@ -33,22 +34,23 @@ SCORE_SCHEMA = (
     "score double,"
     " sentences array<struct<start: bigint, length: bigint, score: double, text: string>>"
 )
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = range(4, 8)
 # A cue is in at least this many toxic texts, and this many times as common there as elsewhere.
 MIN_SUPPORT = 2
 MIN_LIFT = 3
 LEARNING_RATE = 0.3
+# The log odds that the cues of a sentence have to outweigh.
+BIAS = -7.0
 _STOPS = np.frombuffer(b".!?", np.uint8)
 _WIDE_STOPS = re.compile("。|！|？".encode())
 
 
 @dataclass(frozen=True)
 class NoisyOrModel:
-    """Sorted hashed ``cues`` with their ``weights``; ``bias`` and ``leak`` are log odds."""
+    """Sorted hashed ``cues`` with their ``weights``, and the log odds of the ``leak``."""
 
     cues: np.ndarray
     weights: np.ndarray
-    bias: float
     leak: float
 
     def score(self, documents: DataFrame, sentence_threshold: float = 0.3) -> DataFrame:
@@ -65,8 +67,7 @@ class NoisyOrModel:
         sentences, offsets = split_sentences(texts)
         owners = owners_of(offsets)
         holders, cues = _find_cues(index, sentences)
-        log_odds = self.bias + np.bincount(holders, self.weights[cues], len(sentences))
-        hazards = np.logaddexp(0, log_odds)
+        hazards = _hazards(np.bincount(holders, self.weights[cues], len(sentences)))
         totals = np.logaddexp(0, self.leak) + np.bincount(owners, hazards, len(texts))
         found = np.flatnonzero(-np.expm1(-hazards) >= threshold)
         places = offsets_of(pc.utf8_length(sentences).to_numpy())
@@ -87,7 +88,7 @@ def fit_noisy_or(
     labels: DataFrame,
     label: str = "toxic",
     max_cues: int = 4096,
-    penalty: float = 0.3,
+    penalty: float = 0.018,
     steps: int = 600,
     max_documents: int = 20_000,
     max_bytes: int = 32 << 20,
@@ -96,29 +97,29 @@ def fit_noisy_or(
 
     Spark counts every word and stem per class and keeps the ``max_cues`` that lean most towards
     toxic texts. Only their places in the sample are collected. Their weights maximise the
-    likelihood of the document labels, with an L1 ``penalty``, and are never negative, so harmless
-    words cannot hide an insult. Without texts of both classes, every text scores the smoothed
-    share of toxic labels, or 0 if there is none.
+    likelihood of the document labels, with an L1 ``penalty`` times the root of the sample's size.
+    They are never negative, so harmless words cannot hide an insult. Without texts of both classes,
+    every text scores the smoothed share of toxic labels, or 0 if there is none.
     """
     examples = binary_examples(documents, labels, label, max_documents, max_bytes)
     sample = checkpoint(examples.rows)
     sizes = dict(sample.groupBy("label").count().collect())
     if len(sizes) < 2:
         leak = np.log(examples.prior / (1 - examples.prior)) if examples.n_labelled[1] else -np.inf
-        return NoisyOrModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf, leak)
+        return NoisyOrModel(np.zeros(0, np.uint64), np.zeros(0), leak)
 
     cues = _likely_cues(sample, sizes[0], sizes[1], max_cues)
     bags = sample.selectExpr("*", "xxhash64(label, text) AS draw").mapInArrow(
         partial(_bags, HashIndex(cues)),
-        "draw bigint, label int, n_sentences bigint, holders array<int>, cues array<int>",
+        "draw bigint, label int, holders array<int>, cues array<int>",
     )
     total = sizes[0] + sizes[1]
     class_weights = np.array([(1 - examples.prior) / sizes[0], examples.prior / sizes[1]]) * total
     fitted = _maximise_likelihood(
-        bags.toArrow().sort_by("draw"), len(cues), class_weights, penalty, steps
+        bags.toArrow().sort_by("draw"), len(cues), class_weights, penalty * total**0.5, steps
     )
-    weights, (bias, leak) = fitted[:-2], fitted[-2:].tolist()
-    return NoisyOrModel(cues[weights > 0], weights[weights > 0], bias, leak)
+    weights, leak = fitted[:-1], float(fitted[-1])
+    return NoisyOrModel(cues[weights > 0], weights[weights > 0], leak)
 
 
 def split_sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -139,16 +140,23 @@ def split_sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return as_binary(data, cuts).view(pa.string()), np.searchsorted(cuts, bounds)
 
 
+def _hazards(evidence: np.ndarray) -> np.ndarray:
+    """Minus the log probability that a sentence is harmless. Under noisy-or, these add up."""
+    return np.logaddexp(0, BIAS + evidence) - np.logaddexp(0, BIAS)
+
+
 def _features(words: Words) -> list[np.ndarray]:
     return [words.hashes(), *map(words.stems, STEM_BYTES)]
 
 
 def _find_cues(index: HashIndex, sentences: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of a sentence and a cue in it once, ordered by sentence."""
+    """Pairs of a sentence and a cue in it, ordered by sentence. A repeated word counts once."""
     words = bare_words(sentences)
-    places, cues = map(np.concatenate, zip(*map(index.find, _features(words))))
-    pairs = np.unique((np.searchsorted(words.offsets, places, "right") - 1) << 32 | cues)
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    features = _features(words)
+    places, cues = map(np.concatenate, zip(*map(index.find, features)))
+    holders = np.searchsorted(words.offsets, places, "right") - 1
+    holders, cues, _ = np.unique([holders, cues, features[0][places].view(np.int64)], axis=1)
+    return holders, cues
 
 
 def _likely_cues(sample: DataFrame, n_clean: int, n_toxic: int, max_cues: int) -> np.ndarray:
@@ -190,7 +198,6 @@ def _bags(index: HashIndex, batches: Batches) -> Batches:
             {
                 "draw": batch["draw"],
                 "label": batch["label"],
-                "n_sentences": np.diff(offsets),
                 "holders": as_lists((holders - offsets[owners_of(bounds)]).astype("i4"), bounds),
                 "cues": as_lists(cues.astype("i4"), bounds),
             }
@@ -200,35 +207,29 @@ def _bags(index: HashIndex, batches: Batches) -> Batches:
 def _maximise_likelihood(
     bags: pa.Table, n_cues: int, class_weights: np.ndarray, penalty: float, steps: int
 ) -> np.ndarray:
-    """The cues' weights, the bias and the leak, by projected Adam steps.
-
-    Sentences without a cue are all alike, so a document only counts them.
-    """
+    """The cues' weights and then the leak, by projected Adam steps."""
     labels = bags["label"].to_numpy()
     cues, holders = (pc.list_flatten(bags[name]).to_numpy() for name in ("cues", "holders"))
     bag_of_pair = np.repeat(np.arange(len(bags)), pc.list_value_length(bags["cues"]).to_numpy())
     sentences, holders = np.unique(bag_of_pair << 32 | holders, return_inverse=True)
     owners = sentences >> 32
-    n_plain = bags["n_sentences"].to_numpy() - np.bincount(owners, minlength=len(bags))
 
-    def gradient(weights: np.ndarray, bias: float, leak: float) -> np.ndarray:
-        hazards = np.logaddexp(0, bias + np.bincount(holders, weights[cues], len(owners)))
-        plain, leaked = np.logaddexp(0, [bias, leak])
-        totals = leaked + n_plain * plain + np.bincount(owners, hazards, len(bags))
+    def gradient(weights: np.ndarray, leak: float) -> np.ndarray:
+        evidence = np.bincount(holders, weights[cues], len(owners))
+        totals = np.logaddexp(0, leak) + np.bincount(owners, _hazards(evidence), len(bags))
         pull = class_weights[labels] * (1 + labels / np.expm1(-totals))
-        by_sentence = pull[owners] * -np.expm1(-hazards)
-        by_bias = by_sentence.sum() - np.expm1(-plain) * (pull * n_plain).sum()
-        by_leak = -np.expm1(-leaked) * pull.sum()
+        by_sentence = pull[owners] / (1 + np.exp(-BIAS - evidence))
         by_weight = np.bincount(cues, by_sentence[holders], n_cues) + penalty
-        return np.append(by_weight, [by_bias, by_leak])
+        return np.append(by_weight, pull.sum() / (1 + np.exp(-leak)))
 
-    fitted = np.append(np.zeros(n_cues), [-7.0, -4.0])
+    # Weights near 0 feel no pull, so they start half-way and the penalty removes the useless ones.
+    fitted = np.append(np.full(n_cues, -BIAS / 2), BIAS / 2)
     mean, spread = np.zeros_like(fitted), np.zeros_like(fitted)
     for step in range(1, steps + 1):
-        slope = gradient(fitted[:-2], *fitted[-2:])
+        slope = gradient(fitted[:-1], fitted[-1])
         mean += 0.1 * (slope - mean)
         spread += 0.01 * (slope**2 - spread)
         direction = mean / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
         fitted -= LEARNING_RATE * (1 - (step - 1) / steps) * direction
-        fitted[:-2] = np.maximum(fitted[:-2], 0)
+        fitted[:-1] = np.maximum(fitted[:-1], 0)
     return fitted
