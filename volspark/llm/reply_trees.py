@@ -8,14 +8,15 @@ the distance covered, so a thread of a thousand replies takes ten. Texts are joi
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from volspark.functions.expressions import SO_FAR, over
+from volspark.functions.expressions import SO_FAR, listed, over
 from volspark.llm.chat_template import TURN_END, closing, escape, opening
 from volspark.llm.frames import first_rows
+from volspark.operators.joins import broadcast_if_small
 from volspark.operators.rows import summarise, union_all
 from volspark.runtime import checkpoint
 
 _PATH = ("tree_id", "branch", "leaf_id", "score")
-_STRUCTURE_ORDER = ("above", "own_score")
+_STRUCTURE = ("above", "own_score")
 
 
 def as_threads(turns: DataFrame) -> DataFrame:
@@ -24,10 +25,9 @@ def as_threads(turns: DataFrame) -> DataFrame:
     Every row is a message, also a repeated one. Rows without a turn come last, and ties are ordered
     by role and a hash of the text.
     """
-    in_order = over(["conv_id"], ["turn NULLS LAST", "role NULLS LAST", "xxhash64(text)"])
-    numbered = turns.selectExpr(
-        "conv_id AS tree_id", f"row_number() {in_order} AS message_id", "role", "text"
-    )
+    in_order = over(["tree_id"], ["turn NULLS LAST", "role NULLS LAST", "xxhash64(text)"])
+    named = turns.selectExpr("conv_id AS tree_id", "turn", "role", "text")
+    numbered = named.selectExpr("tree_id", f"row_number() {in_order} AS message_id", "role", "text")
     return numbered.selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "0D AS score")
 
 
@@ -36,13 +36,15 @@ def format_reply_trees(
     branches: int = 1,
     trained_role: str = "assistant",
     train_turn_end: bool = False,
+    large_tree: int = 10_000,
 ) -> DataFrame:
     """Each tree's best root-to-leaf paths, as ``formatted`` text with its ``loss_spans``.
 
     Paths are ranked by their mean ``score``, with ties to the smaller ``leaf_id``, and the first
     ``branches`` are kept, numbered from 1 as ``branch``. A span covers one text of
     ``trained_role``, and its end marker if ``train_turn_end``. It is given from 0, in characters
-    and in UTF-8 bytes.
+    and in UTF-8 bytes. Texts are shuffled once, by tree; a tree of more than ``large_tree``
+    messages is first cut down to its chosen paths, by all tasks together.
 
     A null role or text is empty, and a null or NaN score is 0. A message whose parent is null or
     absent is a root. Messages without an id, and those in or below a cycle, are on no path. Of
@@ -50,17 +52,18 @@ def format_reply_trees(
     tree like any other. Other columns are ignored, and an empty table gives no row.
     """
     nodes = messages.selectExpr(
+        "tree_id",
         f"{_node('message_id')} AS node",
         f"if(parent_id IS NULL, NULL, {_node('parent_id')}) AS above",
         "coalesce(nanvl(double(score), NULL), 0) AS own_score",
         "coalesce(role, '') AS role",
         "coalesce(text, '') AS text",
     ).where("node.id IS NOT NULL")
-    links = checkpoint(first_rows(nodes.drop("role", "text"), ["node"], _STRUCTURE_ORDER))
+    links = checkpoint(first_rows(nodes.select("node", *_STRUCTURE), ["node"], _STRUCTURE))
     rooted, jumps = _climb(links)
     steps = _descend(_best_leaves(rooted, links, branches), jumps)
-    contents = first_rows(nodes, ["node"], [*_STRUCTURE_ORDER, "role", "text"])
-    return _format(steps.join(contents.hint("merge"), "node"), trained_role, train_turn_end)
+    wanted = _trim_large_trees(nodes, links, steps, large_tree)
+    return _format(_with_contents(steps, wanted), trained_role, train_turn_end)
 
 
 def _node(message_id: str) -> str:
@@ -117,6 +120,30 @@ def _descend(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     return steps
 
 
+def _trim_large_trees(
+    nodes: DataFrame, links: DataFrame, steps: DataFrame, large_tree: int
+) -> DataFrame:
+    sizes = links.groupBy("node.tree").count()
+    large = broadcast_if_small(sizes.where(f"count > {large_tree}").select("tree"))
+    if large.isEmpty():
+        return nodes
+    is_large = F.col("tree_id").eqNullSafe(F.col("tree"))
+    chosen = nodes.join(large, is_large, "semi").join(steps, "node", "semi")
+    return nodes.join(large, is_large, "anti").unionByName(chosen)
+
+
+def _with_contents(steps: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Stacking the two sides by tree, unlike a join by node, leaves every path in one task."""
+    placed = steps.selectExpr("tree_id", "node", f"struct({listed(_PATH[1:])}, position) AS step")
+    content = f"struct({listed(_STRUCTURE)}, role, text) AS content"
+    said = nodes.selectExpr("tree_id", "node", content)
+    stacked = union_all(side.repartition("tree_id") for side in (placed, said))
+    met = summarise(
+        stacked, ["tree_id", "node"], "collect_list(step) AS steps", "min(content) AS content"
+    )
+    return met.selectExpr("tree_id", "inline(steps)", "content.role", "content.text")
+
+
 def _format(steps: DataFrame, trained_role: str, train_turn_end: bool) -> DataFrame:
     turns = steps.select(
         *_PATH,
@@ -132,7 +159,7 @@ def _format(steps: DataFrame, trained_role: str, train_turn_end: bool) -> DataFr
         f" bigint({size}(rest) - {untrained}) AS {unit}length"
         for unit, size in (("", "length"), ("byte_", "octet_length"))
     ]
-    placed = turns.selectExpr("*", f"struct({', '.join(measures)}) AS span")
+    placed = turns.selectExpr("*", f"struct({listed(measures)}) AS span")
     in_order = "sort_array(collect_list(struct(position, concat(opening, rest) AS turn))).turn"
     return summarise(
         placed,
