@@ -7,17 +7,18 @@ cut them anyway, and each worker remembers the ids of the pieces that it has met
 import os
 import string
 from array import array
-from itertools import product
+from functools import partial
+from itertools import batched, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from volspark.llm.batches import as_binary, offsets_of, ranges, text_bytes
+from volspark.llm.batches import as_binary, offsets_of, text_bytes
+from volspark.llm.memo import Memo
 
-REMEMBERED_PIECES = 700_000
-LONGEST_REMEMBERED = 40
+WORDS_PER_CALL = 128
 TOKENIZER_RUN_BYTES = 1 << 20
 
 
@@ -26,12 +27,13 @@ def _byte_set(members: bytes) -> bytes:
 
 
 _GAPS = _byte_set(b" \n")
-_STOPS = _byte_set(b".,")
+# Punctuation, except what follows a letter inside contractions and special tokens.
+_STOPS = _byte_set(string.punctuation.encode().translate(None, b"'_|>]"))
 _LETTERS = _byte_set(string.ascii_letters.encode())
 # What white space can start with in UTF-8, and what special tokens start with.
 _MAY_BE_NO_WORD = _byte_set(bytes(range(33)) + b"\xc2\xe1\xe2\xe3" + b"<[")
 # One character of each kind that a pre-tokenizer or normaliser may treat differently.
-_PROBE_PARTS = ("a", "É", "7", ".", ",", "'s", " ", "\n", "\u0301")
+_PROBE_PARTS = ("a", "É", "7", ".", "-", "'s", " ", "\n", "\u0301")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -57,35 +59,51 @@ class TextEncoder:
         self._specials_as_text = specials_as_text
         self._may_cut = _survives_cutting(tokenizer)
         # A worker keeps a broadcast value from task to task, and with it the pieces met so far.
-        self._shared = spark.sparkContext.broadcast((tokenizer, {}))
+        self._shared = spark.sparkContext.broadcast({"tokenizer": tokenizer})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their offsets. A null or empty text gives only the end id."""
         data, bounds = text_bytes(texts)
         cuts = _cuts(data, bounds) if self._may_cut else np.unique(bounds)
         pieces = as_binary(data, cuts).dictionary_encode()
-        packed = self._packed_ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // self.dtype.itemsize
-        chosen = pieces.indices.to_numpy()
-        places = ranges(offsets_of(sizes)[chosen], sizes[chosen])
-        ids = np.frombuffer(b"".join(packed), self.dtype)[places]
-        offsets = offsets_of(sizes[chosen])[np.searchsorted(cuts, bounds)]
-        return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
-
-    def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
-        tokenizer, known = self._shared.value
-        tokenizer.encode_special_tokens = self._specials_as_text
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        packed = list(map(known.get, pieces))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        texts = [pieces[place].decode() for place in new]
-        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        for place, encoded in zip(new, encodings):
-            packed[place] = array(self.dtype.char, encoded.ids).tobytes()
-            if len(known) < REMEMBERED_PIECES and len(pieces[place]) <= LONGEST_REMEMBERED:
-                known[pieces[place]] = packed[place]
-        return packed
+        worker = self._shared.value
+        if "memo" not in worker:
+            worker["memo"] = Memo()
+            worker["tokenizer"].encode_special_tokens = self._specials_as_text
+        encode_new = partial(_encode_pieces, worker["tokenizer"], self.dtype, self._may_cut)
+        different = worker["memo"].apply(encode_new, pieces.dictionary)
+        packed, ends = text_bytes(different.take(pieces.indices))
+        offsets = ends[np.searchsorted(cuts, bounds)] // self.dtype.itemsize
+        ids = np.insert(packed.view(self.dtype), offsets[1:], self._end_id)
+        return ids, offsets + np.arange(len(offsets))
+
+
+def _encode_pieces(
+    tokenizer: Tokenizer, dtype: np.dtype, may_cut: bool, pieces: pa.Array
+) -> pa.Array:
+    """Each piece's ids as bytes.
+
+    A call costs as much as a word, so plain words are encoded in lots. The ids of a lot are divided
+    by word if the tokenizer found as many words as there are pieces.
+    """
+    texts = pieces.cast(pa.string()).to_numpy(zero_copy_only=False)
+    is_plain = np.array([may_cut and text[0] == " " and text[1:].isalpha() for text in texts], bool)
+    plain, alone = np.flatnonzero(is_plain).tolist(), np.flatnonzero(~is_plain).tolist()
+    ids, sizes, order = array(dtype.char), [], []
+    for lot in map(list, batched(plain, WORDS_PER_CALL)):
+        encoded = tokenizer.encode("".join(texts[lot]), add_special_tokens=False)
+        per_word = np.bincount(encoded.word_ids)
+        if len(per_word) == len(lot):
+            ids.extend(encoded.ids)
+            sizes += per_word.tolist()
+            order += lot
+        else:
+            alone += lot
+    for place in alone:
+        own = tokenizer.encode(texts[place], add_special_tokens=False).ids
+        ids.extend(own)
+        sizes.append(len(own))
+    return as_binary(np.frombuffer(ids, dtype), offsets_of(sizes)).take(np.argsort(order + alone))
 
 
 def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
