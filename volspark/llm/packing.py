@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from volspark.llm.batches import as_binary, as_lists, in_text_runs, offsets_of, ranges, runs
 from volspark.llm.frames import Batches, texts_of
 from volspark.llm.tokenizing import TOKENIZER_RUN_BYTES, TextEncoder
+from volspark.runtime import shuffle_width
 
 SEQUENCE_SCHEMA = (
     "sequence_id bigint, ids binary, pieces array<struct<doc_id: bigint, piece: int,"
@@ -95,8 +96,8 @@ def pack_documents(
     )
     draw = "xxhash64(doc_id, piece, ids)"
     return (
-        pieces.selectExpr(f"pmod({draw}, {pools}) AS pool", "*", f"{draw} AS draw")
-        .repartition("pool")
+        pieces.selectExpr(f"int(pmod({draw}, {pools})) AS pool", "*", f"{draw} AS draw")
+        .repartitionById(min(pools, shuffle_width(documents.sparkSession)), "pool")
         .sortWithinPartitions("pool", "draw")
         .drop("draw")
         .mapInArrow(partial(_pack, fit, encoder.dtype, 2 * pool_documents), SEQUENCE_SCHEMA)
