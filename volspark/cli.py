@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, is_dataclass, replace
 from datetime import date
 from importlib import import_module
@@ -28,18 +28,19 @@ _NOT_JOBS = ("inputs", "quick", "sql")
 
 
 def jobs() -> dict[str, Callable]:
-    """Every job by name: the public functions in ``plans`` of a session and a data folder."""
+    """Every job of ``plans`` by name."""
     names = [found.name for found in pkgutil.iter_modules(plans.__path__)]
     modules = [import_module(f"{plans.__name__}.{name}") for name in names if name not in _NOT_JOBS]
-    return {name: job for module in modules for name, job in _jobs_in(module).items()}
+    return {name: job for module in modules for name, job in jobs_in(module).items()}
 
 
 def quick_jobs() -> dict[str, Callable]:
     """The short run of each training job that has one, by that job's name."""
-    return _jobs_in(quick)
+    return jobs_in(quick)
 
 
-def _jobs_in(module: ModuleType) -> dict[str, Callable]:
+def jobs_in(module: ModuleType) -> dict[str, Callable]:
+    """A module's public functions of a session and a data folder."""
     return {
         name: job
         for name, job in inspect.getmembers(module, inspect.isfunction)
@@ -49,12 +50,12 @@ def _jobs_in(module: ModuleType) -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each plain setting of it and of its estimators."""
     parser = argparse.ArgumentParser(prog="volspark", description="Volatility analytics on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     short_runs = {f"quick_{name}": job for name, job in quick_jobs().items()}
-    for name, job in (jobs() | short_runs).items():
+    for name, job in (offered or jobs() | short_runs).items():
         purpose = inspect.getdoc(job).replace("``", "")
         summary = purpose.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=purpose)
@@ -66,9 +67,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and show or store its result."""
-    options = build_parser().parse_args(arguments)
+def main(
+    arguments: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None
+) -> None:
+    """Run one of the ``offered`` jobs, by default of ``plans``, and show or store its result."""
+    options = build_parser(offered).parse_args(arguments)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     settings = _settings(options.job)
