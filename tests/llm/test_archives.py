@@ -97,8 +97,9 @@ def test_a_damaged_record_is_an_error():
             list(warc.parse_records(io.BytesIO(damaged)))
 
 
-def test_an_empty_table(spark, tmp_path):
+def test_an_empty_table_and_the_leftover_of_a_lost_task(spark, tmp_path):
     assert write_archives(captures(spark, []), str(tmp_path)) == 0
+    (tmp_path / "left.warc.gz").write_bytes(warc.compressed_record({"WARC-Type": "response"}, b""))
     assert resolve_revisits(read_records(spark, str(tmp_path))).isEmpty()
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from volspark.llm.frames import Batches, thin_out
+from volspark.llm.frames import Batches, filter_by_keys, thin_out
 from volspark.llm.task_files import new_folder, open_file, part_name, publishing
 from volspark.llm.warc import (
     BLANK_LINE,
@@ -34,6 +34,7 @@ from volspark.llm.warc import (
 from volspark.operators.joins import lookup_join
 from volspark.operators.rows import count_copies, keep_first, summarise, union_all
 from volspark.runtime import checkpoint
+from volspark.sources.storage import exists
 
 RECORD_SCHEMA = (
     "record_id string, record_type string, page_id bigint, url string, captured_at string,"
@@ -56,7 +57,7 @@ def write_archives(
 
     Of captures with equal payloads of at least ``min_bytes``, the one with the smallest ``page_id``
     is the response and the others are revisits of it. Only headers are shuffled by digest, and
-    hot digests are salted. Every record gets fresh ids, digests and lengths. The ``_manifest`` of
+    hot digests are salted. Every record gets fresh ids, digests and lengths. The ``manifest`` of
     the files is written last, and marks the folder as complete.
 
     A null payload is empty. A null ``page_id`` ranks last, and ties go to the earlier capture.
@@ -83,7 +84,7 @@ def write_archives(
         partial(_write_files, uri, now, archive_bytes), "file string, n_records bigint"
     )
     files = checkpoint(files)
-    files.coalesce(1).write.json(f"{folder}/_manifest")
+    files.coalesce(1).write.json(f"{folder}/manifest")
     return files.agg(F.sum("n_records")).first()[0] or 0
 
 
@@ -91,13 +92,18 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = False) -> Da
     """The response and revisit records of the ``.warc`` and ``.warc.gz`` files under ``folder``.
 
     Files are streamed, whatever their size. A response's digest and size are computed from its
-    payload; a revisit has only its stated digest. Digests are bare base32.
+    payload; a revisit has only its stated digest. Digests are bare base32. If the folder has a
+    manifest, files that it does not list are leftovers of lost tasks and are passed over.
     """
     listing = spark.read.load(
         folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
     )
+    listing = listing.selectExpr("_metadata.file_path", "_metadata.file_name AS file")
+    if exists(spark, f"{folder}/manifest"):
+        committed = spark.read.json(f"{folder}/manifest", "file string")
+        listing = filter_by_keys(listing, committed, "semi")
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
-    records = listing.select("_metadata.file_path").mapInArrow(
+    records = listing.select("file_path").mapInArrow(
         partial(_read_files, schema, payloads), RECORD_SCHEMA
     )
     return records if payloads else records.drop("payload")

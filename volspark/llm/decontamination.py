@@ -17,13 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from volspark.llm.batches import (
-    ROW_BYTES,
-    HashIndex,
-    in_text_runs,
-    offsets_of,
-    ranges,
-)
+from volspark.llm.batches import ROW_BYTES, HashIndex, in_text_runs, offsets_of, ranges
 from volspark.llm.frames import Batches, filter_by_keys, scan_per_block, texts_of
 from volspark.llm.words import bare_words, shingle_sets, shingles
 
