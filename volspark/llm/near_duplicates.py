@@ -78,16 +78,16 @@ def near_duplicate_groups(documents: DataFrame, rule: Resemblance = Resemblance(
     originals = checkpoint(first_rows(worded, ["fingerprint"], ["doc_id"]))
 
     links = _verified_links(_circles(originals), texts, rule)
-    roots = connected_components(links).withColumnRenamed("node", "doc_id")
-    classes = originals.join(roots, "doc_id", "left").selectExpr(
-        "fingerprint", "coalesce(root, doc_id) AS root"
-    )
+    equals = summarise(worded, ["fingerprint"], "min(doc_id) AS original", "count(*) AS copies")
     members = sketches.select("doc_id", "n_shingles", "fingerprint")
-    return lookup_join(members, classes, ["fingerprint"], "doc_id").selectExpr(
+    nodes = lookup_join(members, equals.where("copies > 1"), ["fingerprint"], "doc_id").selectExpr(
+        "doc_id", "n_shingles", "coalesce(original, doc_id) AS node"
+    )
+    return lookup_join(nodes, connected_components(links), ["node"], "doc_id").selectExpr(
         "doc_id",
         "n_shingles",
-        "coalesce(root, doc_id) AS component_id",
-        "coalesce(root, doc_id) = doc_id AS kept",
+        "coalesce(root, node) AS component_id",
+        "coalesce(root, node) = doc_id AS kept",
     )
 
 
