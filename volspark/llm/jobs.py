@@ -18,7 +18,7 @@ from volspark.llm.token_store import read_token_store, write_token_store
 from volspark.llm.tokenizing import TextEncoder, tokenizer_file
 from volspark.llm.toxicity import fit_noisy_or
 from volspark.llm.vector_search import approximate, fixed_point, top_inner_products
-from volspark.operators.rows import summarise
+from volspark.operators.rows import summarise, union_all
 from volspark.runtime import output_folder
 
 # The score from which a classifier predicts label 1.
@@ -47,19 +47,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it contains benchmark items, how many and how fully."""
     documents = read_documents(spark, data_dir)
     matches = find_contamination(documents, read_table(spark, data_dir, "benchmark"))
-    found = summarise(
-        matches, ["doc_id"], "count(DISTINCT item_id) AS n_items", "max(containment) AS highest"
-    )
-    return (
-        documents.select("doc_id")
-        .distinct()
-        .join(found, "doc_id", "left")
-        .selectExpr(
-            "doc_id",
-            "highest IS NOT NULL AS contaminated",
-            "coalesce(n_items, 0) AS n_items",
-            "coalesce(highest, 0) AS containment",
-        )
+    return summarise(
+        union_all([documents.select("doc_id"), matches]),
+        ["doc_id"],
+        "count(containment) > 0 AS contaminated",
+        "count(DISTINCT item_id) AS n_items",
+        "coalesce(max(containment), 0) AS containment",
     )
 
 
