@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
             # Thousands of tiny jobs gain more from a quick start than from peak speed.
             "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.buffer.pageSize": "2m",
+            "spark.python.unix.domain.socket.enabled": "true",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the zone, so the tests run far from UTC.

@@ -18,6 +18,7 @@ from volspark.ml.partials import RowBlocks, add, passes
 _SEEDING_ROUNDS = 3
 _CANDIDATES_PER_ROUND = 96
 _LOCAL_STEPS = 1000
+_DISTANCES_AT_ONCE = 1 << 15
 
 
 class Clustering(NamedTuple):
@@ -38,6 +39,16 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return total
 
 
+def nearest_centres(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centre and its squared distance, in pieces that stay in the cache."""
+    labels, gaps = [], []
+    for piece in np.array_split(points, len(points) * len(centres) // _DISTANCES_AT_ONCE + 1):
+        distances = squared_distances(np.asfortranarray(piece), centres)
+        labels.append(distances.argmin(axis=0))
+        gaps.append(distances.min(axis=0))
+    return np.concatenate(labels), np.concatenate(gaps)
+
+
 def sum_by(labels: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     """The sums of the rows of ``values`` per label from 0 to ``count - 1``."""
     return np.column_stack([np.bincount(labels, column, count) for column in values.T])
@@ -115,7 +126,7 @@ def _draw_remote(candidates: np.ndarray | None, salt: int, points: np.ndarray) -
     if candidates is None:
         rates = 1 + np.mean(points**2, axis=1)
     else:
-        rates = squared_distances(np.asfortranarray(points), candidates).min(axis=0)
+        _, rates = nearest_centres(points, candidates)
     points, rates = points[rates > 0], rates[rates > 0]
     hashes = np.full(len(points), salt, np.uint64)
     for coordinates in points.T:
@@ -136,8 +147,7 @@ def measure(blocks: RowBlocks, centre_sets: Sequence[np.ndarray]) -> list[Cluste
     def tally(points: np.ndarray) -> list:
         results, points = [], np.asfortranarray(points)
         for centres in centre_sets:
-            distances = squared_distances(points, centres)
-            labels, gaps = distances.argmin(axis=0), distances.min(axis=0)
+            labels, gaps = nearest_centres(points, centres)
             figures = np.vstack([np.ones(len(points)), gaps, points.T]).T
             farthest = (gaps.max(), *points[gaps.argmax()])
             results.append((sum_by(labels, figures, len(centres)), farthest))
