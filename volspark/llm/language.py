@@ -110,7 +110,7 @@ def _has_letter(text: str) -> bool:
 
 
 def _count_per_language(batches: Batches) -> Batches:
-    for batch in in_text_runs(batches, 16 * WINDOW_UNITS):
+    for batch in in_text_runs(batches, 4 * WINDOW_UNITS):
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language)).to_pylist()
             if texts := list(filter(_has_letter, texts)):

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from volspark.runtime import widen
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` with all its columns."""
@@ -11,5 +14,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``documents`` table, in enough partitions to keep every core busy."""
-    return widen(read_table(spark, data_dir, "documents"))
+    """The ``documents`` table, laid out for tasks."""
+    return for_tasks(read_table(spark, data_dir, "documents"))
+
+
+def for_tasks(documents: DataFrame) -> DataFrame:
+    """Stored documents in enough partitions to keep every core busy, and in small Arrow batches.
+
+    Both the JVM and Python hold a batch of texts, so this lowers the session's batch size, unless
+    the session has chosen one.
+    """
+    settings = documents.sparkSession.conf
+    if not settings.get(BATCH_SETTING, None):
+        settings.set(BATCH_SETTING, BATCH_BYTES)
+    return widen(documents)
