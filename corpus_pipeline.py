@@ -13,8 +13,8 @@ from volspark.llm.jobs import THRESHOLD, packed_sequences, placed_pieces
 from volspark.llm.language import UNDETERMINED, fit_language_profiles
 from volspark.llm.near_duplicates import drop_near_duplicates
 from volspark.llm.quality import fit_compression_classifier
-from volspark.llm.tables import read_table
-from volspark.runtime import output_folder, widen
+from volspark.llm.tables import for_tasks, read_table
+from volspark.runtime import output_folder
 
 # Below this score, most of a text's frequent n-grams are in no learned profile.
 MIN_LANGUAGE_SCORE = 0.4
@@ -22,7 +22,7 @@ MIN_LANGUAGE_SCORE = 0.4
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Each ``text`` beside its whole ``document``, out of reach of a classifier's columns."""
-    return widen(docs).select("text", F.struct("*").alias("document"))
+    return for_tasks(docs).select("text", F.struct("*").alias("document"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows without an id or without words are in no group and stay.
     """
-    return drop_near_duplicates(widen(docs))
+    return drop_near_duplicates(for_tasks(docs))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Null and empty texts stay, and rows that share an id share their fate.
     """
-    return drop_contaminated(widen(docs), read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(for_tasks(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A null or empty text is a piece with only the end id.
     """
-    return placed_pieces(packed_sequences(widen(docs)))
+    return placed_pieces(packed_sequences(for_tasks(docs)))
 
 
 STAGES = [
