@@ -119,7 +119,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     responses = records.where("record_type = 'response'")
     inherited = [name for name in ("payload_bytes", "payload") if name in records.columns]
     revisits = records.where("record_type = 'revisit'").drop(*inherited)
-    wanted = responses.join(revisits.select("payload_digest").distinct(), "payload_digest", "semi")
+    wanted = filter_by_keys(responses, revisits.select("payload_digest").distinct(), "semi")
     originals = keep_first(wanted, ["payload_digest"], _SENIORITY).selectExpr(
         "payload_digest", "page_id AS refers_to", *inherited
     )
