@@ -98,10 +98,14 @@ def fold_fit(base: Estimator, examples: Examples, scaler: Scaler | None = None)
 
 
 class Study:
-    """A search in named stages, each of which may build on the trials before it."""
+    """A search in named stages, each of which may build on the trials before it.
+
+    Only settings and scores are kept, since hundreds of fitted models would fill the memory.
+    """
 
     def __init__(self, fit: FoldFit, folds: Sequence[Fold]):
-        self._fit, self._folds = fit, folds
+        self._fit: FoldFit = lambda params, fold: (None, fit(params, fold)[1])
+        self._folds = folds
         self.trials: list[tuple[str, Trial]] = []
 
     def best(self, *stages: str) -> Trial | None:

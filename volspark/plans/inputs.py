@@ -1,7 +1,6 @@
 """The derived tables that several jobs start from."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
