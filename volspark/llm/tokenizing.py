@@ -116,6 +116,8 @@ def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = is_gap[:-1] & ~may_be_no_word[1:]
     is_cut[1:-1] |= is_letter[:-1] & is_stop[1:]
+    # The byte after a text's last one belongs to the next text.
+    is_cut[bounds - 1] = False
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
 
