@@ -5,6 +5,8 @@ holds ``labels`` and ``benchmark``. All but the last return rows with the column
 given, whatever else those hold, and an empty table gives an empty one.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from volspark.llm.near_duplicates import drop_near_duplicates
 from volspark.llm.quality import fit_compression_classifier
 from volspark.llm.tables import for_tasks, read_table
 from volspark.runtime import output_folder
+from volspark.sources.storage import exists, rename
 
 # Below this score, most of a text's frequent n-grams are in no learned profile.
 MIN_LANGUAGE_SCORE = 0.4
@@ -82,11 +85,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result under its name and rereading it."""
+def run(
+    spark: SparkSession, sf_dir: str, out_dir: str | None = None, resume: bool = False
+) -> DataFrame:
+    """Apply the stages to ``documents``, storing each result under its name and rereading it.
+
+    A result gets its name only once it is whole. With ``resume``, a stopped run over the same input
+    goes on after the results that ``out_dir`` holds; without it, finding one there is an error.
+    """
     folder = output_folder(spark, out_dir)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
+        path = f"{folder}/{name}.parquet"
+        if not exists(spark, path):
+            draft = f"{path}.draft-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(draft)
+            rename(spark, draft, path)
+        elif not resume:
+            raise FileExistsError(f"{path} exists; resume that run or choose another folder")
         docs = read_table(spark, folder, name)
     return docs
