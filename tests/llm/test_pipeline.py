@@ -55,3 +55,21 @@ def test_it_runs_without_languages_labels_or_items(spark, tmp_path, count):
     rows = [(None, "Some words.", None, None, None), (None, None, None, None, None)] * count
     folder = data_folder(spark, tmp_path, documents=rows)
     assert corpus_pipeline.run(spark, folder).count() == count
+
+
+def test_a_stopped_run_goes_on_after_its_finished_stages(spark, tmp_path, monkeypatch):
+    def keeping(condition: str):
+        return lambda spark, docs, sf_dir: docs.where(condition)
+
+    def run(first: str, second: str, resume: bool):
+        stages = [("first", keeping(first)), ("second", keeping(second))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, folder, f"{tmp_path}/out", resume)
+
+    folder = data_folder(spark, tmp_path, documents=[(n, "", None, None, None) for n in range(4)])
+    failing = "assert_true(doc_id < 3, 'stopped') IS NULL"
+    with pytest.raises(Exception, match="stopped"):
+        run("doc_id > 0", failing, resume=False)
+    with pytest.raises(FileExistsError):
+        run("true", "true", resume=False)
+    assert tuples(run(failing, "doc_id != 2", resume=True), "doc_id") == [(1,), (3,)]
