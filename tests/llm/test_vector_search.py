@@ -9,10 +9,9 @@ from volspark.llm import jobs
 from volspark.llm.statements import NEAREST_EMBEDDINGS_SQL
 from volspark.llm.vector_search import (
     LARGEST,
-    Shortlist,
+    Shortlists,
     approximate,
     fixed_point,
-    scan_cells,
     top_inner_products,
 )
 from volspark.runtime import small_table
@@ -53,12 +52,19 @@ def test_results_are_exact_with_ties_outliers_and_other_lengths(
     assert tuples(found) == by_all_pairs(rows, [n for n in rows if n < 10 or n % 25 == 0], 7)
 
 
-def test_few_exact_vectors_are_read(spark):
-    points = np.random.default_rng(0).normal(size=(3000, 32)).tolist()
-    index = approximate(vectors(spark, enumerate(points))).toArrow().combine_chunks()
-    shortlists = [Shortlist(10) for _ in range(20)]
-    scan_cells(index[:20], shortlists, index.to_batches()[0])
-    assert 10 <= np.mean([shortlist.n_read for shortlist in shortlists]) < 60
+@pytest.mark.parametrize("copied", [[], [[1.0] * 32], [[0.0] * 32]], ids=["none", "ones", "zeros"])
+def test_few_exact_vectors_are_read_even_if_a_third_are_copies(spark, copied):
+    points = copied * 1500 + np.random.default_rng(0).normal(size=(3000, 32)).tolist()
+    table = vectors(spark, enumerate(points))
+    index = approximate(table).toArrow().combine_chunks()
+    queries = table.where("vec_id % 200 = 0").toArrow()
+    shortlists = Shortlists(queries, 10)
+    shortlists.scan(index.to_batches()[0])
+    assert 10 <= shortlists.n_read / len(queries) < 60
+    rows = dict(tuples(table, "vec_id", "vector"))
+    expected = by_all_pairs(rows, queries["vec_id"].to_pylist(), 10)
+    found = zip(*shortlists.results().to_pydict().values())
+    assert set(found) == {(query, n, score) for query, _, n, score in expected}
 
 
 def test_small_and_empty_tables(spark):

@@ -18,9 +18,12 @@ from volspark.llm.frames import Batches, first_rows, scan_per_block
 INDEX_SCHEMA = "vec_id bigint, shift int, cells binary, vector array<bigint>"
 SCANNED_COMPONENTS = 1 << 19
 BOUNDS_AT_ONCE = 1 << 20
+READ_AT_ONCE = 1 << 18
 # Widens the bounds by far more than floating-point rounding can move them.
 ROUNDING = 1e-9
 LARGEST = np.iinfo(np.int64).max
+# Below every score, so that it marks the free places of a shortlist.
+VACANT = -LARGEST - 1
 
 
 def fixed_point(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -55,11 +58,14 @@ def top_inner_products(
 ) -> DataFrame:
     """Per query, the ``k`` other vectors with the highest ``score``, by ``rank`` from 1.
 
-    ``queries`` has ``vec_id`` and ``vector``; a query is never matched with its own id. The index
-    is not shuffled: it is scanned once per ``block_bytes`` of queries, and each task passes on
-    ``k`` rows per query. Ties go to the smaller ``vec_id``. A shorter vector counts as padded with
-    zeros, and a score beyond 64 bits is held at that limit. An empty side gives no row.
+    Both sides have one ``vector`` per ``vec_id``, as ``fixed_point`` leaves them, and a query is
+    never matched with its own id. The index is not shuffled: it is scanned once per ``block_bytes``
+    of queries, and each task passes on ``k`` rows per query. Ties go to the smaller ``vec_id``. A
+    shorter vector counts as padded with zeros, and a score beyond 64 bits is held at that limit.
+    Other columns are ignored, and an empty side gives no row.
     """
+    if k < 1:
+        raise ValueError("k must be at least 1")
     found = scan_per_block(
         index.select("vec_id", "shift", "cells", "vector"),
         queries.select("vec_id", "vector"),
@@ -73,61 +79,104 @@ def top_inner_products(
     return best.select("query_id", "rank", "vec_id", "score")
 
 
-class Shortlist:
-    """One query's best ``ids`` and ``scores`` so far, and how many exact vectors that took."""
-
-    def __init__(self, k: int):
-        self.k, self.n_read = k, 0
-        self.ids = self.scores = np.zeros(0, np.int64)
-
-    def refine(
-        self,
-        query: np.ndarray,
-        lower: np.ndarray,
-        upper: np.ndarray,
-        ids: np.ndarray,
-        vectors: pa.Array,
-    ) -> None:
-        """Read those ``vectors`` that their bounds leave in doubt, from the highest bound down."""
-        sure = np.partition(lower, -self.k)[-self.k] if len(lower) >= self.k else -np.inf
-        doubtful = np.flatnonzero((upper >= max(sure, self._kth())) & (upper > -np.inf))
-        waiting, step = doubtful[np.argsort(-upper[doubtful])], self.k
-        while len(waiting):
-            rows, waiting = waiting[:step], waiting[step:]
-            scores = _exact_scores(_dense(vectors.take(rows), len(query)), query)
-            self._merge(ids[rows], scores)
-            waiting, step = waiting[upper[waiting] >= self._kth()], 2 * step
-
-    def _kth(self) -> float:
-        return float(self.scores[-1]) if len(self.scores) == self.k else -np.inf
-
-    def _merge(self, ids: np.ndarray, scores: np.ndarray) -> None:
+class Shortlists:
+    """Each query's best ``ids`` and ``scores`` so far, and how many exact vectors that took."""
+
+    def __init__(self, queries: pa.Table, k: int):
+        self._queries, self._k, self.n_read = queries, k, 0
+        self._query_ids = queries["vec_id"].to_numpy()
+        self.ids = np.zeros((len(queries), k), np.int64)
+        self.scores = np.full((len(queries), k), VACANT)
+
+    def scan(self, block: pa.RecordBatch) -> None:
+        """Bound every query's scores by the cells of a block, and settle the pairs left in doubt."""
+        block = _without_surplus_copies(block, self._k + 1)
+        ids, boxes = block["vec_id"].to_numpy(), _boxes(block)
+        width = boxes.shape[1] - 1
+        for run in runs(np.full(len(self._queries), len(block) + width), BOUNDS_AT_ONCE):
+            points = _dense(self._queries["vector"][run], width)
+            queries, rows, upper = self._doubtful(run, points, boxes, ids)
+            step = self._k
+            while len(queries):
+                is_next = _places_among_equals(queries) < step
+                pairs = np.flatnonzero(is_next)
+                for lot in (pairs[part] for part in runs(np.full(len(pairs), width), READ_AT_ONCE)):
+                    vectors = _dense(block["vector"].take(rows[lot]), width)
+                    scores = _exact_scores(vectors, points[queries[lot] - run.start])
+                    self._merge(queries[lot], ids[rows[lot]], scores)
+                stays = ~is_next & self._may_enter(queries, ids[rows], upper)
+                queries, rows, upper, step = queries[stays], rows[stays], upper[stays], 2 * step
+
+    def results(self) -> pa.RecordBatch:
+        """One row per taken place."""
+        queries, places = np.nonzero(self.scores != VACANT)
+        found = {"vec_id": self.ids[queries, places], "score": self.scores[queries, places]}
+        return pa.record_batch({"query_id": self._query_ids[queries], **found})
+
+    def _doubtful(
+        self, run: slice, points: np.ndarray, boxes: np.ndarray, ids: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The queries, rows and upper bounds of the pairs to read, by query and falling bound."""
+        norms = np.abs(points).sum(axis=1, dtype=np.float64)
+        upper = np.column_stack([points, norms]) @ boxes.T
+        bars = _as_bars(self.scores[run, -1])
+        if len(ids) >= self._k:
+            unfilled = np.flatnonzero(np.isneginf(bars))
+            lower = upper[unfilled] - 2 * norms[unfilled, None] * boxes[:, -1]
+            lower[self._query_ids[run][unfilled, None] == ids] = -np.inf
+            bars[unfilled] = _as_bars(np.partition(lower, -self._k)[:, -self._k])
+        pairs = np.flatnonzero(upper >= bars[:, None])
+        queries, rows, upper = run.start + pairs // len(ids), pairs % len(ids), upper.take(pairs)
+        able = np.flatnonzero(self._may_enter(queries, ids[rows], upper))
+        order = able[np.lexsort((ids[rows[able]], -upper[able], queries[able]))]
+        return queries[order], rows[order], upper[order]
+
+    def _may_enter(self, queries: np.ndarray, ids: np.ndarray, upper: np.ndarray) -> np.ndarray:
+        """A larger id than the kth has to beat its score, and a smaller one only to equal it."""
+        bars = _as_bars(self.scores[queries, -1]) + (ids > self.ids[queries, -1])
+        return (upper >= bars) & (ids != self._query_ids[queries])
+
+    def _merge(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         self.n_read += len(ids)
-        ids, scores = np.append(self.ids, ids), np.append(self.scores, scores)
-        best = np.lexsort((ids, ~scores))[: self.k]
-        self.ids, self.scores = ids[best], scores[best]
+        touched = np.unique(queries)
+        owners = np.append(np.repeat(touched, self._k), queries)
+        ids, scores = np.append(self.ids[touched], ids), np.append(self.scores[touched], scores)
+        order = np.lexsort((ids, ~scores, owners))
+        best = order[_places_among_equals(owners[order]) < self._k].reshape(-1, self._k)
+        self.ids[touched], self.scores[touched] = ids[best], scores[best]
 
 
-def scan_cells(queries: pa.Table, shortlists: list[Shortlist], block: pa.RecordBatch) -> None:
-    """Bound every query's scores with a block of the index, and refine the shortlists."""
+def _boxes(block: pa.RecordBatch) -> np.ndarray:
+    """Per vector, the centre of its cell and then how far a component can lie from it."""
     cells, offsets = text_bytes(block["cells"])
     sizes = np.diff(offsets)
-    widths = np.exp2(block["shift"].to_numpy().astype(np.float64))
-    corners = _padded(cells.view(np.int8), sizes, sizes.max()) * widths[:, None]
-    centres = corners + (widths[:, None] - 1) / 2
-    reach = (widths - 1) / 2 + ROUNDING * widths
-    ids = block["vec_id"].to_numpy()
-    for run in runs(np.full(len(queries), len(block) + sizes.max()), BOUNDS_AT_ONCE):
-        points = _dense(queries["vector"][run], sizes.max())
-        middle = points @ centres.T
-        middle[queries["vec_id"][run].to_numpy()[:, None] == ids] = -np.inf
-        margin = np.abs(points).sum(axis=1, dtype=np.float64)[:, None] * reach
-        is_other = middle > -np.inf
-        lower, upper = middle - margin, middle + margin
-        for bounds in (lower, upper):
-            np.clip(bounds, -float(LARGEST), float(LARGEST), out=bounds, where=is_other)
-        for row, shortlist in enumerate(shortlists[run]):
-            shortlist.refine(points[row], lower[row], upper[row], ids, block["vector"])
+    widths = np.exp2(block["shift"].to_numpy().astype(np.float64))[:, None]
+    corners = _padded(cells.view(np.int8), sizes, sizes.max()) * widths
+    return np.hstack([corners, ROUNDING * widths]) + (widths - 1) / 2
+
+
+def _as_bars(scores: np.ndarray) -> np.ndarray:
+    """What a bound must reach to matter beside ``scores``. Beyond 64 bits, all scores tie."""
+    return np.where(scores <= -LARGEST, -np.inf, np.minimum(scores, LARGEST))
+
+
+def _places_among_equals(rising: np.ndarray) -> np.ndarray:
+    return np.arange(len(rising)) - np.searchsorted(rising, rising)
+
+
+def _without_surplus_copies(block: pa.RecordBatch, needed: int) -> pa.RecordBatch:
+    """Equal vectors tie for every query, so only the ``needed`` smallest ids can be a result."""
+    cell_numbers = block["cells"].dictionary_encode().indices.to_numpy()
+    crowded = np.flatnonzero(np.bincount(cell_numbers)[cell_numbers] > needed)
+    if not len(crowded):
+        return block
+    vectors = block["vector"].take(crowded)
+    offsets = offsets_of(pc.list_value_length(vectors).to_numpy())
+    contents = as_binary(pc.list_flatten(vectors).to_numpy(), offsets)
+    numbers = contents.dictionary_encode().indices.to_numpy()
+    order = np.lexsort((block["vec_id"].to_numpy()[crowded], numbers))
+    surplus = crowded[order[_places_among_equals(numbers[order]) >= needed]]
+    return block.take(np.delete(np.arange(len(block)), surplus))
 
 
 def _padded(values: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
@@ -143,10 +192,10 @@ def _dense(vectors: pa.Array, width: int) -> np.ndarray:
     return _padded(pc.list_flatten(vectors).to_numpy(), sizes, width)
 
 
-def _exact_scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    exact, rough = vectors @ query, vectors @ query.astype(np.float64)
+def _exact_scores(vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    exact, rough = np.vecdot(vectors, queries), np.vecdot(vectors, queries, dtype=np.float64)
     has_overflowed = np.abs(rough - exact) > LARGEST
-    return np.where(has_overflowed, np.where(rough > 0, LARGEST, -LARGEST), exact)
+    return np.where(has_overflowed, np.where(rough > 0, LARGEST, -LARGEST), exact.clip(-LARGEST))
 
 
 def _blocks(batches: Batches) -> Batches:
@@ -168,15 +217,7 @@ def _approximate(bits: int, batches: Batches) -> Batches:
 
 
 def _search(k: int, queries: pa.Table, batches: Batches) -> Batches:
-    shortlists = [Shortlist(k) for _ in range(len(queries))]
+    shortlists = Shortlists(queries, k)
     for block in _blocks(batches):
-        scan_cells(queries, shortlists, block)
-    if shortlists:
-        counts = [len(shortlist.ids) for shortlist in shortlists]
-        yield pa.record_batch(
-            {
-                "query_id": np.repeat(queries["vec_id"].to_numpy(), counts),
-                "vec_id": np.concatenate([shortlist.ids for shortlist in shortlists]),
-                "score": np.concatenate([shortlist.scores for shortlist in shortlists]),
-            }
-        )
+        shortlists.scan(block)
+    yield shortlists.results()
