@@ -13,6 +13,8 @@ from volspark.llm.sampling import binary_examples
 
 # Texts are compressed in short chunks, since a long one would soon be its own best dictionary.
 CHUNK_BYTES = 1024
+# A text of this length counts half: one remembered phrase can decide a short text's whole gain.
+HALF_TRUSTED_BYTES = 256
 LEVEL = 3
 FOLDS = 3
 SMALLEST_TRAINED_DICTIONARY = 1024
@@ -27,11 +29,12 @@ class CompressionClassifier:
 
     The gain is the compressed size under the bad dictionary less that under the good one, per byte
     of text. The calibration also sees the compression ratio, because a text that only repeats
-    itself needs neither dictionary and so has a gain near 0.
+    itself needs neither dictionary and so has a gain near 0. Both count for less in a short text,
+    whose score thus stays near the share of good texts among the short ones.
     """
 
     dictionaries: tuple[bytes, bytes]
-    coefficients: tuple[float, float, float]
+    coefficients: tuple[float, float, float, float]
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``score``, the probability that the whole ``text`` is good.
@@ -63,7 +66,7 @@ def fit_compression_classifier(
     classes = [[row["text"] for row in rows if row["label"] == value] for value in (0, 1)]
     if min(map(len, classes)) < FOLDS:
         log_odds = float(np.log(examples.prior / (1 - examples.prior)))
-        return CompressionClassifier((b"", b""), (log_odds, 0.0, 0.0))
+        return CompressionClassifier((b"", b""), (log_odds, 0.0, 0.0, 0.0))
 
     # Both dictionaries get one size, or the larger class would compress everything better.
     size = min(dictionary_bytes, *(sum(map(len, texts)) // 4 for texts in classes))
@@ -94,7 +97,7 @@ def _dictionary(texts: list[bytes], size: int) -> bytes:
 
 
 def _measure(dictionaries, texts: list[bytes]) -> np.ndarray:
-    """Per text: 1, its gain and its compression ratio."""
+    """Per text: 1, how far its length is trusted, and that times its gain and its ratio."""
     sizes = []
     for dictionary in dictionaries:
         compressor = zstandard.ZstdCompressor(
@@ -106,8 +109,10 @@ def _measure(dictionaries, texts: list[bytes]) -> np.ndarray:
         frame = len(compressor.compress(b""))
         compressed = (map(compressor.compress, _chunks(text)) for text in texts)
         sizes.append([sum(len(chunk) - frame for chunk in chunks) for chunks in compressed])
-    bad, good = np.array(sizes) / np.maximum([len(text) for text in texts], 1)
-    return np.column_stack([np.ones(len(texts)), bad - good, good])
+    lengths = np.array([len(text) for text in texts])
+    bad, good = np.array(sizes) / np.maximum(lengths, 1)
+    trust = lengths / (lengths + HALF_TRUSTED_BYTES)
+    return np.column_stack([np.ones(len(texts)), trust, trust * (bad - good), trust * good])
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
