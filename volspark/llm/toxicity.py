@@ -38,6 +38,8 @@ STEM_BYTES = range(4, 8)
 # A cue is in at least this many toxic texts, and this many times as common there as elsewhere.
 MIN_SUPPORT = 2
 MIN_LIFT = 3
+# The log likelihood ratio that the luckiest of about a million harmless words reaches by chance.
+CHANCE_EVIDENCE = 14
 LEARNING_RATE = 0.3
 # The log odds that the cues of a sentence have to outweigh.
 BIAS = -7.0
@@ -88,7 +90,7 @@ def fit_noisy_or(
     labels: DataFrame,
     label: str = "toxic",
     max_cues: int = 4096,
-    penalty: float = 0.018,
+    penalty: float = 0.036,
     steps: int = 600,
     max_documents: int = 20_000,
     max_bytes: int = 32 << 20,
@@ -98,8 +100,10 @@ def fit_noisy_or(
     Spark counts every word and stem per class and keeps the ``max_cues`` that lean most towards
     toxic texts. Only their places in the sample are collected. Their weights maximise the
     likelihood of the document labels, with an L1 ``penalty`` times the root of the sample's size.
-    They are never negative, so harmless words cannot hide an insult. Without texts of both classes,
-    every text scores the smoothed share of toxic labels, or 0 if there is none.
+    That is waived as far as a cue's counts rule out chance, or it would remove an insult that was
+    only seen in the company of others. Weights are never negative, so harmless words cannot hide
+    one. Without texts of both classes, every text scores the smoothed share of toxic labels, or 0
+    if there is none.
     """
     examples = binary_examples(documents, labels, label, max_documents, max_bytes)
     sample = checkpoint(examples.rows)
@@ -108,16 +112,15 @@ def fit_noisy_or(
         leak = np.log(examples.prior / (1 - examples.prior)) if examples.n_labelled[1] else -np.inf
         return NoisyOrModel(np.zeros(0, np.uint64), np.zeros(0), leak)
 
-    cues = _likely_cues(sample, sizes[0], sizes[1], max_cues)
+    cues, doubts = _likely_cues(sample, sizes[0], sizes[1], max_cues)
     bags = sample.selectExpr("*", "xxhash64(label, text) AS draw").mapInArrow(
         partial(_bags, HashIndex(cues)),
         "draw bigint, label int, holders array<int>, cues array<int>",
     )
     total = sizes[0] + sizes[1]
     class_weights = np.array([(1 - examples.prior) / sizes[0], examples.prior / sizes[1]]) * total
-    fitted = _maximise_likelihood(
-        bags.toArrow().sort_by("draw"), len(cues), class_weights, penalty * total**0.5, steps
-    )
+    penalties = penalty * total**0.5 * doubts
+    fitted = _maximise_likelihood(bags.toArrow().sort_by("draw"), class_weights, penalties, steps)
     weights, leak = fitted[:-1], float(fitted[-1])
     return NoisyOrModel(cues[weights > 0], weights[weights > 0], leak)
 
@@ -159,16 +162,24 @@ def _find_cues(index: HashIndex, sentences: pa.Array) -> tuple[np.ndarray, np.nd
     return holders, cues
 
 
-def _likely_cues(sample: DataFrame, n_clean: int, n_toxic: int, max_cues: int) -> np.ndarray:
+def _likely_cues(
+    sample: DataFrame, n_clean: int, n_toxic: int, max_cues: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted cues, and for each the probability that it leans to toxic texts by chance."""
     counted = sample.mapInArrow(_count_features, "cue bigint, texts bigint, toxic bigint")
     totals = summarise(counted, ["cue"], "sum(texts) AS texts", "sum(toxic) AS toxic")
     lifted = totals.where(
         f"toxic >= {MIN_SUPPORT} AND toxic * {n_clean} >= {MIN_LIFT * n_toxic} * (texts - toxic)"
     )
     expected = f"texts * {n_toxic} / {n_clean + n_toxic}"
-    ranked = lifted.selectExpr("cue", f"({expected} - toxic) / sqrt(texts) AS shortfall")
+    ranked = lifted.selectExpr("*", f"({expected} - toxic) / sqrt(texts) AS shortfall")
     chosen = ranked.orderBy("shortfall", "cue").limit(max_cues).toArrow()
-    return np.sort(chosen["cue"].to_numpy().view(np.uint64))
+    order = np.argsort(chosen["cue"].to_numpy().view(np.uint64))
+    cues, texts, toxic = (chosen[name].to_numpy()[order] for name in ("cue", "texts", "toxic"))
+    found = np.array([texts - toxic, toxic])
+    by_chance = np.outer([n_clean, n_toxic], texts) / (n_clean + n_toxic)
+    evidence = (found * np.log(np.maximum(found, 1) / by_chance)).sum(axis=0)
+    return cues.view(np.uint64), np.exp(-np.logaddexp(0, evidence - CHANCE_EVIDENCE))
 
 
 def _count_features(batches: Batches) -> Batches:
@@ -205,10 +216,10 @@ def _bags(index: HashIndex, batches: Batches) -> Batches:
 
 
 def _maximise_likelihood(
-    bags: pa.Table, n_cues: int, class_weights: np.ndarray, penalty: float, steps: int
+    bags: pa.Table, class_weights: np.ndarray, penalties: np.ndarray, steps: int
 ) -> np.ndarray:
     """The cues' weights and then the leak, by projected Adam steps."""
-    labels = bags["label"].to_numpy()
+    labels, n_cues = bags["label"].to_numpy(), len(penalties)
     cues, holders = (pc.list_flatten(bags[name]).to_numpy() for name in ("cues", "holders"))
     bag_of_pair = np.repeat(np.arange(len(bags)), pc.list_value_length(bags["cues"]).to_numpy())
     sentences, holders = np.unique(bag_of_pair << 32 | holders, return_inverse=True)
@@ -219,7 +230,7 @@ def _maximise_likelihood(
         totals = np.logaddexp(0, leak) + np.bincount(owners, _hazards(evidence), len(bags))
         pull = class_weights[labels] * (1 + labels / np.expm1(-totals))
         by_sentence = pull[owners] / (1 + np.exp(-BIAS - evidence))
-        by_weight = np.bincount(cues, by_sentence[holders], n_cues) + penalty
+        by_weight = np.bincount(cues, by_sentence[holders], n_cues) + penalties
         return np.append(by_weight, pull.sum() / (1 + np.exp(-leak)))
 
     # Weights near 0 feel no pull, so they start half-way and the penalty removes the useless ones.
