@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.support import ODD_ROWS, VERY_LONG, documents, plain_shingles, words
 from tests.support import SMALL, assert_same_table, run_sql, tuples
-from volspark.llm import jobs
+from volspark.llm import jobs, near_duplicates
 from volspark.llm.batches import offsets_of
 from volspark.llm.components import connected_components
 from volspark.llm.near_duplicates import Resemblance, drop_near_duplicates, near_duplicate_groups
@@ -81,6 +81,26 @@ def test_groups_are_those_of_all_pairs(spark, small_pieces, cell_bytes):
     assert tuples(found) == by_all_pairs(texts)
 
 
+def test_near_misses_of_a_large_group_are_set_aside_without_meeting(spark, monkeypatch):
+    def own(count: int, name: int) -> list[str]:
+        return [f"x{name}y{at}" for at in range(count)]
+
+    # Any two of these share 73%, though each has 84% of its shingles in common with the others.
+    passage = words(100, 1)
+    texts = {n: " ".join(passage + own(18, n)) for n in range(300)}
+    left, within_reach = [], near_duplicates.within_reach
+
+    def counting(members):
+        left.append((members.count(), within_reach(members).count()))
+        return within_reach(members)
+
+    monkeypatch.setattr(near_duplicates, "within_reach", counting)
+    found = near_duplicate_groups(documents(spark, texts.items()), Resemblance(cell_bytes=20_000))
+    assert tuples(found) == by_all_pairs(texts)
+    ((before, after),) = left
+    assert before >= 300 and after == 0
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (1, VERY_LONG + " more"), (2, "A b"), (3, "a\tB "), (4, "É"), (5, "é")]
     table = documents(spark, rows)

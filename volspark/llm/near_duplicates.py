@@ -6,14 +6,15 @@
    in a circle, and a text is sent to a few circles and not once per band or per pair.
 3. A circle is verified in *cells* of bounded size, each with the hub. A cell returns a spanning
    forest of its links, never the pairs.
-4. A circle of several cells may leave *strays* that did not reach the hub. Those with too many
-   shingles of their own to resemble anyone are set aside, which is exact and disposes of
-   documents that only share boilerplate. The rest meet the whole circle, block by block.
+4. A circle of several cells may leave *strays* that did not reach the hub. The shingles that a
+   member shares with anyone there bound the size of its partners, its *reach*. Members within
+   nobody's mutual reach are set aside, which is exact and disposes of documents that share
+   boilerplate or narrowly miss a large group. The remaining strays meet the rest, block by block.
 5. Connected components join the forests.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -34,6 +35,8 @@ from volspark.runtime import checkpoint
 
 # Added to each text's size, so that a cell's number of documents is bounded too.
 DOCUMENT_BYTES = 256
+# Set sizes within this ratio form a class, so that a circle has at most a few thousand classes.
+SIZE_STEP = 1.01
 _TEXT_ORDER = "xxhash64(coalesce(text, ''))"
 _MEMBER = ("hub", "doc_id", "n_shingles", "weight")
 _VERIFIED_SCHEMA = (
@@ -56,6 +59,10 @@ class Resemblance:
     band_bins: int = 5
     cell_bytes: int = 4 << 20
 
+    def __post_init__(self):
+        if min(astuple(self)) < 1 or self.percent > 100:
+            raise ValueError("all settings must be positive, and percent at most 100")
+
 
 def near_duplicate_groups(documents: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
     """Per ``doc_id``: ``n_shingles``, its group's smallest id as ``component_id``, and ``kept``.
@@ -127,12 +134,17 @@ def _verified_links(circles: DataFrame, texts: DataFrame, rule: Resemblance) ->
     verify = partial(_verify, rule)
     verified = checkpoint(_by_cell(placed, texts).mapInArrow(verify, _VERIFIED_SCHEMA))
     links = verified.select("doc_id", "root")
-    if crowded.isEmpty():
+    with_strays = verified.where("NOT is_joined").select("hub").distinct()
+    if crowded.isEmpty() or (unsettled := checkpoint(crowded.join(with_strays, "hub"))).isEmpty():
         return links
 
-    members = checkpoint(lookup_join(verified, crowded, ["hub"], "doc_id").where("n_cells > 1"))
+    members = checkpoint(lookup_join(verified, unsettled, ["hub"], "doc_id").where("n_cells > 1"))
     texts = checkpoint(filter_by_keys(texts, members.select("doc_id"), "semi"))
-    meetings = _meetings(_linkable(members, texts, rule), rule.cell_bytes)
+    linkable = checkpoint(within_reach(_with_reach(members, texts, rule)))
+    if linkable.isEmpty():
+        return links
+
+    meetings = _meetings(linkable, rule.cell_bytes)
     late = _by_cell(meetings, texts).mapInArrow(verify, _VERIFIED_SCHEMA)
     return links.union(checkpoint(late.where("root != doc_id").select("doc_id", "root").distinct()))
 
@@ -142,8 +154,11 @@ def _by_cell(placed: DataFrame, texts: DataFrame) -> DataFrame:
     return with_texts.repartition("hub", "cell").sortWithinPartitions("hub", "cell", "doc_id")
 
 
-def _linkable(members: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
-    """The members that share enough shingles with the rest of their circle to have a link there."""
+def _with_reach(members: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
+    """The members that share enough with their circle to have a link there, and their ``reach``.
+
+    That is the size of the largest set that a member would resemble if it held all they share.
+    """
     placed = members.selectExpr("hub", "doc_id", "n_cells", "pmod(hash(doc_id), n_cells) AS cell")
     shares = _by_cell(placed, texts).mapInArrow(
         partial(_deal_shingles, rule.width),
@@ -153,8 +168,36 @@ def _linkable(members: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFr
         _count_own_shingles, "hub bigint, doc_id bigint, n_own bigint"
     )
     own = summarise(counted, ["hub", "doc_id"], "sum(n_own) AS n_own")
-    enough = f"100 * (n_shingles - coalesce(n_own, 0)) >= {rule.percent} * n_shingles"
-    return checkpoint(members.join(own, ["hub", "doc_id"], "left").where(enough))
+    shared, percent = "(n_shingles - coalesce(n_own, 0))", rule.percent
+    reach = f"{100 + percent} * {shared} DIV {percent} - n_shingles AS reach"
+    return checkpoint(
+        members.join(own, ["hub", "doc_id"], "left")
+        .where(f"100 * {shared} >= {percent} * n_shingles")
+        .selectExpr(*_MEMBER, "is_joined", reach)
+    )
+
+
+def within_reach(members: DataFrame) -> DataFrame:
+    """The members for whom their circle may hold a partner that they are not yet joined to.
+
+    Linked sets are each no larger than the other's ``reach``. A member is held against a summary
+    of each size class in its circle, and never against single members.
+    """
+    classes = summarise(
+        members.selectExpr("*", f"floor(log({SIZE_STEP}D, n_shingles)) AS size_class"),
+        ["hub", "is_joined", "size_class"],
+        "min(n_shingles) AS n_shingles",
+        "max(reach) AS reach",
+    )
+    as_list = "collect_list(struct(is_joined, n_shingles, reach)) AS classes"
+    per_circle = summarise(classes, ["hub"], as_list)
+    mutual = "other.n_shingles <= reach AND n_shingles <= other.reach"
+    # The lists have no fixed size, so they are never broadcast.
+    return (
+        lookup_join(members, per_circle, ["hub"], "doc_id", broadcast_cells=0)
+        .where(f"exists(classes, other -> {mutual} AND NOT (is_joined AND other.is_joined))")
+        .drop("classes")
+    )
 
 
 def _meetings(members: DataFrame, cell_bytes: int) -> DataFrame:
