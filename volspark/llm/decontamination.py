@@ -112,17 +112,23 @@ def _search(partitions: dict[int, list[dict]], batches: Batches) -> Batches:
         for width, same_width in partitions.items()
     }
     for batch in in_text_runs(batches):
-        words = bare_words(batch["text"])
-        for width, same_width in indexed.items():
-            values, offsets = shingles(words, width)
-            for partition, index in same_width:
-                sketched = np.flatnonzero(values <= partition["keys"][-1])
-                places, keys = index.find(values[sketched])
-                bounds = np.searchsorted(sketched[places], offsets).tolist()
-                for row, (first, last) in enumerate(pairwise(bounds)):
-                    if last > first and len(candidates := _candidates(partition, keys[first:last])):
-                        own = values[offsets[row] : offsets[row + 1]]
-                        yield _verify(partition, candidates, batch["doc_id"][row], own)
+        if matches := list(_matches(indexed, batch)):
+            yield from pa.Table.from_batches(matches).combine_chunks().to_batches()
+
+
+def _matches(indexed: dict[int, list[tuple[dict, HashIndex]]], batch: pa.RecordBatch) -> Batches:
+    """The verified pairs of each document and partition that have a candidate."""
+    words = bare_words(batch["text"])
+    for width, same_width in indexed.items():
+        values, offsets = shingles(words, width)
+        for partition, index in same_width:
+            sketched = np.flatnonzero(values <= partition["keys"][-1])
+            places, keys = index.find(values[sketched])
+            bounds = np.searchsorted(sketched[places], offsets).tolist()
+            for row, (first, last) in enumerate(pairwise(bounds)):
+                if last > first and len(candidates := _candidates(partition, keys[first:last])):
+                    own = values[offsets[row] : offsets[row + 1]]
+                    yield _verify(partition, candidates, batch["doc_id"][row], own)
 
 
 def _candidates(partition: dict, keys: np.ndarray) -> np.ndarray:
