@@ -89,7 +89,7 @@ class Shortlists:
         self.scores = np.full((len(queries), k), VACANT)
 
     def scan(self, block: pa.RecordBatch) -> None:
-        """Bound every query's scores by the cells of a block, and settle the pairs left in doubt."""
+        """Bound every query's scores by a block's cells, and settle the pairs left in doubt."""
         block = _without_surplus_copies(block, self._k + 1)
         ids, boxes = block["vec_id"].to_numpy(), _boxes(block)
         width = boxes.shape[1] - 1
