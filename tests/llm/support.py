@@ -20,6 +20,7 @@ SYLLABLES = {
 CLASHING_NAMES = (
     *("score", "lang_pred", "sentences", "label", "count", "tie", "hub", "root", "kept", "ids"),
     *("item_id", "pool", "node", "rank", "sha1", "record_id", "document", "_total", "a.b", "c d"),
+    *("weight", "features", "lines", "row_no", "cluster", "distance", "cell", "copies", "digest_0"),
 )
 
 
@@ -56,6 +57,19 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return with_clashes(small_table(spark, rows, "doc_id bigint, text string"))
 
 
+def embeddings(spark: SparkSession, rows: Iterable[Sequence], kind: str = "double") -> DataFrame:
+    return with_clashes(small_table(spark, rows, f"vec_id bigint, embedding array<{kind}>"))
+
+
+def smallest_reached(nodes: Iterable, links: Iterable[Sequence]) -> dict:
+    groups = {node: {node} for node in nodes}
+    for one, other in links:
+        if groups[one] is not groups[other]:
+            joined = groups[one] | groups[other]
+            groups |= dict.fromkeys(joined, joined)
+    return {node: min(group) for node, group in groups.items()}
+
+
 def plain_ids(name: str, texts: Iterable[str | None], end_id: int) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)

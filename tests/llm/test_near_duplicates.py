@@ -6,7 +6,14 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.llm.support import ODD_ROWS, VERY_LONG, documents, plain_shingles, words
+from tests.llm.support import (
+    ODD_ROWS,
+    VERY_LONG,
+    documents,
+    plain_shingles,
+    smallest_reached,
+    words,
+)
 from tests.support import SMALL, assert_same_table, run_sql, tuples
 from volspark.llm import jobs, near_duplicates
 from volspark.llm.batches import offsets_of
@@ -17,15 +24,6 @@ from volspark.llm.statements import NEAR_DUPLICATE_DOCUMENTS_SQL
 from volspark.runtime import small_table
 
 
-def smallest_reached(nodes, links) -> dict:
-    groups = {node: {node} for node in nodes}
-    for one, other in links:
-        if groups[one] is not groups[other]:
-            joined = groups[one] | groups[other]
-            groups |= dict.fromkeys(joined, joined)
-    return {node: min(group) for node, group in groups.items()}
-
-
 def by_all_pairs(texts: dict[int, str]) -> list[tuple]:
     sets = {n: plain_shingles((texts[n] or "").encode().lower().split(), 5) for n in texts}
     links = [

@@ -1,6 +1,7 @@
 """Preparing text corpora for training language models.
 
 Filters: ``language``, ``quality``, ``toxicity``, ``near_duplicates`` and ``decontamination``.
-Outputs: ``token_store``, ``packing``, ``archives`` and ``reply_trees``. Search: ``vector_search``.
+Selection: ``importance``. Outputs: ``token_store``, ``packing``, ``archives`` and ``reply_trees``.
+Embeddings: ``vector_search``, ``clustering`` and ``embedding_duplicates``.
 ``jobs`` runs them on the tables of a data folder. Nothing else in the library needs this package.
 """

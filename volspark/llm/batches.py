@@ -68,6 +68,16 @@ def as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def as_binary_rows(matrix: np.ndarray) -> pa.Array:
+    """Each row of a matrix as one binary value."""
+    return as_binary(matrix.ravel(), matrix.shape[1] * np.arange(len(matrix) + 1))
+
+
+def from_binary_rows(rows: pa.Array, dtype: np.dtype) -> np.ndarray:
+    """The matrix that ``as_binary_rows`` stored."""
+    return text_bytes(rows)[0].view(dtype).reshape(len(rows), -1)
+
+
 def as_lists(values, offsets: np.ndarray) -> pa.Array:
     """Each list as one Arrow list."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -36,15 +36,18 @@ def connected_components(links: DataFrame, links_per_task: int = 500_000) -> Dat
         links = jumped.selectExpr("node", "coalesce(grandparent, parent) AS parent")
 
 
-def _contract(batches: Batches) -> Batches:
-    pairs = [np.column_stack(batch.columns) for batch in batches]
-    if not pairs:
-        return
-    nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
+def smallest_reached(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted ids in pairs that fit a task, and the smallest id that each of them reaches."""
+    nodes, ends = np.unique(links, return_inverse=True)
     roots = np.arange(len(nodes))
     while len(ends := ends[roots[ends[:, 0]] != roots[ends[:, 1]]]):
         np.minimum.at(roots, roots[ends].max(axis=1), roots[ends].min(axis=1))
         while (roots[roots] != roots).any():
             roots = roots[roots]
-    below = roots != np.arange(len(nodes))
-    yield pa.record_batch({"node": nodes[below], "parent": nodes[roots[below]]})
+    return nodes, nodes[roots]
+
+
+def _contract(batches: Batches) -> Batches:
+    if pairs := [np.column_stack(batch.columns) for batch in batches]:
+        nodes, roots = smallest_reached(np.concatenate(pairs))
+        yield pa.record_batch({"node": nodes, "parent": roots}).filter(nodes != roots)

@@ -20,6 +20,19 @@ Batches = Iterator[pa.RecordBatch]
 
 # The most fixed-size keys that are broadcast to filter a table. More are joined by a shuffle.
 BROADCAST_KEYS = 1_000_000
+# The two halves of a 128-bit hash, which stands in for a long value in joins.
+DIGEST = ("digest_0", "digest_1")
+# The largest absolute component of an embedding; null if one is null or NaN, or if there is none.
+# `array_contains` gives null where it finds nothing but meets a null.
+MAGNITUDE = (
+    "if(NOT array_contains(embedding, float('nan')),"
+    " double(greatest(array_max(embedding), -array_min(embedding))), NULL)"
+)
+
+
+def digest(value: str) -> list[str]:
+    """The expressions of the ``DIGEST`` columns of a value."""
+    return [f"xxhash64({seed}, {value}) AS {name}" for seed, name in enumerate(DIGEST)]
 
 
 def texts_of(documents: DataFrame) -> DataFrame:

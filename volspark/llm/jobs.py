@@ -7,11 +7,15 @@ learn without a held-out part of the documents, so that their accuracy can be re
 from pyspark.sql import DataFrame, SparkSession
 
 from volspark.llm.archives import read_records, resolve_revisits, write_archives
+from volspark.llm.clustering import IntegerKMeans
 from volspark.llm.decontamination import find_contamination
+from volspark.llm.embedding_duplicates import embedding_groups
 from volspark.llm.frames import texts_of
+from volspark.llm.importance import Draw, HashedNgrams, importance_ranks
 from volspark.llm.language import fit_language_profiles
 from volspark.llm.near_duplicates import Resemblance, near_duplicate_groups
 from volspark.llm.packing import VectorBestFit, pack_documents
+from volspark.llm.projections import Closeness
 from volspark.llm.quality import fit_compression_classifier
 from volspark.llm.tables import read_documents, read_table
 from volspark.llm.token_store import read_token_store, write_token_store
@@ -154,6 +158,30 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(scored, held_out, *located)
 
 
+def importance_sample(
+    spark: SparkSession, data_dir: str, draw: Draw = Draw(), ngrams: HashedNgrams = HashedNgrams()
+) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark texts, and rank a weighted sample."""
+    target = read_table(spark, data_dir, "benchmark")
+    return importance_ranks(read_documents(spark, data_dir), target, draw, ngrams)
+
+
+def embedding_clusters(
+    spark: SparkSession, data_dir: str, kmeans: IntegerKMeans = IntegerKMeans()
+) -> DataFrame:
+    """Cluster all embeddings, and give each its cluster's inertia and a digest of its centroid."""
+    clusters = kmeans.fit(read_table(spark, data_dir, "embeddings"))
+    checksum = "sha2(array_join(centroid::array<string>, ','), 256) AS centroid_sha256"
+    return clusters.described("cluster_inertia", "inertia", checksum)
+
+
+def near_duplicate_embeddings(
+    spark: SparkSession, data_dir: str, rule: Closeness = Closeness()
+) -> DataFrame:
+    """Group all embeddings with those of nearly their direction, and mark the one to keep."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"), rule)
+
+
 def _predictions(scored: DataFrame, held_out: str, *more: str) -> DataFrame:
     predicted = f"int(score >= {THRESHOLD}D) AS predicted"
     return scored.selectExpr("doc_id", f"{held_out} AS held_out", "score", predicted, *more)

@@ -47,3 +47,59 @@ WITH RECURSIVE worded AS (
 SELECT doc_id, n_shingles, min(reached) AS component_id, min(reached) = doc_id AS kept
 FROM reach JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+_ASSIGNMENT = """
+members_{n} AS MATERIALIZED (
+    SELECT vec_id, vector, cluster,
+        list_sum(list_transform(vector, lambda x, i: (x - centroid[i]) * (x - centroid[i])))::BIGINT
+            AS distance
+    FROM vectors, centroids_{n}
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+)"""
+_UPDATE = """
+centroids_{next} AS MATERIALIZED (
+    SELECT cluster, coalesce(moved, centroid) AS centroid FROM centroids_{n} LEFT JOIN (
+        SELECT cluster, list(mean ORDER BY place) AS moved FROM (
+            SELECT cluster, place, floor(sum(vector[place]) / count(*))::BIGINT AS mean
+            FROM members_{n}, range(1, 65) AS places(place) GROUP BY cluster, place
+        ) GROUP BY cluster
+    ) USING (cluster)
+)"""
+_FIVE_ROUNDS = "".join(f"{_ASSIGNMENT},{_UPDATE},".format(n=n, next=n + 1) for n in range(5))
+
+EMBEDDING_CLUSTERS_SQL = f"""
+WITH usable AS MATERIALIZED (
+    SELECT vec_id, embedding FROM embeddings
+    WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64
+), vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)::BIGINT) AS vector
+    FROM usable
+), centroids_0 AS (
+    SELECT (row_number() OVER (ORDER BY sha256('2:' || vec_id)) - 1)::INT AS cluster,
+        vector AS centroid
+    FROM vectors QUALIFY cluster < 40
+), {_FIVE_ROUNDS} {_ASSIGNMENT.format(n=5)}
+SELECT vec_id, cluster, distance,
+    (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+    (sum(distance) OVER ())::BIGINT AS inertia,
+    sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM members_5 JOIN centroids_5 USING (cluster)
+"""
+
+NEAR_DUPLICATE_EMBEDDINGS_SQL = """
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+        AND len(list_filter(embedding, lambda x: x <> 0)) > 0
+), links AS MATERIALIZED (
+    SELECT a.vec_id AS one, b.vec_id AS other FROM usable a, usable b
+    WHERE CASE WHEN a.vec_id <> b.vec_id AND len(a.vector) = len(b.vector)
+        THEN list_cosine_similarity(a.vector, b.vector) >= 0.95 END
+), reach AS (
+    SELECT vec_id, vec_id AS reached FROM embeddings
+    UNION SELECT vec_id, other FROM reach JOIN links ON one = reached
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE one = vec_id) AS n_links,
+    min(reached) AS component_id, min(reached) = vec_id AS kept
+FROM reach GROUP BY vec_id
+"""
