@@ -1,14 +1,13 @@
 """Trees out of MLlib models, by way of the table of nodes that they save."""
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import SparkSession
 
 from volspark.ml.ensemble import MU
-from volspark.runtime import shared_folder
 from volspark.sources.bundles import Tree
+from volspark.sources.storage import scratch_folder
 
 _SCHEMA = (
     "treeID int, nodeData struct<id: int, prediction: double, impurityStats: array<double>,"
@@ -27,12 +26,12 @@ def exported_trees(
     A split is undone if it lowered the summed squared error by less than its tree's entry in
     ``least_gains``. Early leaves are repeated down to the model's depth.
     """
-    path = f"{shared_folder(spark)}/trees-{uuid.uuid4().hex}"
-    model.save(path)
-    table = spark.read.schema(_SCHEMA).parquet(f"{path}/data").select("treeID", "nodeData.*")
     nodes = [{} for _ in least_gains]
-    for node in table.toArrow().to_pylist():
-        nodes[node["treeID"]][node["id"]] = node
+    with scratch_folder(spark) as path:
+        model.save(path)
+        table = spark.read.schema(_SCHEMA).parquet(f"{path}/data").select("treeID", "nodeData.*")
+        for node in table.toArrow().to_pylist():
+            nodes[node["treeID"]][node["id"]] = node
     depth = model.getMaxDepth()
     return [_completed(own, depth, least) for own, least in zip(nodes, least_gains)]
 

@@ -106,7 +106,11 @@ def parallel_map(action: Callable[[Item], Result], items: Iterable[Item]) -> lis
         # Each wrapping copies the caller's local properties. Spark keeps a running query's id in
         # them, so threads that shared one copy would clear each other's.
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            # After a failure or an interrupt, the actions that have not begun are called off.
+            pool.shutdown(cancel_futures=True)
 
 
 def concurrently(*actions: Callable[[], Any]) -> list:

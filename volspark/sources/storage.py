@@ -1,9 +1,14 @@
 """The few file operations that stores need, on any file system that Spark reaches."""
 
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from volspark.runtime import shared_folder
+
 
 def locate(spark: SparkSession, path: str) -> tuple:
     """Hadoop's file system for ``path``, and the path in full."""
@@ -46,3 +51,48 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
     finally:
         stream.close()
+
+
+def count_numbered(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """How many of the paths numbered from 0 exist. They have no gaps, so nothing is listed."""
+
+    def is_free(number: int) -> bool:
+        return not exists(spark, path_of(number))
+
+    limit = 1
+    while not is_free(limit - 1):
+        limit *= 2
+    return bisect_left(range(limit - 1), True, limit // 2, key=is_free)
+
+
+@contextmanager
+def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A path to write to, which becomes the next version in ``folder`` if the block ends well."""
+    draft = f"{folder}/draft-{uuid.uuid4().hex}"
+    yield draft
+    rename(spark, draft, _version(folder, _version_count(spark, folder)))
+
+
+def newest_version(spark: SparkSession, folder: str) -> str | None:
+    """The path of the last version that was finished in ``folder``, if there is one."""
+    count = _version_count(spark, folder)
+    return _version(folder, count - 1) if count else None
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path in the shared folder. What the block writes there is removed when it ends."""
+    path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        system, location = locate(spark, path)
+        system.delete(location, True)
+
+
+def _version(folder: str, number: int) -> str:
+    return f"{folder}/v{number:08d}"
+
+
+def _version_count(spark: SparkSession, folder: str) -> int:
+    return count_numbered(spark, lambda number: _version(folder, number))

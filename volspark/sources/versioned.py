@@ -7,7 +7,6 @@ at a time is assumed. Nothing is ever deleted here; ``superseded`` lists what sa
 
 import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from volspark.functions.expressions import listed
 from volspark.runtime import checkpoint, small_table
-from volspark.sources.storage import exists, read_text, write_text
+from volspark.sources.storage import count_numbered, read_text, write_text
 
 
 class _Manifest(NamedTuple):
@@ -44,15 +43,8 @@ class VersionedTable:
     day_of: str | None = None
 
     def version_count(self) -> int:
-        """How many versions are committed. Their numbers have no gaps, so nothing is listed."""
-
-        def is_free(number: int) -> bool:
-            return not exists(self.spark, self._manifest_path(number))
-
-        limit = 1
-        while not is_free(limit - 1):
-            limit *= 2
-        return bisect_left(range(limit - 1), True, limit // 2, key=is_free)
+        """How many versions are committed."""
+        return count_numbered(self.spark, self._manifest_path)
 
     def commit(
         self, rows: DataFrame, batch: int | None = None, days: Collection[int] | None = None
