@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs gain more from a quick start than from peak speed.
             "spark.driver.extraJavaOptions": QUICK_JVM,

@@ -14,8 +14,8 @@ from volspark.ml import search, search_spaces
 from volspark.ml.ensemble import TreeEnsemble
 from volspark.ml.examples import Scores, score
 from volspark.ml.linear import LeastSquares
+from volspark.ml.proposals import Range
 from volspark.ml.saving import load_model
-from volspark.ml.search import Range
 from volspark.ml.trees import Boosting, Forest, NormalBoosting
 from volspark.operators import trials
 from volspark.operators.splits import in_splits, next_day_pairs, time_folds

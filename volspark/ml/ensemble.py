@@ -1,7 +1,7 @@
 """Sums of regression trees: the one form in which every tree model is scored and saved."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 import numpy as np
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from volspark.functions.arrays import to_matrix
+from volspark.functions.expressions import listed
 from volspark.operators.rows import require_columns
 from volspark.sources.bundles import Bundle, Tree
 
@@ -36,6 +37,14 @@ class TreeEnsemble:
         """Add ``mu`` and ``sigma``, which is null for a model without a spread."""
         return with_distributions(rows, {"_normal": self}).select(*rows.columns, "_normal.*")
 
+    def predict_stages(self, rows: DataFrame, lengths: Collection[int]) -> DataFrame:
+        """Each row once per ``n_rounds`` in ``lengths``, as predicted after that much boosting."""
+        per_round = len({tree.head for tree in self.trees})
+        stages = {f"_after_{n}": replace(self, trees=self.trees[: n * per_round]) for n in lengths}
+        cells = listed(f"{n}, _after_{n}.mu, _after_{n}.sigma" for n in lengths)
+        stacked = f"stack({len(lengths)}, {cells}) AS (n_rounds, mu, sigma)"
+        return with_distributions(rows, stages).selectExpr(*rows.columns, stacked)
+
     def distribution(self) -> Column:
         """The struct of ``mu`` and ``sigma``.
 

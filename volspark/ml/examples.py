@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Protocol
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from volspark.columns import ASSET_DAY, DAY, FEATURES
 from volspark.functions.draws import random_bits
@@ -51,6 +52,24 @@ class Examples:
         ordered = spread.sortWithinPartitions(*ASSET_DAY).selectExpr(DAY, "inputs", "label", draw)
         return cls(checkpoint(ordered), tuple(features))
 
+    @classmethod
+    def of_vectors(cls, rows: DataFrame, label: str, vectors: str) -> "Examples":
+        """Undated examples from a column of MLlib vectors, ordered by a hash of their values."""
+        inputs = vector_to_array(vectors).alias("inputs")
+        chosen = rows.select(inputs, F.col(label).cast("double").alias("label"))
+        count, width = chosen.selectExpr("count(*)", "max(size(inputs))").first()
+        if not count:
+            raise ValueError("there are no rows to fit on")
+        draw = f"shiftrightunsigned({random_bits(chosen.columns, seed=0)}, 11) AS draw"
+        tasks = task_count(rows.sparkSession.sparkContext.defaultParallelism, count)
+        ordered = chosen.selectExpr("*", draw).repartition(tasks).sortWithinPartitions("draw")
+        return cls(checkpoint(ordered), tuple(f"feature_{at}" for at in range(width)))
+
+    def fingerprint(self) -> tuple:
+        """A value that changes with any example or feature name, but not with their layout."""
+        total = "sum(xxhash64(*)::decimal(20))"
+        return self.features, *self.rows.selectExpr("count(*)", total).first()
+
     def where(self, condition: str) -> "Examples":
         """The examples that meet a condition, such as lying in a fold's dates."""
         return replace(self, rows=self.rows.where(condition))

@@ -2,6 +2,8 @@
 
 MLlib's ``CrossValidator`` fits on every fold but the scored one, including later ones, so it
 cannot be used on time series. Here each fit is a distributed job, and several run side by side.
+A search takes any ``FoldFit``: a ``FoldFitter`` for this library's estimators, or a
+``validation.PipelineFitter`` for those of Spark ML.
 """
 
 import json
@@ -10,44 +12,51 @@ import random
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
-from statistics import fmean
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from volspark.ml.examples import Estimator, Examples, Scores, score
+from volspark.ml.examples import Estimator, Examples, Model
 from volspark.ml.families import fit_unscaled
+from volspark.ml.proposals import Range, Space, propose
+from volspark.ml.scoring import BY_RMSE, FoldScores, Scoring, mean_score
+from volspark.ml.trees import Boosting, NormalBoosting
+from volspark.operators.evaluation import METRICS
 from volspark.operators.scaling import Scaler
 from volspark.operators.splits import Fold, during
 from volspark.runtime import parallel_map, small_table
 from volspark.sources.tables import TUNING_TRIALS
 
 # The values to try for each parameter.
-Choices = Mapping[str, Sequence]
+Choices = Mapping[Any, Sequence]
 # Fits some parameters on a fold, and returns the model with its scores there.
-FoldFit = Callable[[dict, Fold], tuple[Any, Scores]]
+FoldFit = Callable[[dict, Fold], tuple[Any, FoldScores]]
 
 _TRIALS_AT_ONCE = 4
-_GOOD_SHARE = 0.25
-_PROPOSALS = 24
 # The spacing of a deep grid, as a share of each range.
 _DEEP_STEP = 1 / 8
 
 
 @dataclass(frozen=True)
 class Trial:
-    """One candidate's scores per fold, and the model of its best fold."""
+    """One candidate's scores per fold, and the model of its best fold if that is kept."""
 
     params: dict
-    scores: Sequence[Scores]
-    model: Any
+    scores: Sequence[FoldScores]
+    model: Any = None
 
     @classmethod
-    def of(cls, params: dict, results: Sequence[tuple[Any, Scores]]) -> "Trial":
+    def of(
+        cls, params: dict, results: Sequence[tuple[Any, FoldScores]], scoring: Scoring = BY_RMSE
+    ) -> "Trial":
         """The trial with a model and its scores for each fold."""
-        best_model, _ = min(results, key=lambda result: result[1].rmse)
+        best_model, _ = min(results, key=lambda result: scoring.loss([result[1]]))
         return cls(params, [scores for _, scores in results], best_model)
 
+    def mean(self, name: str) -> float | None:
+        """A score's mean over the folds."""
+        return mean_score(self.scores, name)
+
     @property
     def fold_rmse(self) -> list[float]:
         """The RMSE of each fold, in order."""
@@ -55,46 +64,69 @@ class Trial:
 
     @property
     def mean_rmse(self) -> float:
-        """What trials are compared by."""
-        return fmean(self.fold_rmse)
-
-
-class Range(NamedTuple):
-    """The values that a parameter may take: whole numbers if both ends are."""
-
-    low: float
-    high: float
-    logarithmic: bool = False
-
-    def position(self, value: float) -> float:
-        """Where ``value`` lies, from 0 to 1; one outside the range counts as its nearer end."""
-        value, warp = min(max(value, self.low), self.high), math.log if self.logarithmic else float
-        return (warp(value) - warp(self.low)) / (warp(self.high) - warp(self.low))
+        """What trials are compared by, unless a search is given another scoring."""
+        return self.mean("rmse")
 
-    def value(self, position: float) -> float:
-        """The value at a ``position``, which is reflected into the range if it lies outside."""
-        inside = 1 - abs(position % 2 - 1)
-        if self.logarithmic:
-            value = self.low * (self.high / self.low) ** inside
-        else:
-            value = self.low + (self.high - self.low) * inside
-        is_whole = isinstance(self.low, int) and isinstance(self.high, int)
-        return min(max(round(value) if is_whole else value, self.low), self.high)
 
+def best_trial(trials: Sequence[Trial], scoring: Scoring = BY_RMSE) -> Trial | None:
+    """The trial with the best mean of the decisive score, the earliest on ties."""
+    losses = [scoring.loss(trial.scores) for trial in trials]
+    least = min(losses, default=math.inf)
+    ties = (math.isclose(loss, least, rel_tol=scoring.tolerance) for loss in losses)
+    return next((trial for trial, is_tied in zip(trials, ties) if is_tied), None)
 
-def best_trial(trials: Sequence[Trial]) -> Trial | None:
-    """The trial with the lowest mean RMSE, the earliest on ties."""
-    return min(trials, key=lambda trial: trial.mean_rmse, default=None)
 
-
-def fold_fit(base: Estimator, examples: Examples, scaler: Scaler | None = None) -> FoldFit:
-    """Fit ``base`` with changed settings on a fold of unscaled ``examples``, and score it there."""
-
-    def fit(params: dict, fold: Fold) -> tuple[Any, Scores]:
-        model = fit_unscaled(replace(base, **params), examples.where(during(fold.fit_days)), scaler)
-        return model, score(model.predict(examples.where(during(fold.score_days)).columns), "label")
-
-    return fit
+@dataclass(frozen=True)
+class FoldFitter:
+    """Fits ``base`` with changed settings on a fold of unscaled ``examples``, and scores it."""
+
+    base: Estimator
+    examples: Examples
+    scaler: Scaler | None = None
+    scoring: Scoring = BY_RMSE
+
+    def __call__(self, params: dict, fold: Fold) -> tuple[Model, FoldScores]:
+        model = self._fit(params, fold)
+        return model, self.scoring.measure(model.predict(self._scored_rows(fold)))
+
+    def lots(self, candidates: Sequence[dict]) -> list[list[dict]]:
+        """The candidates, grouped by the fit that serves them.
+
+        A booster passes through all of its shorter selves, so only other settings need another fit.
+        """
+        if not isinstance(self.base, Boosting | NormalBoosting):
+            return [[params] for params in candidates]
+        lots: dict[Estimator, list[dict]] = {}
+        for params in candidates:
+            lots.setdefault(replace(self.base, **params | {"rounds": 0}), []).append(params)
+        return list(lots.values())
+
+    def score_lot(self, lot: Sequence[dict], fold: Fold) -> list[FoldScores]:
+        """The scores of one of the ``lots`` on a fold, from one fit and one pass."""
+        if len(lot) == 1:
+            return [self(lot[0], fold)[1]]
+        lengths = [params.get("rounds", self.base.rounds) for params in lot]
+        longest = self._fit(lot[0] | {"rounds": max(lengths)}, fold)
+        staged = longest.predict_stages(self._scored_rows(fold), set(lengths))
+        return self.scoring.measure_each(staged, "n_rounds", lengths)
+
+    def trials(self, candidates: Sequence[dict], folds: Sequence[Fold]) -> list[Trial]:
+        """Score each candidate on every fold with the fewest fits. No model is kept."""
+        tasks, scores = list(product(self.lots(candidates), folds)), {}
+        for (lot, fold), found in zip(tasks, parallel_map(lambda t: self.score_lot(*t), tasks)):
+            scores |= {(repr(params), fold.number): own for params, own in zip(lot, found)}
+        return [
+            Trial(params, [scores[repr(params), fold.number] for fold in folds])
+            for params in candidates
+            if folds
+        ]
+
+    def _fit(self, params: dict, fold: Fold) -> Model:
+        known = self.examples.where(during(fold.fit_days))
+        return fit_unscaled(replace(self.base, **params), known, self.scaler)
+
+    def _scored_rows(self, fold: Fold) -> DataFrame:
+        return self.examples.where(during(fold.score_days)).columns
 
 
 class Study:
@@ -104,25 +136,24 @@ class Study:
     """
 
     def __init__(self, fit: FoldFit, folds: Sequence[Fold]):
-        self._fit: FoldFit = lambda params, fold: (None, fit(params, fold)[1])
-        self._folds = folds
+        self._fit, self._folds = fit, folds
         self.trials: list[tuple[str, Trial]] = []
 
     def best(self, *stages: str) -> Trial | None:
         """The best trial of the named stages, or of all."""
-        return best_trial(self._of(stages))
+        return best_trial(self._of(stages), scoring_of(self._fit))
 
     def run(self, stage: str, candidates: Sequence[dict]) -> None:
         """Add a trial per candidate. Settings that were tried before keep their scores."""
         known = self._of(())
         new = [params for params in candidates if all(params != old.params for old in known)]
-        known += run_trials(self._fit, new, self._folds)
+        known += score_trials(self._fit, new, self._folds)
         for params in candidates if self._folds else ():
             self.trials.append((stage, next(trial for trial in known if trial.params == params)))
 
-    def guide(self, space: Mapping[str, Range], count: int, seed: int = 42) -> None:
-        """Add ``count`` trials of the stage 'guided', each chosen from all earlier scores."""
-        guided = guided_trials(self._fit, space, self._of(()), self._folds, count, seed)
+    def guide(self, space: Space, count: int, seed: int = 42, per_round: int = 1) -> None:
+        """Add ``count`` trials of the stage 'guided', each round chosen from all earlier scores."""
+        guided = guided_trials(self._fit, space, self._of(()), self._folds, count, seed, per_round)
         self.trials += [("guided", trial) for trial in guided]
 
     def deepen(self, space: Mapping[str, Range]) -> None:
@@ -140,7 +171,10 @@ def trial_log(spark: SparkSession, studies: Mapping[str, Study]) -> DataFrame:
     for study_id, (family, study) in enumerate(studies.items()):
         for stage, trial in study.trials:
             texts = {"family": family} | {name: str(value) for name, value in trial.params.items()}
-            scores = [(0, number, *fold.metrics) for number, fold in enumerate(trial.scores)]
+            scores = [
+                (0, number, *(getattr(fold, name, None) for name in METRICS))
+                for number, fold in enumerate(trial.scores)
+            ]
             rows.append((len(rows), study_id, stage, json.dumps(texts), scores))
     return small_table(spark, rows, TUNING_TRIALS.schema).coalesce(1)
 
@@ -168,54 +202,55 @@ def random_draws(choices: Choices, count: int = 30, seed: int = 42) -> list[dict
     ]
 
 
+def scoring_of(fit: FoldFit) -> Scoring:
+    """The scoring that a fitter measures by. A plain function is judged by its RMSE."""
+    return getattr(fit, "scoring", BY_RMSE)
+
+
 def run_trials(fit: FoldFit, candidates: Sequence[dict], folds: Sequence[Fold]) -> Iterator[Trial]:
     """Score each candidate on every fold, yielding trials in order as their lot finishes."""
     for start in range(0, len(candidates) if folds else 0, _TRIALS_AT_ONCE):
         lot = candidates[start : start + _TRIALS_AT_ONCE]
         results = parallel_map(lambda task: fit(*task), product(lot, folds))
         for number, params in enumerate(lot):
-            yield Trial.of(params, results[number * len(folds) : (number + 1) * len(folds)])
+            own = results[number * len(folds) : (number + 1) * len(folds)]
+            yield Trial.of(params, own, scoring_of(fit))
+
+
+def score_trials(fit: FoldFit, candidates: Sequence[dict], folds: Sequence[Fold]) -> list[Trial]:
+    """The trials without their models, from shared fits where the fitter can share them."""
+    if isinstance(fit, FoldFitter):
+        return fit.trials(candidates, folds)
+    return [replace(trial, model=None) for trial in run_trials(fit, candidates, folds)]
 
 
 def guided_trials(
     fit: FoldFit,
-    space: Mapping[str, Range],
+    space: Space,
     earlier: Sequence[Trial],
     folds: Sequence[Fold],
     count: int = 40,
     seed: int = 42,
+    per_round: int = 1,
+    starts: Sequence[dict] = (),
 ) -> list[Trial]:
-    """Run ``count`` more trials, each chosen from the scores of all ``earlier`` ones."""
-    generator, trials = random.Random(seed), list(earlier)
-    for _ in range(count if earlier else 0):
-        trials += run_trials(fit, [_propose(space, trials, generator)], folds)
-    return trials[len(earlier) :]
-
+    """Run ``count`` more trials in rounds, beginning with the candidates in ``starts``.
 
-def _propose(space: Mapping[str, Range], trials: Sequence[Trial], generator: random.Random) -> dict:
-    """Of some draws around the good trials, the one that is least like the bad ones.
-
-    This is the rule of the tree-structured Parzen estimator (Bergstra et al., 2011).
+    All trials of a round are proposed from the scores of the rounds before it and of the
+    ``earlier`` trials, and then run side by side. No settings are proposed twice, so a small space
+    may end the search early. The same ``seed`` gives the same candidates.
     """
-    ranked = [trial.params for trial in sorted(trials, key=lambda trial: trial.mean_rmse)]
-    cut = math.ceil(_GOOD_SHARE * len(ranked))
-    good, bad = ranked[:cut], ranked[cut:]
-    width = 0.4 * len(ranked) ** -0.2
-
-    def near(params: dict) -> dict:
-        return params | {
-            name: span.value(generator.gauss(span.position(params[name]), width))
-            for name, span in space.items()
-        }
-
-    def place(params: dict) -> list[float]:
-        return [span.position(params[name]) for name, span in space.items()]
-
-    def likeness(params: dict, others: Sequence[dict]) -> float:
-        gaps = [math.dist(place(params), place(other)) / width for other in others]
-        # A flat prior counts as one more trial, so that untried regions stay in the running.
-        prior = (width * math.sqrt(math.tau)) ** len(space)
-        return fmean([prior, *(math.exp(-gap * gap / 2) for gap in gaps)])
-
-    proposals = [near(generator.choice(good)) for _ in range(_PROPOSALS)]
-    return max(proposals, key=lambda params: likeness(params, good) / likeness(params, bad))
+    generator, trials, waiting = random.Random(seed), list(earlier), list(starts)
+
+    def merit(trial: Trial) -> float:
+        # A score's last digits depend on the order of a sum, and must not steer the search.
+        return float(f"{scoring_of(fit).loss(trial.scores):.8e}")
+
+    for done in range(0, count if folds else 0, per_round):
+        size = min(per_round, count - done)
+        given, waiting = waiting[:size], waiting[size:]
+        ranked = [trial.params for trial in sorted(trials, key=merit)]
+        if not (lot := given + propose(space, ranked, size - len(given), generator, given)):
+            break
+        trials += score_trials(fit, lot, folds)
+    return trials[len(earlier) :]

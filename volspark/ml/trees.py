@@ -1,6 +1,5 @@
 """Random forests and gradient boosting."""
 
-import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, fields, replace
@@ -16,8 +15,6 @@ from volspark.ml.stagewise import BinnedExamples, bin_edges
 from volspark.runtime import parallel_map
 from volspark.sources.bundles import Tree
 
-logger = logging.getLogger(__name__)
-
 SEED = 1000
 
 # The settings of a booster under the names that bundles give them.
@@ -32,6 +29,17 @@ _BUNDLE_NAMES = {
     "seed": "random_state",
     "min_gain": "gamma",
 }
+# What other boosting libraries call those settings. Under squared error, each row weighs 1.
+_SYNONYMS = {
+    "min_child_weight": "min_samples_leaf",
+    "min_child_samples": "min_samples_leaf",
+    "minibatch_frac": "subsample",
+    "col_sample": "colsample_bytree",
+    "min_split_gain": "gamma",
+}
+# Parameters that say how a fit is run, and those that state what holds here anyway.
+_WITHOUT_EFFECT = ("n_jobs", "verbose", "verbosity")
+_IMPLIED = {"objective": "reg:squarederror", "natural_gradient": True}
 # MLlib cannot continue a fit, so one that has not stalled is made again, this many times as long.
 _LENGTHENING = 4
 # An exact fit would drive a spread to 0, so no residual counts as smaller than this.
@@ -88,12 +96,23 @@ class _Booster:
 
     @classmethod
     def from_params(cls, params: Mapping) -> Self:
-        """The settings that a bundle's parameters name; the others keep their defaults."""
-        given = {name: value for name, value in params.items() if value is not None}
-        names = {field.name: _BUNDLE_NAMES[field.name] for field in fields(cls)}
-        if unknown := sorted(given.keys() - names.values()):
-            logger.warning("ignoring parameters without an equivalent: %s", ", ".join(unknown))
-        return cls(**{own: given[name] for own, name in names.items() if name in given})
+        """The settings that a bundle's parameters name; the others keep their defaults.
+
+        A parameter without an equivalent is an error, and so are synonyms that disagree. A model
+        would otherwise be published with parameters that it was not fitted with.
+        """
+        own_names = {_BUNDLE_NAMES[field.name]: field.name for field in fields(cls)}
+        settings = {}
+        for name, value in params.items():
+            if value is None or name in _WITHOUT_EFFECT or _IMPLIED.get(name) == value:
+                continue
+            if not (own := own_names.get(_SYNONYMS.get(name, name))):
+                raise ValueError(f"{cls.__name__} has no equivalent of {name}={value!r}")
+            if own == "min_leaf":
+                value = max(math.ceil(value), 1)
+            if settings.setdefault(own, value) != value:
+                raise ValueError(f"{name}={value!r} contradicts another name for {own}")
+        return cls(**settings)
 
     @property
     def params(self) -> dict:
@@ -156,7 +175,8 @@ class Boosting(_Booster):
     def _exported(self, model: GBTRegressionModel, examples: Examples, kept: int) -> TreeEnsemble:
         least_gains = [self.min_gain] + [4 * self.min_gain] * (model.getNumTrees - 1)
         first, *later = exported_trees(examples.rows.sparkSession, model, least_gains)[:kept]
-        shrunk = [scaled_tree(tree, self.learning_rate / 2) for tree in later if tree]
+        idle = Tree(MU, [], [], [0.0])
+        shrunk = [scaled_tree(tree or idle, self.learning_rate / 2) for tree in later]
         return TreeEnsemble(examples.features, [first or _mean_tree(examples), *shrunk])
 
 

@@ -38,15 +38,29 @@ NOMINAL_COVERAGE = Fraction(95, 100)
 _FLAT_RESIDUALS = 1e-12
 
 
-def error_metrics(actual: str = "actual", predicted: str = "mu") -> list[str]:
-    """Aggregates: ``n_rows``, ``rmse``, ``mae`` and ``r2``, which is null for constant outcomes."""
+def error_aggregates(actual: str = "actual", predicted: str = "mu") -> dict[str, str]:
+    """The aggregates ``rmse``, ``mae`` and ``r2``, which is null for constant outcomes."""
     squared_error = f"avg({square(f'{actual} - {predicted}')})"
-    return [
-        "count(*) AS n_rows",
-        f"sqrt({squared_error}) AS rmse",
-        f"avg(abs({actual} - {predicted})) AS mae",
-        f"if({varies(actual)}, 1 - try_divide({squared_error}, var_pop({actual})), NULL) AS r2",
-    ]
+    return {
+        "rmse": f"sqrt({squared_error})",
+        "mae": f"avg(abs({actual} - {predicted}))",
+        "r2": f"if({varies(actual)}, 1 - try_divide({squared_error}, var_pop({actual})), NULL)",
+    }
+
+
+def error_metrics(actual: str = "actual", predicted: str = "mu") -> list[str]:
+    """``n_rows`` and the ``error_aggregates``, each under its name."""
+    aggregates = {"n_rows": "count(*)", **error_aggregates(actual, predicted)}
+    return [f"{aggregate} AS {name}" for name, aggregate in aggregates.items()]
+
+
+def normal_aggregates(z: str) -> dict[str, str]:
+    """The aggregates ``crps``, ``nll`` and 95% ``coverage`` of errors that are ``z`` sigmas."""
+    return {
+        "crps": f"avg({normal.crps(z, 'sigma')})",
+        "nll": f"avg({normal.log_score(z, 'sigma')})",
+        "coverage": f"avg(int(abs({z}) <= {double(normal.Z_95)}))",
+    }
 
 
 def scorable(predictions: DataFrame) -> DataFrame:
@@ -90,9 +104,7 @@ def normal_scores(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
         standardised.selectExpr(*keys, "sigma", "(actual - mu) / sigma AS z"),
         keys,
         "count(*) AS n_rows",
-        f"avg(int(abs(z) <= {double(normal.Z_95)})) AS coverage",
-        f"avg({normal.log_score('z', 'sigma')}) AS nll",
-        f"avg({normal.crps('z', 'sigma')}) AS crps",
+        *(f"{normal_aggregates('z')[name]} AS {name}" for name in ("coverage", "nll", "crps")),
         "avg(sigma) AS sharpness",
     )
 

@@ -31,6 +31,11 @@ def split_sizes(count: int) -> tuple[int, int, int]:
     return train, validation, count - train - validation
 
 
+def distinct_days(rows: DataFrame) -> list[date]:
+    """The dates that the rows have, in order."""
+    return sorted(rows.select(DAY).distinct().toArrow()[DAY].to_pylist())
+
+
 def during(days: Sequence[date]) -> str:
     """The condition of being dated within the span of the sorted ``days``."""
     return f"{DAY} BETWEEN DATE'{days[0]}' AND DATE'{days[-1]}'" if days else "false"
@@ -89,7 +94,7 @@ class Splits:
 
         For labels that look ahead, ``gap`` leaves out that many last days of train and validation.
         """
-        dates = sorted(rows.select(DAY).distinct().toArrow()[DAY].to_pylist())
+        dates = distinct_days(rows)
         train, validation, _ = split_sizes(len(dates))
         days = {
             TRAIN: dates[: max(train - gap, 0)],

@@ -5,15 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from volspark.columns import ASSET_DAY, FEATURES
+from volspark.ml.examples import Examples
 from volspark.ml.regimes import Regimes
 from volspark.ml.serving import in_months, needed_days, needed_months
 from volspark.operators.bars import market_bars
 from volspark.operators.features import complete_days, labelled_days
 from volspark.operators.panel import MarketFeeds
 from volspark.operators.rows import between_days
-from volspark.operators.splits import SCALED_FEATURES, Splits
+from volspark.operators.splits import SCALED_FEATURES, TRAIN, Splits, in_splits, next_day_pairs
 from volspark.runtime import checkpoint, concurrently
-from volspark.sources.bundles import REGIMES, newest_bundle
+from volspark.sources.bundles import REGIMES, newest_bundle, published
+from volspark.sources.layouts import open_by_asset, open_by_month
 from volspark.sources.payloads import sentiment_index
 from volspark.sources.tables import (
     MARKET_TICKS,
@@ -25,6 +27,21 @@ from volspark.sources.tables import (
 from volspark.sources.trends import latest_trend
 
 FEATURE_TABLE_SETTING = "spark.volspark.featureTable"
+PANEL_TABLE_SETTING = "spark.volspark.panelTable"
+# The feeds that grow with the assets, and can be stored by month.
+STORED_FEEDS = ("bars", "trends")
+
+
+def model_versions(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
+    """The bundles in ``model_dir`` or, without one, those in the data folder."""
+    return published(spark, model_dir) if model_dir else MODEL_BUNDLES.raw(spark, data_dir)
+
+
+def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bucketed panel that the session names in ``PANEL_TABLE_SETTING``, or the data folder's."""
+    if folder := spark.conf.get(PANEL_TABLE_SETTING, None):
+        return open_by_asset(spark, folder)
+    return PANEL_HISTORY.read(spark, data_dir)
 
 
 def published_regimes(spark: SparkSession, data_dir: str) -> Regimes:
@@ -34,13 +51,13 @@ def published_regimes(spark: SparkSession, data_dir: str) -> Regimes:
 
 def candidate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete day of the stored panel, with every stored and derived column but no target."""
-    days = complete_days(PANEL_HISTORY.read(spark, data_dir))
+    days = complete_days(clean_panel(spark, data_dir))
     return published_regimes(spark, data_dir).assign(days).drop("distance")
 
 
 def derive_features(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     """Each labelled day of the stored panel, with some ``columns`` and its ``volatility``."""
-    days = labelled_days(PANEL_HISTORY.read(spark, data_dir))
+    days = labelled_days(clean_panel(spark, data_dir))
     if "cluster" in columns:
         days = published_regimes(spark, data_dir).assign(days)
     return days.select(*ASSET_DAY, *columns, "volatility")
@@ -68,6 +85,13 @@ def feature_splits(
     return Splits.cut(rows, features=[name for name in features if name in SCALED_FEATURES])
 
 
+def train_examples(splits: Splits, next_day: bool, fits_at_once: int = 4) -> Examples:
+    """The unscaled train rows, labelled with their own volatility or that of the ``next_day``."""
+    train = in_splits(splits.unscaled, TRAIN)
+    labelled = (next_day_pairs(train), "next_volatility") if next_day else (train, "volatility")
+    return Examples.of(*labelled, fits_at_once=fits_at_once)
+
+
 def market_feeds(
     spark: SparkSession, data_dir: str, requests: DataFrame | None = None
 ) -> MarketFeeds:
@@ -86,3 +110,14 @@ def market_feeds(
         chunks = in_months(between_days(chunks, first, last), months)
     sentiment = sentiment_index(SENTIMENT_PAYLOADS.raw(spark, data_dir))
     return MarketFeeds(market_bars(MARKET_TICKS.clean(ticks)), latest_trend(chunks), sentiment)
+
+
+def stored_feeds(
+    spark: SparkSession, data_dir: str, feeds_dir: str, requests: DataFrame
+) -> MarketFeeds:
+    """The feeds that are stored by month, of which only the ``requests``' months will be read."""
+    # Spark prunes partitions by a join only if it sees a comparison on the side that filters.
+    months = needed_months(requests).where("dayofmonth(month) = 1")
+    stored = (open_by_month(spark, f"{feeds_dir}/{name}") for name in STORED_FEEDS)
+    cut = (rows.join(months, months.columns, "left_semi").drop("month") for rows in stored)
+    return MarketFeeds(*cut, sentiment_index(SENTIMENT_PAYLOADS.raw(spark, data_dir)))
