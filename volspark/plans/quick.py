@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from volspark.ml import families, search_spaces
 from volspark.ml.neural.study import RecurrentStudy
 from volspark.ml.neural.training import Training
-from volspark.ml.search import Range
+from volspark.ml.proposals import Range
 from volspark.ml.search_spaces import FamilySearch
 from volspark.ml.support_vector import Kernel, SupportVector
 from volspark.ml.trees import BinnedBoosting, Boosting, Forest, NormalBoosting
-from volspark.plans import models, networks, selection, tuning
+from volspark.plans import models, networks, reviews, searches, selection, tuning
+from volspark.runtime import output_folder
 
 POINT_BOOSTING = Boosting(rounds=20, learning_rate=0.4)
 BINNED_BOOSTING = BinnedBoosting(rounds=12, learning_rate=0.4)
@@ -22,6 +23,8 @@ SEARCHED_BOOSTING = Boosting(rounds=6, learning_rate=0.4, max_bins=32)
 TRIALS = 4
 
 FOREST_GRID = {"max_depth": (4, 6), "max_features": (3, 5), "min_leaf": (2,), "n_trees": (100,)}
+INTERVAL_GRID = {"rounds": (8, 16), "learning_rate": (0.3,), "min_leaf": (20, 50)}
+POINT_GRID = {"rounds": (100, 150, 200), "max_depth": (4,), "learning_rate": (0.05, 0.1)}
 FAMILIES = {
     **families.FAMILIES,
     "boosted_trees": Boosting(rounds=6, learning_rate=0.5),
@@ -142,6 +145,36 @@ def forecast_model_refinement(
     return tuning.forecast_model_refinement(spark, data_dir, out_dir, finalists, guided_trials=3)
 
 
+def interval_model_search(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Choose by CRPS among four interval models of 8 or 16 rounds."""
+    return searches.interval_model_search(spark, data_dir, out_dir, INTERVAL_GRID)
+
+
+def kernel_guided_search(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Search kernels and their settings in three rounds of four trials."""
+    return searches.kernel_guided_search(spark, data_dir, out_dir, rounds=3)
+
+
+def resumable_grid_search(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Search six full-length boosters in two runs, of which the first stops half-way."""
+    folder = output_folder(spark, out_dir)
+    searches.resumable_grid_search(spark, data_dir, folder, POINT_GRID, max_fits=searches.FOLDS)
+    return searches.resumable_grid_search(spark, data_dir, folder, POINT_GRID)
+
+
+def saved_model_importance(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Publish a small member of each family, and rank its features by shuffling them."""
+    return reviews.saved_model_importance(spark, data_dir, out_dir, FAMILIES)
+
+
 def recurrent_sequence_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
