@@ -95,7 +95,8 @@ def _ticks(random):
         hours = 6 * int(random.integers(-40, 120)) + (2400 if asset == 7 and tick_id % 2 else 0)
         quoted = NOON + timedelta(hours=hours)
         values = (_spoilt(random, 40 + random.random()), _spoilt(random, 8.0 * tick_id))
-        ticks.append((tick_id, asset, quoted, *values, NOON + timedelta(200, tick_id)))
+        delay = timedelta(seconds=[0, 7, 86_399.999999, 86_400, -1, 3600, 1e7][tick_id % 7])
+        ticks.append((tick_id, asset, quoted, *values, quoted + delay))
     return [(400, 8, NOON, None, 5.0, NOON), *ticks]
 
 

@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import SMALL, assert_same_table, stated
+from tests.support import SMALL, assert_same_table, forget_last_commit, stated
 from volspark.plans import streams
 from volspark.sources.tables import MARKET_TICKS, PANEL_HISTORY
 from volspark.sources.versioned import VersionedTable
@@ -15,13 +15,6 @@ from volspark.streaming.bars import fold_ticks, keep_tick_bars, tick_bars
 from volspark.streaming.volatility import keep_volatility, streamed_volatility
 
 
-def forget_last_commit(progress: Path) -> None:
-    """Leave a stream as if it had crashed after writing its last batch but before noting that."""
-    last = max((progress / "commits").glob("[0-9]*"), key=lambda path: int(path.name))
-    last.unlink()
-    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
-
-
 def with_half_of(table: str, column: str, folder: Path, order: str = "ascending") -> str:
     """A copy of the sample folder in which one table has only its first rows by ``column``."""
     folder.mkdir()

@@ -2,6 +2,7 @@
 
 SECONDS_PER_DAY = 86_400
 LATEST_EPOCH_MILLIS = 10**13
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def is_epoch_millis(number: str) -> str:
@@ -19,6 +20,16 @@ def day_of_millis(millis: str) -> str:
     return day_of_seconds(f"bigint({millis}) div 1000")
 
 
+def epoch_micros(moment: str) -> str:
+    """The epoch microseconds of a zoneless timestamp that means UTC."""
+    return f"(({moment} - {_EPOCH}) div INTERVAL 1 MICROSECOND)"
+
+
+def moment_of_millis(millis: str) -> str:
+    """Epoch milliseconds as a zoneless timestamp that means UTC."""
+    return f"({_EPOCH} + bigint({millis}) * INTERVAL 1 MILLISECOND)"
+
+
 def iso_date(text: str) -> str:
     """The date that ``text`` spells as YYYY-MM-DD between optional spaces; otherwise null.
 

@@ -1,15 +1,18 @@
 """Jobs that bring each stream up to date from its archived table.
 
 The archive lands in instalments, in its order of arrival, and the stream is stopped and resumed
-between them. A later run with the same ``out_dir`` lands just the rows that are new to the stream.
+between them. A later run with the same ``out_dir`` opens only the archive's new and changed files,
+and lands just the rows that are new to the stream.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from volspark.columns import ASSET, DAY
+from volspark.functions.dates import epoch_micros
 from volspark.operators.panel import MarketFeeds
 from volspark.operators.rows import instalments, summarise
 from volspark.plans.inputs import market_feeds
@@ -17,21 +20,52 @@ from volspark.runtime import checkpoint, concurrently, output_folder, parallel_m
 from volspark.sources import tables
 from volspark.sources.bar_store import stored_bars
 from volspark.sources.bundles import SERVED_MODELS, newest_bundles
-from volspark.streaming.backfill import backfill, landed_rows, unlanded_rows
+from volspark.sources.files import store_parquet
+from volspark.sources.storage import new_version, newest_version
+from volspark.streaming import closed_bars
+from volspark.streaming.backfill import archive_files, backfill, landed_rows, rows_of, unlanded_rows
 from volspark.streaming.bars import keep_bar_store, keep_tick_bars, tick_bars
 from volspark.streaming.reports import keep_answering, streamed_answers
 from volspark.streaming.volatility import keep_volatility, streamed_volatility
 
 INSTALMENTS = 3
+# An order of arrival as a whole number, by the type of its column.
+_POSITIONS = {"bigint": str, "date": "unix_date({})".format, "timestamp_ntz": epoch_micros}
 
 
 def stream_daily_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the ticks into daily bars; no tick is too late, and none counts twice."""
     folder = f"{output_folder(spark, out_dir)}/tick_stream"
-    _catch_up(spark, data_dir, tables.MARKET_TICKS, _moment("received_at"), folder, keep_tick_bars)
+    _catch_up(spark, data_dir, tables.MARKET_TICKS, "received_at", folder, keep_tick_bars)
     return tick_bars(spark, folder)
 
 
+def stream_closed_bar_volatility(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = INSTALMENTS
+) -> DataFrame:
+    """Stream the ticks into closed daily bars and their volatility, which are never revised.
+
+    Ticks that arrive a day late or more, or before they were quoted, go to the side table
+    ``closed_bar_stream/rejected``. The state holds one batch and the last two days of tick ids, so
+    a long archive should come in more ``batches``.
+    """
+    folder = f"{output_folder(spark, out_dir)}/closed_bar_stream"
+    _catch_up(
+        spark,
+        data_dir,
+        # Files that land together are in no order of arrival, so they must stay in one batch.
+        replace(tables.MARKET_TICKS, batch_bytes=None),
+        "received_at",
+        folder,
+        closed_bars.keep_rejected_ticks,
+        closed_bars.keep_closed_bars,
+        lambda *_: closed_bars.keep_bar_volatility(spark, folder),
+        check=closed_bars.require_ahead_of_watermark,
+        count=batches,
+    )
+    return closed_bars.closed_bar_volatility(spark, folder)
+
+
 def stream_bar_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the price payloads into the bar store; an old fetch never replaces a newer bar."""
     folder = f"{output_folder(spark, out_dir)}/bar_store"
@@ -45,8 +79,8 @@ def stream_volatility(spark: SparkSession, data_dir: str, out_dir: str | None =
     A rerun fails if the history has gained a close dated before its asset's last streamed one,
     since that would change rows that are already appended.
     """
-    folder, day = f"{output_folder(spark, out_dir)}/volatility_stream", "unix_date(trade_date)"
-    _catch_up(spark, data_dir, tables.PANEL_HISTORY, day, folder, keep_volatility, _require_later)
+    folder, panel = f"{output_folder(spark, out_dir)}/volatility_stream", tables.PANEL_HISTORY
+    _catch_up(spark, data_dir, panel, DAY, folder, keep_volatility, check=_require_later)
     return streamed_volatility(spark, folder)
 
 
@@ -63,14 +97,10 @@ def stream_request_reports(
     def answer(requests: DataFrame, folder: str) -> DataStreamWriter:
         return keep_answering(requests, feeds, bundles, folder)
 
-    _catch_up(spark, data_dir, tables.REPORT_REQUESTS, _moment("requested_at"), folder, answer)
+    _catch_up(spark, data_dir, tables.REPORT_REQUESTS, "requested_at", folder, answer)
     return streamed_answers(spark, folder)
 
 
-def _moment(column: str) -> str:
-    return f"unix_micros(timestamp({column}))"
-
-
 def _require_later(fresh: DataFrame, landed: DataFrame) -> None:
     ends = summarise(landed.dropna(subset=["close_price"]), ASSET, f"max({DAY}) AS last_day")
     closes = fresh.dropna(subset=["close_price"]).join(ends, list(ASSET))
@@ -87,13 +117,23 @@ def _catch_up(
     table: tables.Table,
     arrival: str,
     folder: str,
-    stream: Callable[[DataFrame, str], DataStreamWriter],
+    *streams: Callable[[DataFrame, str], DataStreamWriter],
     check: Callable[[DataFrame, DataFrame], None] | None = None,
+    count: int = INSTALMENTS,
 ) -> None:
-    landing = f"{folder}/landing"
-    landed = landed_rows(spark, table, landing)
-    fresh = unlanded_rows(table.raw(spark, data_dir), table, landed)
-    if check and landed is not None:
-        check(fresh, landed)
-    parts = instalments(fresh, arrival, INSTALMENTS)
-    backfill(parts, landing, lambda: stream(table.stream(spark, landing), folder))
+    landing, taken_in = f"{folder}/landing", f"{folder}/archive_files"
+    with new_version(spark, taken_in) as listing:
+        files = store_parquet(archive_files(spark, table.path(data_dir)), listing)
+        fresh, landed = table.raw(spark, data_dir), landed_rows(spark, table, landing)
+        if earlier := newest_version(spark, taken_in):
+            fresh = rows_of(files.subtract(spark.read.schema(files.schema).parquet(earlier)), table)
+        if landed is not None:
+            fresh = unlanded_rows(fresh, table, landed, arrival)
+            if check and not fresh.isEmpty():
+                check(fresh, landed)
+
+        def writer(stream: Callable) -> Callable[[], DataStreamWriter]:
+            return lambda: stream(table.stream(spark, landing), folder)
+
+        position = _POSITIONS[dict(fresh.dtypes)[arrival]](arrival)
+        backfill(instalments(fresh, position, count), landing, *map(writer, streams))

@@ -8,9 +8,10 @@ import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from volspark.runtime import checkpoint
+from volspark.runtime import checkpoint, small_table
 from volspark.sources.storage import exists, rename
 from volspark.sources.tables import Table
 
@@ -22,23 +23,42 @@ def landed_rows(spark: SparkSession, table: Table, landing_dir: str) -> DataFram
     return spark.read.schema(table.schema).parquet(landing_dir, recursiveFileLookup=True)
 
 
-def unlanded_rows(archive: DataFrame, table: Table, landed: DataFrame | None) -> DataFrame:
-    """The rows of the ``archive`` of which no copy has landed, however early they arrived."""
-    if landed is None:
-        return archive
-    return checkpoint(archive.join(landed, list(table.identity), "left_anti"))
+def archive_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each file of a table with its size and time of change. No file is opened."""
+    return spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+
+
+def rows_of(files: DataFrame, table: Table) -> DataFrame:
+    """The rows in some of a table's ``archive_files``."""
+    spark, paths = files.sparkSession, [file.path for file in files.select("path").collect()]
+    if not paths:
+        return small_table(spark, [], table.schema)
+    return spark.read.schema(table.schema).parquet(*paths)
+
+
+def unlanded_rows(rows: DataFrame, table: Table, landed: DataFrame, arrival: str) -> DataFrame:
+    """The ``rows`` of which no copy has landed, however early they arrived.
+
+    Copies share their ``arrival``, so the scan skips whatever landed outside the rows' span of it.
+    """
+    ends = rows.selectExpr(f"string(min({arrival}))", f"string(max({arrival}))").first()
+    span = (F.lit(end).cast(rows.schema[arrival].dataType) for end in ends)
+    rivals = landed.where(F.col(arrival).between(*span))
+    return checkpoint(rows.join(rivals, list(table.identity), "left_anti"))
 
 
 def backfill(
-    parts: Iterable[DataFrame], landing_dir: str, build_writer: Callable[[], DataStreamWriter]
+    parts: Iterable[DataFrame], landing_dir: str, *build_writers: Callable[[], DataStreamWriter]
 ) -> None:
-    """Land each part and run the stream until it has caught up, stopping it in between.
+    """Land each part and run the streams in turn until they have caught up, stopping in between.
 
-    ``build_writer`` returns the stream's writer, reading from ``landing_dir``. A part is written
-    beside that folder and then moved in, so the stream never meets half of one.
+    Each of ``build_writers`` returns a stream's writer, which reads from ``landing_dir`` or from a
+    stream before it. A part is written beside that folder and then moved in, so no stream ever
+    meets half of one.
     """
     for part in parts:
         name = uuid.uuid4().hex
         part.write.parquet(f"{landing_dir}-staging/{name}")
         rename(part.sparkSession, f"{landing_dir}-staging/{name}", f"{landing_dir}/{name}")
-        build_writer().trigger(availableNow=True).start().awaitTermination()
+        for build_writer in build_writers:
+            build_writer().trigger(availableNow=True).start().awaitTermination()

@@ -1,5 +1,6 @@
 """Answers to a stream of date requests."""
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,12 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from volspark.ml.serving import REPORT_SCHEMA, answer_requests, in_months, needed_months
 from volspark.operators.panel import MarketFeeds
+from volspark.runtime import small_table
 from volspark.sources.bundles import Bundle
-from volspark.sources.versioned import VersionedTable
-
-
-def _answers(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, f"{folder}/answers", REPORT_SCHEMA)
+from volspark.sources.storage import exists, rename
 
 
 def keep_answering(
@@ -21,9 +19,13 @@ def keep_answering(
     """Append each request's answer exactly once: a batch's answers are stored under its number."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        path = f"{folder}/answers/batch-{batch_id:08d}"
+        if exists(batch.sparkSession, path):
+            return
         asked_for = feeds._replace(bars=in_months(feeds.bars, needed_months(batch)))
-        answers = answer_requests(batch, asked_for, bundles)
-        _answers(batch.sparkSession, folder).commit(answers, batch_id)
+        draft = f"{folder}/answers-staging/{uuid.uuid4().hex}"
+        answer_requests(batch, asked_for, bundles).write.parquet(draft)
+        rename(batch.sparkSession, draft, path)
 
     writer = requests.writeStream.foreachBatch(apply)
     return writer.option("checkpointLocation", f"{folder}/progress")
@@ -31,4 +33,6 @@ def keep_answering(
 
 def streamed_answers(spark: SparkSession, folder: str) -> DataFrame:
     """The answers that ``keep_answering`` has appended so far."""
-    return _answers(spark, folder).appended()
+    if not exists(spark, f"{folder}/answers"):
+        return small_table(spark, [], REPORT_SCHEMA)
+    return spark.read.schema(REPORT_SCHEMA).parquet(f"{folder}/answers", recursiveFileLookup=True)

@@ -6,20 +6,20 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from volspark.columns import ASSET, DAY
+from volspark.columns import ASSET, ASSET_DAY, DAY
 from volspark.operators.ewm import SPAN, decay_of
 from volspark.operators.ewm_state import SeriesState, advance
 
 _STATE_SCHEMA = "last_day int, numbers array<double>"
-_STEP_SCHEMA = "asset_id bigint, day int, log_return double, volatility double"
 _RESULT_SCHEMA = "asset_id bigint, trade_date date, log_return double, volatility double"
 
 
-def keep_volatility(bars: DataFrame, folder: str, span: float = SPAN) -> DataStreamWriter:
-    """Append each new close's return and volatility exactly once, keeping nine numbers per asset.
+def with_streamed_volatility(bars: DataFrame, span: float = SPAN) -> DataFrame:
+    """Add ``log_return`` and ``volatility`` to a stream of closes, keeping nine numbers per asset.
 
     Batches must follow each other in date order, though a batch's own rows need not. A bar dated
     at or before its asset's last one counts as a repeat; revisions belong to the monthly refresh.
@@ -27,34 +27,32 @@ def keep_volatility(bars: DataFrame, folder: str, span: float = SPAN) -> DataStr
     decay = decay_of(span)
 
     def continue_asset(
-        key: tuple, chunks: Iterator[pd.DataFrame], saved: GroupState
+        _: tuple, chunks: Iterator[pd.DataFrame], saved: GroupState
     ) -> Iterator[pd.DataFrame]:
-        days, closes, state = np.empty(0, np.int32), np.empty(0), SeriesState()
+        fresh, state = None, SeriesState()
         for chunk in chunks:
-            days, first_copies = np.unique(np.append(days, chunk["day"]), return_index=True)
-            closes = np.append(closes, chunk["close_price"])[first_copies]
+            fresh = chunk if fresh is None else pd.concat([fresh, chunk])
+            fresh = fresh.take(np.unique(fresh[DAY], return_index=True)[1])
         if saved.exists:
             last_day, numbers = saved.get
-            is_new, state = days > last_day, SeriesState.from_numbers(numbers)
-            days, closes = days[is_new], closes[is_new]
-        if len(days):
-            returns, volatility, state = advance(state, closes, decay)
-            saved.update((int(days[-1]), state.numbers()))
-            yield pd.DataFrame(
-                {"asset_id": key[0], "day": days, "log_return": returns, "volatility": volatility}
-            )
-
-    closes = bars.dropna(subset=["close_price"]).selectExpr(
-        *ASSET, f"unix_date({DAY}) AS day", "close_price"
-    )
-    steps = (
-        closes.mapInArrow(_thin_copies, closes.schema)
-        .groupBy(*ASSET)
-        .applyInPandasWithState(
-            continue_asset, _STEP_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-        )
-        .selectExpr(*ASSET, f"date_from_unix_date(day) AS {DAY}", "log_return", "volatility")
+            fresh, state = fresh[fresh[DAY] > last_day], SeriesState.from_numbers(numbers)
+        if len(fresh):
+            returns, volatility, state = advance(state, fresh["close_price"].to_numpy(), decay)
+            saved.update((int(fresh[DAY].iloc[-1]), state.numbers()))
+            yield fresh.assign(log_return=returns, volatility=volatility)
+
+    numbered = bars.withColumn(DAY, F.unix_date(DAY))
+    schema = f"{numbered.schema.toDDL()}, log_return double, volatility double"
+    steps = numbered.groupBy(*ASSET).applyInPandasWithState(
+        continue_asset, schema, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
+    return steps.withColumn(DAY, F.date_from_unix_date(DAY))
+
+
+def keep_volatility(bars: DataFrame, folder: str, span: float = SPAN) -> DataStreamWriter:
+    """Append each new close's return and volatility exactly once."""
+    closes = thin_copies(bars.dropna(subset=["close_price"]).select(*ASSET_DAY, "close_price"))
+    steps = with_streamed_volatility(closes, span).drop("close_price")
     return steps.writeStream.format("parquet").options(
         path=f"{folder}/volatility", checkpointLocation=f"{folder}/progress"
     )
@@ -65,8 +63,12 @@ def streamed_volatility(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_RESULT_SCHEMA).parquet(f"{folder}/volatility")
 
 
-def _thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def thin_copies(rows: DataFrame) -> DataFrame:
     """Merge copies before the shuffle, which stateful operators do not do by themselves."""
-    for batch in batches:
-        distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-        yield from distinct.to_batches()
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)
