@@ -9,6 +9,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from volspark.columns import DAY
 from volspark.functions.expressions import EARLIER, SO_FAR, double, over, square
@@ -18,6 +19,8 @@ STATE_COLUMNS = ("n_returns", "weight_sum", "weight_square_sum", "mean_return",
 
 # Weights change by this factor over one lap of rows, which keeps running sums far from overflow.
 _LAP_GROWTH = 1e100
+_VARIANCE = "deviation_sum / (weight_sum - weight_square_sum / weight_sum)"
+_VOLATILITY = f"if(n_returns > 1, sqrt({_VARIANCE}), NULL) AS volatility"
 
 
 def decay_of(span: float) -> float:
@@ -66,7 +69,29 @@ def with_ewm_volatility(
     state = decayed_sum(centred, f"if(n_returns > 1, {added}, 0D)", "deviation_sum").selectExpr(
         "*", f"{geometric_sum(2 * rate)} AS weight_square_sum", "_total / weight_sum AS mean_return"
     )
-    variance = "deviation_sum / (weight_sum - weight_square_sum / weight_sum)"
-    return state.selectExpr(
-        *series.columns, *STATE_COLUMNS, f"if(n_returns > 1, sqrt({variance}), NULL) AS volatility"
-    )
+    return state.selectExpr(*series.columns, *STATE_COLUMNS, _VOLATILITY)
+
+
+def continued(weighted: DataFrame, earlier: str, span: float = SPAN) -> DataFrame:
+    """Let rows ``with_ewm_volatility`` also weigh the values that came before their series.
+
+    ``earlier`` is a struct of those values' ``STATE_COLUMNS``, or null if there were none. The two
+    sets of sums are merged, so the result is that of one pass over the whole series.
+    """
+
+    def before(name: str) -> str:
+        return f"coalesce({earlier}.{name}, 0)"
+
+    ageing = f"pow({double(decay_of(span))}, n_returns)"
+    aged = f"({ageing} * {before('weight_sum')})"
+    share, gap = f"({aged} / ({aged} + weight_sum))", f"({before('mean_return')} - mean_return)"
+    between = f"{square(gap)} * {share} * weight_sum"
+    additions = {
+        "n_returns": before("n_returns"),
+        "weight_sum": aged,
+        "weight_square_sum": f"{square(ageing)} * {before('weight_square_sum')}",
+        "mean_return": f"{gap} * {share}",
+        "deviation_sum": f"{ageing} * {before('deviation_sum')} + {between}",
+    }
+    merged = {name: F.expr(f"{name} + {added}") for name, added in additions.items()}
+    return weighted.withColumns(merged).selectExpr("* EXCEPT (volatility)", _VOLATILITY)

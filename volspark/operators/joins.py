@@ -61,7 +61,8 @@ def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], day: str =
     """Give each left row the other columns of its series' latest right row dated up to ``day``.
 
     Both sides are daily series, and ``day`` is an expression over the left one. A matched null
-    stays null. The sides are stacked and sorted once, so no pairs of rows are formed.
+    stays null. The sides are stacked and sorted once, so no pairs of rows are formed. For series
+    of any length see ``asof``.
     """
     values = [name for name in right.columns if name not in (*keys, DAY)]
     stacked = union_all(
@@ -101,16 +102,21 @@ def merge_cells(
     fresh: DataFrame,
     keys: Sequence[str],
     prefer: Literal["stored", "fresh"] = "stored",
+    mark_changes: bool = False,
 ) -> DataFrame:
     """One row per key of either side; per cell the preferred side wins and the other fills nulls.
 
-    ``is_new`` marks the keys that were not stored.
+    ``is_new`` marks the keys that were not stored. With ``mark_changes``, ``is_changed`` marks
+    those and the rows that now differ from the stored ones.
     """
     other = {"stored": "fresh", "fresh": "stored"}[prefer]
     values = [name for name in stored.columns if name not in keys]
     marked = stored.selectExpr("*", "true AS _is_stored").alias("stored")
+    merged = {name: f"coalesce({prefer}.{name}, {other}.{name})" for name in values}
+    is_same = " AND ".join(f"{cell} <=> stored.{name}" for name, cell in merged.items())
     return marked.join(fresh.alias("fresh"), list(keys), "full").selectExpr(
         *keys,
-        *(f"coalesce({prefer}.{name}, {other}.{name}) AS {name}" for name in values),
+        *(f"{cell} AS {name}" for name, cell in merged.items()),
         "_is_stored IS NULL AS is_new",
+        *([f"_is_stored IS NULL OR NOT ({is_same}) AS is_changed"] if mark_changes else []),
     )

@@ -105,12 +105,13 @@ def fetch_ranges(history: DataFrame, run_date: date) -> DataFrame:
     )
 
 
-def extend_history(stored: DataFrame, feeds: MarketFeeds) -> DataFrame:
+def extend_history(stored: DataFrame, feeds: MarketFeeds, mark_changes: bool = False) -> DataFrame:
     """Add fresh days to the ``stored`` panel and fill its nulls; stored values win.
 
     Fresh data counts from the start of an asset's overlap. A new asset starts at its first bar, or
     where its next overlap will if that is earlier, so that a second refresh finds nothing to add.
-    An asset without a bar since its start stays as it is. All inputs are daily series.
+    An asset without a bar since its start stays as it is. All inputs are daily series, and of
+    ``stored`` the overlaps are enough. The rows are marked as ``merge_cells`` does.
     """
     overlaps = summarise(stored, ASSET, f"max({DAY}) - {OVERLAP_DAYS - 1} AS overlap_start")
     since_start = (
@@ -128,7 +129,8 @@ def extend_history(stored: DataFrame, feeds: MarketFeeds) -> DataFrame:
         *ASSET_DAY, *BAR_VALUES, "if(trend_date >= start, trend, NULL) AS trend"
     )
     moods = _sentiment_since(fresh_bars.select(*ASSET, "start").distinct(), sentiment)
-    return merge_cells(stored, market.join(moods, list(ASSET_DAY), "full"), ASSET_DAY)
+    fresh = market.join(moods, list(ASSET_DAY), "full")
+    return merge_cells(stored, fresh, ASSET_DAY, mark_changes=mark_changes)
 
 
 def _sentiment_since(starts: DataFrame, sentiment: DataFrame) -> DataFrame:

@@ -7,23 +7,23 @@ so a run can stop anywhere and be repeated while the earlier history and models
 from pyspark.sql import DataFrame, SparkSession
 
 from volspark.columns import ASSET, ASSET_DAY, FEATURES
-from volspark.ml.examples import Examples
+from volspark.ml.examples import Estimator, Examples
 from volspark.ml.families import estimator_of, fit_unscaled, needs_scaling, to_bundle
 from volspark.ml.regimes import Regimes, fit_regimes, regime_points
 from volspark.ml.serving import served_scores
 from volspark.operators.daily import with_next
 from volspark.operators.features import labelled_days
-from volspark.operators.panel import MarketFeeds, extend_history
 from volspark.operators.scaling import Scaler
 from volspark.operators.splits import SCALED_FEATURES
-from volspark.plans.inputs import market_feeds
+from volspark.plans.inputs import clean_panel, feature_rows, market_feeds, published_regimes
 from volspark.runtime import output_folder, parallel_map
 from volspark.sources import bundles
 from volspark.sources.bundles import FORECAST, NOWCAST_INTERVAL, NOWCAST_POINT, PREDICTORS, Bundle
+from volspark.sources.feature_store import refresh_features
 from volspark.sources.files import store_parquet
+from volspark.sources.history_store import refresh_history
 from volspark.sources.storage import exists
 from volspark.sources.tables import MODEL_BUNDLES, PANEL_HISTORY
-from volspark.sources.versioned import VersionedTable
 
 # Each served predictor's family, unless its bundle names another, and its label.
 _REFITS = {
@@ -39,13 +39,30 @@ def monthly_history_refresh(
     """Bring the stored history up to date from the tick, sentiment and search interest feeds.
 
     Fresh data adds days and fills nulls, but never overwrites a stored value. The result becomes
-    the next version of ``history``. The first run starts from the data folder's panel, and each
-    later one from the version before.
+    the next version of ``history``. The first run starts from the data folder's panel. Each later
+    one joins only every asset's last stored week, and writes only the days that change.
     """
     history_dir = f"{output_folder(spark, out_dir)}/history"
-    earlier = _history(spark, history_dir)
-    stored = earlier.current() if earlier.version_count() else PANEL_HISTORY.read(spark, data_dir)
-    return refresh_history(stored, market_feeds(spark, data_dir), history_dir)
+    start = PANEL_HISTORY.read(spark, data_dir)
+    return refresh_history(start, market_feeds(spark, data_dir), history_dir)
+
+
+def incremental_feature_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Bring the feature table up to date from the feeds without rebuilding it; list the changes.
+
+    The first run fills ``feature_store`` from the data folder's panel. From then on, each asset's
+    features continue from its saved state, and only touched days are written. The store equals a
+    rebuild from the refreshed history, with the published regimes; nothing is refitted.
+    """
+    return refresh_features(
+        clean_panel(spark, data_dir),
+        feature_rows(spark, data_dir),
+        market_feeds(spark, data_dir),
+        published_regimes(spark, data_dir),
+        f"{output_folder(spark, out_dir)}/feature_store",
+    )
 
 
 def monthly_training_set(
@@ -67,7 +84,7 @@ def monthly_retrain(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Each predictor is refitted on all days with the family and parameters of its newest bundle, in
     that model folder or the data folder. The result is every training row as scored by the bundles
-    read back.
+    read back. A parameter that cannot be honoured stops the job before anything is written.
     """
     folder = output_folder(spark, out_dir)
     model_dir = f"{folder}/models"
@@ -75,31 +92,27 @@ def monthly_retrain(spark: SparkSession, data_dir: str, out_dir: str | None = No
     if exists(spark, MODEL_BUNDLES.path(data_dir)):
         versions = versions.union(MODEL_BUNDLES.raw(spark, data_dir))
     current = bundles.newest_bundles(versions, PREDICTORS)
+    for bundle in current.values():
+        _estimator(bundle)
     rows, regimes = _rebuild_training_set(spark, data_dir, folder)
     refitted = parallel_map(lambda bundle: refit(bundle, rows), current.values())
     released = bundles.release(spark, [regimes.to_bundle(), *refitted], model_dir)
     return served_scores(rows, released, [*ASSET_DAY, "volatility", "next_volatility"])
 
 
-def refresh_history(stored: DataFrame, feeds: MarketFeeds, history_dir: str) -> DataFrame:
-    """Merge the feeds into a clean ``stored`` panel and commit it as the history's next version."""
-    history = _history(stored.sparkSession, history_dir)
-    history.commit(extend_history(stored.drop("is_new"), feeds))
-    return history.current()
-
-
 def refit(bundle: Bundle, rows: DataFrame) -> Bundle:
     """A new version of a predictor, fitted with the same parameters on all labelled ``rows``."""
-    family, label = _REFITS[bundle.model_name]
-    estimator, scaler = estimator_of(bundle.params, family), None
+    _, label = _REFITS[bundle.model_name]
+    estimator, scaler = _estimator(bundle), None
     if needs_scaling(estimator):
         scaler = Scaler.fit(rows, [*SCALED_FEATURES, "volatility"])
     model = fit_unscaled(estimator, Examples.of(rows.dropna(subset=[label]), label), scaler)
     return to_bundle(model, bundle.model_name, bundle.params)
 
 
-def _history(spark: SparkSession, history_dir: str) -> VersionedTable:
-    return VersionedTable(spark, history_dir, f"{PANEL_HISTORY.schema}, is_new boolean")
+def _estimator(bundle: Bundle) -> Estimator:
+    usual_family, _ = _REFITS[bundle.model_name]
+    return estimator_of(bundle.params, usual_family)
 
 
 def _rebuild_training_set(
