@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from volspark.columns import ASSET, ASSET_DAY, DAY
+from volspark.functions.dates import moment_of_millis
+from volspark.operators.asof import asof_join_long
 from volspark.operators.bars import market_bars
 from volspark.operators.joins import asof_join, asof_join_shared, lookup_join
 from volspark.operators.quartiles import screen_outliers
+from volspark.operators.rows import keep_last
 from volspark.operators.tick_volatility import with_tick_volatility
 from volspark.plans.inputs import market_feeds
 from volspark.runtime import checkpoint
-from volspark.sources.tables import MARKET_TICKS
+from volspark.sources.payloads import chart_ticks
+from volspark.sources.tables import CHART_PAYLOADS, MARKET_TICKS
 
 
 def tick_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +41,22 @@ def tick_signals_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tick_quote_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-check the two price feeds: hold each tick against the other provider's latest quote.
+
+    A quote is a priced sample of the price payloads, as its most recent fetch has it, and may be of
+    any age. ``price_gap`` is the tick's relative distance from it, if both prices are positive.
+    """
+    samples = chart_ticks(CHART_PAYLOADS.raw(spark, data_dir)).where("price IS NOT NULL")
+    quotes = keep_last(samples, [*ASSET, "epoch_ms"], ["fetched_at", "payload_id"]).selectExpr(
+        *ASSET, f"{moment_of_millis('epoch_ms')} AS ts", "epoch_ms AS quote_ms", "price AS quote_price"
+    )
+    stored = MARKET_TICKS.raw(spark, data_dir).select("tick_id", *ASSET, "ts", "price")
+    matched = asof_join_long(MARKET_TICKS.clean(stored), quotes, ASSET, "ts", "tick_id", stored)
+    gap = "if(price > 0 AND quote_price > 0, price / quote_price - 1, NULL) AS price_gap"
+    return matched.selectExpr("tick_id", *ASSET, "quote_ms", "quote_price", gap)
+
+
 def tick_outliers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the suspicious prices and volumes in each asset's ticks.
 
