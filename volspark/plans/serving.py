@@ -7,8 +7,15 @@ from volspark.functions.expressions import listed, over
 from volspark.ml.attribution import with_contributions
 from volspark.ml.ensemble import TreeEnsemble
 from volspark.ml.serving import answer_requests, request_inputs, with_predictors
+from volspark.operators.panel import MarketFeeds
 from volspark.operators.rows import summarise, union_all
-from volspark.plans.inputs import feature_rows, market_feeds, published_regimes
+from volspark.plans.inputs import (
+    feature_rows,
+    market_feeds,
+    model_versions,
+    published_regimes,
+    stored_feeds,
+)
 from volspark.runtime import checkpoint, concurrently, output_folder, parallel_map
 from volspark.sources.bundles import (
     FORECAST,
@@ -17,7 +24,6 @@ from volspark.sources.bundles import (
     SERVED_MODELS,
     newest_bundle,
     newest_bundles,
-    published,
 )
 from volspark.sources.files import write_summary
 from volspark.sources.tables import MODEL_BUNDLES, REPORT_REQUESTS
@@ -37,19 +43,23 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volatility_report(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, feeds_dir: str | None = None
 ) -> DataFrame:
     """Tell each user today's and tomorrow's volatility, with 95% intervals.
 
     A request that cannot be answered gets one row that says why. The models are the newest in
-    ``model_dir``, or without one those in the data folder.
+    ``model_dir``, and the bars and search interest those stored by month in ``feeds_dir``. Without
+    these folders, they come from the data folder.
     """
-    bundles = published(spark, model_dir) if model_dir else MODEL_BUNDLES.raw(spark, data_dir)
+    bundles = model_versions(spark, data_dir, model_dir)
     requests = REPORT_REQUESTS.raw(spark, data_dir)
-    feeds, newest = concurrently(
-        lambda: market_feeds(spark, data_dir, requests),
-        lambda: newest_bundles(bundles, SERVED_MODELS),
-    )
+
+    def read_feeds() -> MarketFeeds:
+        if feeds_dir:
+            return stored_feeds(spark, data_dir, feeds_dir, requests)
+        return market_feeds(spark, data_dir, requests)
+
+    feeds, newest = concurrently(read_feeds, lambda: newest_bundles(bundles, SERVED_MODELS))
     return answer_requests(requests, feeds, newest)
 
 
@@ -78,7 +88,7 @@ def prediction_attribution(
     def explain(name: str) -> DataFrame:
         bundle = newest_bundle(MODEL_BUNDLES.raw(spark, data_dir), name)
         if bundle.centres:
-            raise ValueError(f"only tree models can be explained, and {name} is none")
+            raise ValueError(f"{name} is no tree model; released_model_importance explains any")
         model = TreeEnsemble.from_bundle(bundle)
         return model.predict(with_contributions(rows, model, FEATURES)).selectExpr(
             f"'{name}' AS model_name", *ASSET_DAY, "mu", "base_value", "contributions"
