@@ -17,6 +17,7 @@ from volspark.plans import sql
 
 SMALL = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 MEDIUM = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+LARGE = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 
 def day(number: int) -> date:

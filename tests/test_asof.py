@@ -28,8 +28,9 @@ def test_it_equals_pandas_and_spreads_a_busy_asset_and_instant(spark, small_piec
         small_table(spark, side.values, ", ".join(f"{name} bigint" for name in side))
         for side in (left, right)
     )
-    joined = asof_join_long(*sides, ["asset"], "ts", "tick").withColumn("task", F.spark_partition_id())
-    found = joined.toArrow().to_pandas().sort_values("tick", ignore_index=True)
+    joined = asof_join_long(*sides, ["asset"], "ts", "tick")
+    placed = joined.withColumn("task", F.spark_partition_id())
+    found = placed.toArrow().to_pandas().sort_values("tick", ignore_index=True)
     pd.testing.assert_frame_equal(found.drop(columns="task"), expected, check_dtype=False)
     for crowd in (found[found.asset == 0], found[:3000]):
         assert crowd.task.value_counts(normalize=True).max() < 0.35

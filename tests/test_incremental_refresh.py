@@ -85,7 +85,8 @@ def test_refreshes_continue_from_the_state_through_stops(spark, months, tmp_path
             raise ConnectionError("made-up outage")
         commit(table, *arguments, **options)
 
-    (history, feeds), regimes, commit = months, published_regimes(spark, SMALL), VersionedTable.commit
+    history, feeds = months
+    regimes, commit = published_regimes(spark, SMALL), VersionedTable.commit
     store = FeatureStore(spark, str(tmp_path), regimes)
     store.start_from(history, rebuilt(history, regimes))
     for month, fresh in enumerate(feeds):
@@ -117,5 +118,6 @@ def test_a_later_refresh_of_the_history_writes_only_its_days(spark, months, tmp_
     nothing, expected = MarketFeeds(*(rows.limit(0) for rows in feeds[0])), start
     for fresh in (nothing, feeds[0], feeds[2]):
         expected = checkpoint(extend_history(expected.drop("is_new"), fresh))
-        assert_same_table(refresh_history(start, fresh, str(tmp_path)).toArrow(), expected.toArrow())
+        found = refresh_history(start, fresh, str(tmp_path))
+        assert_same_table(found.toArrow(), expected.toArrow())
     assert len(pq.read_table(max(tmp_path.glob("v*")))[DAY].unique()) == 139 - 110

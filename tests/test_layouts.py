@@ -64,5 +64,6 @@ def test_a_later_report_needs_no_ticks(spark, tmp_path):
     layouts.partitioned_volatility_report(spark, SMALL, f"{tmp_path}/out")
     for name in ("report_requests", "sentiment_payloads", "model_bundles"):
         (tmp_path / f"{name}.parquet").symlink_to(f"{SMALL}/{name}.parquet")
-    found = serving.volatility_report(spark, str(tmp_path), feeds_dir=f"{tmp_path}/out/feeds_by_month")
+    stored = f"{tmp_path}/out/feeds_by_month"
+    found = serving.volatility_report(spark, str(tmp_path), feeds_dir=stored)
     assert_same_table(found.toArrow(), stated("volatility_report", SMALL))

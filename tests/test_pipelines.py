@@ -124,7 +124,8 @@ def test_mistakes_are_refused(curved):
 def test_the_component_search_equals_numpy(spark, tmp_path, is_tiny):
     random, data_dir, counts = np.random.default_rng(0), SMALL, (1, 4, 10)
     if is_tiny:
-        data_dir = write_tables(tmp_path, panel_history=panel_rows(1, 5 + random.random(15), random))
+        history = panel_rows(1, 5 + random.random(15), random)
+        data_dir = write_tables(tmp_path, panel_history=history)
     result = searches.custom_model_search(spark, data_dir, f"{tmp_path}/out", counts)
     found = result.toPandas().set_index(["n_components", "fold_no"])
 

@@ -51,7 +51,8 @@ def test_every_family_is_explained_from_its_folder(spark, splits, tmp_path):
 
 def test_the_served_model_is_explained_on_its_validation_errors(spark):
     found = reviews.released_model_importance(spark, SMALL).toPandas()
-    scored = stated_frame("bundle_batch_scoring", SMALL).merge(stated_frame("training_splits", SMALL))
+    labelled = stated_frame("training_splits", SMALL)
+    scored = stated_frame("bundle_batch_scoring", SMALL).merge(labelled)
     own = scored.query("model_name == 'nowcast_point' and split_name == 'validation'")
     np.testing.assert_allclose(found.rmse, rmse(own.mu - own.volatility))
     assert found.feature_name[found.importance.idxmax()] == "rolling_std_5"
@@ -60,7 +61,7 @@ def test_the_served_model_is_explained_on_its_validation_errors(spark):
 def test_each_target_is_compared_on_its_own_splits(spark, tmp_path):
     result = reviews.target_choice_study(spark, MEDIUM, str(tmp_path))
     found = result.toPandas().set_index(["target_name", "model_name"])
-    forward = stated_frame("forward_target_sets").rename(columns={"forward_volatility": "volatility"})
+    forward = stated_frame("forward_target_sets").eval("volatility = forward_volatility")
     targets = {f"forward_{horizon}": rows for horizon, rows in forward.groupby("horizon")}
     for name, rows in (targets | {"ewm": stated_frame("training_splits")}).items():
         own, parts = found.loc[name], dict(tuple(rows.groupby("split_name")))

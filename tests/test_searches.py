@@ -67,7 +67,7 @@ def crps(errors, sigma) -> float:
 
 def fold_labels(data_dir: str) -> list[dict]:
     rows = stated_frame("expanding_folds", data_dir).merge(stated_frame("feature_table", data_dir))
-    return [dict(tuple(fold.groupby("fold_role").volatility)) for _, fold in rows.groupby("fold_no")]
+    return [dict(tuple(own.groupby("fold_role").volatility)) for _, own in rows.groupby("fold_no")]
 
 
 def landscape(params: dict, _) -> tuple:
@@ -166,7 +166,7 @@ class TestMixedSpaces:
         np.testing.assert_allclose(found.mean_rmse, np.stack(found.fold_rmse).sum(axis=1) / 4)
         best = found.loc[found.mean_rmse.idxmin()]
         assert list(found.trial_no[found.is_best]) == [best.trial_no]
-        baseline = np.mean([rmse(fold["score"] - fold["fit"].mean()) for fold in fold_labels(SMALL)])
+        baseline = np.mean([rmse(own["score"] - own["fit"].mean()) for own in fold_labels(SMALL)])
         assert best.mean_rmse < 0.7 * baseline
         saved = Path(newest_version(spark, f"{tmp_path}/best_kernel_params"), "params.json")
         assert json.loads(saved.read_text()) == dict(best["kernel_name":"degree"].dropna())
@@ -186,7 +186,8 @@ class TestLongSearches:
         candidates = search.grid({"rounds": (2, 4, 1)})
         shared = fitter.trials(candidates, FOLDS[1:])
         assert fits == [replace(base, rounds=4)]
-        for one, alone in zip(shared, search.run_trials(fitter, candidates, FOLDS[1:]), strict=True):
+        separate = search.run_trials(fitter, candidates, FOLDS[1:])
+        for one, alone in zip(shared, separate, strict=True):
             both = np.array([one.scores[0], alone.scores[0]], float)
             np.testing.assert_allclose(*both, rtol=1e-12)
         assert len({trial.mean_rmse for trial in shared}) == 3

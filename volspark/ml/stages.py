@@ -50,7 +50,7 @@ class _Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
         return self.getOrDefault(name)
 
     def _settings(self, kind: type, **given: Any) -> Any:
-        """The dataclass ``kind``, with each field that is not ``given`` taken from its ``Param``."""
+        """The dataclass ``kind``, whose fields are ``given`` or come from their ``Param``s."""
         names = (field.name for field in fields(kind) if field.name not in given)
         return kind(**{name: self[name] for name in names}, **given)
 

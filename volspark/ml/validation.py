@@ -19,7 +19,7 @@ ParamMap = dict[Param, Any]
 
 
 class PipelineFitter:
-    """Fits an ``estimator`` under a ``ParamMap`` on a fold of stored, dated ``rows``, and scores it.
+    """Fits and scores an ``estimator`` under a ``ParamMap`` on a fold of stored, dated ``rows``.
 
     Every search takes it, with ``Param``s as the names in its grid or space. The leading stages of
     a pipeline that a candidate leaves as they are get fitted once per fold, not once per candidate.
@@ -117,7 +117,7 @@ class TimeFoldValidator(Estimator):
 
 
 class TimeFoldValidatorModel(Model):
-    """All ``trials``, the ``bestTrial``, and its ``bestModel`` refitted on all rows, to be saved."""
+    """All ``trials``, the ``bestTrial``, and its ``bestModel`` as refitted on all rows."""
 
     def __init__(self, bestModel: PipelineModel, bestTrial: Trial, trials: Sequence[Trial]):
         super().__init__()

@@ -62,7 +62,7 @@ def asof_join_long(
 
 
 def _draw_cuts(sides: Sequence[DataFrame], most: int) -> DataFrame:
-    """Per series that is cut, its sorted ``_cuts``: about half of ``most`` in all, and never more."""
+    """Each cut series' sorted ``_cuts``: about half of ``most`` in all, and never over ``most``."""
     places = union_all(side.select("_series", "_place") for side in sides)
     is_drawn = f"{uniform(['_series', '_place'], seed=0)} * {places.count()} < {most // 2}"
     drawn = places.where(is_drawn).distinct().limit(most)

@@ -50,9 +50,7 @@ def continue_features(states: DataFrame, feeds: MarketFeeds) -> Continuation:
     weighted = checkpoint(continued(with_ewm_volatility(still_open, ASSET), "sums"))
     settled = states.selectExpr(*ASSET, f"open_from - 1 AS {DAY}", "sums")
     sums = weighted.selectExpr(*ASSET_DAY, _SUMS).union(settled)
-    return Continuation(
-        checkpoint(touched.drop("touched_from")), weighted.where("n_returns > 1"), _states(days, sums)
-    )
+    return Continuation(checkpoint(touched), weighted.where("n_returns > 1"), _states(days, sums))
 
 
 def _states(days: DataFrame, sums: DataFrame) -> DataFrame:

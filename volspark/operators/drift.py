@@ -23,7 +23,8 @@ def distribution_drift(rows: DataFrame, period: str, columns: Sequence[str]) ->
     n_train, kind = sizes.pop(None, 0), rows.schema[period].dataType.simpleString()
     if not (n_train and sizes):
         figures = "n_train bigint, n_rows bigint, ks_distance double, n_outside bigint"
-        return small_table(rows.sparkSession, [], f"{period} {kind}, feature_name string, {figures}")
+        schema = f"{period} {kind}, feature_name string, {figures}"
+        return small_table(rows.sparkSession, [], schema)
 
     cells = listed(f"'{name}', double({name})" for name in columns)
     values = rows.select(

@@ -38,7 +38,7 @@ def model_versions(spark: SparkSession, data_dir: str, model_dir: str | None) ->
 
 
 def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bucketed panel that the session names in ``PANEL_TABLE_SETTING``, or the data folder's."""
+    """The bucketed panel that ``PANEL_TABLE_SETTING`` names, or else the data folder's."""
     if folder := spark.conf.get(PANEL_TABLE_SETTING, None):
         return open_by_asset(spark, folder)
     return PANEL_HISTORY.read(spark, data_dir)

@@ -21,7 +21,8 @@ def bucketed_feature_table(
     """
     folder = f"{output_folder(spark, out_dir)}/panel_by_asset"
     days = labelled_days(store_by_asset(PANEL_HISTORY.read(spark, data_dir), folder, buckets))
-    return published_regimes(spark, data_dir).assign(days).select(*ASSET_DAY, *FEATURES, "volatility")
+    regimes = published_regimes(spark, data_dir)
+    return regimes.assign(days).select(*ASSET_DAY, *FEATURES, "volatility")
 
 
 def partitioned_volatility_report(
@@ -33,5 +34,5 @@ def partitioned_volatility_report(
     tick, and only the months that their requests depend on.
     """
     folder, feeds = f"{output_folder(spark, out_dir)}/feeds_by_month", market_feeds(spark, data_dir)
-    parallel_map(lambda name: store_by_month(getattr(feeds, name), f"{folder}/{name}"), STORED_FEEDS)
+    parallel_map(lambda one: store_by_month(getattr(feeds, one), f"{folder}/{one}"), STORED_FEEDS)
     return volatility_report(spark, data_dir, model_dir, folder)

@@ -1,4 +1,4 @@
-"""Jobs that question the modelling: what models rely on, which target to learn, what has drifted."""
+"""Jobs that question the modelling: what models rely on, which target to learn, what drifts."""
 
 from collections.abc import Mapping, Sequence
 

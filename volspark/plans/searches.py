@@ -97,8 +97,8 @@ def custom_model_search(
     folder = f"{output_folder(spark, out_dir)}/best_pipeline"
     with new_version(spark, folder) as draft:
         tuned.bestModel.save(draft)
-    held_out = score(PipelineModel.load(newest_version(spark, folder)).transform(validation), "label")
-    rows = []
+    reloaded = PipelineModel.load(newest_version(spark, folder))
+    held_out, rows = score(reloaded.transform(validation), "label"), []
     for trial in tuned.trials:
         is_best = trial is tuned.bestTrial
         verdict = (trial.mean_rmse, is_best, held_out.rmse if is_best else None)
@@ -163,10 +163,12 @@ def kernel_guided_search(
     def fit(params: dict, fold: Fold) -> tuple:
         shape = {name: params[name] for name in ("gamma", "degree") if name in params}
         kernel = replace(machine.kernel, name=params["kernel_name"], **shape)
-        return fitter({"kernel": kernel, "cost": params["cost"], "epsilon": params["epsilon"]}, fold)
+        return fitter(dict(kernel=kernel, cost=params["cost"], epsilon=params["epsilon"]), fold)
 
-    folds, count = splits.folds(FOLDS), rounds * per_round
-    trials = search.guided_trials(fit, KERNEL_SPACE, [], folds, count, seed, per_round, KERNEL_STARTS)
+    folds = splits.folds(FOLDS)
+    trials = search.guided_trials(
+        fit, KERNEL_SPACE, [], folds, rounds * per_round, seed, per_round, KERNEL_STARTS
+    )
     if best := best_trial(trials):
         with new_version(spark, f"{output_folder(spark, out_dir)}/best_kernel_params") as draft:
             write_text(spark, f"{draft}/params.json", json.dumps(best.params))

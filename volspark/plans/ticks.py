@@ -49,7 +49,10 @@ def tick_quote_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     samples = chart_ticks(CHART_PAYLOADS.raw(spark, data_dir)).where("price IS NOT NULL")
     quotes = keep_last(samples, [*ASSET, "epoch_ms"], ["fetched_at", "payload_id"]).selectExpr(
-        *ASSET, f"{moment_of_millis('epoch_ms')} AS ts", "epoch_ms AS quote_ms", "price AS quote_price"
+        *ASSET,
+        f"{moment_of_millis('epoch_ms')} AS ts",
+        "epoch_ms AS quote_ms",
+        "price AS quote_price",
     )
     stored = MARKET_TICKS.raw(spark, data_dir).select("tick_id", *ASSET, "ts", "price")
     matched = asof_join_long(MARKET_TICKS.clean(stored), quotes, ASSET, "ts", "tick_id", stored)

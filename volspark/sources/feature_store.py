@@ -53,13 +53,10 @@ class FeatureStore:
     def start_from(self, history: DataFrame, features: DataFrame) -> None:
         """Fill a new store from a clean panel and its feature table. A filled one reads neither."""
         self._require_same_regimes()
-        seeds = {self.features: conform(features, FEATURE_SCHEMA), self.states: first_states(history)}
-
-        def fill(table: VersionedTable) -> None:
-            if not table.version_count():
-                table.commit(seeds[table])
-
-        parallel_map(fill, seeds)
+        table, states = conform(features, FEATURE_SCHEMA), first_states(history)
+        seeds = {self.features: table, self.states: states}
+        unfilled = [store for store in seeds if not store.version_count()]
+        parallel_map(lambda store: store.commit(seeds[store]), unfilled)
 
     def refresh(self, feeds: MarketFeeds) -> DataFrame:
         """Take in the feeds as a refresh of the history would, and return the changed rows.
@@ -99,7 +96,7 @@ class FeatureStore:
         if not exists(self.spark, path):
             write_text(self.spark, path, described)
         elif read_text(self.spark, path) != described:
-            raise ValueError(f"{self.folder} holds the clusters of other regimes; start a new store")
+            raise ValueError(f"{self.folder} was labelled by other regimes; start a new store")
 
 
 def refresh_features(

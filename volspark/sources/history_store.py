@@ -1,4 +1,4 @@
-"""The stored daily history, of which a refresh joins the last week and rewrites the changed days."""
+"""The stored daily history. A refresh joins its last week and rewrites only the changed days."""
 
 from pyspark.sql import DataFrame, SparkSession
 

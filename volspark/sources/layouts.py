@@ -27,8 +27,8 @@ def store_by_asset(rows: DataFrame, folder: str, buckets: int | None = None) ->
     spark = rows.sparkSession
     buckets, name = buckets or shuffle_width(spark), f"draft_{uuid.uuid4().hex}"
     with new_version(spark, folder) as draft:
-        writer = rows.repartition(buckets, *ASSET).write.bucketBy(buckets, *ASSET).sortBy(*ASSET_DAY)
-        writer.saveAsTable(name, "parquet", path=_in_full(spark, draft))
+        writer = rows.repartition(buckets, *ASSET).write.bucketBy(buckets, *ASSET)
+        writer.sortBy(*ASSET_DAY).saveAsTable(name, "parquet", path=_in_full(spark, draft))
         # The table is external, so this forgets its name and leaves its files.
         spark.sql(f"DROP TABLE {name}")
         _describe(rows, draft, buckets=buckets)
