@@ -4,9 +4,9 @@ A text is reduced to its lower-case letters, with one space for each gap. An n-g
 UTF-16 units is then exactly one 64-bit number, and equal counts are ranked by that number.
 """
 
+import math
 import unicodedata
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +14,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from volspark.llm.batches import in_text_runs
+from volspark.llm.batches import in_text_runs, offsets_of, owners_of, ranges
 from volspark.llm.frames import Batches, first_rows, with_text_fields
 from volspark.llm.sampling import sample_per_label
 from volspark.operators.rows import summarise
-from volspark.runtime import checkpoint
+from volspark.runtime import parallel_map
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
-MAX_LANGUAGES = 500
+DOCUMENT_GRAMS = 400
+# One text in this many is set aside to learn the usual scores, at these numbers of characters.
+TEXTS_PER_PROBE = 5
+EXCERPT_LENGTHS = (4, 16, 64, 256, 1024, 4096, 16384)
 WINDOW_UNITS = 1 << 19
 _SPACE = ord(" ")
 
@@ -37,30 +40,30 @@ _FOLDED = np.array([_fold(chr(unit)) for unit in range(1 << 16)], np.uint16)
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """Per language, its ``size`` most frequent n-grams from the most frequent down."""
+    """Per language, its ``size`` most frequent n-grams from the most frequent down.
+
+    A language's ``cutoffs``, if it has any, are rows of a text's log number of different n-grams
+    and the least score that a text of that length needs.
+    """
 
     grams: dict[str, np.ndarray]
     size: int
+    cutoffs: dict[str, np.ndarray] = field(default_factory=dict)
 
-    def identify(self, documents: DataFrame, document_grams: int = 400) -> DataFrame:
+    def identify(self, documents: DataFrame, document_grams: int = DOCUMENT_GRAMS) -> DataFrame:
         """Add ``lang_pred``, the profile nearest to each whole ``text``, and its ``score``.
 
         Each of a text's ``document_grams`` most frequent n-grams adds how far its rank is from its
         rank in a profile, or ``size`` if it is not there. The score is 1 for no distance and 0 for
         the largest possible. Ties go to the first language in alphabetical order.
 
-        A null text, one without a letter, and any text if no language was learned, is ``und`` with
-        score 0. Every row is kept with its other columns; those two names are replaced.
+        A null text, one without a letter, one below its language's cut-off, and any text if no
+        language was learned, is ``und`` with score 0. A very long text is counted whole. Every row
+        is kept with its other columns; those two names are replaced.
         """
-        languages = sorted(self.grams)
-        known = np.unique(np.concatenate([np.zeros(1, np.uint64), *self.grams.values()]))
-        # Row 0 belongs to no n-gram and stands for the unknown ones.
-        ranks = np.full((len(known), len(languages)), self.size + document_grams, np.int32)
-        for column, language in enumerate(languages):
-            grams = self.grams[language]
-            ranks[np.searchsorted(known, grams), column] = np.arange(len(grams))
-        nearest = partial(_nearest, languages, known, ranks, self.size, document_grams)
-        return with_text_fields(documents, nearest, "lang_pred string, score double")
+        nearest = _RankTable(self, document_grams).nearest
+        schema = "lang_pred string, score double"
+        return with_text_fields(documents, lambda texts: nearest(texts)[:2], schema)
 
 
 def fit_language_profiles(
@@ -68,21 +71,53 @@ def fit_language_profiles(
 ) -> LanguageProfiles:
     """Learn a profile per non-null ``lang`` from about ``max_documents`` of its texts at most.
 
-    ``doc_id`` only draws that sample. Copies of a text count once.
+    There may be any number of languages. ``doc_id`` only draws the sample, and copies of a text
+    count once. Null texts, texts without a letter and an empty table teach nothing.
     """
-    labelled = documents.where("lang IS NOT NULL").select("doc_id", "lang", "text")
-    sample = sample_per_label(labelled, "lang", "doc_id", "1", max_documents)
-    texts = sample.where("text IS NOT NULL").select("lang", "text").distinct()
+    texts = _sample(documents, max_documents)
     counted = texts.mapInArrow(_count_per_language, "lang string, gram bigint, n bigint")
     totals = summarise(counted, ["lang", "gram"], "sum(n) AS n")
-    ranked = checkpoint(first_rows(totals, ["lang"], ["n DESC", "gram < 0", "gram"], size, "rank"))
-    if ranked.where("rank = 1").count() > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+    ranked = first_rows(totals, ["lang"], ["n DESC", "gram < 0", "gram"], size, "rank")
     in_order = F.expr("sort_array(collect_list(struct(rank, gram))).gram")
     rows = ranked.groupBy("lang").agg(in_order).collect()
     return LanguageProfiles({lang: np.array(grams).view(np.uint64) for lang, grams in rows}, size)
 
 
+def fit_language_filter(
+    documents: DataFrame,
+    share: float = 0.45,
+    size: int = 4000,
+    max_documents: int = 5000,
+    max_probes: int = 200,
+) -> LanguageProfiles:
+    """Profiles that reject a text below ``share`` of the usual score for its language and length.
+
+    No one cut-off would do, since a short text in a large alphabet has few n-grams that any profile
+    knows. The usual scores are those of excerpts from about ``max_probes`` texts per language at
+    most, under profiles learned without them. A language too rare to spare a text has no cut-off.
+    """
+    is_probe = f"pmod(xxhash64(text), {TEXTS_PER_PROBE}) = 0"
+    profiles, blind = parallel_map(
+        lambda rows: fit_language_profiles(rows, size, max_documents),
+        [documents, documents.where(f"NOT {is_probe}")],
+    )
+    at_each_length = f"array_distinct(transform(array{EXCERPT_LENGTHS}, n -> left(text, n)))"
+    probes = _sample(documents.where(is_probe), max_probes)
+    excerpts = probes.selectExpr("lang", f"explode({at_each_length}) AS text")
+    nearest = _RankTable(blind, DOCUMENT_GRAMS).nearest
+    scored = with_text_fields(excerpts, nearest, "lang_pred string, score double, length double")
+    classed = scored.where("lang_pred = lang AND length > 0").selectExpr("*", "floor(length) class")
+    usual = summarise(classed, ["lang", "class"], "array(avg(length), avg(score)) AS point")
+    curves = summarise(usual, ["lang"], "sort_array(collect_list(point))").collect()
+    return replace(profiles, cutoffs={lang: np.array(curve) * [1, share] for lang, curve in curves})
+
+
+def _sample(documents: DataFrame, max_documents: int) -> DataFrame:
+    labelled = documents.where("lang IS NOT NULL").select("doc_id", "lang", "text")
+    sample = sample_per_label(labelled, "lang", "doc_id", "1", max_documents)
+    return sample.where("text IS NOT NULL").select("lang", "text").distinct()
+
+
 def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """A text's different n-grams in rising order, and how often each occurs."""
     units = _FOLDED.take(np.frombuffer(f" {text} ".encode("utf-16-le"), "<u2"))
@@ -119,25 +154,42 @@ def _count_per_language(batches: Batches) -> Batches:
                 yield pa.record_batch({"lang": names, "gram": grams.view(np.int64), "n": counts})
 
 
-def _nearest(
-    languages: list[str],
-    known: np.ndarray,
-    ranks: np.ndarray,
-    penalty: int,
-    document_grams: int,
-    texts: pa.Array,
-) -> list:
-    names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-    for row, text in enumerate(texts.to_pylist()):
-        if not languages or not _has_letter(text):
-            continue
-        grams, counts = gram_counts(text)
-        by_count = np.sort(np.arange(len(grams)) - (counts << 32))
-        top = grams[by_count[:document_grams] & 0xFFFFFFFF]
-        slots = np.searchsorted(known, top)
-        slots *= known.take(slots, mode="clip") == top
-        moves = np.abs(ranks.take(slots, axis=0) - np.arange(len(top))[:, None])
-        distances = np.minimum(moves, penalty).sum(axis=0)
-        names[row] = languages[distances.argmin()]
-        scores[row] = 1 - distances.min() / (penalty * len(top))
-    return [pa.array(names), scores]
+class _RankTable:
+    """Each known n-gram with only the languages that have it, and its rank in each of those."""
+
+    def __init__(self, profiles: LanguageProfiles, document_grams: int):
+        self._languages, self._cutoffs = sorted(profiles.grams), profiles.cutoffs
+        self._penalty, self._document_grams = profiles.size, document_grams
+        lists = [profiles.grams[language] for language in self._languages]
+        grams = np.concatenate([np.zeros(0, np.uint64), *lists])
+        order, bounds = np.argsort(grams), offsets_of([*map(len, lists)])
+        self._grams, counts = np.unique(grams, return_counts=True)
+        self._starts, self._counts = offsets_of(counts), counts
+        self._holders = owners_of(bounds)[order]
+        self._ranks = order - bounds[self._holders]
+
+    def nearest(self, texts: pa.Array) -> list:
+        """Each text's language, its score, and the logarithm of its number of different n-grams."""
+        names, (scores, lengths) = [UNDETERMINED] * len(texts), np.zeros((2, len(texts)))
+        for row, text in enumerate(texts.to_pylist()):
+            if not self._languages or not _has_letter(text):
+                continue
+            grams, counts = gram_counts(text)
+            by_count = np.sort(np.arange(len(grams)) - (counts << 32))
+            own = self._scores(grams[by_count[: self._document_grams] & 0xFFFFFFFF])
+            name, lengths[row] = self._languages[own.argmax()], math.log(len(grams))
+            curve = self._cutoffs.get(name)
+            if curve is None or own.max() >= np.interp(lengths[row], *curve.T):
+                names[row], scores[row] = name, own.max()
+        return [pa.array(names), scores, lengths]
+
+    def _scores(self, top: np.ndarray) -> np.ndarray:
+        """Per language, the share of the largest distance that a text's ranked n-grams save."""
+        slots = np.searchsorted(self._grams, top)
+        known = np.flatnonzero(self._grams.take(slots, mode="clip") == top)
+        counts = self._counts[slots[known]]
+        entries = ranges(self._starts[slots[known]], counts)
+        moves = np.abs(self._ranks[entries] - np.repeat(known, counts))
+        saved = np.maximum(self._penalty - moves, 0)
+        totals = np.bincount(self._holders[entries], saved, len(self._languages))
+        return totals / (self._penalty * len(top))
