@@ -17,9 +17,12 @@ CHUNK_BYTES = 1024
 HALF_TRUSTED_BYTES = 256
 LEVEL = 3
 FOLDS = 3
-SMALLEST_TRAINED_DICTIONARY = 1024
-FEWEST_TRAINING_CHUNKS = 8
-RIDGE = 1e-3
+SMALLEST_DICTIONARY = 1024
+# The trainer crashes on too little input, so it is always given these chunks first. Their bytes
+# occur in no UTF-8 text.
+FILLER = [bytes([byte]) * 32 for byte in range(0xF8, 0x100)]
+# The calibration's penalty on each coefficient; the intercept is all but free.
+RIDGE = np.array([1e-12, 1e-3, 1e-3, 1e-3])
 NEWTON_STEPS = 50
 
 
@@ -39,8 +42,8 @@ class CompressionClassifier:
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``score``, the probability that the whole ``text`` is good.
 
-        A null or empty text scores 0, and equal texts score alike. Every row is kept with its
-        other columns; a column named ``score`` is replaced.
+        A null or empty text scores 0, a very long one is compressed whole, and equal texts score
+        alike. Every row is kept with its other columns; a column named ``score`` is replaced.
         """
         scores = partial(_scores, self.dictionaries, self.coefficients)
         return with_text_fields(documents, scores, "score double")
@@ -57,17 +60,14 @@ def fit_compression_classifier(
     """Learn from about ``max_documents`` and ``max_bytes`` at most of each class of ``labels``.
 
     The calibration is fitted on texts that the dictionaries measuring them have not seen, and is
-    weighted back to the share of each label. If a class has fewer texts than there are folds,
-    every text scores the smoothed share of good labels, which is a half without any.
+    weighted back to the share of each label. The method is the same for any amount of text. With
+    labels of one class only, it finds nothing to go by, and every text scores the smoothed share of
+    good ones, which is a half without any labels.
     """
     examples = binary_examples(documents, labels, label, max_documents, max_bytes)
     sample = examples.rows.selectExpr("label", "binary(text) AS text", "xxhash64(text) AS draw")
     rows = sample.toArrow().sort_by("draw").to_pylist()
     classes = [[row["text"] for row in rows if row["label"] == value] for value in (0, 1)]
-    if min(map(len, classes)) < FOLDS:
-        log_odds = float(np.log(examples.prior / (1 - examples.prior)))
-        return CompressionClassifier((b"", b""), (log_odds, 0.0, 0.0, 0.0))
-
     # Both dictionaries get one size, or the larger class would compress everything better.
     size = min(dictionary_bytes, *(sum(map(len, texts)) // 4 for texts in classes))
     measures, targets, weights = [], [], []
@@ -78,7 +78,7 @@ def fit_compression_classifier(
             unseen = texts[fold::FOLDS]
             measures.append(_measure(dictionaries, unseen))
             targets += [(value * len(texts) + 1) / (len(texts) + 2)] * len(unseen)
-            weights += [share * len(rows) / len(texts)] * len(unseen)
+            weights += [share * len(rows) / len(texts) for _ in unseen]
     coefficients = _calibrate(np.vstack(measures), np.array(targets), np.array(weights))
     return CompressionClassifier(tuple(_dictionary(texts, size) for texts in classes), coefficients)
 
@@ -89,11 +89,9 @@ def _chunks(text: bytes) -> list[bytes]:
 
 
 def _dictionary(texts: list[bytes], size: int) -> bytes:
-    """A trained dictionary or, from too little text to train one, that text itself."""
-    chunks = [chunk for text in texts for chunk in _chunks(text)]
-    if size < SMALLEST_TRAINED_DICTIONARY or len(chunks) < FEWEST_TRAINING_CHUNKS:
-        return b"\n".join(chunks)[: 4 * size]
-    return zstandard.train_dictionary(size, chunks, k=128, d=6, level=LEVEL).as_bytes()
+    chunks = FILLER + [chunk for text in texts for chunk in _chunks(text)]
+    room = max(size, SMALLEST_DICTIONARY)
+    return zstandard.train_dictionary(room, chunks, k=128, d=6, level=LEVEL).as_bytes()
 
 
 def _measure(dictionaries, texts: list[bytes]) -> np.ndarray:
@@ -126,7 +124,7 @@ def _calibrate(measures: np.ndarray, targets: np.ndarray, weights: np.ndarray) -
         fitted = _logistic(measures @ coefficients)
         slope = measures.T @ (weights * (fitted - targets)) + RIDGE * coefficients
         curvature = measures.T * (weights * fitted * (1 - fitted)) @ measures
-        coefficients -= np.linalg.solve(curvature + RIDGE * np.eye(len(slope)), slope) / 2
+        coefficients -= np.linalg.solve(curvature + np.diag(RIDGE), slope) / 2
     return tuple(coefficients.tolist())
 
 
