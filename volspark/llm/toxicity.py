@@ -2,19 +2,24 @@
 
 A sentence's probability is logistic in its *cues*, which are words and word stems, and is shifted
 to be 0 without any, so that length alone never makes a text toxic. A document's probability is the
-noisy-or of its sentences and a leak, which stands for toxic labels that no sentence explains. Only
-documents are labelled, yet the fitted model points at sentences.
+noisy-or of its sentences and a leak, which stands for toxic labels that no sentence explains. A
+long text meets more weak cues by chance, so its sentences start from lower odds, down to a floor.
+Only documents are labelled, yet the fitted model points at sentences.
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from volspark.functions.expressions import listed
 from volspark.llm.batches import (
     HashIndex,
     as_binary,
@@ -40,9 +45,19 @@ MIN_SUPPORT = 2
 MIN_LIFT = 3
 # The log likelihood ratio that the luckiest of about a million harmless words reaches by chance.
 CHANCE_EVIDENCE = 14
+PENALTIES = (1 / 8, 1 / 16, 1 / 32, 1 / 64, 1 / 128, 1 / 256)
+# Folds are numbered from 0, so leaving out the one after them leaves out nothing.
+FOLDS = NO_FOLD = 5
 LEARNING_RATE = 0.3
-# The log odds that the cues of a sentence have to outweigh.
-BIAS = -7.0
+# This often, the cues whose weight has fallen to 0 leave the fit.
+STEPS_PER_PRUNING = 100
+# The log odds that the cues of a sentence have to outweigh in a very long text, and the number of
+# sentences at which the odds are about twice that.
+BIAS = -8.5
+LONG_TEXT = 128
+# Weights near 0 feel no pull, so they start here and the penalty removes the useless ones.
+START = 3.5
+_PART_NAMES = [f"part_{number}" for number in range(2 * FOLDS)]
 _STOPS = np.frombuffer(b".!?", np.uint8)
 _WIDE_STOPS = re.compile("。|！|？".encode())
 
@@ -60,7 +75,8 @@ class NoisyOrModel:
 
         Those are the sentences whose own probability reaches ``sentence_threshold``, in order,
         with their places in characters from 0. A null or empty text has no sentence and scores
-        the leak. Every row is kept with its other columns; those two names are replaced.
+        the leak, and a very long one is read whole. Equal texts score alike. Every row is kept with
+        its other columns; those two names are replaced.
         """
         scores = partial(self._scores, HashIndex(self.cues), sentence_threshold)
         return with_text_fields(documents, scores, SCORE_SCHEMA)
@@ -69,7 +85,8 @@ class NoisyOrModel:
         sentences, offsets = split_sentences(texts)
         owners = owners_of(offsets)
         holders, cues = _find_cues(index, sentences)
-        hazards = _hazards(np.bincount(holders, self.weights[cues], len(sentences)))
+        evidence = np.bincount(holders, self.weights[cues], len(sentences))
+        hazards = _hazards(evidence, _biases(offsets)[owners])
         totals = np.logaddexp(0, self.leak) + np.bincount(owners, hazards, len(texts))
         found = np.flatnonzero(-np.expm1(-hazards) >= threshold)
         places = offsets_of(pc.utf8_length(sentences).to_numpy())
@@ -89,39 +106,38 @@ def fit_noisy_or(
     documents: DataFrame,
     labels: DataFrame,
     label: str = "toxic",
-    max_cues: int = 4096,
-    penalty: float = 0.036,
+    penalties: Sequence[float] = PENALTIES,
     steps: int = 600,
     max_documents: int = 20_000,
     max_bytes: int = 32 << 20,
 ) -> NoisyOrModel:
     """Learn from about ``max_documents`` and ``max_bytes`` at most of each class of ``labels``.
 
-    Spark counts every word and stem per class and keeps the ``max_cues`` that lean most towards
-    toxic texts. Only their places in the sample are collected. Their weights maximise the
-    likelihood of the document labels, with an L1 ``penalty`` times the root of the sample's size.
-    That is waived as far as a cue's counts rule out chance, or it would remove an insult that was
-    only seen in the company of others. Weights are never negative, so harmless words cannot hide
-    one. Without texts of both classes, every text scores the smoothed share of toxic labels, or 0
-    if there is none.
+    Spark counts every word and stem per class and keeps all that lean towards toxic texts. Only
+    their places in the sample are collected. Their weights maximise the likelihood of the document
+    labels, with an L1 penalty times the root of the sample's size. That is waived as far as a cue's
+    counts rule out chance, or it would remove an insult that was only seen in the company of
+    others. Weights are never negative, so harmless words cannot hide one.
+
+    Of the ``penalties``, the first with the lowest class-balanced Brier score in a cross-validation
+    of the sample is used. Each fold also chooses its cues anew. Without texts of both classes,
+    every text scores the smoothed share of toxic labels, or 0 if there is none.
     """
     examples = binary_examples(documents, labels, label, max_documents, max_bytes)
-    sample = checkpoint(examples.rows)
+    sample = checkpoint(examples.rows.selectExpr("*", "xxhash64(label, text) AS draw"))
     sizes = dict(sample.groupBy("label").count().collect())
     if len(sizes) < 2:
         leak = np.log(examples.prior / (1 - examples.prior)) if examples.n_labelled[1] else -np.inf
         return NoisyOrModel(np.zeros(0, np.uint64), np.zeros(0), leak)
 
-    cues, doubts = _likely_cues(sample, sizes[0], sizes[1], max_cues)
-    bags = sample.selectExpr("*", "xxhash64(label, text) AS draw").mapInArrow(
-        partial(_bags, HashIndex(cues)),
-        "draw bigint, label int, holders array<int>, cues array<int>",
+    cues, doubts = _likely_cues(sample)
+    located = sample.mapInArrow(
+        partial(_locate_cues, HashIndex(cues)),
+        "draw bigint, label int, bias double, holders array<int>, cues array<int>",
     )
-    total = sizes[0] + sizes[1]
-    class_weights = np.array([(1 - examples.prior) / sizes[0], examples.prior / sizes[1]]) * total
-    penalties = penalty * total**0.5 * doubts
-    fitted = _maximise_likelihood(bags.toArrow().sort_by("draw"), class_weights, penalties, steps)
-    weights, leak = fitted[:-1], float(fitted[-1])
+    bags = _Bags.of(located.toArrow().sort_by("draw"), examples.prior, doubts)
+    errors = _cross_validate(documents.sparkSession, bags, penalties, steps)
+    weights, leak = bags.fit(penalties[errors.argmin()], NO_FOLD, steps)
     return NoisyOrModel(cues[weights > 0], weights[weights > 0], leak)
 
 
@@ -143,9 +159,14 @@ def split_sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return as_binary(data, cuts).view(pa.string()), np.searchsorted(cuts, bounds)
 
 
-def _hazards(evidence: np.ndarray) -> np.ndarray:
+def _biases(offsets: np.ndarray) -> np.ndarray:
+    """Per text, the log odds that its sentences start from."""
+    return BIAS + np.log1p(LONG_TEXT / (np.diff(offsets) + 4))
+
+
+def _hazards(evidence: np.ndarray, biases: np.ndarray) -> np.ndarray:
     """Minus the log probability that a sentence is harmless. Under noisy-or, these add up."""
-    return np.logaddexp(0, BIAS + evidence) - np.logaddexp(0, BIAS)
+    return np.logaddexp(0, biases + evidence) - np.logaddexp(0, biases)
 
 
 def _features(words: Words) -> list[np.ndarray]:
@@ -162,45 +183,52 @@ def _find_cues(index: HashIndex, sentences: pa.Array) -> tuple[np.ndarray, np.nd
     return holders, cues
 
 
-def _likely_cues(
-    sample: DataFrame, n_clean: int, n_toxic: int, max_cues: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted cues, and for each the probability that it leans to toxic texts by chance."""
-    counted = sample.mapInArrow(_count_features, "cue bigint, texts bigint, toxic bigint")
-    totals = summarise(counted, ["cue"], "sum(texts) AS texts", "sum(toxic) AS toxic")
-    lifted = totals.where(
-        f"toxic >= {MIN_SUPPORT} AND toxic * {n_clean} >= {MIN_LIFT * n_toxic} * (texts - toxic)"
-    )
-    expected = f"texts * {n_toxic} / {n_clean + n_toxic}"
-    ranked = lifted.selectExpr("*", f"({expected} - toxic) / sqrt(texts) AS shortfall")
-    chosen = ranked.orderBy("shortfall", "cue").limit(max_cues).toArrow()
-    order = np.argsort(chosen["cue"].to_numpy().view(np.uint64))
-    cues, texts, toxic = (chosen[name].to_numpy()[order] for name in ("cue", "texts", "toxic"))
-    found = np.array([texts - toxic, toxic])
-    by_chance = np.outer([n_clean, n_toxic], texts) / (n_clean + n_toxic)
-    evidence = (found * np.log(np.maximum(found, 1) / by_chance)).sum(axis=0)
-    return cues.view(np.uint64), np.exp(-np.logaddexp(0, evidence - CHANCE_EVIDENCE))
+def _likely_cues(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted cues and, per left-out fold, the chance that each leans to toxic texts by luck.
+
+    Texts are tallied by their *part*: twice their fold, plus their label. A cue's doubt is infinite
+    if it does not lean without that fold.
+    """
+    parted = sample.selectExpr("text", f"2 * pmod(draw, {FOLDS}) + label AS part")
+    sizes, names = dict(parted.groupBy("part").count().collect()), _PART_NAMES
+    schema = listed(f"{name} bigint" for name in ("cue", *names))
+    counted = parted.mapInArrow(_count_features, schema)
+    totals = summarise(counted, ["cue"], *(f"sum({name}) AS {name}" for name in names))
+
+    def doubt(left_out: int) -> str:
+        classes = [[2 * n + label for n in range(FOLDS) if n != left_out] for label in (0, 1)]
+        n_clean, n_toxic = (max(sum(sizes.get(part, 0) for part in own), 1) for own in classes)
+        clean, toxic = (f"({' + '.join(names[part] for part in own)})" for own in classes)
+        share = f"({clean} + {toxic}) / {n_clean + n_toxic}"
+        evidence = " + ".join(
+            f"{found} * ln(greatest({found}, 1) / ({size} * {share}))"
+            for found, size in [(clean, n_clean), (toxic, n_toxic)]
+        )
+        is_lifted = f"{toxic} * {n_clean} >= {MIN_LIFT * n_toxic} * {clean}"
+        leans = f"{toxic} >= {MIN_SUPPORT} AND {is_lifted}"
+        return f"if({leans}, 1 / (1 + exp({evidence} - {CHANCE_EVIDENCE})), double('inf'))"
+
+    doubted = totals.selectExpr("cue", f"array({listed(map(doubt, range(FOLDS + 1)))}) AS doubts")
+    chosen = doubted.where("array_min(doubts) <= 1").toArrow()
+    cues, doubts = chosen["cue"].to_numpy().view(np.uint64), pc.list_flatten(chosen["doubts"])
+    order = np.argsort(cues)
+    return cues[order], doubts.to_numpy().reshape(-1, FOLDS + 1)[order].T
 
 
 def _count_features(batches: Batches) -> Batches:
     for batch in in_text_runs(batches, 1 << 21):
-        words = bare_words(batch["text"])
+        words, parts = bare_words(batch["text"]), batch["part"].to_numpy()
         owners = owners_of(words.offsets)
         for hashes in _features(words):
             cues, numbers = np.unique(hashes, return_inverse=True)
             pairs = np.sort(numbers << 32 | owners)
             pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-            in_toxic = batch["label"].to_numpy()[pairs & 0xFFFFFFFF] == 1
-            yield pa.record_batch(
-                {
-                    "cue": cues.view(np.int64),
-                    "texts": np.bincount(pairs >> 32, minlength=len(cues)),
-                    "toxic": np.bincount(pairs[in_toxic] >> 32, minlength=len(cues)),
-                }
-            )
+            cells = parts[pairs & 0xFFFFFFFF] * len(cues) + (pairs >> 32)
+            counts = np.bincount(cells, minlength=2 * FOLDS * len(cues)).reshape(2 * FOLDS, -1)
+            yield pa.record_batch([cues.view(np.int64), *counts], ["cue", *_PART_NAMES])
 
 
-def _bags(index: HashIndex, batches: Batches) -> Batches:
+def _locate_cues(index: HashIndex, batches: Batches) -> Batches:
     for batch in in_text_runs(batches):
         sentences, offsets = split_sentences(batch["text"])
         holders, cues = _find_cues(index, sentences)
@@ -209,38 +237,94 @@ def _bags(index: HashIndex, batches: Batches) -> Batches:
             {
                 "draw": batch["draw"],
                 "label": batch["label"],
+                "bias": _biases(offsets),
                 "holders": as_lists((holders - offsets[owners_of(bounds)]).astype("i4"), bounds),
                 "cues": as_lists(cues.astype("i4"), bounds),
             }
         )
 
 
-def _maximise_likelihood(
-    bags: pa.Table, class_weights: np.ndarray, penalties: np.ndarray, steps: int
-) -> np.ndarray:
-    """The cues' weights and then the leak, by projected Adam steps."""
-    labels, n_cues = bags["label"].to_numpy(), len(penalties)
-    cues, holders = (pc.list_flatten(bags[name]).to_numpy() for name in ("cues", "holders"))
-    bag_of_pair = np.repeat(np.arange(len(bags)), pc.list_value_length(bags["cues"]).to_numpy())
-    sentences, holders = np.unique(bag_of_pair << 32 | holders, return_inverse=True)
-    owners = sentences >> 32
-
-    def gradient(weights: np.ndarray, leak: float) -> np.ndarray:
-        evidence = np.bincount(holders, weights[cues], len(owners))
-        totals = np.logaddexp(0, leak) + np.bincount(owners, _hazards(evidence), len(bags))
-        pull = class_weights[labels] * (1 + labels / np.expm1(-totals))
-        by_sentence = pull[owners] / (1 + np.exp(-BIAS - evidence))
-        by_weight = np.bincount(cues, by_sentence[holders], n_cues) + penalties
+class _Bags(NamedTuple):
+    """The sample as bags of sentences.
+
+    Per text there are ``labels``, ``folds``, ``biases`` and ``shares``, which weigh it back to its
+    label's share. ``owners`` gives each sentence's text, and ``holders`` and ``cues`` pair a
+    sentence with a cue in it. ``doubts`` has a row per left-out fold and a column per cue.
+    """
+
+    labels: np.ndarray
+    folds: np.ndarray
+    biases: np.ndarray
+    shares: np.ndarray
+    owners: np.ndarray
+    holders: np.ndarray
+    cues: np.ndarray
+    doubts: np.ndarray
+
+    @classmethod
+    def of(cls, located: pa.Table, prior: float, doubts: np.ndarray) -> "_Bags":
+        labels, folds = located["label"].to_numpy(), located["draw"].to_numpy() % FOLDS
+        shares = (np.array([1 - prior, prior]) * len(labels) / np.bincount(labels))[labels]
+        cues, holders = (pc.list_flatten(located[name]).to_numpy() for name in ("cues", "holders"))
+        texts = owners_of(offsets_of(pc.list_value_length(located["cues"]).to_numpy()))
+        sentences, holders = np.unique(texts << 32 | holders, return_inverse=True)
+        biases = located["bias"].to_numpy()
+        return cls(labels, folds, biases, shares, sentences >> 32, holders, cues, doubts)
+
+    def fit(self, penalty: float, left_out: int, steps: int) -> tuple[np.ndarray, float]:
+        """The cues' weights and the leak without the fold ``left_out``, by projected Adam steps."""
+        shares, doubts, bags = self.shares * (self.folds != left_out), self.doubts[left_out], self
+        penalties = penalty * shares.sum() ** 0.5 * np.minimum(doubts, 1)
+        fitted = START * np.append(np.isfinite(doubts), -1)
+        mean, spread = np.zeros_like(fitted), np.zeros_like(fitted)
+        for step in range(1, steps + 1):
+            if step % STEPS_PER_PRUNING == 1:
+                bags = bags._with_cues(fitted[:-1] > 0)
+            slope = bags._gradient(fitted[:-1], fitted[-1], shares) + np.append(penalties, 0)
+            mean += 0.1 * (slope - mean)
+            spread += 0.01 * (slope**2 - spread)
+            direction = mean / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
+            fitted -= LEARNING_RATE * (1 - (step - 1) / steps) * direction
+            fitted[:-1] = np.maximum(fitted[:-1], 0)
+        return fitted[:-1], float(fitted[-1])
+
+    def error(self, penalty: float, fold: int, steps: int) -> float:
+        """A fold's squared errors under a fit on the others, with both classes counting alike."""
+        _, totals = self._forward(*self.fit(penalty, fold, steps))
+        errors = (np.expm1(-totals) + self.labels) ** 2 / np.bincount(self.labels)[self.labels]
+        return errors[self.folds == fold].sum()
+
+    def _with_cues(self, is_kept: np.ndarray) -> "_Bags":
+        pairs = is_kept[self.cues]
+        sentences, holders = np.unique(self.holders[pairs], return_inverse=True)
+        return self._replace(owners=self.owners[sentences], holders=holders, cues=self.cues[pairs])
+
+    def _forward(self, weights: np.ndarray, leak: float) -> tuple[np.ndarray, np.ndarray]:
+        """Each sentence's evidence, and each text's total hazard."""
+        evidence = np.bincount(self.holders, weights[self.cues], len(self.owners))
+        hazards = _hazards(evidence, self.biases[self.owners])
+        return evidence, np.logaddexp(0, leak) + np.bincount(self.owners, hazards, len(self.labels))
+
+    def _gradient(self, weights: np.ndarray, leak: float, shares: np.ndarray) -> np.ndarray:
+        evidence, totals = self._forward(weights, leak)
+        pull = shares * (1 + self.labels / np.expm1(-totals))
+        by_sentence = pull[self.owners] / (1 + np.exp(-self.biases[self.owners] - evidence))
+        by_weight = np.bincount(self.cues, by_sentence[self.holders], len(weights))
         return np.append(by_weight, pull.sum() / (1 + np.exp(-leak)))
 
-    # Weights near 0 feel no pull, so they start half-way and the penalty removes the useless ones.
-    fitted = np.append(np.full(n_cues, -BIAS / 2), BIAS / 2)
-    mean, spread = np.zeros_like(fitted), np.zeros_like(fitted)
-    for step in range(1, steps + 1):
-        slope = gradient(fitted[:-1], fitted[-1])
-        mean += 0.1 * (slope - mean)
-        spread += 0.01 * (slope**2 - spread)
-        direction = mean / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
-        fitted -= LEARNING_RATE * (1 - (step - 1) / steps) * direction
-        fitted[:-1] = np.maximum(fitted[:-1], 0)
-    return fitted
+
+def _cross_validate(
+    spark: SparkSession, bags: _Bags, penalties: Sequence[float], steps: int
+) -> np.ndarray:
+    """Each penalty's error over all folds. Every fit is a task of its own."""
+    # The sample's bounds are those of this broadcast.
+    shared, count = spark.sparkContext.broadcast(tuple(bags)), FOLDS * len(penalties)
+
+    @F.arrow_udf("double")
+    def fold_error(numbers: pa.Array) -> pa.Array:
+        own, fits = _Bags(*shared.value), (divmod(number, FOLDS) for number in numbers.to_pylist())
+        return pa.array([own.error(penalties[at], fold, steps) for at, fold in fits])
+
+    errors = spark.range(count, numPartitions=count).select("id", fold_error("id")).collect()
+    shared.destroy()
+    return np.reshape([error for _, error in sorted(errors)], (-1, FOLDS)).sum(axis=1)
