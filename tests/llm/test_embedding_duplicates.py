@@ -93,7 +93,8 @@ def test_a_large_group_of_near_copies_is_not_paired_up(spark, monkeypatch):
         return placed
 
     monkeypatch.setattr(embedding_duplicates, "place_in_tiles", measuring)
-    vectors, rule = np.vstack([cloud(2000, 0.999, 1), directions(2000, 2)]), Closeness(block_rows=64)
+    vectors = np.vstack([cloud(2000, 0.999, 1), directions(2000, 2)])
+    rule = Closeness(block_rows=64)
     found = embedding_groups(embeddings(spark, enumerate(vectors.tolist())), rule)
     assert tuples(found, "n_links") == [(0,)] * 2000 + [(1999,)] * 2000
     times, _ = rule.divisions(len(vectors))

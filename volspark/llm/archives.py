@@ -62,7 +62,8 @@ def write_archives(
 
     A null payload is empty. A null ``page_id`` ranks last, and ties go to the earlier capture.
     Without a time, a capture gets that of this call. Rows equal in all five columns are one
-    capture. Other columns are ignored, and an empty table gives a folder without archives.
+    capture. A very long payload is one whole record. Other columns are ignored, and an empty table
+    gives a folder without archives.
     """
     spark = captures.sparkSession
     uri = new_folder(spark, folder)

@@ -205,7 +205,8 @@ def _apply_changes(types: _Types, changes: np.ndarray, batches: Batches) -> Batc
 def _sum_members(types: _Types, centroids: np.ndarray, batches: Batches) -> Iterator[tuple]:
     for batch in batches:
         vectors, dots = types.unpack(batch)
-        nearest, sums = _relative_distances(dots, centroids).argmin(axis=1), np.zeros_like(centroids)
+        nearest = _relative_distances(dots, centroids).argmin(axis=1)
+        sums = np.zeros_like(centroids)
         np.add.at(sums, nearest, vectors)
         # As Python integers, the sums of any number of batches stay exact.
         yield sums.astype(object), np.bincount(nearest, minlength=len(centroids))

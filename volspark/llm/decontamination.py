@@ -40,8 +40,8 @@ def find_contamination(
     ``block_bytes`` of items, whose index is broadcast.
 
     Null, empty and wordless texts match nothing, on either side. Repeated items count once, and
-    repeated documents give repeated pairs. Null ids are reported as they are. Other columns are
-    ignored, and an empty table gives no pair.
+    repeated documents give repeated pairs. Very long texts are searched whole. Null ids are
+    reported as they are. Other columns are ignored, and an empty table gives no pair.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must lie above 0 and be at most 100")

@@ -209,9 +209,10 @@ def importance_ranks(
     no score and no part in the draw. An empty target gives all buckets an equal share. Other
     columns are ignored, and an empty table gives no row.
     """
+    wanted = target.selectExpr("0 AS doc_id", "text")
     corpus, target_counts = concurrently(
         lambda: SegmentedCorpus.of(documents, ngrams),
-        lambda: SegmentedCorpus.of(target.selectExpr("0 AS doc_id", "text"), ngrams).bucket_counts(),
+        lambda: SegmentedCorpus.of(wanted, ngrams).bucket_counts(),
     )
     weighed = corpus.weigh(bucket_gains(corpus.bucket_counts(), target_counts))
     is_barred = f"n_words < {draw.min_words} OR doc_id IS NULL AS is_barred"

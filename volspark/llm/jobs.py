@@ -7,6 +7,7 @@ learn without a held-out part of the documents, so that their accuracy can be re
 from pyspark.sql import DataFrame, SparkSession
 
 from volspark.llm.archives import read_records, resolve_revisits, write_archives
+from volspark.llm.chat_template import masked_texts, parse_turns
 from volspark.llm.clustering import IntegerKMeans
 from volspark.llm.decontamination import find_contamination
 from volspark.llm.embedding_duplicates import embedding_groups
@@ -17,6 +18,7 @@ from volspark.llm.near_duplicates import Resemblance, near_duplicate_groups
 from volspark.llm.packing import VectorBestFit, pack_documents
 from volspark.llm.projections import Closeness
 from volspark.llm.quality import fit_compression_classifier
+from volspark.llm.reply_trees import as_threads, format_reply_trees
 from volspark.llm.tables import read_documents, read_table
 from volspark.llm.token_store import read_token_store, write_token_store
 from volspark.llm.tokenizing import TextEncoder, tokenizer_file
@@ -138,6 +140,30 @@ def nearest_embeddings(
     return top_inner_products(index, index.where("vec_id % 100 = 0"), k)
 
 
+def digest_conversations(turns: DataFrame) -> DataFrame:
+    """Format plain conversations, and digest the turns and masked texts that parse back out."""
+    parsed = format_reply_trees(as_threads(turns)).selectExpr(
+        "tree_id AS conv_id",
+        f"{parse_turns('formatted')} AS turns",
+        f"array_join({masked_texts('formatted', 'loss_spans')}, '') AS loss",
+        "bigint(length(formatted)) AS formatted_chars",
+    )
+    lines = r"transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))"
+    return parsed.selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        f"sha2(array_join({lines}, ''), 256) AS turns_sha256",
+        "bigint(length(loss)) AS loss_chars",
+        "sha2(loss, 256) AS loss_sha256",
+        "formatted_chars",
+    )
+
+
+def conversation_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format all conversations with their loss masks, and checksum what is read back."""
+    return digest_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, learning from four fifths of the labels."""
     documents, held_out = texts_of(read_documents(spark, data_dir)), _held_out(5, 0)

@@ -69,7 +69,7 @@ def near_duplicate_groups(documents: DataFrame, rule: Resemblance = Resemblance(
 
     Words are the runs between ASCII white space, with A to Z in lower case. A text with fewer words
     than a shingle is one shingle. Null, empty and blank texts have none and are linked to nothing.
-    Links are confirmed on the full sets of 64-bit shingle hashes.
+    Links are confirmed on the full sets of 64-bit shingle hashes, however long the texts are.
 
     Rows that share an id are one document, whose text is the one with the smallest hash. Rows
     without an id are left out. Other columns are ignored, and an empty table gives no row.

@@ -51,8 +51,8 @@ class Closeness:
     @property
     def least_collisions(self) -> int:
         """The highest count that a linked pair misses with at most half the allowed chance."""
-        inside, total = math.erf(WINDOW / math.sqrt(2)), self.projections
-        chances = (math.comb(total, n) * inside**n * (1 - inside) ** (total - n) for n in range(total))
+        hit, total = math.erf(WINDOW / math.sqrt(2)), self.projections
+        chances = (math.comb(total, n) * hit**n * (1 - hit) ** (total - n) for n in range(total))
         return sum(at_most <= (1 - self.recall) / 2 for at_most in accumulate(chances))
 
     def divisions(self, count: int) -> tuple[int, int]:

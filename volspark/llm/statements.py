@@ -48,6 +48,21 @@ SELECT doc_id, n_shingles, min(reached) AS component_id, min(reached) = doc_id A
 FROM reach JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
 """
 
+CONVERSATION_DIGESTS_SQL = r"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn) AS whole,
+        string_agg(CASE WHEN role = 'assistant' THEN text ELSE '' END, '' ORDER BY turn) AS loss,
+        sum(24 + length(role) + length(text) + len(regexp_extract_all(text, '<\\*\|'))) AS chars
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(whole) AS turns_sha256, length(loss) AS loss_chars,
+    sha256(loss) AS loss_sha256, chars::BIGINT AS formatted_chars
+FROM joined
+"""
+
 _ASSIGNMENT = """
 members_{n} AS MATERIALIZED (
     SELECT vec_id, vector, cluster,
