@@ -12,16 +12,13 @@ from pyspark.sql import functions as F
 
 from volspark.llm.decontamination import drop_contaminated
 from volspark.llm.jobs import THRESHOLD, packed_sequences, placed_pieces
-from volspark.llm.language import UNDETERMINED, fit_language_profiles
+from volspark.llm.language import UNDETERMINED, fit_language_filter
 from volspark.llm.near_duplicates import drop_near_duplicates
 from volspark.llm.quality import fit_compression_classifier
 from volspark.llm.tables import for_tasks, read_table
 from volspark.runtime import output_folder
 from volspark.sources.storage import exists, rename
 
-# Below this score, most of a text's frequent n-grams are in no learned profile.
-MIN_LANGUAGE_SCORE = 0.4
-
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Each ``text`` beside its whole ``document``, out of reach of a classifier's columns."""
@@ -31,14 +28,16 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents in a language learned from ``lang``, and set ``lang`` to that language.
 
-    Null texts, texts without a letter and texts that fit no profile go. Repeated rows share their
-    fate. If no document states a language, there is nothing to judge by and all with a letter stay.
+    Null texts and those without a letter go, and so do texts that fit their nearest profile far
+    worse than that language's own texts of their length. A very long text is judged whole, and
+    repeated rows share their fate. If no document states a language, there is nothing to judge by
+    and all with a letter stay.
     """
-    profiles = fit_language_profiles(docs)
+    profiles = fit_language_filter(docs)
     if not profiles.grams:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     identified = profiles.identify(_wrapped(docs))
-    kept = identified.where(f"lang_pred != '{UNDETERMINED}' AND score >= {MIN_LANGUAGE_SCORE}D")
+    kept = identified.where(f"lang_pred != '{UNDETERMINED}'")
     relabelled = F.col("document").withField("lang", F.col("lang_pred"))
     return kept.select(relabelled.alias("document")).select("document.*")
 
@@ -46,7 +45,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the compression classifier, fitted to ``labels``, calls good.
 
-    Null and empty texts go, and repeated rows share their fate. Without labels all others stay.
+    Null and empty texts go, a very long one is judged whole, and repeated rows share their fate.
+    Without labels all others stay.
     """
     classifier = fit_compression_classifier(docs, read_table(spark, sf_dir, "labels"))
     return classifier.score(_wrapped(docs)).where(f"score >= {THRESHOLD}D").select("document.*")
@@ -55,7 +55,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of the smallest id in each group that shares 80% of five-word shingles.
 
-    Rows without an id or without words are in no group and stay.
+    Rows without an id or without words are in no group and stay. Very long texts count whole.
     """
     return drop_near_duplicates(for_tasks(docs))
 
@@ -63,7 +63,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that hold less than 80% of every benchmark item's five-word shingles.
 
-    Null and empty texts stay, and rows that share an id share their fate.
+    Null and empty texts stay, a very long one is searched whole, and rows that share an id share
+    their fate.
     """
     return drop_contaminated(for_tasks(docs), read_table(spark, sf_dir, "benchmark"))
 
@@ -71,7 +72,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences of 4,096 tokens; return each piece with its place and ids.
 
-    A null or empty text is a piece with only the end id.
+    A null or empty text is a piece with only the end id, and a very long one is several pieces.
     """
     return placed_pieces(packed_sequences(for_tasks(docs)))
 
