@@ -49,7 +49,8 @@ def format_reply_trees(
     A null role or text is empty, and a null or NaN score is 0. A message whose parent is null or
     absent is a root. Messages without an id, and those in or below a cycle, are on no path. Of
     messages with one id, the first by parent, score, role and text counts. A null ``tree_id`` is a
-    tree like any other. Other columns are ignored, and an empty table gives no row.
+    tree like any other. Very long texts are kept whole. Other columns are ignored, and an empty
+    table gives no row.
     """
     nodes = messages.selectExpr(
         "tree_id",
@@ -74,9 +75,11 @@ def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Each rooted node's ``depth`` and ``total`` score, and per round the ancestors it jumped to.
 
     Before round k, a climbing row covers ``2 ** k`` messages and names the one ``above`` them.
+    Rooted nodes stay in the joins only while their tree has a climbing one, so a deep thread costs
+    no more than its own messages.
     """
     reached = links.selectExpr("node", "above", "1L AS depth", "own_score AS total")
-    rooted, jumps, before = [], [], None
+    rooted, waiting, jumps, before = [], reached.limit(0), [], None
     while True:
         rooted.append(reached.where("above IS NULL"))
         climbing = reached.where("above IS NOT NULL")
@@ -85,7 +88,10 @@ def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         if count in (0, before):
             return union_all(rooted), jumps
         jumps.append(climbing.select("node", "above"))
-        higher = union_all([*rooted, climbing]).toDF("above", "next", "more_depth", "more_total")
+        unfinished = broadcast_if_small(climbing.select("node.tree").distinct())
+        is_unfinished = F.col("node.tree").eqNullSafe(F.col("tree"))
+        waiting = checkpoint(waiting.union(rooted[-1]).join(unfinished, is_unfinished, "semi"))
+        higher = waiting.union(climbing).toDF("above", "next", "more_depth", "more_total")
         doubled = climbing.join(higher, "above", "left").selectExpr(
             "node",
             "next AS above",
@@ -108,16 +114,21 @@ def _best_leaves(rooted: DataFrame, links: DataFrame, branches: int) -> DataFram
 
 
 def _descend(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
-    """Every node of the leaves' paths, each reached by the jumps that sum to its distance."""
-    steps = leaves
+    """Every node of the leaves' paths, each reached by the jumps that sum to its distance.
+
+    A path enters the joins at the longest jump that fits into it.
+    """
+    leaves = checkpoint(leaves).select(*_PATH, "node", "position")
+    steps = leaves.limit(0)
     for level, ancestors in reversed(list(enumerate(jumps))):
         jumped = f"named_struct('node', above, 'position', position - {2**level})"
         steps = (
-            steps.join(ancestors, "node", "left")
+            steps.union(leaves.where(f"shiftright(position, {level}) = 1"))
+            .join(ancestors, "node", "left")
             .selectExpr(*_PATH, f"inline(array(struct(node, position), {jumped}))")
             .where("position >= 0")
         )
-    return steps
+    return checkpoint(steps.union(leaves.where("position = 0")))
 
 
 def _trim_large_trees(
