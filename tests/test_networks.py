@@ -12,7 +12,7 @@ from volspark.ml.neural.training import Training, WindowSet
 from volspark.ml.saving import load_model
 from volspark.operators.sequences import Segments
 from volspark.operators.splits import Fold, during
-from volspark.plans import components, networks, quick
+from volspark.plans import components, quick
 from volspark.runtime import parallel_map
 
 SMALL_NETWORKS = [
@@ -60,6 +60,14 @@ def test_the_size_of_the_table_does_not_decide_the_epochs(spark, capsys, count):
     assert "PartitionFilters: [isnotnull(shard" in capsys.readouterr().out
 
 
+def test_small_gains_end_the_training_and_running_out_of_epochs_warns(spark, caplog):
+    windows, fold = WindowSet.of(echoes(spark, 300), "y"), Fold(0, [day(0), day(299)], [])
+    assert len(Training(9, patience=2, min_gain=0.9).fit(Recurrent(2), windows, fold).history) == 3
+    assert not caplog.text
+    Training(epochs=2).fit(Recurrent(2), windows, fold)
+    assert "has not converged after 2 passes" in caplog.text
+
+
 def test_averaging_over_tasks_and_shards_learns_to_remember(spark):
     segments = echoes(spark, 12_000)
     windows = WindowSet.of(segments, "y", between_averages=1000)
@@ -114,6 +122,8 @@ def test_the_masked_encoder_learns_to_restore_cells(spark, splits, encoded):
     saved, _ = load_model(spark, f"{encoded['folder']}/masked_encoder/model.json")
     guessing_the_mean = np.stack(steps.step[steps.split_name == "train"]).var(axis=0).mean()
     assert saved.history[-1].train_loss < 0.6 * guessing_the_mean
+    best = np.argmin([epoch.validation_loss for epoch in saved.history])
+    assert len(saved.history) == best + 1 + quick.ENCODER_TRAINING.patience
 
 
 def test_the_study_runs_every_stage_for_both_tasks(spark, tmp_path):
@@ -132,10 +142,7 @@ def test_the_study_runs_every_stage_for_both_tasks(spark, tmp_path):
 
 
 def test_learned_embeddings_are_compared_on_the_same_rows_of_both_tasks(spark, splits, tmp_path):
-    brief = Training(epochs=1, batch_size=128)
-    found = networks.learned_embedding_study(
-        spark, MEDIUM, str(tmp_path), brief, brief, quick.SEARCHED_BOOSTING
-    )
+    found = quick.learned_embedding_study(spark, MEDIUM, str(tmp_path))
     held_out = splits["validation"]
     labels = {"nowcast": held_out.target, "forecast": held_out.groupby("asset_id").target.shift(-1)}
     widths = {"base": 0, "context": 6, "supervised": 9, "both": 15}

@@ -1,7 +1,7 @@
 """Short runs of the training jobs, for a first look at new data.
 
 The jobs themselves default to full studies, which are hundreds of trees or thousands of fits. These
-use the same methods on all rows, with fewer trees at a larger rate, fewer epochs and small grids.
+use the same methods on all rows, with fewer trees at a larger rate, less patience and small grids.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,7 @@ TRIALS = 4
 
 FOREST_GRID = {"max_depth": (4, 6), "max_features": (3, 5), "min_leaf": (2,), "n_trees": (100,)}
 INTERVAL_GRID = {"rounds": (8, 16), "learning_rate": (0.3,), "min_leaf": (20, 50)}
-POINT_GRID = {"rounds": (100, 150, 200), "max_depth": (4,), "learning_rate": (0.05, 0.1)}
+POINT_GRID = {"rounds": (100, 150, 200), "max_depth": (4,), "min_gain": (0.0, 0.5)}
 FAMILIES = {
     **families.FAMILIES,
     "boosted_trees": Boosting(rounds=6, learning_rate=0.5),
@@ -52,11 +52,11 @@ FAMILY_SEARCHES = {
     "normal_boosting": FamilySearch(NormalBoosting(4, 0.6), {"max_depth": (1, 2, 3)}, _RATES),
 }
 
-RECURRENT_TRAINING = Training(epochs=8, patience=2, learning_rate=5e-3)
-ATTENTION_TRAINING = Training(epochs=4, patience=2, batch_size=32)
-ENCODER_TRAINING = Training(epochs=3, patience=1, batch_size=16, learning_rate=3e-3)
+RECURRENT_TRAINING = Training(patience=3, learning_rate=5e-3)
+ATTENTION_TRAINING = Training(patience=5, batch_size=32)
+ENCODER_TRAINING = Training(patience=3, batch_size=16, learning_rate=3e-3)
 STUDY = RecurrentStudy(
-    Training(epochs=4, patience=1, learning_rate=5e-3),
+    Training(patience=1, learning_rate=5e-3, min_gain=0.05),
     folds=2,
     runs=2,
     random_trials=2,
@@ -178,21 +178,21 @@ def saved_model_importance(
 def recurrent_sequence_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Train the recurrent network for at most eight epochs."""
+    """Train the recurrent network until three epochs in a row bring no gain."""
     return networks.recurrent_sequence_model(spark, data_dir, out_dir, training=RECURRENT_TRAINING)
 
 
 def attention_sequence_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Train the attention network for at most four epochs."""
+    """Train the attention network until five epochs in a row bring no gain."""
     return networks.attention_sequence_model(spark, data_dir, out_dir, training=ATTENTION_TRAINING)
 
 
 def masked_encoder_embeddings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Train the masked encoder for at most three epochs."""
+    """Train the masked encoder until three epochs in a row bring no gain."""
     return networks.masked_encoder_embeddings(spark, data_dir, out_dir, training=ENCODER_TRAINING)
 
 
@@ -206,6 +206,6 @@ def sequence_model_study(
 def learned_embedding_study(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Train the encoders briefly, and compare their embeddings with six trees per feature set."""
+    """Train the encoders until they stall, and compare their embeddings with six trees each."""
     trainings = (ENCODER_TRAINING, ATTENTION_TRAINING)
     return networks.learned_embedding_study(spark, data_dir, out_dir, *trainings, SEARCHED_BOOSTING)
