@@ -9,7 +9,9 @@ from volspark.columns import FEATURES
 from volspark.ml.permutation import with_partners
 from volspark.operators.drift import distribution_drift
 from volspark.plans import quick, reviews
+from volspark.plans.inputs import published_regimes
 from volspark.runtime import small_table
+from volspark.sources.bundles import Bundle, publish
 
 
 def least_squares(train: pd.DataFrame, scored: pd.DataFrame, label: str) -> pd.DataFrame:
@@ -58,6 +60,16 @@ def test_the_served_model_is_explained_on_its_validation_errors(spark):
     assert found.feature_name[found.importance.idxmax()] == "rolling_std_5"
 
 
+def test_a_released_champion_need_not_be_a_tree_model(spark, tmp_path):
+    line = Bundle("nowcast_point", ["trend", "rolling_std_5"], {}, [0, 0], [1, 2], [[0, 0, 2]])
+    publish(spark, [published_regimes(spark, SMALL).to_bundle(), line], str(tmp_path))
+    found = reviews.released_model_importance(spark, SMALL, str(tmp_path)).toPandas()
+    is_validation = stated_frame("training_splits", SMALL).split_name == "validation"
+    own = stated_frame("feature_table", SMALL)[is_validation]
+    np.testing.assert_allclose(found.rmse, rmse(own.rolling_std_5 - own.volatility))
+    assert list(found.feature_name[found.importance != 0]) == ["rolling_std_5"]
+
+
 def test_each_target_is_compared_on_its_own_splits(spark, tmp_path):
     result = reviews.target_choice_study(spark, MEDIUM, str(tmp_path))
     found = result.toPandas().set_index(["target_name", "model_name"])

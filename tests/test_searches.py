@@ -230,7 +230,7 @@ class TestLongSearches:
         assert len(first) == 8 and not (tmp_path / "best_point_model.json").exists()
         found = run(max_fits=None)
         assert len(found.merge(first.drop(columns="is_best"))) == len(first)
-        assert found.run_no.value_counts().to_dict() == {1: 10, 2: 6} and len(fits) == 8 + 1
+        assert found.run_no.value_counts().to_dict() == {1: 10, 2: 6} and len(fits) == 8
         assert list(found.is_best) == list(found.mean_rmse == found.mean_rmse.min())
         model, params = load_model(spark, f"{tmp_path}/best_point_model.json")
         best = found[found.is_best].iloc[0]

@@ -112,11 +112,12 @@ class FoldFitter:
 
     def trials(self, candidates: Sequence[dict], folds: Sequence[Fold]) -> list[Trial]:
         """Score each candidate on every fold with the fewest fits. No model is kept."""
-        tasks, scores = list(product(self.lots(candidates), folds)), {}
-        for (lot, fold), found in zip(tasks, parallel_map(lambda t: self.score_lot(*t), tasks)):
-            scores |= {(repr(params), fold.number): own for params, own in zip(lot, found)}
+        tasks, scores = list(product(self.lots(candidates), range(len(folds)))), {}
+        results = parallel_map(lambda task: self.score_lot(task[0], folds[task[1]]), tasks)
+        for (lot, at), found in zip(tasks, results):
+            scores |= {(repr(params), at): own for params, own in zip(lot, found)}
         return [
-            Trial(params, [scores[repr(params), fold.number] for fold in folds])
+            Trial(params, [scores[repr(params), at] for at in range(len(folds))])
             for params in candidates
             if folds
         ]
