@@ -9,8 +9,9 @@
 4. A circle of several cells may leave *strays* that did not reach the hub. The shingles that a
    member shares with anyone there bound the size of its partners, its *reach*. Members within
    nobody's mutual reach are set aside, which is exact and disposes of documents that share
-   boilerplate or narrowly miss a large group. The remaining strays meet the rest, block by block.
-5. Connected components join the forests.
+   boilerplate or narrowly miss a large group.
+5. Circles that still share a member form a *crowd*, whose links ``crowds`` finds exactly.
+6. Connected components join the forests.
 """
 
 from collections.abc import Iterator
@@ -23,15 +24,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from volspark.llm.batches import as_binary, as_lists, in_text_runs, offsets_of
+from volspark.llm.batches import as_binary, as_lists, in_text_runs, offsets_of, owners_of
 from volspark.llm.components import connected_components
+from volspark.llm.crowds import crowd_links
 from volspark.llm.frames import Batches, filter_by_keys, first_rows, texts_of, thin_out
 from volspark.llm.similarity import JOINED, band_keys, fast_sketches, fingerprints, group_similar
 from volspark.llm.words import shingle_sets, spaced_words
 from volspark.operators.joins import lookup_join
 from volspark.operators.rows import summarise
-from volspark.runtime import checkpoint
+from volspark.runtime import checkpoint, parallel_map
 
 # Added to each text's size, so that a cell's number of documents is bounded too.
 DOCUMENT_BYTES = 256
@@ -144,9 +147,21 @@ def _verified_links(circles: DataFrame, texts: DataFrame, rule: Resemblance) ->
     if linkable.isEmpty():
         return links
 
-    meetings = _meetings(linkable, rule.cell_bytes)
-    late = _by_cell(meetings, texts).mapInArrow(verify, _VERIFIED_SCHEMA)
-    return links.union(checkpoint(late.where("root != doc_id").select("doc_id", "root").distinct()))
+    in_crowds = checkpoint(_crowds(linkable, links))
+    shingles = filter_by_keys(texts, in_crowds.select("doc_id"), "semi").mapInArrow(
+        partial(_list_shingles, rule.width), "doc_id bigint, shingle bigint"
+    )
+    return links.union(crowd_links(in_crowds, shingles, rule.percent, rule.cell_bytes))
+
+
+def _crowds(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Each document of some circles once, with its ``crowd`` and its group so far as ``label``."""
+    crowds, groups = parallel_map(connected_components, [members.select("hub", "doc_id"), links])
+    documents = members.select("doc_id", "n_shingles").distinct()
+    for name, roots in (("crowd", crowds), ("label", groups)):
+        documents = lookup_join(documents, roots.toDF("doc_id", name), ["doc_id"], "doc_id")
+        documents = documents.withColumn(name, F.coalesce(name, "doc_id"))
+    return documents
 
 
 def _by_cell(placed: DataFrame, texts: DataFrame) -> DataFrame:
@@ -200,28 +215,6 @@ def within_reach(members: DataFrame) -> DataFrame:
     )
 
 
-def _meetings(members: DataFrame, cell_bytes: int) -> DataFrame:
-    """Cells in which each block of strays meets each other block of its circle."""
-    blocks = summarise(
-        members,
-        ["hub"],
-        f"ceil(sum(if(is_joined, 0, weight)) / {cell_bytes}) AS n_stray",
-        f"greatest(ceil(sum(if(is_joined, weight, 0)) / {cell_bytes}), 1) AS n_joined",
-    )
-    draw = "xxhash64(hub, doc_id)"
-    numbered = (
-        lookup_join(members, blocks, ["hub"], "doc_id")
-        .where("n_stray > 0")
-        .selectExpr(
-            "*",
-            f"if(is_joined, n_stray + pmod({draw}, n_joined), pmod({draw}, n_stray)) AS block",
-            "explode(sequence(0, n_stray + if(is_joined, 0, n_joined) - 1)) AS other",
-        )
-    )
-    cell = "least(block, other) * (n_stray + n_joined) + greatest(block, other) AS cell"
-    return numbered.where("block != other").selectExpr(*_MEMBER, "is_joined", cell)
-
-
 def _sketch(rule: Resemblance, batches: Batches) -> Batches:
     for batch in in_text_runs(batches, 1 << 20):
         values, offsets = shingle_sets(spaced_words(batch["text"]), rule.width)
@@ -239,6 +232,13 @@ def _sketch(rule: Resemblance, batches: Batches) -> Batches:
         )
 
 
+def _list_shingles(width: int, batches: Batches) -> Batches:
+    for batch in in_text_runs(batches):
+        values, offsets = shingle_sets(spaced_words(batch["text"]), width)
+        doc_ids = batch["doc_id"].take(owners_of(offsets))
+        yield pa.record_batch({"doc_id": doc_ids, "shingle": values.view(np.int64)})
+
+
 def _cells(batches: Batches, width: int) -> Iterator[dict[str, list]]:
     """Each cell's columns, with the shingle ``sets`` in place of the texts."""
 

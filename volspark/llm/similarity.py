@@ -62,18 +62,35 @@ def group_similar(sets: list[np.ndarray], is_joined: np.ndarray, percent: int) -
     n_shared = np.add.reduceat(counts[columns] > 1, offsets_of(sizes)[:-1], dtype=np.int64)
     able = np.flatnonzero(100 * n_shared >= percent * sizes)
     if len(able) > 1:
-        labels[able] = _merge_labels([sets[one] for one in able], labels[able], percent)
+        labels[able] = merge_labels([sets[one] for one in able], sizes[able], labels[able], percent)
     return labels
 
 
-def _merge_labels(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> np.ndarray:
+def merge_labels(
+    sets: list[np.ndarray],
+    sizes: np.ndarray,
+    labels: np.ndarray,
+    percent: int,
+    weights: np.ndarray | None = None,
+    n_apart: np.ndarray | int = 0,
+) -> np.ndarray:
+    """Give linked sets, of ``sizes`` shingles, the lowest of their ``labels``.
+
+    With ``weights``, value ``v`` of a set stands for ``weights[v]`` shingles. Of the shingles that
+    a set does not list, ``n_apart`` are its alone, and all sets have the others.
+    """
     values, counts = np.unique(np.concatenate(sets), return_counts=True)
     common = values[2 * counts > len(sets)]
     changes = [np.setxor1d(own, common, assume_unique=True) for own in sets]
-    sizes, n_changes = (np.array([len(own) for own in part]) for part in (sets, changes))
     changed = np.concatenate(changes)
     order = np.argsort(changed)
-    changed, holders = changed[order], np.repeat(np.arange(len(sets)), n_changes)[order]
+    changed, holders = changed[order], np.repeat(np.arange(len(sets)), [*map(len, changes)])[order]
+
+    def per_holder(places: np.ndarray | slice) -> np.ndarray:
+        counted = None if weights is None else weights[changed[places]]
+        return np.bincount(holders[places], counted, len(sets))
+
+    n_changes = per_holder(slice(None)) + n_apart
     # Of any pair that is not yet joined, at least one set comes up here and meets all others.
     for one in np.argsort(n_changes, kind="stable"):
         if labels[one] == JOINED:
@@ -81,8 +98,9 @@ def _merge_labels(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> n
         if (labels == labels[one]).all():
             break
         firsts, lasts = (np.searchsorted(changed, changes[one], side) for side in ("left", "right"))
-        alike = np.bincount(holders[ranges(firsts, lasts - firsts)], minlength=len(sets))
+        alike = per_holder(ranges(firsts, lasts - firsts))
         differing, both = n_changes[one] + n_changes - 2 * alike, sizes[one] + sizes
+        differing[one] = 0
         linked = labels[100 * (both - differing) >= percent * (both + differing)]
         labels[np.isin(labels, linked)] = linked.min()
     return labels
