@@ -1,13 +1,15 @@
-"""The model families, and how any of them is fitted, published, served and fitted again."""
+"""The model families, and how each is fitted, published, served, explained and refitted."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from volspark.ml.attribution import with_contributions
 from volspark.ml.ensemble import Predictor, TreeEnsemble
 from volspark.ml.examples import Estimator, Examples, Model, ScaledModel
+from volspark.ml.kernel_attribution import with_kernel_contributions
 from volspark.ml.linear import LASSO_PENALTIES, Huber, Lasso, LeastSquares, LinearModel, Mean
 from volspark.ml.support_vector import Kernel, KernelModel, SupportVector
 from volspark.ml.trees import BinnedBoosting, Boosting, Forest, NormalBoosting
@@ -89,6 +91,19 @@ def served_model(bundle: Bundle) -> Predictor:
     return _WeightedFeatures(bundle.scaler, KernelModel(bundle.feature_names, kernel, weights))
 
 
+def explain(bundle: Bundle, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the ``mu`` of a bundle of any family, split into ``base_value`` and ``contributions``.
+
+    These are the exact Shapley values of the ``features``, with all ``rows`` as the background.
+    """
+    served = served_model(bundle)
+    if isinstance(served, TreeEnsemble):
+        explained = with_contributions(rows, served, features)
+    else:
+        explained = with_kernel_contributions(rows, served.model, served.scaler, features)
+    return explained.withColumn("mu", served.distribution()["mu"])
+
+
 @dataclass(frozen=True)
 class _WeightedFeatures:
     scaler: Scaler

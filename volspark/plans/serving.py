@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from volspark.columns import ASSET_DAY, FEATURES
 from volspark.functions.expressions import listed, over
-from volspark.ml.attribution import with_contributions
-from volspark.ml.ensemble import TreeEnsemble
+from volspark.ml.families import explain
+from volspark.ml.regimes import Regimes
 from volspark.ml.serving import answer_requests, request_inputs, with_predictors
 from volspark.operators.panel import MarketFeeds
 from volspark.operators.rows import summarise, union_all
@@ -21,8 +21,8 @@ from volspark.sources.bundles import (
     FORECAST,
     NOWCAST_POINT,
     PREDICTORS,
+    REGIMES,
     SERVED_MODELS,
-    newest_bundle,
     newest_bundles,
 )
 from volspark.sources.files import write_summary
@@ -75,26 +75,28 @@ def bundle_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_attribution(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Split each nowcast and forecast of the published tree models among the ten features.
+    """Split each nowcast and forecast of the published models among the ten features.
 
     The contributions are exact Shapley values against all days of all assets, and add up to the
     prediction's distance from the mean one. ``feature_ranking.json`` ranks each model's features by
-    their mean absolute contribution.
+    their mean absolute contribution. The models may be of any family. They and their regimes are
+    the newest in ``model_dir``, or without one those in the data folder.
     """
-    rows = feature_rows(spark, data_dir, reread=True)
-
-    def explain(name: str) -> DataFrame:
-        bundle = newest_bundle(MODEL_BUNDLES.raw(spark, data_dir), name)
-        if bundle.centres:
-            raise ValueError(f"{name} is no tree model; released_model_importance explains any")
-        model = TreeEnsemble.from_bundle(bundle)
-        return model.predict(with_contributions(rows, model, FEATURES)).selectExpr(
+    names, unassigned = (NOWCAST_POINT, FORECAST), [one for one in FEATURES if one != "cluster"]
+    days, newest = concurrently(
+        lambda: feature_rows(spark, data_dir, unassigned, reread=True),
+        lambda: newest_bundles(model_versions(spark, data_dir, model_dir), [REGIMES, *names]),
+    )
+    rows = Regimes.from_bundle(newest[REGIMES]).assign(days)
+
+    def attribute(name: str) -> DataFrame:
+        return explain(newest[name], rows, FEATURES).selectExpr(
             f"'{name}' AS model_name", *ASSET_DAY, "mu", "base_value", "contributions"
         )
 
-    explained = checkpoint(union_all(parallel_map(explain, (NOWCAST_POINT, FORECAST))))
+    explained = checkpoint(union_all(parallel_map(attribute, names)))
     sizes = (f"avg(abs(contributions[{at}])) AS {name}" for at, name in enumerate(FEATURES))
     ranking = (
         summarise(explained, ["model_name"], *sizes)
