@@ -9,7 +9,7 @@ from tests.llm.support import embeddings, smallest_reached
 from tests.support import assert_same_table, run_sql, tuples
 from volspark.llm import embedding_duplicates, jobs
 from volspark.llm.embedding_duplicates import drop_similar_embeddings, embedding_groups
-from volspark.llm.projections import Closeness, count_collisions
+from volspark.llm.projections import REACH, Closeness, count_collisions, pack_steps, unpack_steps
 from volspark.llm.statements import NEAR_DUPLICATE_EMBEDDINGS_SQL
 
 
@@ -54,6 +54,22 @@ def test_sorted_windows_count_what_comparing_every_projection_does():
     np.testing.assert_array_equal(count_collisions(queries[:40], points, 30), (gaps <= 30).sum(2))
 
 
+@pytest.mark.parametrize("projections", [1, 7, 32])
+def test_steps_are_packed_two_to_a_byte(projections):
+    steps, _ = Closeness(projections=projections).project(directions(500, 1), 500)
+    packed = pack_steps(steps)
+    assert packed.nbytes == 500 * math.ceil(projections / 2)
+    np.testing.assert_array_equal(unpack_steps(packed, projections), steps)
+
+
+@pytest.mark.parametrize("cosine", [0.8, 0.95, 0.99, 1])
+def test_barely_linked_pairs_collide_as_often_as_calculated(cosine):
+    rule, units = Closeness(cosine, projections=400), directions(500, 1)
+    steps, others = (rule.project(side, 1)[0] for side in (units, turned(units, cosine, 2)))
+    share = (np.abs(steps.astype(int) - others) <= REACH).mean()
+    assert share == pytest.approx(rule.collision_chance, abs=0.01)
+
+
 @pytest.mark.parametrize(("cosine", "count"), [(0.95, 10**3), (0.95, 10**10), (0.99, 10**6)])
 def test_the_calibration_holds_at_the_limit_for_any_size_of_table(cosine, count):
     rule, units = Closeness(cosine, recall=0.95), directions(5000, 1)
@@ -62,7 +78,7 @@ def test_the_calibration_holds_at_the_limit_for_any_size_of_table(cosine, count)
     )
 
     def passes(partners: np.ndarray) -> np.ndarray:
-        collisions = (np.abs(steps.astype(int) - partners) <= rule.reach).sum(axis=1)
+        collisions = (np.abs(steps.astype(int) - partners) <= REACH).sum(axis=1)
         return collisions >= rule.least_collisions
 
     assert 0.95 <= (passes(other_steps) & (cells == other_cells).any(axis=1)).mean() < 0.995

@@ -23,7 +23,14 @@ from volspark.functions.arrays import to_column
 from volspark.llm.batches import as_binary_rows, from_binary_rows
 from volspark.llm.components import connected_components, smallest_reached
 from volspark.llm.frames import DIGEST, MAGNITUDE, Batches, digest, filter_by_keys
-from volspark.llm.projections import Closeness, count_collisions, unit_vectors
+from volspark.llm.projections import (
+    REACH,
+    Closeness,
+    count_collisions,
+    pack_steps,
+    unit_vectors,
+    unpack_steps,
+)
 from volspark.ml.partials import reduce_tasks
 from volspark.operators.joins import lookup_join
 from volspark.operators.rows import keep_last, summarise
@@ -36,7 +43,6 @@ COMPONENTS_AT_ONCE = 1 << 20
 # Narrows a clique by far more than floating-point rounding can widen it.
 ROUNDING = 1e-9
 _TILE = ("cell", "low_block", "high_block")
-_PLACE_SCHEMA = "cell bigint, low_block bigint, high_block bigint, block bigint, node bigint"
 
 
 def embedding_groups(embeddings: DataFrame, rule: Closeness = Closeness()) -> DataFrame:
@@ -59,8 +65,8 @@ def embedding_groups(embeddings: DataFrame, rule: Closeness = Closeness()) -> Da
     equals = checkpoint(summarise(usable, DIGEST, "min(vec_id) AS node", "count(*) AS copies"))
     vectors = rows.where("is_usable").select(*DIGEST, "embedding").dropDuplicates(list(DIGEST))
     nodes = _projected(vectors.join(equals.hint("merge"), list(DIGEST)), equals.count(), rule)
-    nodes = _with_cliques(nodes, rule)
-    found = checkpoint(_tile_links(nodes, rule).union(_clique_links(nodes)))
+    outlines = _outlines(nodes, rule)
+    found = checkpoint(_tile_links(nodes, outlines, rule).union(_clique_links(outlines)))
 
     own = lookup_join(usable, equals.where("copies > 1"), DIGEST, "vec_id").selectExpr(
         "vec_id", "coalesce(node, vec_id) AS node", "coalesce(copies - 1, 0) AS n_equal"
@@ -88,7 +94,8 @@ def _projected(vectors: DataFrame, count: int, rule: Closeness) -> DataFrame:
         for batch in batches:
             for places, units in unit_vectors(batch["embedding"]):
                 steps, cells = rule.project(units, count)
-                projected = batch.take(places).append_column("steps", as_binary_rows(steps))
+                packed = as_binary_rows(pack_steps(steps))
+                projected = batch.take(places).append_column("steps", packed)
                 yield projected.append_column("cells", to_column(cells))
 
     vectors = vectors.select("node", "copies", "embedding")
@@ -96,13 +103,13 @@ def _projected(vectors: DataFrame, count: int, rule: Closeness) -> DataFrame:
     return checkpoint(vectors.mapInArrow(project, schema))
 
 
-def _with_cliques(nodes: DataFrame, rule: Closeness) -> DataFrame:
-    """Add ``clique``, the number of the first crowded cell whose centre is close enough."""
+def _outlines(nodes: DataFrame, rule: Closeness) -> DataFrame:
+    """The nodes without vectors, and as ``clique`` the first crowded cell with a centre nearby."""
     sizes = nodes.selectExpr("explode(cells) AS cell").groupBy("cell").count()
     crowded = sizes.where(f"count > {rule.block_rows}").orderBy(F.desc("count"), "cell")
     cells = [row.cell for row in crowded.take(CLIQUE_CELLS)]
     if not cells:
-        return nodes.withColumn("clique", F.lit(NO_CLIQUE))
+        return nodes.withColumn("clique", F.lit(NO_CLIQUE)).drop("embedding")
     sums = reduce_tasks(nodes.select("embedding", "cells"), partial(_sum_by_cell, cells))
     centres = [sums[cell] / (np.linalg.norm(sums[cell]) or 1) for cell in cells]
     least = math.sqrt((1 + rule.cosine) / 2) + ROUNDING
@@ -116,7 +123,7 @@ def _with_cliques(nodes: DataFrame, rule: Closeness) -> DataFrame:
                     cliques[places[units @ centre >= least]] = number
         return pa.array(cliques)
 
-    return checkpoint(nodes.withColumn("clique", find_clique("embedding")))
+    return checkpoint(nodes.withColumn("clique", find_clique("embedding")).drop("embedding"))
 
 
 def _clique_links(nodes: DataFrame) -> DataFrame:
@@ -162,13 +169,15 @@ def place_in_tiles(nodes: DataFrame, block_rows: int) -> DataFrame:
     )
 
 
-def _tile_links(nodes: DataFrame, rule: Closeness) -> DataFrame:
+def _tile_links(nodes: DataFrame, outlines: DataFrame, rule: Closeness) -> DataFrame:
     def per_tile(placed: DataFrame, work: Callable, schema: str) -> DataFrame:
         tiles = spread(placed, _TILE).groupBy(*_TILE)
         return tiles.applyInArrow(lambda tile: work(rule, tile), schema)
 
-    candidates = per_tile(place_in_tiles(nodes, rule.block_rows), _screen, _PLACE_SCHEMA)
-    with_vectors = candidates.join(nodes.hint("merge"), "node")
+    placed = place_in_tiles(outlines, rule.block_rows)
+    candidates = checkpoint(per_tile(placed, _screen, placed.drop("steps").schema.toDDL()))
+    wanted = filter_by_keys(nodes, candidates.select("node").distinct(), "semi")
+    with_vectors = candidates.join(wanted.hint("merge"), "node")
     return per_tile(with_vectors, _verify, "node bigint, n_links bigint, root bigint")
 
 
@@ -187,11 +196,12 @@ def _sum_by_cell(wanted: list[int], batches: Batches) -> Iterator[dict]:
 
 def _colliding_pairs(rule: Closeness, tile: pa.Table) -> np.ndarray:
     """The places of the pairs that reach the calibrated count and are not of one clique."""
-    steps = from_binary_rows(tile["steps"].combine_chunks(), np.int8)
+    packed = from_binary_rows(tile["steps"].combine_chunks(), np.uint8)
+    steps = unpack_steps(packed, rule.projections)
     blocks, cliques = tile["block"].to_numpy(), tile["clique"].to_numpy()
     low, high = tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
     queries, points = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    counts = count_collisions(steps[queries], steps[points], rule.reach)
+    counts = count_collisions(steps[queries], steps[points], REACH)
     rows, columns = np.nonzero(counts >= rule.least_collisions)
     ones, others = queries[rows], points[columns]
     is_open = (cliques[ones] == NO_CLIQUE) | (cliques[ones] != cliques[others])
@@ -199,7 +209,7 @@ def _colliding_pairs(rule: Closeness, tile: pa.Table) -> np.ndarray:
 
 
 def _screen(rule: Closeness, tile: pa.Table) -> pa.Table:
-    return tile.select([*_TILE, "block", "node"]).take(np.unique(_colliding_pairs(rule, tile)))
+    return tile.drop_columns("steps").take(np.unique(_colliding_pairs(rule, tile)))
 
 
 def _verify(rule: Closeness, tile: pa.Table) -> pa.Table:

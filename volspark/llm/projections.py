@@ -17,10 +17,13 @@ import pyarrow.compute as pc
 from volspark.functions.arrays import to_matrix
 from volspark.llm.batches import ranges
 
-# Half a window's width, as a multiple of the distance between two barely linked unit vectors.
-WINDOW = 1.5
-# Projections are kept in a byte, in steps of this size. Rounding can only add collisions.
-STEP = 1 / 32
+# Projections are rounded to this many steps, so two fit a byte. The outer steps are open-ended,
+# which can only add collisions.
+STEPS = 16
+# With steps any finer, too many projections would land in the outer ones.
+FINEST_STEP = 0.3
+# A window holds its query's step and this many to either side.
+REACH = 1
 
 
 @dataclass(frozen=True)
@@ -44,14 +47,36 @@ class Closeness:
             raise ValueError("projections and block_rows must be positive")
 
     @property
-    def reach(self) -> int:
-        """Half a window's width, in steps."""
-        return math.floor(WINDOW * math.sqrt(2 - 2 * self.cosine) / STEP) + 1
+    def distance(self) -> float:
+        """How far apart two barely linked unit vectors are."""
+        return math.sqrt(2 - 2 * self.cosine)
+
+    @property
+    def step(self) -> float:
+        """The width that projections are rounded to."""
+        return max(self.distance, FINEST_STEP)
+
+    @property
+    def collision_chance(self) -> float:
+        """The chance that a barely linked pair collides on one projection.
+
+        The steps begin at a random offset. So a gap of up to one step always collides, and the
+        chance falls evenly to none at two steps.
+        """
+
+        def mean_shortfall(limit: float) -> float:
+            tail = math.sqrt(2 / math.pi) * math.expm1(-(limit**2) / 2)
+            return limit * math.erf(limit / math.sqrt(2)) + tail
+
+        if not self.distance:
+            return 1.0
+        step = self.step / self.distance
+        return (mean_shortfall((REACH + 1) * step) - mean_shortfall(REACH * step)) / step
 
     @property
     def least_collisions(self) -> int:
         """The highest count that a linked pair misses with at most half the allowed chance."""
-        hit, total = math.erf(WINDOW / math.sqrt(2)), self.projections
+        hit, total = self.collision_chance, self.projections
         chances = (math.comb(total, n) * hit**n * (1 - hit) ** (total - n) for n in range(total))
         return sum(at_most <= (1 - self.recall) / 2 for at_most in accumulate(chances))
 
@@ -69,25 +94,40 @@ class Closeness:
         """Unit vectors' rounded projections, and their cell in each division of ``count``."""
         width, (times, planes) = units.shape[1], self.divisions(count)
         random = np.random.default_rng([self.seed, width])
-        steps = np.floor(units @ random.standard_normal((width, self.projections)) / STEP)
+        projected = units @ random.standard_normal((width, self.projections))
+        steps = np.floor(projected / self.step + random.random(self.projections) + (STEPS - 1) / 2)
         sides = units @ random.standard_normal((width, times * planes)) > 0
-        names = random.integers(2**63, size=(times, planes + 1))
-        cells = (sides.reshape(len(units), times, planes) * names[:, 1:]).sum(axis=2) + names[:, 0]
-        return steps.clip(-128, 127).astype(np.int8), cells
+        corners = sides.reshape(len(units), times, planes) @ (1 << np.arange(planes))
+        cells = ((width * times + np.arange(times)) << planes) + corners
+        return steps.clip(0, STEPS - 1).astype(np.uint8), cells
+
+
+def pack_steps(steps: np.ndarray) -> np.ndarray:
+    """Each row's steps, two to a byte."""
+    even = np.pad(steps, [(0, 0), (0, steps.shape[1] % 2)])
+    return even[:, ::2] * STEPS + even[:, 1::2]
+
+
+def unpack_steps(packed: np.ndarray, projections: int) -> np.ndarray:
+    """The steps that ``pack_steps`` was given."""
+    return np.dstack(np.divmod(packed, STEPS)).reshape(len(packed), -1)[:, :projections]
 
 
 def count_collisions(queries: np.ndarray, points: np.ndarray, reach: int) -> np.ndarray:
     """Per query and point, on how many projections the point lies within ``reach`` of the query.
 
-    Each projection is sorted, so a window is one run and only the points inside it are touched.
+    Each projection is sorted, so a window is one run. It is marked once for all queries that it is
+    centred on.
     """
-    counts = np.zeros(len(queries) * len(points), np.min_scalar_type(points.shape[1]))
-    row_starts = np.arange(len(queries)) * len(points)
-    for centres, values in zip(queries.T.astype(np.int16), points.T.astype(np.int16)):
+    counts = np.zeros((len(queries), len(points)), np.min_scalar_type(points.shape[1]))
+    for own, values in zip(queries.T.astype(np.int16), points.T.astype(np.int16)):
+        centres, numbers = np.unique(own, return_inverse=True)
         order = np.argsort(values, kind="stable")
         firsts, ends = np.searchsorted(values[order], [centres - reach, centres + reach + 1])
-        counts[np.repeat(row_starts, ends - firsts) + order[ranges(firsts, ends - firsts)]] += 1
-    return counts.reshape(len(queries), len(points))
+        windows, sizes = np.zeros((len(centres), len(points)), counts.dtype), ends - firsts
+        windows[np.repeat(np.arange(len(centres)), sizes), order[ranges(firsts, sizes)]] = 1
+        counts += windows[numbers]
+    return counts
 
 
 def unit_vectors(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
