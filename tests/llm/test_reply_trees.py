@@ -113,7 +113,7 @@ def test_finished_trees_leave_the_joins_to_the_one_deep_thread(spark, monkeypatc
     rows = [(at, n, n - 1, "user", "", 0) for at, size in enumerate(lengths) for n in range(size)]
     formatted = format_reply_trees(messages(spark, rows).replace(-1, None, "parent_id"))
     assert tuples(formatted, "tree_id", "n_turns") == list(enumerate(lengths))
-    after_the_first_round = sizes[3:-2]
+    after_the_first_round = sizes[3:-3]
     assert len(after_the_first_round) == 8 and max(after_the_first_round) <= 20
 
 

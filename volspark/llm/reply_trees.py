@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from volspark.functions.expressions import SO_FAR, listed, over
 from volspark.llm.chat_template import TURN_END, closing, escape, opening
-from volspark.llm.frames import first_rows
+from volspark.llm.frames import BROADCAST_KEYS, first_rows
 from volspark.operators.joins import broadcast_if_small
 from volspark.operators.rows import summarise, union_all
 from volspark.runtime import checkpoint
 
+_NODE = ("tree_id", "node")
 _PATH = ("tree_id", "branch", "leaf_id", "score")
 _STRUCTURE = ("above", "own_score")
 
@@ -54,21 +55,24 @@ def format_reply_trees(
     """
     nodes = messages.selectExpr(
         "tree_id",
-        f"{_node('message_id')} AS node",
-        f"if(parent_id IS NULL, NULL, {_node('parent_id')}) AS above",
+        "message_id AS node",
+        "parent_id AS above",
         "coalesce(nanvl(double(score), NULL), 0) AS own_score",
         "coalesce(role, '') AS role",
         "coalesce(text, '') AS text",
-    ).where("node.id IS NOT NULL")
-    links = checkpoint(first_rows(nodes.select("node", *_STRUCTURE), ["node"], _STRUCTURE))
+    ).where("node IS NOT NULL")
+    links = checkpoint(first_rows(nodes.select(*_NODE, *_STRUCTURE), _NODE, _STRUCTURE))
     rooted, jumps = _climb(links)
-    steps = _descend(_best_leaves(rooted, links, branches), jumps)
+    steps = _paths(rooted, _ranked_leaves(rooted, links, max(branches, 2)), jumps, branches)
     wanted = _trim_large_trees(nodes, links, steps, large_tree)
     return _format(_with_contents(steps, wanted), trained_role, train_turn_end)
 
 
-def _node(message_id: str) -> str:
-    return f"named_struct('tree', tree_id, 'id', {message_id})"
+def _join_in_tree(rows: DataFrame, other: DataFrame, how: str, *on: str) -> DataFrame:
+    """Join by ``tree_id``, a null one too, and by the columns ``on``."""
+    names = {name: f"other_{name}" for name in ("tree_id", *on)}
+    matches = [F.expr("tree_id <=> other_tree_id"), *(F.expr(f"{n} = other_{n}") for n in on)]
+    return rows.join(other.withColumnsRenamed(names), matches, how).drop(*names.values())
 
 
 def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
@@ -78,7 +82,7 @@ def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     Rooted nodes stay in the joins only while their tree has a climbing one, so a deep thread costs
     no more than its own messages.
     """
-    reached = links.selectExpr("node", "above", "1L AS depth", "own_score AS total")
+    reached = links.selectExpr(*_NODE, "above", "1L AS depth", "own_score AS total")
     rooted, waiting, jumps, before = [], reached.limit(0), [], None
     while True:
         rooted.append(reached.where("above IS NULL"))
@@ -87,30 +91,46 @@ def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         # Unless only cycles are left, every round brings some node to its root.
         if count in (0, before):
             return union_all(rooted), jumps
-        jumps.append(climbing.select("node", "above"))
-        unfinished = broadcast_if_small(climbing.select("node.tree").distinct())
-        is_unfinished = F.col("node.tree").eqNullSafe(F.col("tree"))
-        waiting = checkpoint(waiting.union(rooted[-1]).join(unfinished, is_unfinished, "semi"))
-        higher = waiting.union(climbing).toDF("above", "next", "more_depth", "more_total")
-        doubled = climbing.join(higher, "above", "left").selectExpr(
-            "node",
+        jumps.append(climbing.select(*_NODE, "above"))
+        trees = climbing.select("tree_id").distinct()
+        unfinished = F.broadcast(trees) if count <= BROADCAST_KEYS else trees
+        waiting = checkpoint(_join_in_tree(waiting.union(rooted[-1]), unfinished, "semi"))
+        higher = waiting.union(climbing).toDF("tree_id", "above", "next", "rise", "gain")
+        doubled = _join_in_tree(climbing, higher, "left", "above").selectExpr(
+            *_NODE,
             "next AS above",
-            "depth + coalesce(more_depth, 0) AS depth",
-            "total + coalesce(more_total, 0) AS total",
+            "depth + coalesce(rise, 0) AS depth",
+            "total + coalesce(gain, 0) AS total",
         )
         reached, before = checkpoint(doubled), count
 
 
-def _best_leaves(rooted: DataFrame, links: DataFrame, branches: int) -> DataFrame:
-    answered = links.selectExpr("above AS node").distinct()
-    leaves = rooted.join(answered, "node", "anti").selectExpr(
-        "node.tree AS tree_id",
-        "node.id AS leaf_id",
-        "total / depth AS score",
-        "node",
-        "depth - 1 AS position",
+def _ranked_leaves(rooted: DataFrame, links: DataFrame, count: int) -> DataFrame:
+    """Each tree's ``count`` best leaves. A leaf is a rooted node that no link mentions."""
+    mentions = links.where("above IS NOT NULL").selectExpr("tree_id", "above AS node")
+    met = summarise(
+        union_all([rooted, mentions]),
+        _NODE,
+        "max(total / depth) AS score",
+        "min(coalesce(depth, 0)) - 1 AS position",
     )
-    return first_rows(leaves, ["tree_id"], ["score DESC", "leaf_id"], branches, "branch")
+    leaves = met.where("position >= 0").selectExpr("*", "node AS leaf_id")
+    return checkpoint(first_rows(leaves, ["tree_id"], ["score DESC", "leaf_id"], count, "branch"))
+
+
+def _paths(
+    rooted: DataFrame, leaves: DataFrame, jumps: list[DataFrame], branches: int
+) -> DataFrame:
+    """Every node of the chosen paths with its ``position``.
+
+    In a tree with one leaf, the climb has already placed every node. Only the others are descended.
+    """
+    forked = broadcast_if_small(leaves.where("branch = 2").select("tree_id"))
+    chosen = leaves.where(f"branch <= {branches}")
+    single = broadcast_if_small(_join_in_tree(chosen, forked, "anti").select(*_PATH))
+    placed = rooted.selectExpr(*_NODE, "depth - 1 AS position")
+    descended = _descend(_join_in_tree(chosen, forked, "semi"), jumps)
+    return descended.unionByName(_join_in_tree(placed, single, "inner"))
 
 
 def _descend(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
@@ -119,12 +139,12 @@ def _descend(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     A path enters the joins at the longest jump that fits into it.
     """
     leaves = checkpoint(leaves).select(*_PATH, "node", "position")
-    steps = leaves.limit(0)
-    for level, ancestors in reversed(list(enumerate(jumps))):
+    steps, longest = leaves.limit(0), leaves.selectExpr("max(position)").first()[0] or 0
+    for level in reversed(range(longest.bit_length())):
         jumped = f"named_struct('node', above, 'position', position - {2**level})"
+        entered = steps.union(leaves.where(f"shiftright(position, {level}) = 1"))
         steps = (
-            steps.union(leaves.where(f"shiftright(position, {level}) = 1"))
-            .join(ancestors, "node", "left")
+            _join_in_tree(entered, jumps[level], "left", "node")
             .selectExpr(*_PATH, f"inline(array(struct(node, position), {jumped}))")
             .where("position >= 0")
         )
@@ -134,13 +154,12 @@ def _descend(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
 def _trim_large_trees(
     nodes: DataFrame, links: DataFrame, steps: DataFrame, large_tree: int
 ) -> DataFrame:
-    sizes = links.groupBy("node.tree").count()
-    large = broadcast_if_small(sizes.where(f"count > {large_tree}").select("tree"))
+    sizes = links.groupBy("tree_id").count()
+    large = broadcast_if_small(sizes.where(f"count > {large_tree}").select("tree_id"))
     if large.isEmpty():
         return nodes
-    is_large = F.col("tree_id").eqNullSafe(F.col("tree"))
-    chosen = nodes.join(large, is_large, "semi").join(steps, "node", "semi")
-    return nodes.join(large, is_large, "anti").unionByName(chosen)
+    chosen = _join_in_tree(_join_in_tree(nodes, large, "semi"), steps, "semi", "node")
+    return _join_in_tree(nodes, large, "anti").unionByName(chosen)
 
 
 def _with_contents(steps: DataFrame, nodes: DataFrame) -> DataFrame:
