@@ -84,11 +84,6 @@ def normal_boosting_intervals(
     return models.normal_boosting_intervals(spark, data_dir, out_dir, INTERVAL_BOOSTING)
 
 
-def fitted_interval_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calibrate an interval model of 12 rounds."""
-    return models.fitted_interval_calibration(spark, data_dir, INTERVAL_BOOSTING)
-
-
 def embedding_model_comparison(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
