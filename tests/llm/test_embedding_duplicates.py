@@ -3,11 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import embeddings, smallest_reached
 from tests.support import assert_same_table, run_sql, tuples
 from volspark.llm import embedding_duplicates, jobs
+from volspark.llm.batches import gathered, in_groups
 from volspark.llm.embedding_duplicates import drop_similar_embeddings, embedding_groups
 from volspark.llm.projections import REACH, Closeness, count_collisions, pack_steps, unpack_steps
 from volspark.llm.statements import NEAR_DUPLICATE_EMBEDDINGS_SQL
@@ -54,6 +56,25 @@ def test_sorted_windows_count_what_comparing_every_projection_does():
     np.testing.assert_array_equal(count_collisions(queries[:40], points, 30), (gaps <= 30).sum(2))
 
 
+@pytest.mark.parametrize("reach", [0, 1, 40])
+@pytest.mark.parametrize(("n_queries", "n_points"), [(0, 5), (5, 0), (1, 1), (30, 50)])
+def test_no_window_reaches_into_the_next_projection(n_queries, n_points, reach):
+    random, ends = np.random.default_rng(1), np.array([0, 1, 14, 15], np.uint8)
+    queries, points = (random.choice(ends, (count, 300)) for count in (n_queries, n_points))
+    expected = (np.abs(queries[:, None].astype(int) - points) <= reach).sum(axis=2)
+    np.testing.assert_array_equal(count_collisions(queries, points, reach), expected)
+
+
+@pytest.mark.parametrize("size", [1, 2, 5, 100])
+def test_a_tile_is_whole_wherever_its_batches_end(size):
+    rows = pa.record_batch({"cell": [1] * 7 + [2] * 2, "block": [0] * 6 + [1] * 3, "at": range(9)})
+    batches = [rows[:0], *(rows[start : start + size] for start in range(0, 9, size))]
+    tiles = list(in_groups(batches, ["cell", "block"]))
+    assert [tile["at"].to_pylist() for tile in tiles] == [[0, 1, 2, 3, 4, 5], [6], [7, 8]]
+    assert list(gathered([rows[:0], *tiles], rows=7)) == [rows[:7], rows[7:]]
+    assert not list(gathered(in_groups([], ["cell"])))
+
+
 @pytest.mark.parametrize("projections", [1, 7, 32])
 def test_steps_are_packed_two_to_a_byte(projections):
     steps, _ = Closeness(projections=projections).project(directions(500, 1), 500)

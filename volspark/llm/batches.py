@@ -4,8 +4,9 @@ Many short lists are held as one flat array and ``offsets``: list ``i`` is
 ``values[offsets[i]:offsets[i + 1]]``.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,32 @@ def in_text_runs(
             yield batch[run]
 
 
+def in_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by some integer ``keys`` into one batch per key."""
+
+    def pieces() -> Iterator[tuple[list, pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            values = np.column_stack([batch[key] for key in keys])
+            cuts = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+            for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
+                yield values[start].tolist(), batch[start:end]
+
+    for _, group in groupby(pieces(), itemgetter(0)):
+        yield pa.concat_batches([piece for _, piece in group])
+
+
+def gathered(batches: Iterable[pa.RecordBatch], rows: int = 4096) -> Iterator[pa.RecordBatch]:
+    """Merge small batches until they have ``rows`` rows, since each one costs a task a message."""
+    waiting, count = [], 0
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        if (count := count + len(batch)) >= rows:
+            yield pa.concat_batches(waiting)
+            waiting, count = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts and their offsets. A null text is empty."""
     texts = texts.cast(pa.large_binary())

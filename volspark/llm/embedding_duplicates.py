@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from volspark.functions.arrays import to_column
-from volspark.llm.batches import as_binary_rows, from_binary_rows
+from volspark.llm.batches import as_binary_rows, from_binary_rows, gathered, in_groups
 from volspark.llm.components import connected_components, smallest_reached
 from volspark.llm.frames import DIGEST, MAGNITUDE, Batches, digest, filter_by_keys
 from volspark.llm.projections import (
@@ -171,8 +171,11 @@ def place_in_tiles(nodes: DataFrame, block_rows: int) -> DataFrame:
 
 def _tile_links(nodes: DataFrame, outlines: DataFrame, rule: Closeness) -> DataFrame:
     def per_tile(placed: DataFrame, work: Callable, schema: str) -> DataFrame:
-        tiles = spread(placed, _TILE).groupBy(*_TILE)
-        return tiles.applyInArrow(lambda tile: work(rule, tile), schema)
+        def run(batches: Batches) -> Batches:
+            return gathered(work(rule, tile) for tile in in_groups(batches, _TILE))
+
+        # Tiles are many and small, so they travel to Python in shared batches.
+        return spread(placed, _TILE).sortWithinPartitions(*_TILE).mapInArrow(run, schema)
 
     placed = place_in_tiles(outlines, rule.block_rows)
     candidates = checkpoint(per_tile(placed, _screen, placed.drop("steps").schema.toDDL()))
@@ -181,8 +184,8 @@ def _tile_links(nodes: DataFrame, outlines: DataFrame, rule: Closeness) -> DataF
     return per_tile(with_vectors, _verify, "node bigint, n_links bigint, root bigint")
 
 
-def _cells_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return pa.table(rows)["cells"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+def _cells_of(rows: pa.RecordBatch) -> np.ndarray:
+    return rows["cells"].flatten().to_numpy().reshape(len(rows), -1)
 
 
 def _sum_by_cell(wanted: list[int], batches: Batches) -> Iterator[dict]:
@@ -194,29 +197,28 @@ def _sum_by_cell(wanted: list[int], batches: Batches) -> Iterator[dict]:
             yield {int(name): units[rows[numbers == at]].sum(0) for at, name in enumerate(names)}
 
 
-def _colliding_pairs(rule: Closeness, tile: pa.Table) -> np.ndarray:
+def _colliding_pairs(rule: Closeness, tile: pa.RecordBatch) -> np.ndarray:
     """The places of the pairs that reach the calibrated count and are not of one clique."""
-    packed = from_binary_rows(tile["steps"].combine_chunks(), np.uint8)
-    steps = unpack_steps(packed, rule.projections)
+    steps = unpack_steps(from_binary_rows(tile["steps"], np.uint8), rule.projections)
     blocks, cliques = tile["block"].to_numpy(), tile["clique"].to_numpy()
     low, high = tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
     queries, points = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     counts = count_collisions(steps[queries], steps[points], REACH)
-    rows, columns = np.nonzero(counts >= rule.least_collisions)
+    rows, columns = np.divmod(np.flatnonzero(counts >= rule.least_collisions), len(points))
     ones, others = queries[rows], points[columns]
     is_open = (cliques[ones] == NO_CLIQUE) | (cliques[ones] != cliques[others])
     return np.column_stack([ones, others])[is_open & ((ones < others) | (low < high))]
 
 
-def _screen(rule: Closeness, tile: pa.Table) -> pa.Table:
+def _screen(rule: Closeness, tile: pa.RecordBatch) -> pa.RecordBatch:
     return tile.drop_columns("steps").take(np.unique(_colliding_pairs(rule, tile)))
 
 
-def _verify(rule: Closeness, tile: pa.Table) -> pa.Table:
+def _verify(rule: Closeness, tile: pa.RecordBatch) -> pa.RecordBatch:
     pairs, cells = _colliding_pairs(rule, tile), _cells_of(tile)
     for earlier in cells.T[: cells[0].tolist().index(tile["cell"][0].as_py())]:
         pairs = pairs[earlier[pairs[:, 0]] != earlier[pairs[:, 1]]]
-    ((_, units),) = unit_vectors(tile["embedding"].combine_chunks())
+    ((_, units),) = unit_vectors(tile["embedding"])
     lots = np.array_split(pairs, len(pairs) * units.shape[1] // COMPONENTS_AT_ONCE + 1)
     cosines = np.concatenate([np.vecdot(units[lot[:, 0]], units[lot[:, 1]]) for lot in lots])
     links = pairs[cosines >= rule.cosine]
@@ -225,4 +227,4 @@ def _verify(rule: Closeness, tile: pa.Table) -> pa.Table:
     nodes, roots = smallest_reached(ends)
     n_links = np.zeros(len(nodes), np.int64)
     np.add.at(n_links, np.searchsorted(nodes, ends).ravel(), copies[:, ::-1].ravel())
-    return pa.table({"node": nodes, "n_links": n_links, "root": roots})
+    return pa.record_batch({"node": nodes, "n_links": n_links, "root": roots})

@@ -116,17 +116,24 @@ def unpack_steps(packed: np.ndarray, projections: int) -> np.ndarray:
 def count_collisions(queries: np.ndarray, points: np.ndarray, reach: int) -> np.ndarray:
     """Per query and point, on how many projections the point lies within ``reach`` of the query.
 
-    Each projection is sorted, so a window is one run. It is marked once for all queries that it is
-    centred on.
+    The sorted projections are laid end to end on one line, so a window is one run and a single
+    search finds them all. Each is marked once for all queries that it is centred on.
     """
     counts = np.zeros((len(queries), len(points)), np.min_scalar_type(points.shape[1]))
-    for own, values in zip(queries.T.astype(np.int16), points.T.astype(np.int16)):
-        centres, numbers = np.unique(own, return_inverse=True)
-        order = np.argsort(values, kind="stable")
-        firsts, ends = np.searchsorted(values[order], [centres - reach, centres + reach + 1])
-        windows, sizes = np.zeros((len(centres), len(points)), counts.dtype), ends - firsts
-        windows[np.repeat(np.arange(len(centres)), sizes), order[ranges(firsts, sizes)]] = 1
-        counts += windows[numbers]
+    if not counts.size:
+        return counts
+    lowest, highest = int(min(queries.min(), points.min())), int(max(queries.max(), points.max()))
+    # Neighbouring projections lie far enough apart that no window reaches from one into the next.
+    stretch = highest - lowest + reach + 1
+    origins = stretch * np.arange(points.shape[1])[:, None] - lowest
+    order = np.argsort(points.T, kind="stable")
+    line = (np.take_along_axis(points.T, order, 1) + origins).ravel()
+    centres = np.arange(stretch * points.shape[1])
+    firsts, ends = np.searchsorted(line, [centres - reach, centres + reach + 1])
+    windows, sizes = np.zeros((len(centres), len(points)), counts.dtype), ends - firsts
+    windows.put(np.repeat(centres * len(points), sizes) + order.take(ranges(firsts, sizes)), 1)
+    for own in queries.T + origins:
+        counts += windows.take(own, axis=0)
     return counts
 
 
