@@ -3,14 +3,15 @@
 MLlib's ``CrossValidator`` fits on every fold but the scored one, including later ones, so it
 cannot be used on time series. Here each fit is a distributed job, and several run side by side.
 A search takes any ``FoldFit``: a ``FoldFitter`` for this library's estimators, or a
-``validation.PipelineFitter`` for those of Spark ML.
+``validation.PipelineFitter`` for those of Spark ML. ``trial_store.resumable`` lets a search with
+either go on after a stop.
 """
 
 import json
 import math
 import random
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from itertools import product
 from typing import Any
 
@@ -89,6 +90,25 @@ class FoldFitter:
         model = self._fit(params, fold)
         return model, self.scoring.measure(model.predict(self._scored_rows(fold)))
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that holds the examples."""
+        return self.examples.rows.sparkSession
+
+    def estimator(self, params: dict) -> Estimator:
+        """The estimator that a candidate stands for."""
+        return replace(self.base, **params)
+
+    def settings(self, params: dict) -> dict:
+        """All of a candidate's settings, as plain data."""
+        return asdict(self.estimator(params))
+
+    def fingerprint(self) -> list:
+        """What shapes a fit besides its settings and fold: the family, examples and scaling."""
+        scaling = asdict(self.scaler).values() if self.scaler else ()
+        rounded = [f"{name} {value:.8e}" for part in scaling for name, value in part.items()]
+        return [type(self.base).__name__, self.examples.fingerprint(), rounded]
+
     def lots(self, candidates: Sequence[dict]) -> list[list[dict]]:
         """The candidates, grouped by the fit that serves them.
 
@@ -98,7 +118,7 @@ class FoldFitter:
             return [[params] for params in candidates]
         lots: dict[Estimator, list[dict]] = {}
         for params in candidates:
-            lots.setdefault(replace(self.base, **params | {"rounds": 0}), []).append(params)
+            lots.setdefault(self.estimator(params | {"rounds": 0}), []).append(params)
         return list(lots.values())
 
     def score_lot(self, lot: Sequence[dict], fold: Fold) -> list[FoldScores]:
@@ -124,7 +144,7 @@ class FoldFitter:
 
     def _fit(self, params: dict, fold: Fold) -> Model:
         known = self.examples.where(during(fold.fit_days))
-        return fit_unscaled(replace(self.base, **params), known, self.scaler)
+        return fit_unscaled(self.estimator(params), known, self.scaler)
 
     def _scored_rows(self, fold: Fold) -> DataFrame:
         return self.examples.where(during(fold.score_days)).columns
@@ -219,8 +239,8 @@ def run_trials(fit: FoldFit, candidates: Sequence[dict], folds: Sequence[Fold])
 
 
 def score_trials(fit: FoldFit, candidates: Sequence[dict], folds: Sequence[Fold]) -> list[Trial]:
-    """The trials without their models, from shared fits where the fitter can share them."""
-    if isinstance(fit, FoldFitter):
+    """The trials without their models, from shared or stored fits where the fitter has them."""
+    if hasattr(fit, "trials"):
         return fit.trials(candidates, folds)
     return [replace(trial, model=None) for trial in run_trials(fit, candidates, folds)]
 

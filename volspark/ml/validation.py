@@ -1,18 +1,30 @@
 """Tuning any Spark ML estimator or pipeline on time folds."""
 
+import json
 from collections.abc import Callable, Hashable, Sequence
 from datetime import date
 from threading import Lock
-from typing import Any
+from typing import Any, Self
 
+import numpy as np
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.param import Param
+from pyspark.ml.linalg import Matrix, Vector
+from pyspark.ml.param import Param, Params
+from pyspark.ml.util import (
+    DefaultParamsReader,
+    DefaultParamsWriter,
+    MLReadable,
+    MLReader,
+    MLWritable,
+    MLWriter,
+)
 from pyspark.sql import DataFrame, Row
 
 from volspark.functions.expressions import double, varies
 from volspark.ml.scoring import BY_RMSE, Scoring
 from volspark.ml.search import Trial, best_trial, score_trials
+from volspark.ml.trial_store import resumable
 from volspark.operators.splits import Fold, distinct_days, during, time_folds
 
 ParamMap = dict[Param, Any]
@@ -23,6 +35,7 @@ class PipelineFitter:
 
     Every search takes it, with ``Param``s as the names in its grid or space. The leading stages of
     a pipeline that a candidate leaves as they are get fitted once per fold, not once per candidate.
+    A candidate may also set the pipeline's ``stages``, which lets whole models compete.
 
     If the ``features`` are named, rows that are all alike in them give a model of their mean label.
     There is no more to learn from such rows, and several MLlib stages refuse them.
@@ -37,9 +50,10 @@ class PipelineFitter:
         prediction: str = "prediction",
         features: Sequence[str] = (),
     ):
-        self.scoring, self._rows = scoring, rows
+        self.spark, self.scoring = rows.sparkSession, scoring
+        self._pipeline = estimator if isinstance(estimator, Pipeline) else _chain([estimator])
+        self._rows = rows
         self._label, self._prediction, self._features = label, prediction, features
-        self._stages = estimator.getStages() if isinstance(estimator, Pipeline) else [estimator]
         self._locks: dict[Hashable, Lock] = {}
         self._made: dict[Hashable, Any] = {}
 
@@ -49,13 +63,13 @@ class PipelineFitter:
 
     def fit(self, params: ParamMap, days: Sequence[date]) -> PipelineModel:
         """Fit every stage on the rows of the sorted ``days``, and on no others."""
-        span, shared = during(days), self._unchanged_stages(params)
-        known = self._rows.where(span)
+        span, stages = during(days), self._stages(params)
+        known, shared = self._rows.where(span), _unchanged(stages, params)
         if self._features and (flat := self._once(span, lambda: self._mean_if_alike(known))):
             return flat.copy()
-        leading = Pipeline(stages=self._stages[:shared])
-        head = self._once((span, shared), lambda: leading.copy().fit(known))
-        return Pipeline(stages=[*head.stages, *self._stages[shared:]]).copy(params).fit(known)
+        key = (span, *(stage.uid for stage in shared))
+        head = self._once(key, lambda: _chain(shared).copy().fit(known))
+        return _chain([*head.stages, *stages[len(shared) :]]).copy(params).fit(known)
 
     def score(self, model: Transformer, rows: DataFrame) -> Row:
         """The scores of a model's predictions for labelled ``rows``."""
@@ -63,10 +77,48 @@ class PipelineFitter:
         roles = {"label": predicted[self._label], "mu": predicted[self._prediction]}
         return self.scoring.measure(predicted.withColumns(roles))
 
-    def _unchanged_stages(self, params: ParamMap) -> int:
-        """How many stages precede the first changed one; none if a change is to a nested stage."""
-        places = {stage.uid: at for at, stage in reversed(list(enumerate(self._stages)))}
-        return min((places.get(param.parent, 0) for param in params), default=0)
+    def lots(self, candidates: Sequence[ParamMap]) -> list[list[ParamMap]]:
+        """Each candidate takes a fit of its own."""
+        return [[params] for params in candidates]
+
+    def score_lot(self, lot: Sequence[ParamMap], fold: Fold) -> list[Row]:
+        """The scores of some candidates on a fold."""
+        return [self(params, fold)[1] for params in lot]
+
+    def settings(self, params: ParamMap) -> list:
+        """Every stage's class and ``Param``s under a candidate, nested stages included.
+
+        A stage's uid and default seed are drawn anew in each process, so they are left out. Only a
+        stage that comes fitted keeps its uid, which stands in for its numbers.
+        """
+        uids = []
+
+        def describe(value: Any) -> Any:
+            if not isinstance(value, Params):
+                return _plain(value)
+            changes = {param: own for param, own in params.items() if param.parent == value.uid}
+            named = {
+                param.name: own
+                for param, own in value.extractParamMap(changes).items()
+                if param.name != "seed" or param in changes or value.isSet(param)
+            }
+            if not isinstance(value, Model):
+                uids.append(value.uid)
+            return [type(value).__module__, type(value).__qualname__, value.uid, named]
+
+        text = json.dumps(self._stages(params), default=describe, sort_keys=True)
+        for number, uid in enumerate(uids):
+            text = text.replace(uid, f"stage_{number}")
+        return json.loads(text)
+
+    def fingerprint(self) -> list:
+        """A value that changes with any row or column's role, but not with the rows' layout."""
+        content = self._rows.selectExpr("xxhash64(to_json(struct(*)))::decimal(20) AS own")
+        totals = content.selectExpr("count(*)", "sum(own)").first()
+        return [self._rows.dtypes, self._label, self._prediction, list(self._features), *totals]
+
+    def _stages(self, params: ParamMap) -> list[Params]:
+        return list(self._pipeline.extractParamMap(params)[self._pipeline.stages])
 
     def _mean_if_alike(self, rows: DataFrame) -> PipelineModel | None:
         any_varies = " OR ".join(map(varies, self._features))
@@ -90,6 +142,10 @@ class TimeFoldValidator(Estimator):
     ``search.random_draws``. ``gap`` leaves days out before each scored stretch, for labels that
     look ahead. ``columns`` are the ``label``, ``prediction`` and ``features`` of a
     ``PipelineFitter``. The rows are read many times, so they should be stored.
+
+    With a ``log_dir``, each score is stored at once, and a later fit of the same rows makes only
+    the trials that are missing there. Stages are told apart by their class and ``Param``s, so a
+    change to a stage's code needs a new ``log_dir``.
     """
 
     def __init__(
@@ -99,11 +155,13 @@ class TimeFoldValidator(Estimator):
         scoring: Scoring = BY_RMSE,
         numFolds: int = 4,
         gap: int = 0,
+        log_dir: str | None = None,
         **columns: Any,
     ):
         super().__init__()
         self._estimator, self._candidates, self._scoring = estimator, estimatorParamMaps, scoring
         self._fold_count, self._gap, self._columns = numFolds, gap, columns
+        self._log_dir = log_dir
 
     def _fit(self, dataset: DataFrame) -> "TimeFoldValidatorModel":
         days = distinct_days(dataset)
@@ -111,17 +169,91 @@ class TimeFoldValidator(Estimator):
         if not (self._candidates and folds and folds[0].fit_days):
             raise ValueError(f"no candidates, or too few days for {self._fold_count} folds")
         fitter = PipelineFitter(self._estimator, dataset, self._scoring, **self._columns)
-        trials = score_trials(fitter, self._candidates, folds)
+        trials = score_trials(resumable(fitter, self._log_dir), self._candidates, folds)
         best = best_trial(trials, self._scoring)
         return TimeFoldValidatorModel(fitter.fit(best.params, days), best, trials)
 
 
-class TimeFoldValidatorModel(Model):
-    """All ``trials``, the ``bestTrial``, and its ``bestModel`` as refitted on all rows."""
+class TimeFoldValidatorModel(Model, MLReadable, MLWritable):
+    """All ``trials``, the ``bestTrial``, and its ``bestModel`` as refitted on all rows.
+
+    It is saved and loaded with its trials, alone or inside a ``PipelineModel``. Of a trial's
+    settings, a vector is loaded as a list and a stage as its uid.
+    """
 
     def __init__(self, bestModel: PipelineModel, bestTrial: Trial, trials: Sequence[Trial]):
         super().__init__()
         self.bestModel, self.bestTrial, self.trials = bestModel, bestTrial, trials
 
+    def copy(self, extra: ParamMap | None = None) -> Self:
+        """A copy whose best model has the ``extra`` settings."""
+        return type(self)(self.bestModel.copy(extra), self.bestTrial, self.trials)
+
+    def write(self) -> MLWriter:
+        """The writer behind ``save``."""
+        return _TunedWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        """The reader behind ``load``."""
+        return _TunedReader()
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.bestModel.transform(dataset)
+
+
+class _TunedWriter(MLWriter):
+    def __init__(self, tuned: TimeFoldValidatorModel):
+        super().__init__()
+        self._tuned = tuned
+
+    def saveImpl(self, path: str) -> None:
+        tuned, trials = self._tuned, []
+        for trial in tuned.trials:
+            settings = [(param.parent, param.name, own) for param, own in trial.params.items()]
+            scores = [fold.asDict() for fold in trial.scores]
+            trials.append({"settings": json.dumps(settings, default=_plain), "scores": scores})
+        record = {"trials": trials, "bestTrial": tuned.trials.index(tuned.bestTrial)}
+        tuned.bestModel.write().session(self.sparkSession).save(f"{path}/bestModel")
+        # Written last, so that a folder whose writing was stopped cannot be loaded.
+        DefaultParamsWriter.saveMetadata(tuned, path, self.sparkSession, record)
+
+
+class _TunedReader(MLReader):
+    def load(self, path: str) -> TimeFoldValidatorModel:
+        record, trials = DefaultParamsReader.loadMetadata(path, self.sparkSession), []
+        for trial in record["trials"]:
+            params = {_param(uid, name): own for uid, name, own in json.loads(trial["settings"])}
+            trials.append(Trial(params, [Row(**fold) for fold in trial["scores"]]))
+        best_model = PipelineModel.read().session(self.sparkSession).load(f"{path}/bestModel")
+        tuned = TimeFoldValidatorModel(best_model, trials[record["bestTrial"]], trials)
+        tuned.uid = record["uid"]
+        return tuned
+
+
+def _chain(stages: Sequence[Params]) -> Pipeline:
+    return Pipeline(stages=list(stages))
+
+
+def _unchanged(stages: list[Params], params: ParamMap) -> list[Params]:
+    """The stages before the first changed one; none if a change is to a nested stage."""
+    places = {stage.uid: at for at, stage in reversed(list(enumerate(stages)))}
+    return stages[: min((places.get(param.parent, 0) for param in params), default=0)]
+
+
+def _param(uid: str, name: str) -> Param:
+    """A ``Param`` that equals the one of that name of the stage with that uid."""
+    owner = Params()
+    owner.uid = uid
+    return Param(owner, name, "")
+
+
+def _plain(value: Any) -> Any:
+    """A setting that JSON has no form for, in one that it has."""
+    if isinstance(value, Params):
+        return value.uid
+    if isinstance(value, Vector | Matrix):
+        return value.toArray().tolist()
+    if isinstance(value, np.ndarray | np.generic):
+        return value.tolist()
+    raise TypeError(f"a setting of type {type(value).__name__} cannot be stored")

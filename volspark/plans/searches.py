@@ -1,7 +1,8 @@
 """Searches on the caller's terms: own pipelines, own scores, mixed spaces and resumable grids.
 
 All of them score each candidate on four expanding time folds of the train rows. Validation and test
-rows shape no fit and no choice.
+rows shape no fit and no choice. With a ``log_dir``, every score is stored there, and a stopped
+search goes on where it was.
 """
 
 import json
@@ -24,9 +25,9 @@ from volspark.ml.search import Choices, FoldFitter, best_trial
 from volspark.ml.search_spaces import INTERVAL_GRID, KERNEL_SPACE, KERNEL_STARTS, POINT_GRID
 from volspark.ml.support_vector import SupportVector
 from volspark.ml.trees import Boosting, NormalBoosting
-from volspark.ml.trial_store import TrialStore
+from volspark.ml.trial_store import TrialStore, resumable
 from volspark.ml.validation import TimeFoldValidator
-from volspark.operators.splits import TRAIN, VALIDATION, Fold, in_splits
+from volspark.operators.splits import TRAIN, VALIDATION, in_splits
 from volspark.plans.inputs import feature_splits, train_examples
 from volspark.runtime import output_folder, small_table
 from volspark.sources.storage import new_version, newest_version, write_text
@@ -56,11 +57,21 @@ _POINT_SCHEMA = (
 )
 
 
+class _KernelFitter(FoldFitter):
+    """Takes candidates that name a kernel, and give its shape beside the machine's own settings."""
+
+    def estimator(self, params: dict) -> SupportVector:
+        shape = {name: params[name] for name in ("gamma", "degree") if name in params}
+        kernel = replace(self.base.kernel, name=params["kernel_name"], **shape)
+        return replace(self.base, kernel=kernel, cost=params["cost"], epsilon=params["epsilon"])
+
+
 def custom_model_search(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     components: Sequence[int] = range(1, len(FEATURES) + 1),
+    log_dir: str | None = None,
 ) -> DataFrame:
     """Tune a plain MLlib pipeline of scaling, principal components and least squares.
 
@@ -90,6 +101,7 @@ def custom_model_search(
         ParamGridBuilder().addGrid(pca.k, sorted(components)).build(),
         replace(BY_RMSE, tolerance=1e-9),
         FOLDS,
+        log_dir=log_dir,
         prediction="mu",
         features=FEATURES,
     ).fit(train)
@@ -115,6 +127,7 @@ def interval_model_search(
     scoring: Scoring = BY_CRPS,
     base: NormalBoosting = NormalBoosting(),
     next_day: bool = False,
+    log_dir: str | None = None,
 ) -> DataFrame:
     """Tune the interval model by a score of its whole distribution, by default the CRPS.
 
@@ -125,7 +138,7 @@ def interval_model_search(
     scoring = replace(scoring, scorers={"rmse": POINT_SCORERS["rmse"], **scoring.scorers})
     splits = feature_splits(spark, data_dir)
     fitter = FoldFitter(base, train_examples(splits, next_day), scoring=scoring)
-    trials = fitter.trials(search.grid(grid), splits.folds(FOLDS))
+    trials = search.score_trials(resumable(fitter, log_dir), search.grid(grid), splits.folds(FOLDS))
     winners = best_trial(trials, scoring), best_trial(trials, BY_RMSE)
     if trials:
         path = f"{output_folder(spark, out_dir)}/best_interval_model.json"
@@ -150,6 +163,7 @@ def kernel_guided_search(
     seed: int = 42,
     machine: SupportVector = SupportVector(),
     next_day: bool = False,
+    log_dir: str | None = None,
 ) -> DataFrame:
     """Let a guided search choose the support vector kernel along with the settings that it has.
 
@@ -158,14 +172,8 @@ def kernel_guided_search(
     ``best_kernel_params``, as JSON.
     """
     splits = feature_splits(spark, data_dir)
-    fitter = FoldFitter(machine, train_examples(splits, next_day), splits.scaler)
-
-    def fit(params: dict, fold: Fold) -> tuple:
-        shape = {name: params[name] for name in ("gamma", "degree") if name in params}
-        kernel = replace(machine.kernel, name=params["kernel_name"], **shape)
-        return fitter(dict(kernel=kernel, cost=params["cost"], epsilon=params["epsilon"]), fold)
-
-    folds = splits.folds(FOLDS)
+    fitter = _KernelFitter(machine, train_examples(splits, next_day), splits.scaler)
+    fit, folds = resumable(fitter, log_dir), splits.folds(FOLDS)
     trials = search.guided_trials(
         fit, KERNEL_SPACE, [], folds, rounds * per_round, seed, per_round, KERNEL_STARTS
     )
