@@ -8,14 +8,22 @@ from volspark.columns import ASSET_DAY, BAR_VALUES, DAY
 from volspark.functions.expressions import listed
 from volspark.operators.rows import keep_last, summarise
 
+# A bar's volume is the sum of its ticks', or the last known one where a feed quotes running totals.
+VOLUME_RULES = ("sum", "last")
 
-def tick_fragments(ticks: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each tick as a fragment of the bar of its ``keys``.
 
-    A fragment remembers where in ``order`` its open and close stand, so fragments can be merged
-    in any order and at any later time.
+def tick_fragments(
+    ticks: DataFrame, keys: Sequence[str], order: Sequence[str], volume: str = "sum"
+) -> DataFrame:
+    """Each tick as a fragment of the bar of its ``keys``, under one of the ``VOLUME_RULES``.
+
+    A fragment remembers where in ``order`` its open, close and last volume stand, so fragments can
+    be merged in any order and at any later time.
     """
+    if volume not in VOLUME_RULES:
+        raise ValueError(f"volume must be one of {', '.join(VOLUME_RULES)}, not {volume}")
     place = order[0] if len(order) == 1 else f"struct({listed(order)})"
+    sampled_at = [f"if(volume IS NULL, NULL, {place}) AS sampled_at"] if volume == "last" else []
     return ticks.selectExpr(
         *keys,
         *(f"price AS {name}" for name in BAR_VALUES if name != "volume"),
@@ -23,11 +31,15 @@ def tick_fragments(ticks: DataFrame, keys: Sequence[str], order: Sequence[str])
         "1L AS n_ticks",
         f"if(price IS NULL, NULL, {place}) AS opened_at",
         f"if(price IS NULL, NULL, {place}) AS closed_at",
+        *sampled_at,
     )
 
 
 def merge_fragments(fragments: DataFrame, keys: Sequence[str] = ASSET_DAY) -> DataFrame:
     """One fragment per key. Each task merges its own first, so a busy asset causes no skew."""
+    volume, sampled_at = "sum(volume)", []
+    if "sampled_at" in fragments.columns:
+        volume, sampled_at = "max_by(volume, sampled_at)", ["max(sampled_at) AS sampled_at"]
     return summarise(
         fragments,
         keys,
@@ -35,33 +47,34 @@ def merge_fragments(fragments: DataFrame, keys: Sequence[str] = ASSET_DAY) -> Da
         "max(high_price) AS high_price",
         "min(low_price) AS low_price",
         "max_by(close_price, closed_at) AS close_price",
-        "coalesce(sum(volume), 0D) AS volume",
+        f"coalesce({volume}, 0D) AS volume",
         "sum(n_ticks) AS n_ticks",
         "min(opened_at) AS opened_at",
         "max(closed_at) AS closed_at",
+        *sampled_at,
     )
 
 
 def priced_bars(fragments: DataFrame) -> DataFrame:
     """The merged fragments that have a price, as bars."""
-    return fragments.where("open_price IS NOT NULL").drop("opened_at", "closed_at")
+    return fragments.where("open_price IS NOT NULL").drop("opened_at", "closed_at", "sampled_at")
 
 
-def market_fragments(ticks: DataFrame) -> DataFrame:
+def market_fragments(ticks: DataFrame, volume: str = "sum") -> DataFrame:
     """One fragment per asset and UTC day of distinct market ticks."""
     dated = ticks.selectExpr("*", f"date(ts) AS {DAY}")
-    return merge_fragments(tick_fragments(dated, ASSET_DAY, ["ts", "tick_id"]))
+    return merge_fragments(tick_fragments(dated, ASSET_DAY, ["ts", "tick_id"], volume))
 
 
-def market_bars(ticks: DataFrame) -> DataFrame:
+def market_bars(ticks: DataFrame, volume: str = "sum") -> DataFrame:
     """One bar per asset and UTC day on which its distinct market ticks have a price."""
-    return priced_bars(market_fragments(ticks))
+    return priced_bars(market_fragments(ticks, volume))
 
 
-def payload_bars(chart_ticks: DataFrame) -> DataFrame:
+def payload_bars(chart_ticks: DataFrame, volume: str = "sum") -> DataFrame:
     """One bar per chart payload and day. Ticks of different payloads are never mixed."""
     keys = [*ASSET_DAY, "payload_id", "fetched_at"]
-    fragments = merge_fragments(tick_fragments(chart_ticks, keys, ["epoch_ms"]), keys)
+    fragments = merge_fragments(tick_fragments(chart_ticks, keys, ["epoch_ms"], volume), keys)
     return priced_bars(fragments).drop("n_ticks")
 
 

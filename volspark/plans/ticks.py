@@ -16,12 +16,13 @@ from volspark.sources.payloads import chart_ticks
 from volspark.sources.tables import CHART_PAYLOADS, MARKET_TICKS
 
 
-def tick_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def tick_daily_bars(spark: SparkSession, data_dir: str, volume: str = "sum") -> DataFrame:
     """Condense each asset's ticks into one bar per UTC day that has a price.
 
-    Ticks are ordered by when they were quoted, so late arrival changes nothing.
+    Ticks are ordered by when they were quoted, so late arrival changes nothing. Their volumes are
+    summed; for a feed that quotes running totals, set ``volume`` to 'last'.
     """
-    return market_bars(MARKET_TICKS.read(spark, data_dir))
+    return market_bars(MARKET_TICKS.read(spark, data_dir), volume)
 
 
 def tick_signals_asof(spark: SparkSession, data_dir: str) -> DataFrame:
