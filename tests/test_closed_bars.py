@@ -39,6 +39,8 @@ def test_days_close_on_time_and_every_tick_is_accounted_for(spark, tmp_path):
     first = [early, too_late, unquoted, tick(4, 48 - 2 * INSTANT, asset=2)]
     feed(spark, tmp_path, first)
     assert closed_bars.closed_bar_volatility(spark, tmp_path).isEmpty()
+    landed = small_table(spark, first, MARKET_TICKS.schema)
+    assert closed_bars.overtaken_bars(landed, tmp_path).isEmpty()
 
     just_in_time = tick(5, 24 - INSTANT, delay=24 - INSTANT, price=3)
     second = [early, just_in_time, tick(6, 48, price=None, asset=3)]
@@ -61,6 +63,24 @@ def test_days_close_on_time_and_every_tick_is_accounted_for(spark, tmp_path):
     assert len(found) > 100 and max(held) <= 5
 
 
+def test_ticks_that_the_watermark_overtook_are_found_with_their_right_bars(spark, tmp_path):
+    first = [tick(1, 5, price=2), tick(2, 30), tick(3, 100)]
+    feed(spark, tmp_path, first)
+    overtaken = [tick(4, 1, price=9), tick(4, 1, price=9), tick(5, 48 - INSTANT, asset=2)]
+    second = [*overtaken, tick(6, 2, delay=99), tick(7, 3, price=None, asset=3), tick(8, 101)]
+    feed(spark, tmp_path, second)
+
+    def found(ticks: list[tuple]) -> list[tuple]:
+        landed = small_table(spark, ticks, MARKET_TICKS.schema)
+        return tuples(closed_bars.overtaken_bars(landed, tmp_path))
+
+    assert found(first) == []
+    assert found(first + second) == [
+        (1, day(0), 9, 9, 2, 2, 2, 2, 1),
+        (2, day(1), 5, 5, 5, 5, 1, 1, 1),
+    ]
+
+
 def test_a_rerun_opens_only_new_files_and_refuses_ticks_behind_the_watermark(spark, tmp_path):
     archive = tmp_path / "market_ticks.parquet"
 

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from volspark.columns import ASSET, ASSET_DAY, DAY
 from volspark.functions.dates import day_of_seconds, epoch_micros
-from volspark.operators.bars import merge_fragments, priced_bars, tick_fragments
+from volspark.operators.bars import market_bars, merge_fragments, priced_bars, tick_fragments
 from volspark.operators.rows import nan_to_null, summarise
 from volspark.sources.tables import BAR_SCHEMA, MARKET_TICKS
 from volspark.streaming.volatility import thin_copies, with_streamed_volatility
@@ -68,6 +68,22 @@ def closed_bar_volatility(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def overtaken_bars(landed: DataFrame, folder: str) -> DataFrame:
+    """The closed bars that lack timely ticks: each as it should read, and ``n_missed``.
+
+    A stream that is fed out of the order of arrival drops the ticks that its watermark has passed.
+    This finds them among the ``landed`` ticks, also where a day has no bar at all. Only days up to
+    the last appended one are compared, so the stream may be running or behind.
+    """
+    bars = landed.sparkSession.read.schema(_CLOSED_SCHEMA).parquet(f"{folder}/bars")
+    (last_day,) = bars.select(F.max(DAY)).first()
+    is_closed = f"ts < TIMESTAMP_NTZ'{last_day}' + INTERVAL 1 DAY" if last_day else "false"
+    due = market_bars(MARKET_TICKS.clean(landed.where(f"{is_closed} AND {IS_TIMELY}")))
+    counted = due.join(bars.selectExpr(*ASSET_DAY, "n_ticks AS n_counted"), list(ASSET_DAY), "left")
+    compared = counted.selectExpr(*due.columns, "n_ticks - coalesce(n_counted, 0) AS n_missed")
+    return compared.where("n_missed > 0")
+
+
 def require_ahead_of_watermark(fresh: DataFrame, landed: DataFrame) -> None:
     """Fail if a timely tick turns up so far out of order that the stream would drop it."""
     watermark = landed.where(IS_TIMELY).selectExpr(f"max(ts) - INTERVAL {GRACE}").scalar()
