@@ -31,7 +31,7 @@ def refresh_history(start: DataFrame, feeds: MarketFeeds, history_dir: str) -> D
         history.merge(changes, lambda rows: keep_last(rows, ASSET_DAY, ["refresh_no"]))
     else:
         whole = extend_history(start.select(*ASSET_DAY, *PANEL_VALUES), feeds)
-        history.commit(checkpoint(whole.selectExpr("*", "0 AS refresh_no")))
+        history.commit(whole.selectExpr("*", "0 AS refresh_no"))
     return stored_history(start.sparkSession, history_dir)
 
 

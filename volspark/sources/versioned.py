@@ -51,7 +51,7 @@ class VersionedTable:
     ) -> None:
         """Write ``rows`` as the next version, unless a stream's ``batch`` was committed before.
 
-        Giving the ``days`` of the rows saves finding them.
+        The rows are computed once. Giving their ``days`` saves reading those back.
         """
         number = self.version_count()
         before = self._manifest(number - 1)
@@ -59,11 +59,12 @@ class VersionedTable:
             return
         folder, writers = f"v{number:08d}-{uuid.uuid4().hex[:8]}", dict(before.days)
         if self.day_of:
-            for day in self.days_in(rows) if days is None else days:
-                writers[day] = [writers.get(day, [number])[0], number, folder]
             marked = rows.selectExpr("*", self._day, f"{number} AS _version")
             rows = marked.hint("rebalance", "_day").sortWithinPartitions("_day")
         rows.write.parquet(f"{self.path}/{folder}")
+        if self.day_of:
+            for day in self.days_in(self._read([folder])) if days is None else days:
+                writers[day] = [writers.get(day, [number])[0], number, folder]
         manifest = _Manifest(folder, before.batch if batch is None else batch, writers)
         write_text(self.spark, self._manifest_path(number), json.dumps(manifest._asdict()))
 
