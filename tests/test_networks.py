@@ -1,5 +1,7 @@
 """Gradients against finite differences, and the training jobs by held-out accuracy."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -41,6 +43,21 @@ def test_gradients_match_finite_differences(network):
         assert np.vdot(gradients[name], nudge) == pytest.approx(slope, rel=1e-5, abs=1e-12), name
 
 
+def test_the_memory_of_inference_does_not_grow_with_the_layers():
+    windows = np.random.default_rng(0).normal(size=(40, 20, 10)).astype(np.float32)
+
+    def peak(network: Attention) -> int:
+        network.forward(Tape(weights := {}, np.random.default_rng(0)), windows)
+        tracemalloc.start()
+        try:
+            network.infer(weights, windows)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(Attention(layers=6)) < 1.5 * peak(Attention(layers=2))
+
+
 def echoes(spark, count: int) -> Segments:
     series = spark.range(count).selectExpr(
         "id div 300 AS asset_id",
