@@ -9,7 +9,7 @@ from pyspark.ml.regression import GBTRegressor
 
 from tests.support import day, rmse, tuples
 from volspark.ml import stagewise
-from volspark.ml.ensemble import TreeEnsemble
+from volspark.ml.ensemble import TreeEnsemble, leaf_numbers
 from volspark.ml.examples import Examples, ScaledModel, score
 from volspark.ml.linear import Huber, Lasso, LeastSquares
 from volspark.ml.saving import load_model, save_model
@@ -91,6 +91,19 @@ def test_a_stagewise_tree_takes_the_best_of_all_splits(spark, small_pieces):
     np.testing.assert_allclose(predictions(model, rows).mu, fitted_values(np.arange(300), 3))
 
 
+@pytest.mark.parametrize("depth", [0, 1, 3, 7, 8])
+@pytest.mark.parametrize("bin_count", [255, 1000])
+def test_whole_columns_of_bins_reach_the_leaves_that_single_rows_do(depth, bin_count):
+    random, narrow = np.random.default_rng(depth), np.min_scalar_type(bin_count)
+    bins = random.integers(bin_count, size=(12, 5000), dtype=narrow)
+    features = random.integers(12, size=2**depth - 1)
+    thresholds = random.integers(bin_count, size=len(features), dtype=narrow)
+    np.testing.assert_array_equal(
+        stagewise.binned_leaves(bins, features, thresholds),
+        leaf_numbers(bins.T.astype(float), features, thresholds),
+    )
+
+
 def test_normal_boosting_recovers_the_spread(planted):
     examples, held_out = planted
     found = predictions(NormalBoosting(10, 0.5, max_depth=2, max_bins=255).fit(examples), held_out)
