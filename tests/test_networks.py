@@ -58,6 +58,18 @@ def test_the_memory_of_inference_does_not_grow_with_the_layers():
     assert peak(Attention(layers=6)) < 1.5 * peak(Attention(layers=2))
 
 
+def test_recurrent_inference_keeps_no_gates_of_earlier_steps():
+    windows = np.random.default_rng(0).normal(size=(40, 100, 2)).astype(np.float32)
+    Recurrent(64).forward(Tape(weights := {}, np.random.default_rng(0)), windows)
+    tracemalloc.start()
+    try:
+        _, last_outputs = Recurrent(64).infer(weights, windows)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 5 * 100 * last_outputs.nbytes
+
+
 def echoes(spark, count: int) -> Segments:
     series = spark.range(count).selectExpr(
         "id div 300 AS asset_id",
