@@ -11,6 +11,7 @@ from threading import Barrier
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from volspark.ml.saving import load_model
 from volspark.ml.scoring import BY_CRPS, BY_RMSE, Scoring
 from volspark.ml.search import FoldFitter, Trial, best_trial
 from volspark.ml.search_spaces import KERNEL_SPACE, KERNEL_STARTS
-from volspark.ml.trees import Boosting, NormalBoosting
+from volspark.ml.trees import Boosting, Forest, NormalBoosting
 from volspark.ml.trial_store import TrialStore
 from volspark.operators.scaling import Scaler
 from volspark.operators.splits import time_folds
@@ -241,3 +242,19 @@ class TestLongSearches:
         assert len(candidates) == 1728 == 3 * len(FoldFitter(Boosting(), examples).lots(candidates))
         assert len(search.grid(search_spaces.INTERVAL_GRID)) == 32
         assert quick.POINT_GRID["rounds"] == search_spaces.POINT_GRID["rounds"]
+
+
+def test_forests_that_differ_in_depth_share_a_fit_and_keep_their_scores(examples, monkeypatch):
+    fitter = FoldFitter(Forest(n_trees=9, max_features=1), examples)
+    candidates, depths = search.grid({"max_depth": (2, 5, 3)}), []
+    alone = [fitter(params, FOLDS[1])[1] for params in candidates]
+    fit = RandomForestRegressor.fit
+
+    def noting(learner, rows):
+        depths.append(learner.getMaxDepth())
+        return fit(learner, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", noting)
+    shared = [trial.scores[0] for trial in search.score_trials(fitter, candidates, FOLDS[1:])]
+    assert depths == [5]
+    np.testing.assert_allclose(shared, alone, rtol=1e-9)
