@@ -2,12 +2,15 @@
 
 import pytest
 
-from tests.support import day
+from tests.support import SMALL, day
 from volspark.columns import FEATURES
 from volspark.ml.contest import Contest
 from volspark.ml.examples import Examples
+from volspark.ml.search import FoldFitter
+from volspark.ml.search_spaces import FamilySearch
 from volspark.ml.trees import Forest
 from volspark.operators.splits import Splits, during
+from volspark.plans import tuning
 
 
 @pytest.fixture(scope="module")
@@ -48,3 +51,16 @@ def test_a_contest_ranks_its_families_on_cached_examples(rows, read_the_cache):
     contest = Contest.of(splits, splits.unscaled, "volatility")
     contest.rank({"forest": Forest(2, 2)}, {})
     assert read_the_cache == [True] and not contest.known.rows.storageLevel.useMemory
+
+
+def test_the_family_search_scores_its_candidates_on_cached_examples(spark, monkeypatch):
+    cached, score_lot = [], FoldFitter.score_lot
+
+    def noting(fitter, lot, fold):
+        cached.append(fitter.examples.rows.storageLevel.useMemory)
+        return score_lot(fitter, lot, fold)
+
+    monkeypatch.setattr(FoldFitter, "score_lot", noting)
+    families = {"forest": FamilySearch(Forest(2, 1), {"min_leaf": (1,)}, {})}
+    tuning.family_grid_search(spark, SMALL, families)
+    assert cached == [True] * 4
