@@ -122,6 +122,22 @@ def test_stopping_keeps_the_best_model_and_not_the_last(planted):
     assert model == Boosting(len(model.trees), 0.8, 3).fit(examples)
 
 
+def test_stopping_boosts_no_tree_twice_where_leaves_are_large(spark, monkeypatch):
+    rows = spark.range(20_000).selectExpr(
+        "id AS asset_id", "DATE'2024-01-01' AS trade_date", "sin(id) AS a", "2 * sin(id) AS y"
+    )
+    examples, lengths, fit = Examples.of(rows, "y", ["a"]), [], GBTRegressor.fit
+
+    def noting(learner, vectors):
+        lengths.append(learner.getMaxIter())
+        return fit(learner, vectors)
+
+    monkeypatch.setattr(GBTRegressor, "fit", noting)
+    model, history = Boosting(5, 0.5, 1).fit_until_stalled(examples, examples, patience=1)
+    assert lengths == [5] and len(history) == 5
+    assert model == Boosting(5, 0.5, 1).fit(examples)
+
+
 def test_a_split_must_gain_the_least_asked_for(spark):
     inputs = np.array([[a, b, 0] for a in (0.0, 1.0) for b in (0.0, 1.0)] * 10)
     rows = table_of(spark, inputs, inputs @ [2.0, 1.0, 0.0])
