@@ -3,10 +3,12 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import MEDIUM, SMALL, day, metrics, rmse, stated_frame, tuples
 from volspark.columns import FEATURES
 from volspark.ml.permutation import with_partners
+from volspark.operators import drift
 from volspark.operators.drift import distribution_drift
 from volspark.plans import quick, reviews
 from volspark.plans.inputs import published_regimes
@@ -99,3 +101,25 @@ def test_drift_counts_ties_together_and_only_strict_outliers(spark):
         ("same", "x", 4, 4, 0.0, 0),
     ]
     assert distribution_drift(rows.dropna(), "period", ["x"]).isEmpty()
+
+
+def test_drift_gives_a_larger_table_more_tasks_and_stays_exact(spark, monkeypatch):
+    cores, running, with_running = spark.sparkContext.defaultParallelism, [], drift.with_running
+    values = np.random.default_rng(0).normal([[0], [0.3]], 1, (2, 200 * cores)).round(4)
+    values[:, ::5] = 0.5
+    cells = [(period, value) for period, own in zip([None, "later"], values) for value in own]
+
+    def noting(*arguments, **aggregates):
+        running.append(with_running(*arguments, **aggregates))
+        return running[0]
+
+    monkeypatch.setattr(drift, "with_running", noting)
+    monkeypatch.setattr(drift, "_CELLS_PER_BLOCK", 100, raising=False)
+    rows = small_table(spark, cells, "period string, x double")
+    (found,) = distribution_drift(rows, "period", ["x"]).collect()
+    sizes = running[0].groupBy(F.spark_partition_id()).agg(F.count("up_to_0"))
+    assert max(size for _, size in sizes.collect()) <= 200
+    train, later = np.sort(values)
+    below = [np.searchsorted(own, values.ravel(), "right") for own in (train, later)]
+    assert found.ks_distance == pytest.approx(np.abs(below[0] - below[1]).max() / len(train))
+    assert found.n_outside == np.sum((later < train[0]) | (later > train[-1]))

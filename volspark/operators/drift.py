@@ -1,7 +1,10 @@
 """How far the distributions of columns have moved from those of a yardstick period."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,9 @@ from volspark.operators.longseries import with_running
 from volspark.operators.rows import summarise
 from volspark.runtime import small_table
 
+# Tallies are mostly zeros and compress many times over, so their bytes would make tasks too large.
+_CELLS_PER_BLOCK = 1_000_000
+
 
 def distribution_drift(rows: DataFrame, period: str, columns: Sequence[str]) -> DataFrame:
     """Per ``period`` and column, its Kolmogorov-Smirnov distance from the rows without a period.
@@ -17,6 +23,7 @@ def distribution_drift(rows: DataFrame, period: str, columns: Sequence[str]) ->
     ``n_outside`` counts the values beyond the range of that yardstick, which has ``n_train`` rows.
     The result is exact. Equal values are counted first, with one tally per period, and the tallies
     are then summed along sorted blocks, so neither a column nor a frequent value gathers in a task.
+    The blocks grow in number with the table, and not in size.
     There should be few periods, and no nulls in the columns. Without a yardstick there is no row.
     """
     sizes = dict(rows.groupBy(period).count().collect())
@@ -26,16 +33,19 @@ def distribution_drift(rows: DataFrame, period: str, columns: Sequence[str]) ->
         schema = f"{period} {kind}, feature_name string, {figures}"
         return small_table(rows.sparkSession, [], schema)
 
-    cells = listed(f"'{name}', double({name})" for name in columns)
+    number = F.coalesce(F.array_position(F.lit(list(sizes)), F.col(period)), F.lit(0))
     values = rows.select(
-        F.array_position(F.lit(list(sizes)), F.col(period)).alias("number"),
-        F.expr(f"stack({len(columns)}, {cells}) AS (feature_name, value)"),
-    )
+        number.cast("int").alias("number"),
+        *(F.expr(f"double({name}) AS _{at}") for at, name in enumerate(columns)),
+    ).mapInArrow(_count_values, "feature_no int, value double, number int, copies bigint")
+    cells = (n_train + sum(sizes.values())) * len(columns)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    blocks, identity = max(cores, math.ceil(cells / _CELLS_PER_BLOCK)), ["feature_no", "value"]
     numbers = range(len(sizes) + 1)
-    each_count = (f"count_if(coalesce(number, 0) = {at}) AS n_{at}" for at in numbers)
-    tallies = summarise(values, ["feature_name", "value"], *each_count)
+    each_count = (f"sum(if(number = {at}, copies, 0)) AS n_{at}" for at in numbers)
+    tallies = summarise(values.repartition(blocks, *identity), identity, *each_count)
     so_far = {f"up_to_{at}": ("sum", f"n_{at}") for at in numbers}
-    running = with_running(tallies, ["feature_name"], ["value"], **so_far)
+    running = with_running(tallies, ["feature_no"], ["value"], blocks, **so_far)
 
     is_outside = f"up_to_0 = 0 OR up_to_0 - n_0 = {n_train}"
     per_period = listed(
@@ -45,7 +55,21 @@ def distribution_drift(rows: DataFrame, period: str, columns: Sequence[str]) ->
         for at, size in enumerate(sizes.values(), start=1)
     )
     return (
-        summarise(running, ["feature_name"], f"array({per_period}) AS periods")
+        summarise(running, ["feature_no"], f"array({per_period}) AS periods")
+        .withColumn("feature_name", F.lit(list(columns))[F.col("feature_no")])
         .selectExpr("feature_name", f"{n_train}L AS n_train", "posexplode(periods) AS (at, own)")
         .select(F.lit(list(sizes))[F.col("at")].alias(period), "feature_name", "n_train", "own.*")
     )
+
+
+def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each column's values occur per period number, holding one batch at a time."""
+    for batch in batches:
+        numbers, *columns = batch.columns
+        for at, column in enumerate(columns):
+            # Adding 0 turns -0 into 0.
+            cells = pa.table({"value": pc.add(column, 0.0), "number": numbers})
+            groups = cells.group_by(["value", "number"], use_threads=False)
+            counts = groups.aggregate([([], "count_all")]).rename_columns({"count_all": "copies"})
+            feature_no = pa.repeat(pa.scalar(at, pa.int32()), len(counts))
+            yield from counts.add_column(0, "feature_no", feature_no).to_batches()

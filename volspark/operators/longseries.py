@@ -24,24 +24,32 @@ _CONTINUE = {
 }
 
 
-def sorted_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort into range partitions, numbered in order as ``_block``.
+def sorted_blocks(rows: DataFrame, order: Sequence[str], count: int | None = None) -> DataFrame:
+    """Sort into ``count`` range partitions, or as many as Spark sees fit, numbered as ``_block``.
 
     The ranges come from a sample, so a checkpoint fixes them for all later passes.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = rows.repartitionByRange(count, *order) if count else rows.repartitionByRange(*order)
+    ordered = ranged.sortWithinPartitions(*order)
     return checkpoint(ordered.withColumn(BLOCK, F.spark_partition_id()))
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: tuple[str, str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block_count: int | None = None,
+    **aggregates: tuple[str, str],
 ) -> DataFrame:
     """Add running aggregates per series, given as ``name=("sum" | "min" | "max", expression)``.
 
     ``("sum", "1")`` numbers the rows, and a ``"max"`` of ``struct(time, value)`` carries a value
     forward. ``order`` must tell the rows of a series apart, and keys must not be null.
+
+    Spark sizes blocks by their compressed bytes. For rows that are far larger in memory, give a
+    ``block_count``; each block then has a task of its own.
     """
-    blocks = sorted_blocks(rows, [*keys, *order])
+    blocks = sorted_blocks(rows, [*keys, *order], block_count)
     piece = [*keys, BLOCK]
     totals = summarise(
         blocks, piece, *(f"{how}({value}) AS {name}" for name, (how, value) in aggregates.items())
@@ -54,6 +62,8 @@ def with_running(
     )
     # Only a block's first series can continue an earlier block: at most one row per block.
     joined = blocks.join(F.broadcast(carried.where("_continues")), piece, "left")
+    if block_count:
+        joined = joined.repartitionById(block_count, BLOCK)
     within = over(piece, order, SO_FAR)
     return joined.selectExpr(
         *rows.columns,
