@@ -70,6 +70,30 @@ def test_recurrent_inference_keeps_no_gates_of_earlier_steps():
     assert peak < 5 * 100 * last_outputs.nbytes
 
 
+@pytest.mark.parametrize("outlier", [1, 100])
+def test_attention_is_a_softmax_and_never_underflows_on_outliers(outlier):
+    windows = np.random.default_rng(0).normal(size=(3, 30, 8)).astype(np.float32)
+    windows[1, 7] *= outlier
+    with np.errstate(all="raise"):
+        found = Tape(weights := {}, np.random.default_rng(0)).attention(windows, "a", heads=1)
+    query, key, value = np.split(windows.astype(float) @ weights["a.in.kernel"], 3, axis=2)
+    logits = query @ key.mT / np.sqrt(8)
+    shares = np.exp(logits - np.logaddexp.reduce(logits, axis=2, keepdims=True))
+    np.testing.assert_allclose(found, shares @ value @ weights["a.out.kernel"], 1e-4, 1e-4)
+
+
+def test_training_attention_holds_two_tables_of_all_pairs_of_steps():
+    windows = np.random.default_rng(0).normal(size=(4, 300, 4)).astype(np.float32)
+    tape = Tape({}, np.random.default_rng(0))
+    tracemalloc.start()
+    try:
+        tape.backward(tape.attention(windows, "a", heads=1))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2.5 * len(windows) * 300**2 * windows.itemsize
+
+
 def echoes(spark, count: int) -> Segments:
     series = spark.range(count).selectExpr(
         "id div 300 AS asset_id",
