@@ -94,6 +94,23 @@ def test_training_attention_holds_two_tables_of_all_pairs_of_steps():
     assert peak < 2.5 * len(windows) * 300**2 * windows.itemsize
 
 
+def test_the_top_layer_encodes_only_the_step_that_is_read(monkeypatch):
+    windows = np.random.default_rng(0).normal(size=(3, 6, 2))
+    sizes = {"width": 4, "heads": 2, "layers": 2, "hidden": 5, "dropout": 0.2}
+    Attention(**sizes).forward(Tape(weights := {}, np.random.default_rng(0)), windows)
+    every_step = Attention(**sizes)._encode(Tape(weights, np.random.default_rng(1)), windows)
+    lengths, relu = [], Tape.relu
+
+    def noting(tape, x):
+        lengths.append(x.shape[1])
+        return relu(tape, x)
+
+    monkeypatch.setattr(Tape, "relu", noting)
+    _, embeddings = Attention(**sizes).forward(Tape(weights, np.random.default_rng(1)), windows)
+    np.testing.assert_allclose(embeddings, every_step[:, -1], atol=1e-12)
+    assert lengths == [6, 1]
+
+
 def echoes(spark, count: int) -> Segments:
     series = spark.range(count).selectExpr(
         "id div 300 AS asset_id",
