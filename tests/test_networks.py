@@ -111,6 +111,20 @@ def test_the_top_layer_encodes_only_the_step_that_is_read(monkeypatch):
     assert lengths == [6, 1]
 
 
+def test_the_top_recurrent_layer_keeps_only_its_last_output():
+    windows = np.random.default_rng(0).normal(size=(40, 100, 2)).astype(np.float32)
+    Recurrent(64).forward(Tape(weights := {}, np.random.default_rng(0)), windows)
+    every_step = Tape(weights).lstm(windows, "0", 64, 0.0)
+    tracemalloc.start()
+    try:
+        _, last_outputs = Recurrent(64).infer(weights, windows)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_array_equal(last_outputs, every_step[:, -1])
+    assert peak < 2 * every_step.nbytes
+
+
 def echoes(spark, count: int) -> Segments:
     series = spark.range(count).selectExpr(
         "id div 300 AS asset_id",
