@@ -5,12 +5,13 @@ import pytest
 from tests.support import SMALL, day
 from volspark.columns import FEATURES
 from volspark.ml.contest import Contest
-from volspark.ml.examples import Examples
+from volspark.ml.ensemble import TreeEnsemble
+from volspark.ml.examples import Examples, score
 from volspark.ml.search import FoldFitter
 from volspark.ml.search_spaces import FamilySearch
-from volspark.ml.trees import Forest
+from volspark.ml.trees import Forest, NormalBoosting
 from volspark.operators.splits import Splits, during
-from volspark.plans import tuning
+from volspark.plans import selection, tuning
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +65,36 @@ def test_the_family_search_scores_its_candidates_on_cached_examples(spark, monke
     families = {"forest": FamilySearch(Forest(2, 1), {"min_leaf": (1,)}, {})}
     tuning.family_grid_search(spark, SMALL, families)
     assert cached == [True] * 4
+
+
+def test_a_contest_scores_all_validation_rows_from_the_cache(rows, monkeypatch, capsys):
+    splits = Splits.cut(rows)
+    contest, predict = Contest.of(splits, splits.unscaled, "volatility"), TreeEnsemble.predict
+    expected = score(contest.predict(contest.fit_on_train(Forest(2, 2))[1], "validation"), "actual")
+
+    def explaining(model, given):
+        given.explain()
+        return predict(model, given)
+
+    monkeypatch.setattr(TreeEnsemble, "predict", explaining)
+    assert contest.rank({"forest": Forest(2, 2)}, {})["forest"].scores == pytest.approx(expected)
+    assert "InMemoryTableScan" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(("job", "fits"), [("forecast_model_selection", 2)])
+def test_every_fit_of_a_selection_reads_cached_examples(spark, monkeypatch, job, fits):
+    cached, fit, of, laid_out = [], NormalBoosting.fit, Examples.of, []
+
+    def laying_out(*given, **options):
+        laid_out.append(examples := of(*given, **options))
+        return examples
+
+    def noting(estimator, examples):
+        cached.append(all(known.rows.storageLevel.useMemory for known in laid_out))
+        return fit(estimator, examples)
+
+    monkeypatch.setattr(Examples, "of", laying_out)
+    monkeypatch.setattr(NormalBoosting, "fit", noting)
+    getattr(selection, job)(spark, SMALL, None, {"normal_boosting": NormalBoosting(1, 0.5, 1)}, {})
+    assert cached == [True] * fits
+    assert not any(known.rows.storageLevel.useMemory for known in laid_out)
