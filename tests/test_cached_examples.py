@@ -1,5 +1,7 @@
 """Keeping examples on the executors while many fits read them."""
 
+from threading import Lock
+
 import pytest
 
 from tests.support import SMALL, day
@@ -81,16 +83,20 @@ def test_a_contest_scores_all_validation_rows_from_the_cache(rows, monkeypatch,
     assert "InMemoryTableScan" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize(("job", "fits"), [("forecast_model_selection", 2)])
-def test_every_fit_of_a_selection_reads_cached_examples(spark, monkeypatch, job, fits):
-    cached, fit, of, laid_out = [], NormalBoosting.fit, Examples.of, []
+@pytest.mark.parametrize(
+    ("job", "fits"), [("forecast_model_selection", 2), ("first_model_release", 4)]
+)
+def test_every_fit_of_a_selection_reads_cached_examples(spark, monkeypatch, capsys, job, fits):
+    cached, fit, of, laid_out, printing = [], NormalBoosting.fit, Examples.of, [], Lock()
 
     def laying_out(*given, **options):
         laid_out.append(examples := of(*given, **options))
         return examples
 
     def noting(estimator, examples):
-        cached.append(all(known.rows.storageLevel.useMemory for known in laid_out))
+        with printing:
+            examples.rows.select("label").explain()
+            cached.append("InMemoryTableScan" in capsys.readouterr().out)
         return fit(estimator, examples)
 
     monkeypatch.setattr(Examples, "of", laying_out)
